@@ -1,0 +1,95 @@
+"""Reading an order's basket: JSON text such as ``[{"ProductID": 131, "Quantity": 3}]``.
+
+Single quotes stand for double quotes. A basket is in one of four states:
+
+``sound``      a non-empty list of readable items; the only state that gives order lines
+``empty``      ``[]``, ``{}`` or ``""``
+``malformed``  not exactly one strict JSON value; the order is lost, but a run goes on
+``faulty``     anything else, such as no basket at all or a null quantity; it stops a run
+"""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from tallylake.functions.cells import INTEGER_PATTERN
+
+SOUND, EMPTY, MALFORMED, FAULTY = "sound", "empty", "malformed", "faulty"
+
+# Nine baskets in ten hold nothing but an integer id and quantity per item. Those are cut apart at
+# their punctuation, which is three times as fast as parsing them and has no size limit. The
+# possessive quantifiers keep the match linear and off the stack.
+_QUOTE = r'["\x27]'
+_INTEGER = r" ?+-?+(?:[1-9]\d{0,17}+|0)"
+_PLAIN_ITEM = rf"\{{{_QUOTE}ProductID{_QUOTE}:{_INTEGER}, ?+{_QUOTE}Quantity{_QUOTE}:{_INTEGER}\}}"
+_PLAIN_BASKET = rf"\A\[{_PLAIN_ITEM}(?:, ?+{_PLAIN_ITEM})*+\]\z"
+
+_WHOLE_NUMBER_ID = """
+    schema_of_variant(item.ProductID) NOT IN ('STRING', 'BOOLEAN')
+    AND try_cast(item.ProductID AS bigint) = try_cast(item.ProductID AS double)
+    AND try_cast(item.ProductID AS bigint) = try_cast(item.ProductID AS decimal(38, 19))"""
+_TEXT_ID = "schema_of_variant(item.ProductID) IN ('STRING', 'BIGINT')"
+_READABLE_QUANTITY = f"""
+    try_cast(item.Quantity AS bigint) IS NOT NULL
+    AND (schema_of_variant(item.Quantity) != 'STRING'
+         OR cast(item.Quantity AS string) RLIKE r'{INTEGER_PATTERN}')"""
+
+
+def _basket(state: str, items: str = "NULL") -> str:
+    return f"named_struct('state', '{state}', 'items', {items})"
+
+
+def _let(name: str, value: str, body: str) -> str:
+    """SQL that computes ``value`` once, however often ``body`` names it."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
+def _cut_plain_basket(text: str, id_type: str) -> str:
+    product = "substring_index(substring_index(item, ':', -2), ',', 1)"
+    items = f"""
+        transform(split(substring_index({text}, '}}]', 1), '}}'), item -> named_struct(
+            'ProductID', cast(cast({product} AS bigint) AS {id_type}),
+            'Quantity', cast(substring_index(item, ':', -1) AS bigint)))"""
+    return _basket(SOUND, items)
+
+
+def _parse_any_basket(text: str, id_type: str) -> str:
+    # Spark's JSON reader ignores whatever follows the first value. So the basket is parsed as the
+    # list [basket, hash of the text]: the hash comes second only if nothing stood between them.
+    seal = f"xxhash64({text})"
+    sealed = f"""try_parse_json(concat('[', replace({text}, chr(39), '"'), ',', {seal}, ']'))"""
+    # As variants, an absent key (SQL null) stays distinct from a JSON null.
+    entries = "try_variant_get(sealed, '$[0]', 'array<struct<ProductID:variant,Quantity:variant>>')"
+    readable_id = _TEXT_ID if id_type == "string" else _WHOLE_NUMBER_ID
+    items = f"""
+        transform(entries, item -> named_struct(
+            'ProductID', try_cast(item.ProductID AS {id_type}),
+            'Quantity', coalesce(try_cast(item.Quantity AS bigint), 0)))"""
+    judged = f"""
+        CASE
+            WHEN try_variant_get(sealed, '$[1]', 'bigint') IS DISTINCT FROM {seal}
+                THEN {_basket(MALFORMED)}
+            WHEN array_size(entries) > 0 AND forall(entries, item -> item IS NOT NULL
+                    AND (item.ProductID IS NULL OR is_variant_null(item.ProductID) OR {readable_id})
+                    AND (item.Quantity IS NULL OR {_READABLE_QUANTITY}))
+                THEN {_basket(SOUND, items)}
+            WHEN to_json(try_variant_get(sealed, '$[0]')) IN ('[]', '{{}}', '""')
+                THEN {_basket(EMPTY)}
+            ELSE {_basket(FAULTY)}
+        END"""
+    return _let("sealed", sealed, _let("entries", entries, judged))
+
+
+def parse_basket(column: str = "products", id_type: str = "bigint") -> Column:
+    """A struct of the basket's ``state`` and its ``items``, which are null unless it is sound.
+
+    An item is a struct of ``ProductID`` (null if absent) and ``Quantity`` (0 if absent, otherwise
+    cut toward zero; ``"3"`` is 3 and ``true`` is 1). Keys are case-sensitive and other keys are
+    ignored. ``id_type`` is ``"string"`` for catalogues whose product ids are text.
+    """
+    text = f"`{column}`"
+    return F.expr(f"""
+        CASE
+            WHEN {text} IS NULL THEN {_basket(FAULTY)}
+            WHEN {text} RLIKE r'{_PLAIN_BASKET}' THEN {_cut_plain_basket(text, id_type)}
+            ELSE {_parse_any_basket(text, id_type)}
+        END""")

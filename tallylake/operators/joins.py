@@ -1,0 +1,95 @@
+"""Lookup joins that stay balanced when a few keys hold most of the rows."""
+
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from tallylake.operators.sizing import fits_broadcast, shuffle_partitions
+from tallylake.storage import materialize
+
+SAMPLE_FRACTION = 0.01
+# A hot key is cut into slices this many times smaller than an average shuffle partition.
+SLICES_PER_PARTITION = 4
+
+
+def key_sample(rows: DataFrame) -> DataFrame:
+    """Enough of ``rows`` to tell which keys are hot."""
+    return rows.sample(SAMPLE_FRACTION, seed=0)
+
+
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "left",
+    sample: Callable[[], DataFrame] | None = None,
+) -> DataFrame:
+    """Exactly ``rows.join(table, on, how)``, for ``how`` of left, inner, left_semi or left_anti.
+
+    A ``table`` within the session's broadcast limit is broadcast, and ``rows`` stay where they
+    are. Otherwise both sides are shuffled, with each hot key of ``rows`` salted over as many
+    slices as its share calls for. Only the hot keys' rows of ``table`` are copied.
+
+    ``sample`` supplies rows with the same mix of keys, for when sampling ``rows`` itself would
+    repeat costly work. The sample affects the balance only, never the result.
+    """
+    on = list(on)
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), on, how)
+    hot = _HotKeys(sample() if sample else key_sample(rows), on)
+    return hot.salt(rows).join(hot.copy(table), [*on, "_salt"], how).drop("_salt")
+
+
+@contextmanager
+def repeated_lookup(
+    rows: DataFrame, typical: DataFrame, on: Sequence[str]
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """An inner ``lookup`` of the same ``rows`` in one table after another, each as large as ``typical``.
+
+    The size is checked once, and ``rows`` are shuffled at most once.
+    """
+    on = list(on)
+    hot = None if fits_broadcast(typical) else _HotKeys(key_sample(rows), on)
+    if hot:
+        rows = hot.salt(rows).repartition(shuffle_partitions(rows), *on, "_salt")
+        rows = rows.sortWithinPartitions(*on, "_salt")
+
+    def look_up(table: DataFrame) -> DataFrame:
+        if hot:
+            return rows.join(hot.copy(table), [*on, "_salt"]).drop("_salt")
+        return rows.join(F.broadcast(table), on)
+
+    rows.persist()
+    try:
+        yield look_up
+    finally:
+        rows.unpersist()
+
+
+class _HotKeys:
+    """The keys that need several slices. There are never more of them than slices in all."""
+
+    def __init__(self, sample: DataFrame, on: list[str]):
+        self.key = F.xxhash64(*on)
+        slices = shuffle_partitions(sample) * SLICES_PER_PARTITION
+        counts_and_total = sample.select(self.key.alias("_key")).rollup("_key").count()
+        largest = counts_and_total.orderBy(F.desc("count")).limit(slices + 1)
+        share = F.col("count") / F.max("count").over(Window.partitionBy())
+        hot = largest.select("_key", F.ceil(share * slices).alias("_slices"))
+        # Stored, so that both sides of the join are sure to see the same keys.
+        self.keys = materialize(hot.where("_key IS NOT NULL AND _slices > 1"), "hot-keys")
+
+    def _with_salt(self, rows: DataFrame, salt: str) -> DataFrame:
+        marked = rows.join(F.broadcast(self.keys), self.key == F.col("_key"), "left")
+        return marked.withColumn("_salt", F.expr(salt)).drop("_key", "_slices")
+
+    def salt(self, rows: DataFrame) -> DataFrame:
+        """Give each row one slice. It depends on content alone, so a retried task picks the same."""
+        content = ", ".join(f"`{name}`" for name in rows.columns)
+        return self._with_salt(rows, f"nvl2(_slices, pmod(xxhash64({content}), _slices), 0)")
+
+    def copy(self, table: DataFrame) -> DataFrame:
+        """Repeat each row for every slice of its key."""
+        return self._with_salt(table, "explode(sequence(0, coalesce(_slices, 1) - 1))")
