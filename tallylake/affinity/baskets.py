@@ -1,0 +1,156 @@
+"""Exact counts of the products that are ordered together, in pairs and in larger sets."""
+
+import math
+from dataclasses import dataclass
+
+from pyspark.ml.fpm import FPGrowth
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from tallylake.functions.baskets import parse_basket
+from tallylake.operators.frames import empty_table, union_all
+from tallylake.operators.joins import lookup
+from tallylake.operators.sizing import shuffle_partitions
+from tallylake.session import run_together
+from tallylake.storage import materialize, materialize_and_measure
+
+# No row is ever expanded into the pairs of more products than this.
+TILE = 512
+
+
+@dataclass(frozen=True)
+class ProductSets:
+    """Stored ``rows`` with each order's sorted, distinct, non-null product ids in ``products``."""
+
+    rows: DataFrame
+    orders: int
+    largest: int
+
+
+def with_product_set(orders: DataFrame) -> DataFrame:
+    """Replace the basket by its set of known product ids, which is null for orders without items."""
+    ids = F.when(F.isnotnull("OrderDate"), parse_basket()["items"]["ProductID"])
+    return orders.withColumn("products", F.sort_array(F.array_distinct(F.array_compact(ids))))
+
+
+def product_sets(orders: DataFrame) -> ProductSets:
+    """Parse the baskets once. ``orders`` then counts the orders whose set is not empty."""
+    rows, measured = materialize_and_measure(
+        with_product_set(orders).select("products"),
+        "product-sets",
+        orders=F.expr("count_if(array_size(products) > 0)"),
+        largest=F.expr("coalesce(max(array_size(products)), 0)"),
+    )
+    return ProductSets(rows.where("array_size(products) > 0"), **measured)
+
+
+def co_occurrence(sets: DataFrame, largest: int, min_orders: int, tile: int = TILE) -> DataFrame:
+    """Every pair of products that shares at least ``min_orders`` sets, with its counts.
+
+    The columns are ``product_a`` < ``product_b``, ``orders_both``, ``orders_a`` and ``orders_b``.
+    ``largest`` is the size of the largest set. Sets of up to ``tile`` products are paired where
+    they lie, and summed before the shuffle. Larger ones count in full by way of ``_add_large_sets``.
+    """
+    pairs = (
+        sets.where(F.array_size("products") <= tile)
+        .selectExpr("products", "posexplode(products) AS (place, product_a)")
+        .selectExpr("product_a", f"explode(slice(products, place + 2, {tile})) AS product_b")
+        .withColumn("copies", F.lit(1))
+    )
+    counts = sets.selectExpr("explode(products) AS product").groupBy("product").count()
+
+    def frequent_pairs() -> DataFrame:
+        large = sets.where(F.array_size("products") > tile)
+        found = _add_large_sets(pairs, large, min_orders, tile) if largest > tile else pairs
+        return materialize(_sum_pairs(found).where(F.col("copies") >= min_orders), "product-pairs")
+
+    frequent, orders = run_together(
+        sets.sparkSession, [frequent_pairs, lambda: materialize(counts, "product-orders")]
+    )
+    for side in "ab":
+        frequent = lookup(frequent, orders.toDF(f"product_{side}", f"orders_{side}"), [f"product_{side}"])
+    return frequent.selectExpr("product_a", "product_b", "copies AS orders_both", "orders_a", "orders_b")
+
+
+def _sum_pairs(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy("product_a", "product_b").agg(F.expr("sum(copies) AS copies"))
+
+
+def _add_large_sets(pairs: DataFrame, large: DataFrame, min_orders: int, tile: int) -> DataFrame:
+    """Add what large sets contribute to frequent pairs, without listing all their pairs.
+
+    Each product is held back from its ``min_orders`` - 1 largest sets, so a one-off order for the
+    whole catalogue yields no pairs at all. A frequent pair shares more sets than that, so it still
+    turns up in the smallest of them. Pairs that turn up are then looked up in the held-back sets.
+    """
+    distinct = large.groupBy("products").agg(F.expr("count(*) AS copies"))
+    numbered = distinct.selectExpr("*", "monotonically_increasing_id() AS set_id", "size(products) AS size")
+    members = materialize(
+        numbered.selectExpr("set_id", "size", "copies", "explode(products) AS product"), "large-sets"
+    )
+    largest_first = Window.partitionBy("product").orderBy(F.desc("size"), "set_id")
+    held = materialize(
+        members.withColumn("place", F.row_number().over(largest_first))
+        .where(F.col("place") < min_orders)
+        .withColumn("orders_so_far", F.sum("copies").over(largest_first))
+        .where(F.col("orders_so_far") < min_orders)
+        .select("set_id", "product"),
+        "held-back",
+    )
+    paired = members.join(held, ["set_id", "product"], "left_anti")
+    seen = materialize(_sum_pairs(pairs.unionByName(_pairs_by_tile(paired, tile))), "seen-pairs")
+
+    def recovered(side: str, other: str, partners: DataFrame) -> DataFrame:
+        held_sets = lookup(seen.drop("copies"), held.toDF("set_id", side), [side], "inner")
+        partners = partners.selectExpr("set_id", f"product AS {other}", "copies")
+        return lookup(held_sets, partners, ["set_id", other], "inner").drop("set_id")
+
+    return union_all(
+        [seen, recovered("product_a", "product_b", members), recovered("product_b", "product_a", paired)]
+    )
+
+
+def _pairs_by_tile(members: DataFrame, tile: int) -> DataFrame:
+    """Pair up each set's members strip by strip, with the tiles spread over all tasks."""
+    strips = (
+        members.withColumn("strips", F.ceil(F.col("size") / tile))
+        .groupBy("set_id", "copies", "strips", F.expr("pmod(xxhash64(product), strips) AS strip"))
+        .agg(F.expr("collect_list(product) AS products"))
+    )
+    others = strips.selectExpr("set_id", "strip AS other_strip", "products AS others")
+    return (
+        strips.selectExpr("*", "explode(sequence(strip, strips - 1)) AS other_strip")
+        .join(others, ["set_id", "other_strip"])
+        .repartition(shuffle_partitions(members), "set_id", "strip", "other_strip")
+        .selectExpr("copies", "strip = other_strip AS diagonal", "others", "explode(products) AS one")
+        .selectExpr("copies", "diagonal", "one", "explode(others) AS other")
+        .where("NOT diagonal OR one < other")
+        .selectExpr("least(one, other) AS product_a", "greatest(one, other) AS product_b", "copies")
+    )
+
+
+def association_rules(sets: ProductSets, min_orders: int = 3) -> DataFrame:
+    """``co_occurrence`` with the confidence in both directions and the lift of each pair."""
+    return co_occurrence(sets.rows, sets.largest, min_orders).selectExpr(
+        "*",
+        "orders_both / orders_a AS confidence_a_to_b",
+        "orders_both / orders_b AS confidence_b_to_a",
+        f"double(orders_both) * {sets.orders} / (double(orders_a) * orders_b) AS lift",
+    )
+
+
+def bundles(sets: ProductSets, min_orders: int = 10, one_in: int = 1000) -> DataFrame:
+    """Every set of two or more products held by ``min_orders`` orders and by one in ``one_in``."""
+    needed = max(min_orders, math.ceil(sets.orders / one_in))
+    if needed > sets.orders:
+        frequent = empty_table(sets.rows.sparkSession, "items array<bigint>, freq bigint")
+    else:
+        # FP-growth rounds its share up to whole orders; half an order less makes that safe.
+        miner = FPGrowth(itemsCol="products", minSupport=(needed - 0.5) / sets.orders)
+        frequent = miner.setNumPartitions(shuffle_partitions(sets.rows)).fit(sets.rows).freqItemsets
+    return frequent.where("size(items) > 1").selectExpr(
+        "array_join(sort_array(items), ',') AS itemset",
+        "bigint(size(items)) AS size",
+        "freq AS orders",
+        f"try_divide(freq, {sets.orders}) AS support",
+    )
