@@ -16,7 +16,6 @@ from tallylake import storage
 from tallylake.errors import DeliveryRefused, InputMissing
 from tallylake.operators.joins import lookup
 from tallylake.operators.running import SUM, number_in_file_order, running_in_file
-from tallylake.schemas import ddl
 
 # A record with more line breaks than this is taken for a quote that was never closed.
 MAX_BREAKS = 1_000_000
@@ -109,9 +108,9 @@ def _scan(spark: SparkSession, path: str, by: dict[str, str]) -> DataFrame:
     The scan is stored because another scan could cut the files into other splits. It also means
     that what is ingested is what was validated, even if the files change meanwhile.
     """
-    text = spark.read.schema(ddl({"value": "string", **by})).text(path, lineSep="\n")
+    text = spark.read.text(path, lineSep="\n")
     lines = text.selectExpr(
-        *by,
+        *(f"cast({key if key in text.columns else 'NULL'} AS {by[key]}) AS {key}" for key in by),
         "_metadata.file_path AS path",
         "_metadata.file_block_start AS split",
         "monotonically_increasing_id() AS line_seq",
