@@ -7,7 +7,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallylake.functions.baskets import parse_basket
+from tallylake.operators.baskets import with_product_set
 from tallylake.operators.frames import empty_table, union_all
 from tallylake.operators.joins import lookup
 from tallylake.operators.sizing import shuffle_partitions
@@ -27,12 +27,6 @@ class ProductSets:
     largest: int
 
 
-def with_product_set(orders: DataFrame) -> DataFrame:
-    """Replace the basket by its set of known product ids, which is null for orders without items."""
-    ids = F.when(F.isnotnull("OrderDate"), parse_basket()["items"]["ProductID"])
-    return orders.withColumn("products", F.sort_array(F.array_distinct(F.array_compact(ids))))
-
-
 def product_sets(orders: DataFrame) -> ProductSets:
     """Parse the baskets once. ``orders`` then counts the orders whose set is not empty."""
     rows, measured = materialize_and_measure(

@@ -1 +1 @@
-"""Column expressions for cells, baskets, dates and money. All of them run inside the JVM."""
+"""Column expressions for cells, dates and money. All of them run inside the JVM."""

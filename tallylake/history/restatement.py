@@ -8,14 +8,9 @@ from pyspark.sql import functions as F
 
 from tallylake.functions.dates import year_and_month_of
 from tallylake.functions.money import revenue_of, sales_sums
+from tallylake.operators.baskets import basket_items
 from tallylake.operators.frames import local_table, union_all
-from tallylake.operators.lines import (
-    basket_items,
-    empty_catalogue,
-    price_list,
-    product_quantities,
-    with_sales,
-)
+from tallylake.operators.lines import empty_catalogue, price_list, product_quantities, with_sales
 from tallylake.plans.silver import catalogue_of
 from tallylake.sinks.files import replace_folders, replace_table
 from tallylake.sources.snapshots import Snapshots

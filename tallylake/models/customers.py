@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.functions.dates import day_of
-from tallylake.operators.lines import order_count
+from tallylake.operators.baskets import order_count
 from tallylake.storage import materialize_and_measure
 
 _SEGMENT_FEATURES = ("log1p(recency_days)", "log1p(orders)", "log1p(greatest(revenue, 0))")

@@ -5,7 +5,8 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallylake.affinity.baskets import co_occurrence, with_product_set
+from tallylake.affinity.baskets import co_occurrence
+from tallylake.operators.baskets import with_product_set
 from tallylake.operators.frames import union_all
 from tallylake.operators.joins import lookup
 from tallylake.operators.running import running_sums_in_order

@@ -1,4 +1,4 @@
-"""From orders to basket items, and from items to money.
+"""From basket items to money.
 
 Orders hold no prices. An item gives one order line for every catalogue row with its id, so an id
 that is listed twice counts twice; an item without any gives one line that earns nothing. Where
@@ -8,11 +8,11 @@ out without ever multiplying rows.
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallylake.functions.baskets import parse_basket
 from tallylake.functions.money import revenue_of
+from tallylake.operators.baskets import basket_items
 from tallylake.operators.frames import empty_table
 from tallylake.operators.joins import key_sample, lookup
 from tallylake.schemas import PRICE, PRODUCT_CELLS
@@ -27,21 +27,6 @@ def empty_catalogue(spark: SparkSession, id_type: str = "bigint") -> DataFrame:
     return empty_table(spark, f"ProductID {id_type}, ProductName string, Price {PRICE}")
 
 
-def basket_items(orders: DataFrame, id_type: str = "bigint") -> DataFrame:
-    """One row per item of each dated order with a sound basket.
-
-    ``products`` is replaced by ``ProductID``, ``Quantity`` and the item's ``position`` from 0.
-    """
-    items = F.when(F.isnotnull("OrderDate"), parse_basket("products", id_type)["items"])
-    exploded = orders.select("*", F.posexplode(items).alias("position", "item"))
-    return exploded.select("*", "item.*").drop("products", "item")
-
-
-def order_count() -> Column:
-    """The number of ``orders`` in a group of items, without a distinct aggregate."""
-    return F.expr("count_if(position = 0) AS orders")
-
-
 def _look_up_items(orders: DataFrame, products: DataFrame, like: SimilarOrders) -> DataFrame:
     id_type = dict(products.dtypes)["ProductID"]
     # Sampling orders rather than items leaves the other baskets unparsed.

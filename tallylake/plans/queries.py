@@ -9,14 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tallylake.errors import FaultyBaskets, InputMissing
 from tallylake.functions.money import money_as_double
 from tallylake.operators import sales
+from tallylake.operators.baskets import basket_items
 from tallylake.operators.frames import empty_table
-from tallylake.operators.lines import (
-    basket_items,
-    item_sales,
-    priced_lines,
-    product_quantities,
-    product_sales,
-)
+from tallylake.operators.lines import item_sales, priced_lines, product_quantities, product_sales
 from tallylake.plans import gold, inventory, publish, silver, views
 from tallylake.plans.lake import Lake, Outlet
 from tallylake.schemas import ITEM_COLUMNS, LINE_COLUMNS

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.errors import FaultyBaskets
-from tallylake.functions.baskets import FAULTY, MALFORMED, parse_basket
 from tallylake.functions.dates import year_and_month_of
+from tallylake.operators.baskets import FAULTY, MALFORMED, explode_baskets, read_baskets
 from tallylake.operators.lines import empty_catalogue, priced_lines
 from tallylake.schemas import LINE_COLUMNS
 from tallylake.sinks.files import replace_table
@@ -37,12 +37,12 @@ def catalogue_of(products: Snapshots, day: date | None, id_type: str = "bigint")
 
 def write_order_lines(orders: DataFrame, catalogue: DataFrame, silver_path: str) -> SilverCounts:
     """Replace the Silver table. A faulty basket raises ``FaultyBaskets`` and leaves it intact."""
-    basket = parse_basket("products", dict(catalogue.dtypes)["ProductID"])
-    audit = orders.select("OrderID", basket.alias("basket")).selectExpr(
-        f"count_if(basket.state = '{FAULTY}') AS faulty",
-        f"min(OrderID) FILTER (WHERE basket.state = '{FAULTY}') AS first_faulty",
-        f"count_if(basket.state = '{MALFORMED}') AS malformed",
-        "coalesce(sum(array_size(basket.items)), 0) AS items",
+    id_type = dict(catalogue.dtypes)["ProductID"]
+    audit = explode_baskets(read_baskets(orders, id_type), id_type).selectExpr(
+        f"count_if(state = '{FAULTY}')",
+        f"min(OrderID) FILTER (WHERE state = '{FAULTY}')",
+        f"count_if(state = '{MALFORMED}')",
+        "count(position)",
     )
     faulty, first_faulty, malformed, items = audit.collect()[0]
     if faulty:

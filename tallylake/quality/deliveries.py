@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallylake.functions.baskets import FAULTY, MALFORMED, parse_basket
+from tallylake.operators.baskets import FAULTY, MALFORMED, read_baskets
 from tallylake.operators.frames import union_all
 from tallylake.schemas import ORDER_CELLS, PRODUCT_CELLS
 from tallylake.session import run_together
@@ -114,7 +114,6 @@ def quarantine_orders(
     (``invalid_date``, ``bad_cells``), stop a run (``faulty_basket``) or vanish without a trace
     (``malformed_basket``). The records in both tables keep their ``OrderID``.
     """
-    state = parse_basket("products", options.types(PRODUCT_CELLS)["ProductID"])["state"]
     reason = F.expr(f"""
         CASE
             WHEN OrderDate IS NULL THEN 'invalid_date'
@@ -122,11 +121,11 @@ def quarantine_orders(
             WHEN state IN ('{FAULTY}', '{MALFORMED}') THEN concat(state, '_basket')
         END""")
     place = [*lines.by, "file_name", "line_no", "OrderID"]
+    orders = parse_orders(lines.numbered_records(), options).withColumn("cells", F.struct(*ORDER_CELLS))
     judged = materialize(
-        parse_orders(lines.numbered_records(), options)
-        .withColumn("state", state)
+        read_baskets(orders, options.types(PRODUCT_CELLS)["ProductID"])
         .withColumn("reason", reason)
-        .selectExpr(*place, *ORDER_CELLS, "reason", "nvl2(reason, line_text, NULL) AS line_text"),
+        .selectExpr(*place, "cells.*", "reason", "nvl2(reason, line_text, NULL) AS line_text"),
         "judged-orders",
     )
     bad = judged.where("reason IS NOT NULL").select(*place, "reason", "line_text")

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallylake.functions.baskets import MALFORMED, parse_basket
 from tallylake.functions.dates import day_of
+from tallylake.operators.baskets import MALFORMED, explode_baskets, read_baskets
 from tallylake.operators.frames import union_all
 from tallylake.operators.joins import lookup
 from tallylake.operators.lines import price_list
@@ -17,7 +17,7 @@ from tallylake.storage import materialize
 
 def basket_states(orders: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """How many ``orders`` have a basket in each ``state``, and the first one to look at."""
-    return orders.groupBy(*by, parse_basket()["state"].alias("state")).agg(
+    return read_baskets(orders).groupBy(*by, "state").agg(
         F.expr("count(*) AS orders"), F.expr("min(OrderID) AS first_order_id")
     )
 
@@ -27,10 +27,7 @@ def stage_counts(orders: DataFrame, catalogue: DataFrame) -> DataFrame:
 
     Baskets are parsed once and tallied by product, so the lines are counted without being built.
     """
-    expanded = orders.select("OrderDate", parse_basket().alias("basket")).selectExpr(
-        "basket.state",
-        "posexplode_outer(nvl2(OrderDate, basket.items.ProductID, NULL)) AS (position, ProductID)",
-    )
+    expanded = explode_baskets(read_baskets(orders))
     tallies = expanded.groupBy("ProductID").agg(
         F.expr("count_if(position = 0) AS with_items"),
         F.expr("count_if(position IS NULL) AS without_items"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallylake.functions.dates import day_of, month_number_of
 from tallylake.functions.money import sales_sums
-from tallylake.operators.lines import order_count
+from tallylake.operators.baskets import order_count
 
 
 def customer_summary(sales: DataFrame) -> DataFrame:

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tallylake.functions.dates import day_of, year_and_month_of
 from tallylake.functions.money import ratio, sales_sums
+from tallylake.operators.baskets import order_count
 from tallylake.operators.frames import union_all
-from tallylake.operators.lines import order_count
 
 
 def _with_zero_row(totals: DataFrame) -> DataFrame:

@@ -11,7 +11,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallylake.functions.cells import null_if_missing, parse_order_date, parse_price
-from tallylake.operators.lines import basket_items, item_sales
+from tallylake.operators.baskets import basket_items
+from tallylake.operators.lines import item_sales
 from tallylake.operators.running import number_in_file_order
 from tallylake.operators.sizing import use_all_cores
 from tallylake.schemas import ORDER_CELLS, ddl

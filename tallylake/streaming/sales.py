@@ -6,13 +6,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tallylake.functions.dates import day_of
 from tallylake.functions.money import sales_sums
-from tallylake.operators.lines import (
-    basket_items,
-    item_sales,
-    order_count,
-    product_quantities,
-    product_sales,
-)
+from tallylake.operators.baskets import basket_items, order_count
+from tallylake.operators.lines import item_sales, product_quantities, product_sales
 from tallylake.operators.sales import by_day
 from tallylake.schemas import AMOUNT
 from tallylake.sources.tables import with_order_dates
