@@ -27,7 +27,7 @@ def _at_least(share: Fraction, size: str) -> str:
     return f"((({size}) * {share.numerator} + {share.denominator - 1}) div {share.denominator})"
 
 
-def _rarest_first(items: DataFrame, min_products: int) -> DataFrame:
+def _rarest_first(items: DataFrame, min_products: int, large_range: int) -> DataFrame:
     """Each customer's distinct products, with the range's ``size`` and their ``place`` in it."""
     known = items.where("CustomerID IS NOT NULL AND ProductID IS NOT NULL")
     bought = materialize(known.select("CustomerID", "ProductID").distinct(), "ranges")
@@ -37,7 +37,7 @@ def _rarest_first(items: DataFrame, min_products: int) -> DataFrame:
     popularity = bought.groupBy("ProductID").agg(F.expr(rarity))
     ranges = lookup(bought, sizes.where(F.col("size") >= min_products), ["CustomerID"], "inner")
     banded = lookup(ranges, popularity, ["ProductID"], "inner").withColumn(
-        "band", F.expr(f"if(size > {LARGE_RANGE}, popularity, 0)")
+        "band", F.expr(f"if(size > {large_range}, popularity, 0)")
     )
     order = ["popularity", "ProductID"]
     placed = running(banded, {"place": F.lit(1)}, SUM, ["band"], order, groups=["CustomerID"])
@@ -45,10 +45,13 @@ def _rarest_first(items: DataFrame, min_products: int) -> DataFrame:
 
 
 def similar_ranges(
-    items: DataFrame, threshold: Fraction = Fraction(1, 2), min_products: int = 10
+    items: DataFrame,
+    threshold: Fraction = Fraction(1, 2),
+    min_products: int = 10,
+    large_range: int = LARGE_RANGE,
 ) -> DataFrame:
     """All pairs of customers with ``min_products`` or more whose ranges are ``threshold`` alike."""
-    ranges = _rarest_first(items, min_products)
+    ranges = _rarest_first(items, min_products, large_range)
     smaller = ranges.toDF("ProductID", "a", "size_a", "place_a")
     larger = ranges.toDF("ProductID", "b", "size_b", "place_b")
 

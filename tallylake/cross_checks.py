@@ -16,7 +16,12 @@ def names(root: Path = _PACKAGE) -> set[str]:
     return {path.stem for path in root.glob("*/sql/*.sql")}
 
 
+def expand(sql: str, root: Path = _PACKAGE) -> str:
+    """``sql`` with each ``{{name}}`` replaced by that statement, in brackets."""
+    return re.sub(r"\{\{(\w+)\}\}", lambda part: f"(\n{statement(part[1], root)})", sql)
+
+
 def statement(name: str, root: Path = _PACKAGE) -> str:
     """The whole statement called ``name`` under ``root``, or failing that in this package."""
     path = [*root.glob(f"*/sql/{name}.sql"), *_PACKAGE.glob(f"*/sql/{name}.sql")][0]
-    return re.sub(r"\{\{(\w+)\}\}", lambda part: f"(\n{statement(part[1], root)})", path.read_text())
+    return expand(path.read_text(), root)

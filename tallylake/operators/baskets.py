@@ -59,11 +59,14 @@ def read_baskets(orders: DataFrame, id_type: str = "bigint") -> DataFrame:
             WHEN _written RLIKE r'{allowed}' THEN to_json({typed}, map('ignoreNullFields', 'false'))
         END"""
     # Converting must neither lose a value beyond 64 bits nor cut a fraction off an id.
-    is_faithful = rf"""
+    exact_ids = f"to_json({_items_as('ProductID:decimal(38,19)')})"
+    fractional_id = rf"""
+        _written RLIKE r'D":-?\d+\.'
+        AND (_written RLIKE r'D":[-\d.]+E-' OR {exact_ids} RLIKE r'\.\d*[1-9]|[1-9]E-')"""
+    is_faithful = f"""
         _converted = _written
         OR regexp_count(_converted, ':(?!null)') = regexp_count(_written, ':(?!null)')
-            AND NOT (_written RLIKE r'D":-?\d+\.' AND
-                     to_json({_items_as("ProductID:decimal(38,19)")}) RLIKE r'\.\d*[1-9]|[1-9][.0]*E-')"""
+            AND NOT ({fractional_id})"""
     state = f"""
         CASE
             WHEN _plain THEN '{SOUND}'

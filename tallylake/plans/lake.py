@@ -27,6 +27,11 @@ class Lake:
     def gold(self) -> str:
         return f"{self.root}/gold"
 
+    @property
+    def output(self) -> str:
+        """Where the copies are published unless the caller names another place."""
+        return f"{self.root}/output"
+
 
 @dataclass(frozen=True)
 class Outlet:

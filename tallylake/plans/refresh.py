@@ -71,7 +71,7 @@ def refresh(
     delivery = read_delivery(spark, orders_path, products_path, options, require_products)
     counts = _rebuild_lake(spark, delivery, lake, run_ts, options, on_stored)
     if publish:
-        publish_gold(spark, lake.gold, outlet or Outlet.in_catalog(f"{lake.root}/output"))
+        publish_gold(spark, lake.gold, outlet or Outlet.in_catalog(lake.output))
     return counts
 
 

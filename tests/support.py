@@ -7,6 +7,8 @@ from pathlib import Path
 
 import duckdb
 
+from tallylake import cross_checks
+
 DUCKDB_TYPES = {"VARCHAR": "string", "TIMESTAMP": "timestamp_ntz"}
 
 
@@ -18,6 +20,11 @@ def duck(data_dir):
     return connection
 
 
+def exact(data_dir, statement):
+    """What DuckDB gives for a statement, as a pandas table."""
+    return duck(data_dir).sql(cross_checks.expand(statement)).df()
+
+
 def in_order(tuples):
     """Rows sorted so that nulls and the last bits of a double cannot upset the order."""
 
@@ -44,7 +51,7 @@ def assert_close(actual, expected):
 
 def assert_matches_sql(table, data_dir, statement):
     """The same column names, types and rows as DuckDB gives."""
-    expected = duck(data_dir).sql(statement)
+    expected = duck(data_dir).sql(cross_checks.expand(statement))
     types = [DUCKDB_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
     assert table.dtypes == list(zip(expected.columns, types)), table.dtypes
     assert_close(table.collect(), expected.fetchall())
