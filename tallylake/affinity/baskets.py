@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallylake.operators.baskets import with_product_set
 from tallylake.operators.frames import empty_table, union_all
 from tallylake.operators.joins import lookup
-from tallylake.operators.sizing import shuffle_partitions
+from tallylake.operators.sizing import tasks_for
 from tallylake.session import run_together
 from tallylake.storage import materialize, materialize_and_measure
 
@@ -59,7 +59,7 @@ def co_occurrence(sets: DataFrame, largest: int, min_orders: int, tile: int = TI
         return materialize(_sum_pairs(found).where(F.col("copies") >= min_orders), "product-pairs")
 
     frequent, orders = run_together(
-        sets.sparkSession, [frequent_pairs, lambda: materialize(counts, "product-orders")]
+        sets.sparkSession, frequent_pairs, lambda: materialize(counts, "product-orders")
     )
     for side in "ab":
         frequent = lookup(frequent, orders.toDF(f"product_{side}", f"orders_{side}"), [f"product_{side}"])
@@ -115,7 +115,7 @@ def _pairs_by_tile(members: DataFrame, tile: int) -> DataFrame:
     return (
         strips.selectExpr("*", "explode(sequence(strip, strips - 1)) AS other_strip")
         .join(others, ["set_id", "other_strip"])
-        .repartition(shuffle_partitions(members), "set_id", "strip", "other_strip")
+        .repartition(tasks_for(members), "set_id", "strip", "other_strip")
         .selectExpr("copies", "strip = other_strip AS diagonal", "others", "explode(products) AS one")
         .selectExpr("copies", "diagonal", "one", "explode(others) AS other")
         .where("NOT diagonal OR one < other")
@@ -141,7 +141,7 @@ def bundles(sets: ProductSets, min_orders: int = 10, one_in: int = 1000) -> Data
     else:
         # FP-growth rounds its share up to whole orders; half an order less makes that safe.
         miner = FPGrowth(itemsCol="products", minSupport=(needed - 0.5) / sets.orders)
-        frequent = miner.setNumPartitions(shuffle_partitions(sets.rows)).fit(sets.rows).freqItemsets
+        frequent = miner.setNumPartitions(tasks_for(sets.rows)).fit(sets.rows).freqItemsets
     return frequent.where("size(items) > 1").selectExpr(
         "array_join(sort_array(items), ',') AS itemset",
         "bigint(size(items)) AS size",

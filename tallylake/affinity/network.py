@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.operators.joins import lookup, repeated_lookup
+from tallylake.operators.sizing import fits_broadcast
 from tallylake.storage import materialize, materialize_and_measure
 
 # PageRank stores its scores after this many iterations, which keeps plans short.
@@ -54,19 +55,15 @@ def _contractions(links: DataFrame) -> list[DataFrame]:
         links, remaining = _store_and_count(merged.distinct(), "links")
 
 
-def _follow(rows: DataFrame, step: DataFrame) -> DataFrame:
-    """Replace each row's ``leader`` by that leader's own leader in ``step``, if it has one."""
-    followed = lookup(rows, step.toDF("leader", "next"), ["leader"])
-    return materialize(followed.selectExpr("node", "coalesce(next, leader) AS leader"), "leaders")
-
-
 def connected_groups(products: DataFrame, links: DataFrame) -> DataFrame:
     """Each ``ProductID`` with the least id in its connected group, and the group's size."""
-    steps = [products.selectExpr("ProductID AS node", "ProductID AS leader"), *_contractions(links)]
-    # Going from the last step back to the first keeps all but the last joins small.
-    members = steps.pop()
-    while steps:
-        members = _follow(steps.pop(), members)
+    members = products.selectExpr("ProductID AS node", "ProductID AS leader")
+    for step in _contractions(links):
+        followed = lookup(members, step.toDF("leader", "next"), ["leader"])
+        members = followed.selectExpr("node", "coalesce(next, leader) AS leader")
+        if not fits_broadcast(step):
+            members = materialize(members, "members")
+    members = materialize(members, "members")
     groups = members.groupBy("leader").agg(
         F.expr("min(node) AS group_id"), F.expr("count(*) AS group_size")
     )
@@ -75,7 +72,7 @@ def connected_groups(products: DataFrame, links: DataFrame) -> DataFrame:
 
 def page_rank(links: DataFrame, weight: str, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """The weighted PageRank ``score`` and number of ``neighbours`` of every linked ``ProductID``."""
-    edges = _both_ways(links, f"{weight} AS weight")
+    edges = materialize(_both_ways(links, f"{weight} AS weight"), "edges")
     nodes, count = _store_and_count(
         edges.groupBy("node").agg(F.expr("count(*) AS neighbours"), F.expr("sum(weight) AS strength")),
         "nodes",
@@ -88,7 +85,7 @@ def page_rank(links: DataFrame, weight: str, iterations: int = 20, damping: floa
         F.expr("sum(weight) AS strength"),
         ((1 - damping) * even_share + damping * F.expr("sum(offer * weight)")).alias("score"),
     ]
-    with repeated_lookup(edges, nodes, ["node"]) as along_edges:
+    with repeated_lookup(edges, nodes, ["node"], regrouped_by="neighbour") as along_edges:
         for iteration in range(1, iterations + 1):
             offers = along_edges(scores.selectExpr("node", "score / strength AS offer"))
             scores = offers.groupBy(F.expr("neighbour AS node")).agg(*received)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallylake.operators.joins import lookup
 from tallylake.operators.running import SUM, running
-from tallylake.operators.sizing import shuffle_partitions
+from tallylake.operators.sizing import tasks_for
 from tallylake.storage import materialize
 
 # Prefixes are made long enough for similar ranges to share this many of their products.
@@ -40,7 +40,7 @@ def _rarest_first(items: DataFrame, min_products: int, large_range: int) -> Data
         "band", F.expr(f"if(size > {large_range}, popularity, 0)")
     )
     order = ["popularity", "ProductID"]
-    placed = running(banded, {"place": F.lit(1)}, SUM, ["band"], order, groups=["CustomerID"])
+    placed = running(banded, {"place": "1"}, SUM, ["band"], order, groups=["CustomerID"])
     return materialize(placed.select("ProductID", "CustomerID", "size", "place"), "ordered-ranges")
 
 
@@ -61,7 +61,7 @@ def similar_ranges(
     probes = smaller.where(f"place_a <= size_a - {_at_least(2 * overlap, 'size_a')} + {PREFIX_MATCHES}")
     index = larger.where(f"place_b <= size_b - {_at_least(threshold, 'size_b')} + {PREFIX_MATCHES}")
     candidates = materialize(
-        lookup(probes.repartition(shuffle_partitions(ranges), "a"), index, ["ProductID"], "inner")
+        lookup(probes.repartition(tasks_for(ranges), "a"), index, ["ProductID"], "inner")
         .where("size_a < size_b OR size_a = size_b AND a < b")
         .where(f"size_a >= {_at_least(threshold, 'size_b')}")
         .groupBy("a", "b", "size_a", "size_b")

@@ -32,12 +32,10 @@ MISSING_MARKERS = (
     "-1.#QNAN",
 )
 
-INTEGER_PATTERN = r"\A *[+-]?\d+ *\z"
-_DECIMAL_PATTERN = r"\A *[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *\z"
-_TIMESTAMP_PATTERN = (
-    r"\A *(?!0000)\d{4}-\d\d-\d\d(?:[ T]\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d:\d\d)?)? *\z"
-)
-_ZONE_PATTERN = r"Z|[+-]\d\d:\d\d"
+_INTEGER = r"\A *[+-]?\d+ *\z"
+_DECIMAL = r"\A *[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *\z"
+_ZONE = r"Z|[+-]\d\d:\d\d"
+_TIMESTAMP = rf"\A *(?!0000)\d{{4}}-\d\d-\d\d(?:[ T]\d\d:\d\d:\d\d(?:\.\d+)?(?:{_ZONE})?)? *\z"
 
 
 def null_if_missing(column: str) -> Column:
@@ -48,16 +46,20 @@ def null_if_missing(column: str) -> Column:
 
 def parse_id(column: str) -> Column:
     """A 64-bit integer written in digits, with an optional sign and outer spaces."""
-    text = F.col(column)
-    return F.when(text.rlike(INTEGER_PATTERN), text.try_cast("bigint"))
+    text = f"`{column}`"
+    return F.expr(f"CASE WHEN {text} RLIKE r'{_INTEGER}' THEN try_cast({text} AS bigint) END")
 
 
 def parse_price(column: str) -> Column:
     """A decimal number of at most 14 whole digits, rounded half away from zero to four places."""
-    text = F.col(column)
-    magnitude = F.abs(F.when(text.rlike(_DECIMAL_PATTERN), text.try_cast("double")))
+    text = f"`{column}`"
     # Extreme exponents are settled as doubles: expanding 1e-999999999 as a decimal stalls a task.
-    return F.when(magnitude < 1e-5, "0").when(magnitude <= 1e14, text).try_cast(PRICE)
+    return F.expr(f"""
+        CASE
+            WHEN {text} NOT RLIKE r'{_DECIMAL}' THEN NULL
+            WHEN abs(try_cast({text} AS double)) < 1e-5 THEN 0
+            WHEN abs(try_cast({text} AS double)) <= 1e14 THEN try_cast({text} AS {PRICE})
+        END""")
 
 
 def parse_order_date(column: str, date_format: str | None = None) -> Column:
@@ -65,10 +67,14 @@ def parse_order_date(column: str, date_format: str | None = None) -> Column:
 
     ``date_format`` is a Spark datetime pattern for exports in another notation.
     """
-    text = F.col(column)
     if date_format:
         options = {"timestampNTZFormat": date_format, "sep": "\x1f"}
         # Unlike try_to_timestamp, this does not pass through the session's time zone.
-        return F.from_csv(F.trim(text), "parsed timestamp_ntz", options)["parsed"]
-    wall_clock = F.when(text.contains(":"), F.regexp_replace(text, _ZONE_PATTERN, "")).otherwise(text)
-    return F.when(text.rlike(_TIMESTAMP_PATTERN), wall_clock.try_cast("timestamp_ntz"))
+        return F.from_csv(F.trim(column), "parsed timestamp_ntz", options)["parsed"]
+    text = f"`{column}`"
+    return F.expr(f"""
+        CASE
+            WHEN {text} NOT RLIKE r'{_TIMESTAMP}' THEN NULL
+            WHEN NOT contains({text}, ':') THEN try_cast({text} AS timestamp_ntz)
+            ELSE try_cast(regexp_replace({text}, r'{_ZONE}', '') AS timestamp_ntz)
+        END""")

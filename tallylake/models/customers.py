@@ -45,14 +45,12 @@ def segments(sales: DataFrame, count: int = 5, seed: int = 42) -> DataFrame:
     )
     recency = F.datediff(F.lit(measured["today"]), "last_order").cast("bigint")
     customers = stored.select("CustomerID", recency.alias("recency_days"), "orders", "revenue")
-    if measured["today"] is None:
-        return customers.selectExpr("*", "bigint(NULL) AS segment")
 
     moments = [f"struct(avg({feature}), stddev_pop({feature}))" for feature in _SEGMENT_FEATURES]
-    scaled = [
-        (F.expr(feature) - mean) / (deviation or 1.0)
-        for feature, (mean, deviation) in zip(_SEGMENT_FEATURES, customers.selectExpr(*moments).first())
-    ]
+    spreads = zip(_SEGMENT_FEATURES, customers.selectExpr(*moments).first())
+    scaled = [(F.expr(feature) - mean) / spread for feature, (mean, spread) in spreads if spread]
+    if not scaled:
+        return customers.selectExpr("*", "1L AS segment")
     points = customers.withColumn("features", array_to_vector(F.array(*scaled)))
     model = KMeans(k=count, seed=seed, maxIter=100, tol=0.01).fit(points)
     spending = [centre[-1] for centre in model.clusterCenters()]

@@ -10,21 +10,22 @@ FOLDS = 5
 # An effect is shrunk toward 0 as if this many more products had shown none.
 PRIOR_PRODUCTS = 3
 
-# The logarithm of the product of the numbers in a pack such as "6 tubs of 180 g".
-_LOG_PACK_SIZE = r"""
-    aggregate(regexp_extract_all(Unit, r'\d{1,12}(?:\.\d+)?', 0), double(NULL),
-              (size, number) -> coalesce(size, 0) + coalesce(ln(double(number)), 0))"""
 
+def _log_of_pack_number(place: int) -> str:
+    """SQL for the logarithm of the first or second number in a pack such as "6 tubs of 180 g"."""
+    return rf"ln(double(get(regexp_extract_all(Unit, r'\d{{1,12}}(?:\.\d+)?', 0), {place})))"
 
-def _fit_pack_size(rows: DataFrame) -> DataFrame:
-    """Add to each ``estimate`` a line through the remaining error; an unknown pack is average."""
+
+def _fit_line(rows: DataFrame, number: str) -> DataFrame:
+    """Add to each ``estimate`` a line through the remaining error; an unknown number is average."""
     lines = rows.groupBy("model").agg(
         F.expr("coalesce(avg(target - estimate), 0) AS level"),
-        F.expr("regr_avgx(target, pack) AS usual_pack"),
-        F.expr("regr_sxy(target - estimate, pack) / (regr_sxx(target, pack) + 1) AS slope"),
+        F.expr(f"regr_avgx(target, {number}) AS usual"),
+        F.expr(f"regr_sxy(target - estimate, {number}) AS covariation"),
+        F.expr(f"regr_sxx(target, {number}) + 1 AS variation"),
     )
     fitted = lookup(rows, materialize(lines, "pack-effect"), ["model"])
-    effect = "level + coalesce(slope * (pack - usual_pack), 0)"
+    effect = f"level + coalesce(covariation / variation * ({number} - usual), 0)"
     return fitted.withColumn("estimate", F.expr(f"estimate + {effect}")).select(*rows.columns)
 
 
@@ -44,9 +45,11 @@ def estimate_prices(catalogue: DataFrame) -> DataFrame:
     that saw no price of its fold. The estimates for priced products are therefore as honest as
     those for the others, and show how far to trust them.
     """
-    products = catalogue.where("ProductID IS NOT NULL").groupBy("ProductID").agg(
+    listed = catalogue.where("ProductID IS NOT NULL")
+    products = listed.groupBy("ProductID").agg(
         F.expr("double(max(Price) FILTER (WHERE Price > 0)) AS listed_price"),
-        F.expr(f"avg({_LOG_PACK_SIZE}) AS pack"),
+        F.expr(f"min({_log_of_pack_number(0)}) AS pieces"),
+        F.expr(f"min({_log_of_pack_number(1)}) AS piece_size"),
         F.expr("min(CategoryID) AS category"),
         F.expr("min(SuppliersID) AS supplier"),
         F.expr(f"pmod(xxhash64(ProductID), {FOLDS}) AS fold"),
@@ -56,7 +59,8 @@ def estimate_prices(catalogue: DataFrame) -> DataFrame:
         .selectExpr("*", f"explode(sequence(0, {FOLDS - 1})) AS model")
         .selectExpr("*", "if(fold != model, ln(listed_price), NULL) AS target", "0D AS estimate")
     )
-    rows = _fit_attribute(_fit_attribute(_fit_pack_size(rows), "category"), "supplier")
+    rows = _fit_attribute(_fit_line(rows, "pieces"), "category")
+    rows = _fit_attribute(_fit_line(rows, "piece_size"), "supplier")
     # The bounds are those of a price with four decimals and fourteen whole digits.
     return rows.where("fold = model").selectExpr(
         "ProductID", "listed_price", "least(greatest(exp(estimate), 1e-4), 1e14) AS estimated_price"

@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from tallylake.affinity.baskets import co_occurrence
 from tallylake.operators.baskets import with_product_set
-from tallylake.operators.frames import union_all
 from tallylake.operators.joins import lookup
 from tallylake.operators.running import running_sums_in_order
-from tallylake.operators.sizing import shuffle_partitions
+from tallylake.operators.sizing import fits_broadcast, tasks_for
 from tallylake.session import run_together
 from tallylake.storage import materialize, materialize_and_measure
 
@@ -23,34 +22,71 @@ _RANKS_PER_ROW = 10_000
 
 
 def _suggestions(training: DataFrame, largest: int) -> DataFrame:
-    """The ``confidence`` with which an order of ``ProductID`` also holds ``suggested``."""
+    """The ``confidence`` with which an order of ``ProductID`` also holds ``suggested``.
+
+    Each suggested product also suggests itself, with a confidence of minus infinity. Summing
+    confidences then rules out what a customer has already, with no further join.
+    """
     directed = f"""inline(array(
         struct(product_a AS ProductID, product_b AS suggested,
                orders_both / (orders_a + {PRIOR_ORDERS}) AS confidence),
         struct(product_b AS ProductID, product_a AS suggested,
                orders_both / (orders_b + {PRIOR_ORDERS}) AS confidence)))"""
-    rules = co_occurrence(training.select("products"), largest, MIN_SHARED_ORDERS).selectExpr(directed)
-    return materialize(rules.where(F.col("confidence") >= MIN_CONFIDENCE), "suggestions")
+    pairs = co_occurrence(training.select("products"), largest, MIN_SHARED_ORDERS)
+    rules = pairs.selectExpr(directed).where(f"confidence >= {MIN_CONFIDENCE}")
+    vetoes = rules.selectExpr("suggested AS ProductID", "suggested", "double('-inf') AS confidence")
+    return materialize(rules.unionByName(vetoes.distinct()), "suggestions")
 
 
-def _popular_for_each(owned: DataFrame, places: int) -> DataFrame:
-    """Enough of the most widely bought products that ``places`` of them are new to the customer.
+def _best(scores: DataFrame, places: int) -> DataFrame:
+    """Sum each customer's scores by product and rank the positive ones, down to ``places``."""
+    best_first = Window.partitionBy("CustomerID").orderBy(F.desc("score"), "ProductID")
+    return (
+        scores.groupBy("CustomerID", "ProductID")
+        .agg(F.expr("sum(score) AS score"))
+        .where("score > 0")
+        .withColumn("rank", F.row_number().over(best_first))
+        .where(f"rank <= {places}")
+    )
+
+
+def _best_suggestions(owned: DataFrame, suggestions: DataFrame, places: int) -> DataFrame:
+    if fits_broadcast(suggestions):
+        # No customer can then have more rows than that small table, so one shuffle by customer,
+        # ahead of the fan-out, serves both the sum and the ranking.
+        relevant = lookup(owned, suggestions, ["ProductID"], "left_semi")
+        owned = relevant.repartition(tasks_for(owned), "CustomerID")
+    scores = lookup(owned, suggestions, ["ProductID"], "inner").selectExpr(
+        "CustomerID", "suggested AS ProductID", "orders * confidence AS score"
+    )
+    return materialize(_best(scores, places), "best-suggestions")
+
+
+def _popularity_chart(owned: DataFrame) -> DataFrame:
+    """Every product's ``rank`` by its number of buyers."""
+    buyers = owned.groupBy("ProductID").count()
+    chart = running_sums_in_order(buyers, {"rank": "1"}, [F.desc("count"), "ProductID"])
+    return materialize(chart.select("rank", "ProductID"), "chart")
+
+
+def _popular_fill(owned: DataFrame, chart: DataFrame, places: int) -> DataFrame:
+    """Scores for enough of the top of the chart that ``places`` of it are new to each customer.
 
     That is ``places`` more than the customer has ordered, so this is about as large as ``owned``.
-    Their scores are below that of any suggestion.
+    The scores lie below that of any suggestion.
     """
-    buyers = owned.groupBy("ProductID").count()
-    chart = running_sums_in_order(buyers, {"rank": F.lit(1)}, [F.desc("count"), "ProductID"])
+    ranks = f"explode(sequence(start, least(start + {_RANKS_PER_ROW - 1}, depth))) AS rank"
     wanted = (
         owned.groupBy("CustomerID")
         .agg(F.expr(f"count(*) + {places} AS depth"))
         .selectExpr("*", f"explode(sequence(1, depth, {_RANKS_PER_ROW})) AS start")
-        .selectExpr(
-            "CustomerID", f"explode(sequence(start, least(start + {_RANKS_PER_ROW - 1}, depth))) AS rank"
-        )
+        .selectExpr("CustomerID", ranks)
+    )
+    popular = lookup(wanted, chart, ["rank"], "inner").selectExpr(
+        "CustomerID", "ProductID", f"{MIN_CONFIDENCE}D / (rank + 1) AS score"
     )
-    popular = lookup(wanted, materialize(chart.select("rank", "ProductID"), "chart"), ["rank"], "inner")
-    return popular.selectExpr("CustomerID", "ProductID", f"{MIN_CONFIDENCE}D / (rank + 1) AS score")
+    vetoes = owned.selectExpr("CustomerID", "ProductID", "double('-inf') AS score")
+    return popular.unionByName(vetoes)
 
 
 def recommend(orders: DataFrame, places: int = 10, held_out_days: int = 90) -> DataFrame:
@@ -68,26 +104,21 @@ def recommend(orders: DataFrame, places: int = 10, held_out_days: int = 90) -> D
     )
     cutoff = (measured["today"] or date.max) - timedelta(days=held_out_days)
     training = sets.where(F.col("date") <= cutoff).dropna(subset=["CustomerID", "products"])
+    items = training.selectExpr("CustomerID", "explode(products) AS ProductID")
+    counted = items.groupBy("CustomerID", "ProductID").agg(F.expr("count(*) AS orders"))
 
-    def ownership() -> tuple[DataFrame, DataFrame]:
-        items = training.selectExpr("CustomerID", "explode(products) AS ProductID")
-        owned = materialize(items.groupBy("CustomerID", "ProductID").count(), "owned")
-        return owned, _popular_for_each(owned, places)
-
-    (owned, popular), suggestions = run_together(
-        orders.sparkSession, [ownership, lambda: _suggestions(training, measured["largest"])]
-    )
-    spread = owned.repartition(shuffle_partitions(owned), "CustomerID", "ProductID")
-    suggested = lookup(spread, suggestions, ["ProductID"], "inner").selectExpr(
-        "CustomerID", "suggested AS ProductID", "count * confidence AS score"
+    spark = orders.sparkSession
+    owned, suggestions = run_together(
+        spark,
+        lambda: materialize(counted, "owned"),
+        lambda: _suggestions(training, measured["largest"]),
     )
-    best_first = Window.partitionBy("CustomerID").orderBy(F.desc("score"), "ProductID")
-    return (
-        union_all([suggested, popular, owned])
-        .groupBy("CustomerID", "ProductID")
-        .agg(F.expr("round(sum(score), 12) AS score"), F.expr("max(count) AS ordered"))
-        .where("ordered IS NULL")
-        .withColumn("rank", F.row_number().over(best_first))
-        .where(F.col("rank") <= places)
-        .selectExpr("CustomerID", "bigint(rank) AS rank", "ProductID", "score")
+    best, chart = run_together(
+        spark,
+        lambda: _best_suggestions(owned, suggestions, places),
+        lambda: _popularity_chart(owned),
     )
+    served = best.where(f"rank = {places}").select("CustomerID")
+    fill = _popular_fill(lookup(owned, served, ["CustomerID"], "left_anti"), chart, places)
+    ranked = _best(best.drop("rank").unionByName(fill), places)
+    return ranked.selectExpr("CustomerID", "bigint(rank) AS rank", "ProductID", "score")

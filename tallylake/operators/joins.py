@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallylake.operators.sizing import fits_broadcast, shuffle_partitions
+from tallylake.operators.sizing import fits_broadcast, shuffle_partitions, tasks_for
 from tallylake.storage import materialize
 
 SAMPLE_FRACTION = 0.01
@@ -44,17 +44,19 @@ def lookup(
 
 @contextmanager
 def repeated_lookup(
-    rows: DataFrame, typical: DataFrame, on: Sequence[str]
+    rows: DataFrame, typical: DataFrame, on: Sequence[str], regrouped_by: str
 ) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """An inner ``lookup`` of the same ``rows`` in one table after another, each as large as ``typical``.
+    """An inner ``lookup`` of the same ``rows`` in a series of tables, each as large as ``typical``.
 
-    The size is checked once, and ``rows`` are shuffled at most once.
+    The size is checked once, and ``rows`` are shuffled once. If the tables can be broadcast, that
+    shuffle is by ``regrouped_by``, so that grouping the results by it needs none. No value of that
+    column may have more rows than ``typical`` has.
     """
     on = list(on)
     hot = None if fits_broadcast(typical) else _HotKeys(key_sample(rows), on)
-    if hot:
-        rows = hot.salt(rows).repartition(shuffle_partitions(rows), *on, "_salt")
-        rows = rows.sortWithinPartitions(*on, "_salt")
+    keys = [*on, "_salt"] if hot else [regrouped_by]
+    salted = hot.salt(rows) if hot else rows
+    rows = salted.repartition(tasks_for(rows), *keys).sortWithinPartitions(*keys)
 
     def look_up(table: DataFrame) -> DataFrame:
         if hot:

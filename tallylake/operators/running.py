@@ -1,90 +1,78 @@
 """Row numbers, running sums and running maxima over groups too large for one task.
 
-A plain window sorts a whole group in one task. Here the caller cuts each group's order into
-blocks of bounded size. The window runs within a block, and what the earlier blocks contribute is
-carried in from a summary that has one row per block.
+A plain window sorts a whole group in one task. Here each group's order is cut into blocks of
+bounded size. The window runs within a block, and what the earlier blocks contribute is carried in
+from a summary that has one row per block.
 
 ``rows`` is read twice, once for the summary, so it should be a scan or a stored table. The
 ``groups`` and ``blocks`` columns must not be null.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallylake.operators.sizing import estimated_bytes, use_all_cores
 from tallylake.storage import materialize
 
-# A block of a file spans 2**13 line numbers.
-LINE_BLOCK_BITS = 13
+# A block of a file spans between 2**10 and 2**20 line numbers.
+MIN_BLOCK_BITS, MAX_BLOCK_BITS = 10, 20
 
 
 class Fold(NamedTuple):
-    """An aggregate, and how to combine two of its results when the earlier one may be null."""
+    """SQL for an aggregate, and for combining two of its results, either of which may be null."""
 
-    aggregate: Callable[[Column | str], Column]
-    combine: Callable[[Column, Column], Column]
+    aggregate: str
+    combine: str
 
 
-SUM = Fold(F.sum, lambda before, own: F.coalesce(before + own, before, own))
-MAX = Fold(F.max, F.greatest)
-
-
-def carry_in(
-    summary: DataFrame,
-    names: Sequence[str],
-    fold: Fold,
-    blocks: Sequence[str],
-    groups: Sequence[str] = (),
-) -> DataFrame:
-    """For each block of ``summary``, the fold of ``names`` over its group's earlier blocks.
-
-    The results are named ``<name>_before``, and are null for a group's first block. ``blocks`` may
-    be nested, outermost first; a task then sees only the blocks that share a parent.
-    """
-    *parents, block = blocks
-    siblings = [*groups, *parents]
-    earlier = Window.partitionBy(*siblings).orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
-    carried = summary.select(
-        *siblings, block, *(fold.aggregate(name).over(earlier).alias(name) for name in names)
-    )
-    if not parents:
-        return carried.withColumnsRenamed({name: f"{name}_before" for name in names})
-    totals = summary.groupBy(*siblings).agg(*(fold.aggregate(name).alias(name) for name in names))
-    both = carried.join(carry_in(totals, names, fold, parents, groups), siblings)
-    combined = {f"{name}_before": fold.combine(F.col(f"{name}_before"), F.col(name)) for name in names}
-    return both.withColumns(combined).drop(*names)
+SUM = Fold("sum({0})", "coalesce({0} + {1}, {0}, {1})")
+MAX = Fold("max({0})", "greatest({0}, {1})")
 
 
 def running(
     rows: DataFrame,
-    values: dict[str, Column],
+    values: dict[str, str],
     fold: Fold,
     blocks: Sequence[str],
     order: Sequence[Column | str],
     groups: Sequence[str] = (),
 ) -> DataFrame:
-    """Add the running fold of each of ``values`` within ``groups``, by ``blocks``, then ``order``."""
+    """Add the running fold of ``values`` within ``groups``, ordered by ``blocks``, then ``order``.
+
+    ``values`` maps each new column to the SQL expression that it folds.
+    """
     keys = [*groups, *blocks]
-    summary = rows.groupBy(*keys).agg(
-        *(fold.aggregate(value).alias(name) for name, value in values.items())
+    start = Window.unboundedPreceding
+    earlier_blocks = Window.partitionBy(*groups).orderBy(*blocks).rowsBetween(start, -1)
+    within_block = Window.partitionBy(*keys).orderBy(*order).rowsBetween(start, 0)
+
+    def folded(value: str) -> Column:
+        return F.expr(fold.aggregate.format(value))
+
+    summary = rows.groupBy(*keys).agg(*(folded(values[name]).alias(name) for name in values))
+    carried = summary.select(
+        *keys, *(folded(name).over(earlier_blocks).alias(f"_{name}") for name in values)
     )
-    so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        rows.withColumns({name: fold.aggregate(value).over(so_far) for name, value in values.items()})
-        .join(carry_in(summary, list(values), fold, blocks, groups), keys, "left")
-        .withColumns({name: fold.combine(F.col(f"{name}_before"), F.col(name)) for name in values})
-        .drop(*(f"{name}_before" for name in values))
+        use_all_cores(rows, *keys)
+        .withColumns({name: folded(values[name]).over(within_block) for name in values})
+        .join(carried, keys, "left")
+        .withColumns({name: F.expr(fold.combine.format(f"_{name}", name)) for name in values})
+        .drop(*(f"_{name}" for name in values))
     )
 
 
 def _with_line_blocks(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("_block", F.shiftright("line_no", LINE_BLOCK_BITS))
+    """Blocks grow with the square root of the table, which keeps them and their summary small."""
+    bits = min(max(estimated_bytes(lines).bit_length() // 2 - 1, MIN_BLOCK_BITS), MAX_BLOCK_BITS)
+    return lines.selectExpr("*", f"shiftright(line_no, {bits}) AS _block")
 
 
 def running_in_file(
-    lines: DataFrame, values: dict[str, Column], fold: Fold, groups: Sequence[str] = ()
+    lines: DataFrame, values: dict[str, str], fold: Fold, groups: Sequence[str] = ()
 ) -> DataFrame:
     """``running`` down each ``file_name`` by ``line_no``, starting afresh in every file."""
     files = [*groups, "file_name"]
@@ -97,12 +85,12 @@ def number_in_file_order(
 ) -> DataFrame:
     """Number each group's rows 1..N without gaps, by ``file_name``, then ``line_no``."""
     blocks = ["file_name", "_block"]
-    numbered = running(_with_line_blocks(lines), {name: F.lit(1)}, SUM, blocks, ["line_no"], groups)
+    numbered = running(_with_line_blocks(lines), {name: "1"}, SUM, blocks, ["line_no"], groups)
     return numbered.drop("_block")
 
 
 def running_sums_in_order(
-    rows: DataFrame, values: dict[str, Column], order: Sequence[Column | str]
+    rows: DataFrame, values: dict[str, str], order: Sequence[Column | str]
 ) -> DataFrame:
     """Running sums over a whole table in any total ``order``, with sampled ranges as blocks."""
     ranges = rows.repartitionByRange(*order).withColumn("_block", F.spark_partition_id())

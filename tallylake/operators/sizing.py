@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 WORTH_SPREADING_BYTES = 1 << 20
 
 
-def _estimated_bytes(table: DataFrame) -> int:
+def estimated_bytes(table: DataFrame) -> int:
+    """The planner's size of ``table``. It comes from the files, and ignores filters and grouping."""
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
@@ -19,9 +20,16 @@ def shuffle_partitions(table: DataFrame) -> int:
     return _settings(table).numShufflePartitions()
 
 
+def tasks_for(table: DataFrame) -> int:
+    """How many tasks to give a table whose rows fan out, which adaptive execution cannot foresee."""
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    by_size = min(estimated_bytes(table) // WORTH_SPREADING_BYTES, shuffle_partitions(table))
+    return max(cores, by_size)
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the data behind ``table`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    return _estimated_bytes(table) <= _settings(table).autoBroadcastJoinThreshold()
+    return estimated_bytes(table) <= _settings(table).autoBroadcastJoinThreshold()
 
 
 def use_all_cores(scan: DataFrame, *row_key: str) -> DataFrame:
@@ -31,6 +39,6 @@ def use_all_cores(scan: DataFrame, *row_key: str) -> DataFrame:
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     enough_splits = cores / 2 * _settings(scan).filesOpenCostInBytes()
-    if WORTH_SPREADING_BYTES < _estimated_bytes(scan) < enough_splits:
+    if WORTH_SPREADING_BYTES < estimated_bytes(scan) < enough_splits:
         return scan.repartition(cores, *row_key)
     return scan

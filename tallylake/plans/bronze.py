@@ -151,7 +151,7 @@ def read_delivery(
 
     read = partial(csv_lines.from_files, spark, multiline=options.multiline)
     orders, products = run_together(
-        spark, [lambda: read(orders_path), lambda: read(products_path) if has_products else None]
+        spark, lambda: read(orders_path), lambda: read(products_path) if has_products else None
     )
     _validate(spark, orders, products, options)
     return Delivery(_order_table(orders, options), products and _product_table(products, options))
@@ -168,7 +168,7 @@ def store_delivery(delivery: Delivery, lake: Lake, run_ts: datetime | None = Non
         partial(store, delivery.orders, lake.bronze_orders),
         partial(store, delivery.products, lake.bronze_products),
     ]
-    return Ingested(run_ts.date(), *run_together(delivery.orders.sparkSession, writes))
+    return Ingested(run_ts.date(), *run_together(delivery.orders.sparkSession, *writes))
 
 
 def build_bronze(

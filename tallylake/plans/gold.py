@@ -69,7 +69,7 @@ def build_gold(
             partial(store, "sales_by_day", "sales_by_month", "sales_by_year"),
             partial(store, "sales_by_product"),
         ]
-        return {name: rows for counts in run_together(spark, scans) for name, rows in counts.items()}
+        return {name: rows for counts in run_together(spark, *scans) for name, rows in counts.items()}
     finally:
         daily.unpersist()
 
@@ -77,7 +77,7 @@ def build_gold(
 def read_gold(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """The five tables in a Gold folder or among the published Parquet copies."""
     reads = [partial(read_table, spark, parquet_path(folder, name)) for name in GOLD_TABLES]
-    return dict(zip(GOLD_TABLES, run_together(spark, reads)))
+    return dict(zip(GOLD_TABLES, run_together(spark, *reads)))
 
 
 def stack_gold(tables: dict[str, DataFrame]) -> DataFrame:

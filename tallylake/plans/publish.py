@@ -30,11 +30,10 @@ def publish_gold(
     }
     paths = {name: parquet_path(gold_path, name) for name in GOLD_TABLES}
     stored = [name for name, path in paths.items() if storage.has_table(spark, path)]
-    tables = run_together(spark, [partial(read_table, spark, paths[name]) for name in stored])
-    run_together(
-        spark,
-        [partial(writers[sink], name, table) for name, table in zip(stored, tables) for sink in sinks],
-    )
+    reads = [partial(read_table, spark, paths[name]) for name in stored]
+    tables = dict(zip(stored, run_together(spark, *reads)))
+    copies = [partial(writers[sink], name, tables[name]) for name in stored for sink in sinks]
+    run_together(spark, *copies)
     skipped = [name for name in GOLD_TABLES if name not in stored]
     if skipped:
         log.warning("not published, since missing from %s: %s", gold_path, ", ".join(skipped))

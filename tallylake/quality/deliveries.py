@@ -131,4 +131,4 @@ def quarantine_orders(
     bad = judged.where("reason IS NOT NULL").select(*place, "reason", "line_text")
     kept = judged.where("reason IS NULL").select(*place, *ORDER_CELLS)
     writes = [partial(replace_table, bad, quarantine_path), partial(replace_table, kept, kept_path)]
-    return tuple(run_together(judged.sparkSession, writes))
+    return tuple(run_together(judged.sparkSession, *writes))

@@ -78,7 +78,7 @@ def lateness(orders: DataFrame) -> DataFrame:
     ``cumulative_share`` tells how far back a refresh must look to catch a given share of them.
     """
     dated = orders.select("file_name", "line_no", day_of())
-    delays = running_in_file(dated, {"newest": F.col("date")}, MAX).where("date IS NOT NULL")
+    delays = running_in_file(dated, {"newest": "date"}, MAX).where("date IS NOT NULL")
     histogram = delays.groupBy(F.expr("bigint(datediff(newest, date)) AS days_late")).agg(
         F.expr("count(*) AS orders")
     )

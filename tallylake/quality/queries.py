@@ -20,7 +20,7 @@ def validate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each run's delivery may be ingested, and if not, why."""
     reads = [partial(_archived, spark, data_dir, dataset) for dataset in ("orders", "products")]
     runs = tables.delivery_runs(spark, data_dir).select("run_id")
-    return deliveries.with_verdict(deliveries.delivery_report(runs, *run_together(spark, reads)))
+    return deliveries.with_verdict(deliveries.delivery_report(runs, *run_together(spark, *reads)))
 
 
 def quarantine_bad_orders(spark: SparkSession, data_dir: str) -> DataFrame:

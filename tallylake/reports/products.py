@@ -97,7 +97,7 @@ def abc_classes(items: DataFrame, catalogue: DataFrame) -> DataFrame:
         total=F.sum("revenue"),
     )
     ranked = running_sums_in_order(
-        earners, {"rank": F.lit(1), "so_far": F.col("revenue")}, [F.desc("revenue"), "ProductID"]
+        earners, {"rank": "1", "so_far": "revenue"}, [F.desc("revenue"), "ProductID"]
     )
     total = F.lit(measured["total"] or 0)
     above = (F.col("so_far") - F.col("revenue")) * 100

@@ -26,7 +26,7 @@ def _submit(spark: SparkSession, pool: ThreadPoolExecutor, job: Callable[[], Res
     return pool.submit(inheritable_thread_target(spark)(job))
 
 
-def run_together(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
+def run_together(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
     """Submit independent Spark jobs at once, so that one job's last tasks leave no cores idle.
 
     All jobs have ended when this returns their results or raises the first one's error.

@@ -183,7 +183,7 @@ def _continued_lines(lines: DataFrame, by: Sequence[str]) -> DataFrame:
     file_key = [*by, "file_name"]
     ends = lines.where(_ODD_QUOTES).selectExpr(*file_key, "line_no", f"{_OPENS_CELL} AS opens")
     spans = (
-        running_in_file(ends, {"nth": F.lit(1)}, SUM, by)
+        running_in_file(ends, {"nth": "1"}, SUM, by)
         .groupBy(*file_key, F.expr("(nth + 1) div 2"))
         .agg(
             F.expr("min(line_no) AS first_no"),

@@ -31,13 +31,6 @@ def pack_orders(
         "l_partkey AS ProductID",
         "coalesce(try_cast(l_quantity AS bigint), 0) AS Quantity",
     )
-    sizes = items.groupBy("OrderID").agg(F.expr(f"ceil(count(*) / {items_per_basket}) AS sheets"))
-    oversized = materialize(sizes.where("sheets > 1"), "oversized-orders")
-    baskets = (
-        lookup(items, oversized, ["OrderID"])
-        .groupBy("OrderID", F.expr("pmod(line_key, coalesce(sheets, 1))"))
-        .agg(F.expr("to_json(sort_array(collect_list(struct(ProductID, Quantity)))) AS products"))
-    )
     heads = orders.where("o_orderdate IS NOT NULL").selectExpr(
         "o_orderkey AS OrderID",
         "o_custkey AS CustomerID",
@@ -45,7 +38,26 @@ def pack_orders(
         "cast(o_orderdate AS timestamp_ntz) AS OrderDate",
         "cast(NULL AS bigint) AS ShipperID",
     )
-    return heads.join(baskets, "OrderID", "left").fillna({"products": "[]"})
+    sizes = items.groupBy("OrderID").agg(F.expr(f"ceil(count(*) / {items_per_basket}) AS sheets"))
+    oversized = materialize(sizes.where("sheets > 1"), "oversized-orders")
+
+    def on_sheets(rows: DataFrame, sheet: str) -> DataFrame:
+        counted = lookup(rows, oversized, ["OrderID"]).fillna({"sheets": 1})
+        return counted.withColumn("sheet", F.expr(sheet)).drop("sheets")
+
+    # Lists are no smaller than their items, so they are only gathered after the shuffle.
+    baskets = (
+        on_sheets(items, "pmod(line_key, sheets)")
+        .repartition("OrderID", "sheet")
+        .groupBy("OrderID", "sheet")
+        .agg(F.expr("to_json(sort_array(collect_list(struct(ProductID, Quantity)))) AS products"))
+    )
+    return (
+        on_sheets(heads, "explode(sequence(0, sheets - 1))")
+        .join(baskets.hint("merge"), ["OrderID", "sheet"], "left")
+        .drop("sheet")
+        .fillna({"products": "[]"})
+    )
 
 
 def parts_as_catalogue(parts: DataFrame) -> DataFrame:

@@ -61,16 +61,16 @@ def test_numbering_spreads_a_hot_file(lines, no_broadcast):
     assert largest_task_share(running.number_in_file_order(lines).where("OrderID > 0")) < 1 / 4
 
 
-@pytest.mark.parametrize("fold", [running.SUM, running.MAX], ids=["sum", "max"])
-def test_a_running_fold_equals_a_window_over_each_file(lines, fold):
-    expected = fold.aggregate("value").over(Window.partitionBy("file_name").orderBy("line_no"))
-    folded = running.running_in_file(lines, {"so_far": F.col("value")}, fold)
+@pytest.mark.parametrize(("fold", "aggregate"), [(running.SUM, F.sum), (running.MAX, F.max)])
+def test_a_running_fold_equals_a_window_over_each_file(lines, fold, aggregate):
+    expected = aggregate("value").over(Window.partitionBy("file_name").orderBy("line_no"))
+    folded = running.running_in_file(lines, {"so_far": "value"}, fold)
     assert rows(folded, "line_no", "so_far") == rows(lines, "line_no", expected)
 
 
 def test_running_sums_follow_any_order(spark, lines):
     order = [F.desc("file_name"), "line_no"]
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        summed = running.running_sums_in_order(lines, {"so_far": F.col("value")}, order)
+        summed = running.running_sums_in_order(lines, {"so_far": "value"}, order)
     expected = F.sum("value").over(Window.orderBy(*order))
     assert rows(summed, "line_no", "so_far") == rows(lines, "line_no", expected)
