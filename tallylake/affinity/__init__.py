@@ -1 +1 @@
-"""What is bought together and who buys alike: pairs, bundles, product networks, similar customers."""
+"""What is bought together and who buys alike: pairs, bundles, networks and similar customers."""

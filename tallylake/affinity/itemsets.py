@@ -14,13 +14,18 @@ from tallylake.operators.sizing import tasks_for
 from tallylake.session import run_together
 from tallylake.storage import materialize, materialize_and_measure
 
-# No row is ever expanded into the pairs of more products than this.
+# Sets up to this size have so few pairs that they are paired where they lie.
+SMALL_SET = 16
+# No task ever pairs more than this many products with as many others at a time.
 TILE = 512
 
 
 @dataclass(frozen=True)
 class ProductSets:
-    """Stored ``rows`` with each order's sorted, distinct, non-null product ids in ``products``."""
+    """Stored ``rows`` with each order's sorted, distinct, non-null product ids in ``products``.
+
+    ``orders`` counts the sets, none of which is empty, and ``largest`` is the greatest size.
+    """
 
     rows: DataFrame
     orders: int
@@ -28,12 +33,12 @@ class ProductSets:
 
 
 def product_sets(orders: DataFrame) -> ProductSets:
-    """Parse the baskets once. ``orders`` then counts the orders whose set is not empty."""
+    """Read the baskets once, for the several passes that counting takes."""
     rows, measured = materialize_and_measure(
         with_product_set(orders).select("products"),
         "product-sets",
-        orders=F.expr("count_if(array_size(products) > 0)"),
-        largest=F.expr("coalesce(max(array_size(products)), 0)"),
+        orders="count_if(array_size(products) > 0)",
+        largest="coalesce(max(array_size(products)), 0)",
     )
     return ProductSets(rows.where("array_size(products) > 0"), **measured)
 
@@ -42,28 +47,42 @@ def co_occurrence(sets: DataFrame, largest: int, min_orders: int, tile: int = TI
     """Every pair of products that shares at least ``min_orders`` sets, with its counts.
 
     The columns are ``product_a`` < ``product_b``, ``orders_both``, ``orders_a`` and ``orders_b``.
-    ``largest`` is the size of the largest set. Sets of up to ``tile`` products are paired where
-    they lie, and summed before the shuffle. Larger ones count in full by way of ``_add_large_sets``.
+    Sets of any size count in full. Pairs are summed before the shuffle; a set that is not small is
+    paired once for all its copies; and one beyond ``tile`` only where it can matter.
     """
-    pairs = (
-        sets.where(F.array_size("products") <= tile)
-        .selectExpr("products", "posexplode(products) AS (place, product_a)")
-        .selectExpr("product_a", f"explode(slice(products, place + 2, {tile})) AS product_b")
-        .withColumn("copies", F.lit(1))
+    small = min(SMALL_SET, tile)
+    tasks = tasks_for(sets)
+    usual = sets.where(f"array_size(products) <= {small}").selectExpr("products", "1L AS copies")
+    bulk = (
+        sets.where(f"array_size(products) > {small}")
+        .groupBy("products")
+        .agg(F.expr("count(*) AS copies"))
     )
-    counts = sets.selectExpr("explode(products) AS product").groupBy("product").count()
 
     def frequent_pairs() -> DataFrame:
-        large = sets.where(F.array_size("products") > tile)
-        found = _add_large_sets(pairs, large, min_orders, tile) if largest > tile else pairs
-        return materialize(_sum_pairs(found).where(F.col("copies") >= min_orders), "product-pairs")
-
-    frequent, orders = run_together(
-        sets.sparkSession, frequent_pairs, lambda: materialize(counts, "product-orders")
-    )
+        medium = bulk.where(f"array_size(products) <= {tile}").repartition(tasks, "products")
+        pairs = _pairs_within(usual.union(medium) if largest > small else usual)
+        if largest > tile:
+            large = bulk.where(f"array_size(products) > {tile}")
+            pairs = _add_large_sets(pairs, large, min_orders, tile)
+        return materialize(_sum_pairs(pairs).where(f"copies >= {min_orders}"), "product-pairs")
+
+    def orders_per_product() -> DataFrame:
+        products = sets.selectExpr("explode(products) AS product")
+        return materialize(products.groupBy("product").count(), "product-orders")
+
+    pairs, orders = run_together(sets.sparkSession, frequent_pairs, orders_per_product)
     for side in "ab":
-        frequent = lookup(frequent, orders.toDF(f"product_{side}", f"orders_{side}"), [f"product_{side}"])
-    return frequent.selectExpr("product_a", "product_b", "copies AS orders_both", "orders_a", "orders_b")
+        pairs = lookup(pairs, orders.toDF(f"product_{side}", f"orders_{side}"), [f"product_{side}"])
+    return pairs.selectExpr(
+        "product_a", "product_b", "copies AS orders_both", "orders_a", "orders_b"
+    )
+
+
+def _pairs_within(sets: DataFrame) -> DataFrame:
+    firsts = sets.selectExpr("*", "posexplode(products) AS (place, product_a)")
+    later = "slice(products, place + 2, size(products))"
+    return firsts.selectExpr("product_a", f"explode({later}) AS product_b", "copies")
 
 
 def _sum_pairs(pairs: DataFrame) -> DataFrame:
@@ -77,17 +96,19 @@ def _add_large_sets(pairs: DataFrame, large: DataFrame, min_orders: int, tile: i
     whole catalogue yields no pairs at all. A frequent pair shares more sets than that, so it still
     turns up in the smallest of them. Pairs that turn up are then looked up in the held-back sets.
     """
-    distinct = large.groupBy("products").agg(F.expr("count(*) AS copies"))
-    numbered = distinct.selectExpr("*", "monotonically_increasing_id() AS set_id", "size(products) AS size")
+    numbered = large.selectExpr("*", "monotonically_increasing_id() AS set_id")
     members = materialize(
-        numbered.selectExpr("set_id", "size", "copies", "explode(products) AS product"), "large-sets"
+        numbered.selectExpr(
+            "set_id", "copies", "size(products) AS size", "explode(products) AS product"
+        ),
+        "large-sets",
     )
     largest_first = Window.partitionBy("product").orderBy(F.desc("size"), "set_id")
     held = materialize(
         members.withColumn("place", F.row_number().over(largest_first))
-        .where(F.col("place") < min_orders)
+        .where(f"place < {min_orders}")
         .withColumn("orders_so_far", F.sum("copies").over(largest_first))
-        .where(F.col("orders_so_far") < min_orders)
+        .where(f"orders_so_far < {min_orders}")
         .select("set_id", "product"),
         "held-back",
     )
@@ -99,15 +120,16 @@ def _add_large_sets(pairs: DataFrame, large: DataFrame, min_orders: int, tile: i
         partners = partners.selectExpr("set_id", f"product AS {other}", "copies")
         return lookup(held_sets, partners, ["set_id", other], "inner").drop("set_id")
 
-    return union_all(
-        [seen, recovered("product_a", "product_b", members), recovered("product_b", "product_a", paired)]
-    )
+    # A set that holds back both products must count once, so the second lookup leaves it out.
+    held_by_a = recovered("product_a", "product_b", members)
+    held_by_b_alone = recovered("product_b", "product_a", paired)
+    return union_all([seen, held_by_a, held_by_b_alone])
 
 
 def _pairs_by_tile(members: DataFrame, tile: int) -> DataFrame:
     """Pair up each set's members strip by strip, with the tiles spread over all tasks."""
     strips = (
-        members.withColumn("strips", F.ceil(F.col("size") / tile))
+        members.selectExpr("*", f"ceil(size / {tile}) AS strips")
         .groupBy("set_id", "copies", "strips", F.expr("pmod(xxhash64(product), strips) AS strip"))
         .agg(F.expr("collect_list(product) AS products"))
     )
@@ -116,10 +138,10 @@ def _pairs_by_tile(members: DataFrame, tile: int) -> DataFrame:
         strips.selectExpr("*", "explode(sequence(strip, strips - 1)) AS other_strip")
         .join(others, ["set_id", "other_strip"])
         .repartition(tasks_for(members), "set_id", "strip", "other_strip")
-        .selectExpr("copies", "strip = other_strip AS diagonal", "others", "explode(products) AS one")
-        .selectExpr("copies", "diagonal", "one", "explode(others) AS other")
-        .where("NOT diagonal OR one < other")
-        .selectExpr("least(one, other) AS product_a", "greatest(one, other) AS product_b", "copies")
+        .selectExpr("*", "explode(products) AS a")
+        .selectExpr("*", "explode(others) AS b")
+        .where("strip != other_strip OR a < b")
+        .selectExpr("least(a, b) AS product_a", "greatest(a, b) AS product_b", "copies")
     )
 
 
@@ -134,16 +156,19 @@ def association_rules(sets: ProductSets, min_orders: int = 3) -> DataFrame:
 
 
 def bundles(sets: ProductSets, min_orders: int = 10, one_in: int = 1000) -> DataFrame:
-    """Every set of two or more products held by ``min_orders`` orders and by one in ``one_in``."""
+    """Every set of two or more products held by ``min_orders`` orders and by one in ``one_in``.
+
+    The share bounds how many products can be frequent, however large the catalogue is.
+    """
     needed = max(min_orders, math.ceil(sets.orders / one_in))
     if needed > sets.orders:
         frequent = empty_table(sets.rows.sparkSession, "items array<bigint>, freq bigint")
     else:
-        # FP-growth rounds its share up to whole orders; half an order less makes that safe.
+        # FP-growth turns its share into the next whole number of orders above.
         miner = FPGrowth(itemsCol="products", minSupport=(needed - 0.5) / sets.orders)
         frequent = miner.setNumPartitions(tasks_for(sets.rows)).fit(sets.rows).freqItemsets
     return frequent.where("size(items) > 1").selectExpr(
-        "array_join(sort_array(items), ',') AS itemset",
+        "array_join(cast(sort_array(items) AS array<string>), ',') AS itemset",
         "bigint(size(items)) AS size",
         "freq AS orders",
         f"try_divide(freq, {sets.orders}) AS support",

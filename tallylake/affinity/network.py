@@ -25,7 +25,7 @@ def _both_ways(links: DataFrame, *carried: str) -> DataFrame:
 
 
 def _store_and_count(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
-    stored, measured = materialize_and_measure(rows, label, rows=F.count("*"))
+    stored, measured = materialize_and_measure(rows, label, rows="count(*)")
     return stored, measured["rows"]
 
 
@@ -51,7 +51,9 @@ def _contractions(links: DataFrame) -> list[DataFrame]:
         steps.append(leaders)
         for side in "ab":
             links = lookup(links, leaders.toDF(f"product_{side}", side), [f"product_{side}"])
-        merged = links.where("a != b").selectExpr("least(a, b) AS product_a", "greatest(a, b) AS product_b")
+        merged = links.where("a != b").selectExpr(
+            "least(a, b) AS product_a", "greatest(a, b) AS product_b"
+        )
         links, remaining = _store_and_count(merged.distinct(), "links")
 
 
@@ -67,24 +69,22 @@ def connected_groups(products: DataFrame, links: DataFrame) -> DataFrame:
     groups = members.groupBy("leader").agg(
         F.expr("min(node) AS group_id"), F.expr("count(*) AS group_size")
     )
-    return lookup(members, groups, ["leader"]).selectExpr("node AS ProductID", "group_id", "group_size")
+    grouped = lookup(members, groups, ["leader"])
+    return grouped.selectExpr("node AS ProductID", "group_id", "group_size")
 
 
-def page_rank(links: DataFrame, weight: str, iterations: int = 20, damping: float = 0.85) -> DataFrame:
-    """The weighted PageRank ``score`` and number of ``neighbours`` of every linked ``ProductID``."""
+def page_rank(
+    links: DataFrame, weight: str, iterations: int = 20, damping: float = 0.85
+) -> DataFrame:
+    """The weighted PageRank ``score`` and count of ``neighbours`` of each linked ``ProductID``."""
     edges = materialize(_both_ways(links, f"{weight} AS weight"), "edges")
-    nodes, count = _store_and_count(
-        edges.groupBy("node").agg(F.expr("count(*) AS neighbours"), F.expr("sum(weight) AS strength")),
-        "nodes",
-    )
+    connections = [F.expr("count(*) AS neighbours"), F.expr("sum(weight) AS strength")]
+    nodes, count = _store_and_count(edges.groupBy("node").agg(*connections), "nodes")
     even_share = 1 / max(count, 1)
     scores = nodes.withColumn("score", F.lit(even_share))
+    score = (1 - damping) * even_share + damping * F.expr("sum(offer * weight)")
     # Links run both ways, so a node's incoming edges also give its own strength: no second join.
-    received = [
-        F.expr("count(*) AS neighbours"),
-        F.expr("sum(weight) AS strength"),
-        ((1 - damping) * even_share + damping * F.expr("sum(offer * weight)")).alias("score"),
-    ]
+    received = [*connections, score.alias("score")]
     with repeated_lookup(edges, nodes, ["node"], regrouped_by="neighbour") as along_edges:
         for iteration in range(1, iterations + 1):
             offers = along_edges(scores.selectExpr("node", "score / strength AS offer"))

@@ -2,32 +2,32 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallylake.affinity import baskets, network, similarity
+from tallylake.affinity import itemsets, network, similarity
 from tallylake.sources import tables
 
 # Products are linked strongly when they share at least a tenth of the orders of each.
 STRONG_LINK = "orders_both * 10 >= greatest(orders_a, orders_b)"
 
 
-def _product_sets(spark: SparkSession, data_dir: str) -> baskets.ProductSets:
-    return baskets.product_sets(tables.orders(spark, data_dir))
+def _product_sets(spark: SparkSession, data_dir: str) -> itemsets.ProductSets:
+    return itemsets.product_sets(tables.orders(spark, data_dir))
 
 
 def product_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of products that share at least three orders, with confidence and lift."""
-    return baskets.association_rules(_product_sets(spark, data_dir))
+    return itemsets.association_rules(_product_sets(spark, data_dir))
 
 
 def frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """All sets of products that are often ordered together, as candidates for bundles."""
-    return baskets.bundles(_product_sets(spark, data_dir))
+    return itemsets.bundles(_product_sets(spark, data_dir))
 
 
 def product_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products sold, grouped by chains of strong co-purchase links."""
     sets = _product_sets(spark, data_dir)
     products = sets.rows.selectExpr("explode(products) AS ProductID").distinct()
-    return network.connected_groups(products, baskets.association_rules(sets).where(STRONG_LINK))
+    return network.connected_groups(products, itemsets.association_rules(sets).where(STRONG_LINK))
 
 
 def product_rank(spark: SparkSession, data_dir: str) -> DataFrame:

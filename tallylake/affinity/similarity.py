@@ -16,69 +16,87 @@ from tallylake.operators.running import SUM, running
 from tallylake.operators.sizing import tasks_for
 from tallylake.storage import materialize
 
-# Prefixes are made long enough for similar ranges to share this many of their products.
-PREFIX_MATCHES = 3
+# Each product added to the prefixes lets one more match be demanded, which weeds out chance ones.
+EXTRA_PRODUCTS = 2
+# Prefixes are not lengthened by products with more buyers than this.
+CROWDED_BUYERS = 1_000
 # A range with more products than this is put in order by several tasks.
 LARGE_RANGE = 100_000
 
 
 def _at_least(share: Fraction, size: str) -> str:
-    """SQL for ``share`` of ``size``, rounded up, in integer arithmetic."""
+    """SQL for the least whole number that is ``share`` of ``size`` or more."""
     return f"((({size}) * {share.numerator} + {share.denominator - 1}) div {share.denominator})"
 
 
-def _rarest_first(items: DataFrame, min_products: int, large_range: int) -> DataFrame:
+def _rarest_first(items: DataFrame, min_products: int) -> DataFrame:
     """Each customer's distinct products, with the range's ``size`` and their ``place`` in it."""
     known = items.where("CustomerID IS NOT NULL AND ProductID IS NOT NULL")
     bought = materialize(known.select("CustomerID", "ProductID").distinct(), "ranges")
-    sizes = bought.groupBy("CustomerID").agg(F.expr("count(*) AS size"))
+    buyers = bought.groupBy("ProductID").agg(F.expr("count(*) AS buyers"))
+    rated = lookup(bought, buyers, ["ProductID"])
+    sizes = rated.groupBy("CustomerID").agg(
+        F.expr("count(*) AS size"), F.expr(f"count_if(buyers <= {CROWDED_BUYERS}) AS uncrowded")
+    )
+    sizes = materialize(sizes.where(f"size >= {min_products}"), "range-sizes")
     # Any fixed order is correct. This one follows popularity and can be cut into even bands.
-    rarity = "floor(8 * log2(count(*))) * 1024 + pmod(xxhash64(ProductID), 1024) AS popularity"
-    popularity = bought.groupBy("ProductID").agg(F.expr(rarity))
-    ranges = lookup(bought, sizes.where(F.col("size") >= min_products), ["CustomerID"], "inner")
-    banded = lookup(ranges, popularity, ["ProductID"], "inner").withColumn(
-        "band", F.expr(f"if(size > {large_range}, popularity, 0)")
+    banded = (
+        lookup(rated, sizes, ["CustomerID"], "inner")
+        .selectExpr("*", "floor(8 * log2(buyers)) * 1024 + pmod(hash(ProductID), 1024) AS rating")
+        .selectExpr("*", f"if(size > {LARGE_RANGE}, rating, 0) AS band")
+    )
+    placed = running(banded, {"place": "1"}, SUM, ["band"], ["rating", "ProductID"], ["CustomerID"])
+    ordered = placed.select("ProductID", "CustomerID", "size", "uncrowded", "place")
+    return materialize(ordered, "ordered-ranges")
+
+
+def _prefixes(ranges: DataFrame, shared: Fraction, side: str) -> DataFrame:
+    """The first products of each range, of which a partner must have 1 + ``extra``.
+
+    That holds for every partner that has at least the ``shared`` part of the whole range.
+    """
+    length = f"size - {_at_least(shared, 'size')} + 1"
+    extra = f"least(greatest(uncrowded - ({length}), 0), {EXTRA_PRODUCTS})"
+    return ranges.where(f"place <= {length} + {extra}").selectExpr(
+        "ProductID",
+        f"CustomerID AS {side}",
+        f"size AS size_{side}",
+        f"place AS place_{side}",
+        f"{extra} AS extra_{side}",
     )
-    order = ["popularity", "ProductID"]
-    placed = running(banded, {"place": "1"}, SUM, ["band"], order, groups=["CustomerID"])
-    return materialize(placed.select("ProductID", "CustomerID", "size", "place"), "ordered-ranges")
 
 
 def similar_ranges(
-    items: DataFrame,
-    threshold: Fraction = Fraction(1, 2),
-    min_products: int = 10,
-    large_range: int = LARGE_RANGE,
+    items: DataFrame, threshold: Fraction = Fraction(1, 2), min_products: int = 10
 ) -> DataFrame:
     """All pairs of customers with ``min_products`` or more whose ranges are ``threshold`` alike."""
-    ranges = _rarest_first(items, min_products, large_range)
-    smaller = ranges.toDF("ProductID", "a", "size_a", "place_a")
-    larger = ranges.toDF("ProductID", "b", "size_b", "place_b")
+    ranges = _rarest_first(items, min_products)
 
-    # Similar ranges share at least this much of their two sizes added together.
+    # Similar ranges share at least this part of their two sizes added together.
     overlap = threshold / (1 + threshold)
     needed = _at_least(overlap, "size_a + size_b")
-    probes = smaller.where(f"place_a <= size_a - {_at_least(2 * overlap, 'size_a')} + {PREFIX_MATCHES}")
-    index = larger.where(f"place_b <= size_b - {_at_least(threshold, 'size_b')} + {PREFIX_MATCHES}")
+    smaller = _prefixes(ranges, 2 * overlap, "a").repartition(tasks_for(ranges), "a")
     candidates = materialize(
-        lookup(probes.repartition(tasks_for(ranges), "a"), index, ["ProductID"], "inner")
+        lookup(smaller, _prefixes(ranges, threshold, "b"), ["ProductID"], "inner")
         .where("size_a < size_b OR size_a = size_b AND a < b")
         .where(f"size_a >= {_at_least(threshold, 'size_b')}")
-        .groupBy("a", "b", "size_a", "size_b")
+        .groupBy("a", "b", "size_a", "size_b", "extra_a", "extra_b")
         .agg(
             F.expr("count(*) AS matches"),
             F.expr("max(place_a) AS last_a"),
             F.expr("max(place_b) AS last_b"),
         )
-        .where(f"matches >= least({PREFIX_MATCHES}, {needed})")
+        .where(f"matches >= least(1 + extra_a, 1 + extra_b, {needed})")
         .where(f"matches + least(size_a - last_a, size_b - last_b) >= {needed}"),
         "candidates",
     )
 
     # Products before the last match are counted already. The last match keeps each pair's row.
-    rest = lookup(candidates, smaller.drop("size_a"), ["a"], "inner").where("place_a >= last_a")
+    products_of_a = ranges.selectExpr("CustomerID AS a", "ProductID", "place")
+    products_of_b = ranges.selectExpr("CustomerID AS b", "ProductID")
+    rest = lookup(candidates, products_of_a, ["a"], "inner").where("place >= last_a")
     return (
-        lookup(rest, larger.select("b", "ProductID"), ["b", "ProductID"], "left_semi")
+        lookup(rest, products_of_b, ["b", "ProductID"], "left_semi")
         .groupBy("a", "b", "size_a", "size_b", "matches")
         .agg(F.expr("matches - 1 + count(*) AS shared_products"))
         .where(f"shared_products >= {needed}")

@@ -5,14 +5,17 @@ from pyspark.sql import functions as F
 
 from tallylake.estimates import sampling, sketches
 from tallylake.plans.queries import sales_per_order
+from tallylake.sinks.files import read_table, replace_table
 from tallylake.sources import tables
-from tallylake.storage import materialize
+from tallylake.storage import materialize, scratch_folder
 
 
 def approx_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct buyers per day, month, year and overall, from one stored sketch per day."""
-    daily = materialize(sketches.daily_buyer_sketches(tables.items(spark, data_dir)), "daily-buyers")
-    return sketches.buyers_per_period(daily, sketches.calendar_periods())
+    daily = sketches.daily_buyer_sketches(tables.items(spark, data_dir))
+    path = f"{scratch_folder(spark, 'sketches')}/daily_buyers"
+    replace_table(daily, path)
+    return sketches.buyers_per_period(read_table(spark, path), sketches.calendar_periods())
 
 
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,8 @@ def sample_by_month(orders: DataFrame, one_in: int = 20, seed: int = 42) -> Data
     does not depend on how rows are stored. Counting tickets per range shows which ranges hold
     winners; only those are sorted, each on its own. ``orders`` is read twice.
     """
-    tickets = orders.select("*", month_number_of("order_date"), F.xxhash64(F.lit(seed), "OrderID").alias("ticket"))
+    ticket = F.xxhash64(F.lit(seed), "OrderID").alias("ticket")
+    tickets = orders.select("*", month_number_of("order_date"), ticket)
     ranged = tickets.withColumn("range", F.shiftright("ticket", 64 - TICKET_RANGE_BITS))
     month = Window.partitionBy("month_number")
     winning_ranges = (

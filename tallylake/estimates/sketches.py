@@ -16,11 +16,12 @@ MERGE_GROUPS = 256
 
 
 def daily_buyer_sketches(items: DataFrame) -> DataFrame:
-    """For each ``date``, the exact number of ``items`` with a known buyer and a sketch of the buyers."""
+    """For each ``date``, the exact number of ``items`` with a known buyer, and a ``sketch``."""
+    sketch = F.hll_sketch_agg("CustomerID", BUYER_SKETCH_BITS)
     return (
         items.where("CustomerID IS NOT NULL")
         .groupBy(day_of())
-        .agg(F.expr("count(*) AS items"), F.hll_sketch_agg("CustomerID", BUYER_SKETCH_BITS).alias("sketch"))
+        .agg(F.expr("count(*) AS items"), sketch.alias("sketch"))
     )
 
 
@@ -30,16 +31,17 @@ def calendar_periods() -> Column:
 
 
 def buyers_per_period(sketches: DataFrame, periods: Column) -> DataFrame:
-    """Combine ``daily_buyer_sketches`` for any ``periods``: an array of labels for each ``date``."""
+    """Combine ``daily_buyer_sketches`` for any ``periods``: an array of labels for each day."""
+    buyers = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
     return (
         sketches.withColumn("period", F.explode(periods))
         .groupBy("period")
-        .agg(F.expr("sum(items) AS items"), F.expr("hll_sketch_estimate(hll_union_agg(sketch)) AS buyers"))
+        .agg(F.expr("sum(items) AS items"), buyers.alias("buyers"))
     )
 
 
 def order_value_quantiles(orders: DataFrame) -> DataFrame:
-    """The median and the 90th and 99th percentiles of ``Revenue`` in each month of ``order_date``."""
+    """The 50th, 90th and 99th percentiles of ``Revenue`` in each month of ``order_date``."""
     quantiles = f"percentile_approx(double(Revenue), array(0.5, 0.9, 0.99), {QUANTILE_ACCURACY})"
     return (
         orders.groupBy(*year_and_month_of("order_date"))
@@ -49,7 +51,7 @@ def order_value_quantiles(orders: DataFrame) -> DataFrame:
 
 
 def frequent_products(items: DataFrame, share: float = 0.002, error: float = 0.001) -> DataFrame:
-    """Every product with at least ``share`` of the items, and none with less than ``share - error``.
+    """Every product with at least ``share`` of the items, and none below ``share - error``.
 
     Each task keeps a fixed number of counters (Misra-Gries), so nothing is shuffled by product. A
     count is off by at most 3.5 / counters of all items, which is kept under half of ``error``;

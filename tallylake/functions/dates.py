@@ -20,5 +20,5 @@ def year_and_month_of(column: str = "OrderDate") -> list[Column]:
 
 
 def month_number_of(column: str = "OrderDate") -> Column:
-    """Months since the start of year 0, named ``month_number``, so that months can be subtracted."""
+    """Months since the start of year 0, named ``month_number``, for subtracting months."""
     return F.expr(f"year(`{column}`) * 12L + month(`{column}`) - 1 AS month_number")

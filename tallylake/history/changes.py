@@ -42,10 +42,13 @@ def validity_periods(
 
     edges = (
         _with_neighbour_dates(states, snapshots)
-        .withColumns({"starts": ~continues(-1, "previous_date"), "ends": ~continues(1, "next_date")})
+        .withColumns(
+            {"starts": ~continues(-1, "previous_date"), "ends": ~continues(1, "next_date")}
+        )
         .where("starts OR ends")
     )
-    after_run = F.when(F.col("ends"), F.col("next_date")).otherwise(F.lead("next_date").over(history))
+    after_next_edge = F.lead("next_date").over(history)
+    after_run = F.when(F.col("ends"), F.col("next_date")).otherwise(after_next_edge)
     return (
         edges.withColumns({"valid_from": F.col("ingestion_date"), "valid_to": after_run})
         .where("starts")
@@ -59,7 +62,7 @@ def _order_copies(orders: Snapshots) -> DataFrame:
 
 
 def order_history(orders: Snapshots) -> DataFrame:
-    """Each order's content with its ``copies`` and validity, from which any snapshot can be rebuilt."""
+    """Each order's content with its ``copies`` and validity; any snapshot can be rebuilt."""
     return validity_periods(_order_copies(orders), orders, ORDER_CONTENT, ["copies"])
 
 
@@ -77,7 +80,8 @@ def order_changes(orders: Snapshots) -> DataFrame:
     """
     comparisons = """inline(array(
         struct(ingestion_date, previous_date, 0 AS before, 1 AS after),
-        struct(next_date AS ingestion_date, ingestion_date AS previous_date, 1 AS before, 0 AS after)
+        struct(next_date AS ingestion_date, ingestion_date AS previous_date,
+               1 AS before, 0 AS after)
     ))"""
     return (
         _with_neighbour_dates(orders.read_all(), orders)

@@ -5,7 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallylake.functions.dates import year_and_month_of
+from tallylake.functions.money import revenue_of
 from tallylake.history.changes import validity_periods
+from tallylake.operators.lines import look_up_items
 from tallylake.sinks.revised_table import RevisedTable
 from tallylake.sources.snapshots import Snapshots
 
@@ -14,7 +17,7 @@ MASTER_SCHEMA = (
     "listed boolean"
 )
 
-# Where a snapshot lists an id twice, the highest price wins, then the greatest name; null is lowest.
+# Of an id's rows in one snapshot, the highest price wins, then the greatest name; null is lowest.
 _PRECEDENCE = "Price, ProductName"
 
 
@@ -30,34 +33,58 @@ def price_periods(products: Snapshots) -> DataFrame:
     return validity_periods(entries, products, ["ProductID"], ["ProductName", "Price"])
 
 
-def merge_catalogue(master: RevisedTable, catalogue: DataFrame, day: date) -> None:
-    """Merge the catalogue of ``day`` into a master table that never forgets a product.
-
-    New ids are inserted, known ones take the newer name and price, and absent ones stay with
-    ``listed`` false. Merging a snapshot again, or out of order, gives the same table.
-    """
-    newest = max(day.isoformat(), master.progress().get("newest_snapshot", ""))
-    incoming = catalogue.where("ProductID IS NOT NULL").selectExpr(
+def _sightings(catalogues: DataFrame) -> DataFrame:
+    return catalogues.where("ProductID IS NOT NULL").selectExpr(
         "ProductID",
         "ProductName",
         "Price",
-        f"DATE '{day}' AS first_seen",
-        f"DATE '{day}' AS last_seen",
+        "ingestion_date AS first_seen",
+        "ingestion_date AS last_seen",
         "true AS incoming",
     )
-    rows = incoming.unionByName(master.read().drop("listed").withColumn("incoming", F.lit(False)))
-    merged = rows.groupBy("ProductID").agg(
+
+
+def _latest_entries(sightings: DataFrame, newest: date | None) -> DataFrame:
+    merged = sightings.groupBy("ProductID").agg(
         F.expr("min(first_seen) AS first_seen"),
         F.expr(f"max(struct(last_seen, incoming, {_PRECEDENCE})) AS latest"),
     )
-    master.replace(
-        merged.selectExpr(
-            "ProductID",
-            "latest.ProductName",
-            "latest.Price",
-            "first_seen",
-            "latest.last_seen",
-            f"latest.last_seen = DATE '{newest}' AS listed",
-        ),
-        newest_snapshot=newest,
+    listed = (F.col("latest.last_seen") == F.lit(newest)).alias("listed")
+    return merged.select(
+        "ProductID", "latest.ProductName", "latest.Price", "first_seen", "latest.last_seen", listed
+    )
+
+
+def merge_catalogue(master: RevisedTable, catalogue: DataFrame, day: date) -> None:
+    """Merge the catalogue of ``day`` into a master table that never forgets a product.
+
+    New ids are inserted, known ones take the newer name and price, and absent ones stay with
+    ``listed`` false. Merging a snapshot again, or out of order, gives the same table.
+    """
+    newest = max(day.isoformat(), master.progress().get("newest_snapshot", ""))
+    incoming = _sightings(catalogue.withColumn("ingestion_date", F.lit(day)))
+    stored = master.read().selectExpr("* EXCEPT (listed)", "false AS incoming")
+    merged = _latest_entries(incoming.unionByName(stored), date.fromisoformat(newest))
+    master.replace(merged, newest_snapshot=newest)
+
+
+def master_catalogue(products: Snapshots) -> DataFrame:
+    """What ``merge_catalogue`` gives after every snapshot, in one pass over them all."""
+    return _latest_entries(_sightings(products.read_all()), products.latest_date())
+
+
+def at_last_known_prices(orders: DataFrame, master: DataFrame) -> DataFrame:
+    """Monthly revenue under a master catalogue, so that delisting a product erases no past sales.
+
+    ``delisted_revenue`` is the part that the current catalogue alone would lose.
+    """
+    items = look_up_items(orders, master.select("ProductID", "Price", "listed"))
+    return (
+        items.withColumn("revenue", revenue_of("Quantity", "Price"))
+        .groupBy(*year_and_month_of())
+        .agg(
+            F.expr("sum(revenue) AS revenue"),
+            F.expr("sum(if(listed, 0, revenue)) AS delisted_revenue"),
+            F.expr("count_if(Price IS NULL) AS unpriced_items"),
+        )
     )

@@ -53,7 +53,8 @@ def merge_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     catalogues = tables.product_snapshots(spark, data_dir)
     priced_on = catalogues.latest_date()
     catalogue = catalogue_of(catalogues, priced_on)
-    table = RevisedTable(spark, scratch_folder(spark, "daily-sales"), daily_sales.DAILY_SALES_SCHEMA)
+    path = scratch_folder(spark, "daily-sales")
+    table = RevisedTable(spark, path, daily_sales.DAILY_SALES_SCHEMA)
     for day in orders.dates:
         daily_sales.merge_snapshot(table, orders.read(day), day, catalogue, str(priced_on))
     return money_as_double(table.read().drop("checksum"))
@@ -82,6 +83,13 @@ def revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_at_historic_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly revenue at the prices in force on each order's date, beside that at today's prices."""
+    """Monthly revenue at the prices in force on each order's date, and at the latest prices."""
+    orders = tables.orders(spark, data_dir)
     catalogues = tables.product_snapshots(spark, data_dir)
-    return money_as_double(restatement.at_historic_prices(tables.orders(spark, data_dir), catalogues))
+    return money_as_double(restatement.at_historic_prices(orders, catalogues))
+
+
+def sales_at_last_known_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue with delisted products still priced, and how much of it they account for."""
+    master = products.master_catalogue(tables.product_snapshots(spark, data_dir))
+    return money_as_double(products.at_last_known_prices(tables.orders(spark, data_dir), master))

@@ -28,13 +28,14 @@ def _dated_price_lists(products: Snapshots, days: Sequence[date]) -> DataFrame:
 
 
 def _unit_revenue(products: Snapshots, day: date | None, name: str) -> DataFrame:
-    return price_list(catalogue_of(products, day)).selectExpr("ProductID", f"unit_revenue AS {name}")
+    prices = price_list(catalogue_of(products, day))
+    return prices.selectExpr("ProductID", f"unit_revenue AS {name}")
 
 
 def monthly_sales_as_of(orders: Snapshots, products: Snapshots, days: Sequence[date]) -> DataFrame:
     """The monthly sales of each day's orders snapshot, priced from the catalogue known that day."""
     known = {day: products.latest_date(not_after=day) for day in days}
-    pairing = local_table(orders.spark, list(known.items()), "ingestion_date date, catalogue_date date")
+    pairing = local_table(orders.spark, known.items(), "ingestion_date date, catalogue_date date")
     items = basket_items(orders.read_all().where(F.col("ingestion_date").isin(list(days))))
     prices = _dated_price_lists(products, sorted(filter(None, set(known.values()))))
     priced = (
@@ -55,7 +56,7 @@ def backfill(
     """
     days = orders.dates if days is None else days
     months, seen = materialize_and_measure(
-        monthly_sales_as_of(orders, products, days), "backfill", days=F.collect_set("ingestion_date")
+        monthly_sales_as_of(orders, products, days), "backfill", days="collect_set(ingestion_date)"
     )
     replace_folders(months, path, "ingestion_date")
     for day in sorted(set(days) - set(seen["days"])):

@@ -11,53 +11,45 @@ PRIOR_ORDERS = 5
 # Keeps a trivial change from standing out for a customer whose orders are all alike.
 MIN_VARIANCE = 0.01
 
+_ORDER_COLUMNS = ("OrderID", "CustomerID", "order_date", "Revenue", "Quantity")
 _SIGNALS = {
     "quantity": "log1p(largest_item)",
-    "value": "log1p(abs(double(revenue)))",
+    "value": "log1p(abs(Revenue))",
     "mix": "sqrt(coalesce(one_off_products, 0))",
 }
 
 
 def _order_signals(sales: DataFrame) -> DataFrame:
-    items = materialize(
-        sales.selectExpr(
-            "OrderID", "CustomerID", "date(OrderDate) AS order_date", "ProductID", "revenue", "quantity"
-        ),
-        "items",
-    )
+    columns = ["OrderID", "CustomerID", "OrderDate", "ProductID", "revenue", "quantity"]
+    items = materialize(sales.select(*columns), "items")
     orders = items.groupBy("OrderID").agg(
         F.expr("max(CustomerID) AS CustomerID"),
-        F.expr("max(order_date) AS order_date"),
-        F.expr("sum(revenue) AS revenue"),
-        F.expr("sum(quantity) AS quantity"),
+        F.expr("date(max(OrderDate)) AS order_date"),
+        F.expr("double(sum(revenue)) AS Revenue"),
+        F.expr("sum(quantity) AS Quantity"),
         F.expr("max(abs(double(quantity))) AS largest_item"),
     )
     one_offs = (
         items.groupBy("CustomerID", "ProductID")
-        .agg(F.expr("min(OrderID) AS OrderID"), F.expr("max(OrderID) AS last_order"))
-        .where("OrderID = last_order")
-        .groupBy("OrderID")
+        .agg(F.expr("min(OrderID) AS first_order"), F.expr("max(OrderID) AS last_order"))
+        .where("first_order = last_order")
+        .groupBy(F.expr("first_order AS OrderID"))
         .agg(F.expr("count(*) AS one_off_products"))
     )
-    return orders.join(one_offs, "OrderID", "left").selectExpr(
-        "OrderID",
-        "CustomerID",
-        "order_date",
-        "double(revenue) AS Revenue",
-        "quantity AS Quantity",
-        *(f"{signal} AS {name}_signal" for name, signal in _SIGNALS.items()),
-    )
+    signals = [f"{signal} AS {name}_signal" for name, signal in _SIGNALS.items()]
+    return orders.join(one_offs, "OrderID", "left").selectExpr(*_ORDER_COLUMNS, *signals)
 
 
-def _deviation(name: str, overall_mean: float, overall_square: float) -> str:
+def _deviation(name: str, overall: dict[str, float]) -> str:
     """SQL for a signal's distance from the customer's other orders, in standard deviations."""
-    value = f"{name}_signal"
-    weight = f"(coalesce(orders - 1, 0) + {PRIOR_ORDERS})"
-    mean = f"(coalesce({name}_sum - {value}, 0) + {PRIOR_ORDERS * overall_mean!r}D) / {weight}"
-    square = (
-        f"(coalesce({name}_squares - pow({value}, 2), 0) + {PRIOR_ORDERS * overall_square!r}D) / {weight}"
-    )
-    return f"({value} - {mean}) / sqrt(greatest({square} - pow({mean}, 2), {MIN_VARIANCE}))"
+
+    def moment(power: int) -> str:
+        others = f"coalesce({name}_{power} - pow({name}_signal, {power}), 0)"
+        prior = PRIOR_ORDERS * overall[f"{name}_{power}"]
+        return f"(({others} + {prior!r}D) / (coalesce(orders - 1, 0) + {PRIOR_ORDERS}))"
+
+    variance = f"greatest({moment(2)} - pow({moment(1)}, 2), {MIN_VARIANCE})"
+    return f"({name}_signal - {moment(1)}) / sqrt({variance})"
 
 
 def unusual_orders(sales: DataFrame) -> DataFrame:
@@ -71,23 +63,18 @@ def unusual_orders(sales: DataFrame) -> DataFrame:
     customer are compared with all orders. ``score`` is the highest of the three and ``reason``
     names it: errors that distort sales are those that make an order too large.
     """
-    moments = {
-        name: F.expr(f"array(coalesce(avg({name}_signal), 0), coalesce(avg(pow({name}_signal, 2)), 0))")
-        for name in _SIGNALS
-    }
-    orders, overall = materialize_and_measure(_order_signals(sales), "order-signals", **moments)
+    powers = {f"{name}_{n}": f"pow({name}_signal, {n})" for name in _SIGNALS for n in (1, 2)}
+    means = {name: f"coalesce(avg({power}), 0)" for name, power in powers.items()}
+    orders, overall = materialize_and_measure(_order_signals(sales), "order-signals", **means)
     norms = orders.groupBy("CustomerID").agg(
         F.expr("count(*) AS orders"),
-        *(F.expr(f"sum({name}_signal) AS {name}_sum") for name in _SIGNALS),
-        *(F.expr(f"sum(pow({name}_signal, 2)) AS {name}_squares") for name in _SIGNALS),
+        *(F.expr(f"sum({power}) AS {name}") for name, power in powers.items()),
     )
-    scored = lookup(orders, norms, ["CustomerID"]).selectExpr(
-        "OrderID",
-        "CustomerID",
-        "order_date",
-        "Revenue",
-        "Quantity",
-        *(f"{_deviation(name, *overall[name])} AS {name}_score" for name in _SIGNALS),
+    scores = [f"{_deviation(name, overall)} AS {name}_score" for name in _SIGNALS]
+    labelled = ", ".join(f"struct({name}_score AS score, '{name}' AS reason)" for name in _SIGNALS)
+    return (
+        lookup(orders, materialize(norms, "customer-norms"), ["CustomerID"])
+        .selectExpr(*_ORDER_COLUMNS, *scores)
+        .selectExpr("*", f"greatest({labelled}) AS highest")
+        .selectExpr("* EXCEPT (highest)", "highest.*")
     )
-    highest = ", ".join(f"struct({name}_score AS score, '{name}' AS reason)" for name in _SIGNALS)
-    return scored.withColumn("highest", F.expr(f"greatest({highest})")).select(*scored.columns, "highest.*")

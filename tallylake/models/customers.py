@@ -41,7 +41,7 @@ def segments(sales: DataFrame, count: int = 5, seed: int = 42) -> DataFrame:
             F.expr("double(sum(revenue)) AS revenue"),
         ),
         "customers",
-        today=F.max("last_order"),
+        today="max(last_order)",
     )
     recency = F.datediff(F.lit(measured["today"]), "last_order").cast("bigint")
     customers = stored.select("CustomerID", recency.alias("recency_days"), "orders", "revenue")
@@ -85,7 +85,7 @@ def repeat_purchase(items: DataFrame, days: int = 90) -> DataFrame:
     its features nor its labels look past the cutoff. ``ordered_again`` is what then happened.
     """
     stored, measured = materialize_and_measure(
-        items.groupBy("CustomerID", day_of()).agg(order_count()), "visits", today=F.max("date")
+        items.groupBy("CustomerID", day_of()).agg(order_count()), "visits", today="max(date)"
     )
     visits = stored.where("CustomerID IS NOT NULL")
     cutoff = (measured["today"] or date.max) - timedelta(days=days)
@@ -94,8 +94,8 @@ def repeat_purchase(items: DataFrame, days: int = 90) -> DataFrame:
             "features", "double(ordered_again) AS label"
         ),
         "training",
-        customers=F.count("*"),
-        returned=F.expr("count_if(label = 1)"),
+        customers="count(*)",
+        returned="count_if(label = 1)",
     )
     customers = _customers_as_of(visits, cutoff, days)
     if 0 < outcomes["returned"] < outcomes["customers"]:

@@ -28,7 +28,7 @@ def daily_revenue(daily: DataFrame, horizon: int = 28) -> DataFrame:
     )
     extended = (
         series.where(F.col("days") >= 2 * horizon)
-        .selectExpr("*", f"explode(sequence(day, if(day = last_day, day + {horizon}, day))) AS date")
+        .selectExpr("*", f"explode(sequence(day, day + if(day = last_day, {horizon}, 0))) AS date")
         .selectExpr(
             "date",
             "if(date = day, double(revenue), NULL) AS actual",
@@ -86,7 +86,8 @@ def product_demand(items: DataFrame) -> DataFrame:
     smoothed = sum(count * MONTHLY_DECAY ** (last_known - month) for month, count in volume.items())
     scale = volume[last_known] / smoothed if volume else 0.0
 
-    weight = f"if(month_number < {test_month}, pow({MONTHLY_DECAY}, {last_known} - month_number), NULL)"
+    decay = f"pow({MONTHLY_DECAY}, {last_known} - month_number)"
+    weight = f"if(month_number < {test_month}, {decay}, NULL)"
     products = (
         monthly.where("ProductID IS NOT NULL")
         .groupBy("ProductID")
@@ -98,7 +99,7 @@ def product_demand(items: DataFrame) -> DataFrame:
         )
         .where("rate IS NOT NULL")
     )
-    # The median of a Poisson count is 0 up to a rate of ln 2, and about a third below its rate after.
+    # The median of a Poisson count is 0 up to a rate of ln 2, then about a third below the rate.
     median_items = f"if(rate > {math.log(2)}, rate - 1 / 3, 0)"
     return products.selectExpr(
         "* EXCEPT (rate, size)", f"greatest({median_items} * size, 0) AS forecast_quantity"

@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallylake.affinity.baskets import co_occurrence
+from tallylake.affinity.itemsets import co_occurrence
 from tallylake.operators.baskets import with_product_set
 from tallylake.operators.joins import lookup
 from tallylake.operators.running import running_sums_in_order
@@ -99,8 +99,8 @@ def recommend(orders: DataFrame, places: int = 10, held_out_days: int = 90) -> D
     sets, measured = materialize_and_measure(
         with_product_set(orders).selectExpr("CustomerID", "date(OrderDate) AS date", "products"),
         "product-sets",
-        today=F.expr("max(nvl2(products, date, NULL))"),
-        largest=F.expr("coalesce(max(array_size(products)), 0)"),
+        today="max(nvl2(products, date, NULL))",
+        largest="coalesce(max(array_size(products)), 0)",
     )
     cutoff = (measured["today"] or date.max) - timedelta(days=held_out_days)
     training = sets.where(F.col("date") <= cutoff).dropna(subset=["CustomerID", "products"])

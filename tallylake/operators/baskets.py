@@ -52,7 +52,9 @@ def read_baskets(orders: DataFrame, id_type: str = "bigint") -> DataFrame:
     # The two keys of each item, as they were written and as Spark converts them.
     written = f"to_json({_items_as('ProductID:variant,Quantity:variant')})"
     typed = _items_as(f"ProductID:{id_type},Quantity:bigint")
-    allowed = _list_of(f'(?:"ProductID":(?:{_IDS[id_type]}))?+,?+(?:"Quantity":(?:{_QUANTITIES}))?+')
+    allowed = _list_of(
+        f'(?:"ProductID":(?:{_IDS[id_type]}))?+,?+(?:"Quantity":(?:{_QUANTITIES}))?+'
+    )
     converted = f"""
         CASE
             WHEN _written RLIKE r'{_PLAIN}' THEN _written
@@ -90,7 +92,7 @@ def read_baskets(orders: DataFrame, id_type: str = "bigint") -> DataFrame:
 
 
 def explode_baskets(baskets: DataFrame, id_type: str = "bigint") -> DataFrame:
-    """Replace ``products`` of ``read_baskets`` by ``position`` from 0, ``ProductID`` and ``Quantity``.
+    """Turn the result of ``read_baskets`` into rows of ``position``, ``ProductID``, ``Quantity``.
 
     An order that has no date or no items gives one row, in which ``position`` is null.
     """
@@ -102,7 +104,8 @@ def explode_baskets(baskets: DataFrame, id_type: str = "bigint") -> DataFrame:
         product = "bigint(nullif(substring_index(substring_index(item, ':', -2), ',', 1), 'null'))"
         quantity = "bigint(nullif(substring_index(item, ':', -1), 'null'))"
     exploded = baskets.selectExpr(
-        "* EXCEPT (products)", f"posexplode_outer(nvl2(OrderDate, {items}, NULL)) AS (position, item)"
+        "* EXCEPT (products)",
+        f"posexplode_outer(nvl2(OrderDate, {items}, NULL)) AS (position, item)",
     )
     return exploded.selectExpr(
         "* EXCEPT (item)", f"{product} AS ProductID", f"coalesce({quantity}, 0) AS Quantity"

@@ -1,6 +1,6 @@
 """Small helpers for putting DataFrames together."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from functools import reduce
 
 import pyarrow as pa
@@ -14,7 +14,7 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
 
 
-def local_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+def local_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
     """A few rows as a table inside the plan, so that its size is known and no Python task runs."""
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]

@@ -88,7 +88,7 @@ class _HotKeys:
         return marked.withColumn("_salt", F.expr(salt)).drop("_key", "_slices")
 
     def salt(self, rows: DataFrame) -> DataFrame:
-        """Give each row one slice. It depends on content alone, so a retried task picks the same."""
+        """Give each row one slice, by its content alone, so that a retried task picks the same."""
         content = ", ".join(f"`{name}`" for name in rows.columns)
         return self._with_salt(rows, f"nvl2(_slices, pmod(xxhash64({content}), _slices), 0)")
 

@@ -27,7 +27,8 @@ def empty_catalogue(spark: SparkSession, id_type: str = "bigint") -> DataFrame:
     return empty_table(spark, f"ProductID {id_type}, ProductName string, Price {PRICE}")
 
 
-def _look_up_items(orders: DataFrame, products: DataFrame, like: SimilarOrders) -> DataFrame:
+def look_up_items(orders: DataFrame, products: DataFrame, like: SimilarOrders = None) -> DataFrame:
+    """The ``basket_items`` of ``orders``, left-joined with any table of ``products``."""
     id_type = dict(products.dtypes)["ProductID"]
     # Sampling orders rather than items leaves the other baskets unparsed.
     return lookup(
@@ -45,7 +46,7 @@ def priced_lines(
 
     A missing name is ``''`` and a missing price is 0.
     """
-    matched = _look_up_items(orders, catalogue.select(*PRODUCT_CELLS), like)
+    matched = look_up_items(orders, catalogue.select(*PRODUCT_CELLS), like)
     return matched.withColumns(
         {
             "ProductName": F.expr("coalesce(ProductName, '')"),
@@ -56,7 +57,7 @@ def priced_lines(
 
 
 def price_list(catalogue: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """One row per listed id (and ``by``): its ``listings`` and what one unit earns over them all."""
+    """One row per listed id (and ``by``): its ``listings``, and what a unit earns over them all."""
     listed = catalogue.where("ProductID IS NOT NULL").groupBy(*by, "ProductID")
     return listed.agg(F.expr("count(*) AS listings"), F.expr("sum(Price) AS unit_revenue"))
 
@@ -73,7 +74,7 @@ def with_sales(quantities: DataFrame) -> DataFrame:
 
 def item_sales(orders: DataFrame, catalogue: DataFrame, like: SimilarOrders = None) -> DataFrame:
     """One row per item, with the ``revenue`` and ``quantity`` of all its ``priced_lines``."""
-    return with_sales(_look_up_items(orders, price_list(catalogue), like))
+    return with_sales(look_up_items(orders, price_list(catalogue), like))
 
 
 def product_sales(quantities: DataFrame, catalogue: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -38,6 +38,6 @@ def by_year(sales: DataFrame, dated: str = "OrderDate") -> DataFrame:
 
 
 def by_product(sales: DataFrame) -> DataFrame:
-    """``ProductID``, ``ProductName``, ``revenue`` and ``quantity``; unknown products are named ''."""
+    """``ProductID``, ``ProductName`` ('' if unknown), ``revenue`` and ``quantity``."""
     named = sales.fillna({"ProductName": ""})
     return named.groupBy("ProductID", "ProductName").agg(*sales_sums())

@@ -7,7 +7,7 @@ WORTH_SPREADING_BYTES = 1 << 20
 
 
 def estimated_bytes(table: DataFrame) -> int:
-    """The planner's size of ``table``. It comes from the files, and ignores filters and grouping."""
+    """The planner's size of ``table``. It comes from the files and ignores filters and grouping."""
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
@@ -21,7 +21,7 @@ def shuffle_partitions(table: DataFrame) -> int:
 
 
 def tasks_for(table: DataFrame) -> int:
-    """How many tasks to give a table whose rows fan out, which adaptive execution cannot foresee."""
+    """How many tasks to give a table whose rows fan out, as adaptive execution cannot foresee."""
     cores = table.sparkSession.sparkContext.defaultParallelism
     by_size = min(estimated_bytes(table) // WORTH_SPREADING_BYTES, shuffle_partitions(table))
     return max(cores, by_size)

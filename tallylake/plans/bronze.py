@@ -49,7 +49,7 @@ class Delivery:
 
 @dataclass(frozen=True)
 class Ingested:
-    """The day of the snapshots written, and their rows. ``products`` is None without a catalogue."""
+    """The day of the snapshots written and their rows; ``products`` is None without a catalogue."""
 
     day: date
     orders: int
@@ -77,7 +77,8 @@ def _validate(
 
 def _order_table(lines: CsvLines, options: CsvOptions) -> DataFrame:
     extras = extra_order_columns(lines)
-    orders = parse_orders(lines.numbered_records(), options).select(*ORDER_CELLS, *extras, "OrderID")
+    records = parse_orders(lines.numbered_records(), options)
+    orders = records.select(*ORDER_CELLS, *extras, "OrderID")
     return orders.toDF(*ORDER_CELLS, *extras.values(), "OrderID")
 
 

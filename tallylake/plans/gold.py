@@ -55,7 +55,8 @@ def build_gold(
     def store(*names: str) -> dict[str, int]:
         counts = {}
         for name in names:
-            counts[name] = replace_table(money_as_double(tables[name]), parquet_path(gold_path, name))
+            path = parquet_path(gold_path, name)
+            counts[name] = replace_table(money_as_double(tables[name]), path)
             log.info("stored %d rows of %s in %s", counts[name], name, gold_path)
             if on_stored:
                 on_stored(name, counts[name])
@@ -69,7 +70,8 @@ def build_gold(
             partial(store, "sales_by_day", "sales_by_month", "sales_by_year"),
             partial(store, "sales_by_product"),
         ]
-        return {name: rows for counts in run_together(spark, *scans) for name, rows in counts.items()}
+        per_order, by_period, by_product = run_together(spark, *scans)
+        return per_order | by_period | by_product
     finally:
         daily.unpersist()
 
@@ -81,7 +83,7 @@ def read_gold(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 
 
 def stack_gold(tables: dict[str, DataFrame]) -> DataFrame:
-    """Gold tables as one long table of ``table_name``, ``group_key``, ``revenue`` and ``quantity``."""
+    """Gold tables as one table of ``table_name``, ``group_key``, ``revenue`` and ``quantity``."""
     return union_all(
         sales.line_sales(table).selectExpr(
             f"'{name}' AS table_name", f"{GROUP_KEYS[name]} AS group_key", "revenue", "quantity"

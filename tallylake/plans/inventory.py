@@ -36,7 +36,7 @@ def sales_totals(table: DataFrame, **labels: str) -> DataFrame:
 
 
 def snapshot_inventory(spark: SparkSession, lake: Lake) -> DataFrame:
-    """One row per Bronze snapshot: when it was written, its size, and figures to recognise it by."""
+    """One row per Bronze snapshot: when it was written, its size, and figures to know it by."""
     datasets = {
         "orders": (lake.bronze_orders, "max(OrderID) AS max_id", "max(OrderDate) AS last_order"),
         "products": (

@@ -46,7 +46,7 @@ def read_published(spark: SparkSession, outlet: Outlet) -> dict[str, dict[str, D
     return {
         "parquet": copies,
         "csv": {
-            name: read_csv(spark, outlet.csv_path(name), copy.schema) for name, copy in copies.items()
+            name: read_csv(spark, outlet.csv_path(name), copies[name].schema) for name in copies
         },
         "sql": {name: outlet.database.read(spark, name) for name in copies},
     }

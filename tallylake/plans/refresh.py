@@ -117,7 +117,8 @@ def _deliveries_in_order(
             return None
 
     runs = sorted(runs, key=lambda run: (in_utc(run.run_ts), run.run_id))
-    return zip(runs, run_ahead(spark, [partial(accept, run) for run in runs], DELIVERIES_READ_AHEAD))
+    reads = [partial(accept, run) for run in runs]
+    return zip(runs, run_ahead(spark, reads, DELIVERIES_READ_AHEAD), strict=True)
 
 
 def ingest_backlog(

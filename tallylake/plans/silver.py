@@ -23,7 +23,7 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class SilverCounts:
-    """What a build handled. There are more ``lines`` than ``items`` if a sold id is listed twice."""
+    """What a build handled. ``lines`` exceeds ``items`` if a sold id is listed twice."""
 
     malformed_baskets: int
     items: int
@@ -31,7 +31,7 @@ class SilverCounts:
 
 
 def catalogue_of(products: Snapshots, day: date | None, id_type: str = "bigint") -> DataFrame:
-    """The catalogue snapshot of ``day``; an empty catalogue if there is none, so nothing is priced."""
+    """The catalogue snapshot of ``day``, or if there is none, an empty one that prices nothing."""
     return products.read(day) if day in products.dates else empty_catalogue(products.spark, id_type)
 
 

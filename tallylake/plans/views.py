@@ -15,12 +15,12 @@ def _register(lines: DataFrame, gold: dict[str, DataFrame]) -> None:
 
 
 def query_lake(spark: SparkSession, lake: Lake, statement: str) -> DataFrame:
-    """Name a lake's stored Silver and Gold tables as views of the session, and run ``statement``."""
+    """Make a lake's stored Silver and Gold tables views of the session, and run ``statement``."""
     _register(read_table(spark, lake.silver), read_gold(spark, lake.gold))
     return spark.sql(statement)
 
 
 def query_lines(lines: DataFrame, statement: str) -> DataFrame:
-    """Like ``query_lake`` for any order lines. Only the sales tables that are named get computed."""
+    """Like ``query_lake`` for any order lines. Only the sales tables named get computed."""
     _register(lines, gold_tables(lines))
     return lines.sparkSession.sql(statement)

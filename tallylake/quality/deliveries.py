@@ -121,7 +121,8 @@ def quarantine_orders(
             WHEN state IN ('{FAULTY}', '{MALFORMED}') THEN concat(state, '_basket')
         END""")
     place = [*lines.by, "file_name", "line_no", "OrderID"]
-    orders = parse_orders(lines.numbered_records(), options).withColumn("cells", F.struct(*ORDER_CELLS))
+    records = parse_orders(lines.numbered_records(), options)
+    orders = records.withColumn("cells", F.struct(*ORDER_CELLS))
     judged = materialize(
         read_baskets(orders, options.types(PRODUCT_CELLS)["ProductID"])
         .withColumn("reason", reason)

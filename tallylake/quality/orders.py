@@ -5,13 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallylake.functions.dates import day_of
+from tallylake.functions.dates import day_of, year_and_month_of
+from tallylake.functions.money import revenue_of
 from tallylake.operators.baskets import MALFORMED, explode_baskets, read_baskets
 from tallylake.operators.frames import union_all
 from tallylake.operators.joins import lookup
-from tallylake.operators.lines import price_list
+from tallylake.operators.lines import look_up_items, price_list
 from tallylake.operators.running import MAX, number_in_file_order, running_in_file
 from tallylake.schemas import ORDER_CONTENT
+from tallylake.sources.tables import with_order_dates
 from tallylake.storage import materialize
 
 
@@ -72,6 +74,36 @@ def repeats(export: DataFrame) -> DataFrame:
     )
 
 
+def overstatement(export: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """How much of each month's reported revenue comes from counting something twice.
+
+    ``clean_revenue`` counts a resent order once, and an id that is listed several times once, at
+    its highest price. The copies of an order are merged first, so its basket is read once.
+    """
+    distinct = export.groupBy(*ORDER_CONTENT).agg(F.expr("count(*) AS copies"))
+    prices = catalogue.groupBy("ProductID").agg(
+        F.expr("sum(Price) AS all_prices"), F.expr("max(Price) AS highest_price")
+    )
+    return (
+        look_up_items(with_order_dates(distinct), prices, like=lambda: with_order_dates(export))
+        .withColumn("all_copies", F.expr("Quantity * copies"))
+        .groupBy(*year_and_month_of())
+        .agg(
+            F.sum(revenue_of("all_copies", "all_prices")).alias("reported_revenue"),
+            F.sum(revenue_of("Quantity", "all_prices")).alias("of_distinct_orders"),
+            F.sum(revenue_of("Quantity", "highest_price")).alias("clean_revenue"),
+        )
+        .selectExpr(
+            "year",
+            "month",
+            "reported_revenue",
+            "reported_revenue - of_distinct_orders AS from_resent_orders",
+            "of_distinct_orders - clean_revenue AS from_repeated_ids",
+            "clean_revenue",
+        )
+    )
+
+
 def lateness(orders: DataFrame) -> DataFrame:
     """How many orders are ``days_late`` behind the newest order above them in their file.
 

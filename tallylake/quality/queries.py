@@ -47,6 +47,12 @@ def repeated_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.repeats(tables.order_export(spark, data_dir))
 
 
+def overstated_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's revenue as reported, and as it is without resent orders and repeated ids."""
+    export = tables.order_export(spark, data_dir)
+    return money_as_double(orders.overstatement(export, tables.catalogue(spark, data_dir)))
+
+
 def late_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distribution of how many days late orders reach the export."""
     return orders.lateness(tables.with_order_dates(tables.order_export(spark, data_dir)))

@@ -30,7 +30,8 @@ def customer_summary(sales: DataFrame) -> DataFrame:
         F.expr(f"sum(quantity) {daily} AS quantity"),
         F.expr("sort_array(collect_list(date)) AS dates"),
     )
-    gaps = "sort_array(transform(slice(dates, 2, size(dates)), (day, i) -> datediff(day, dates[i])))"
+    later_dates = "slice(dates, 2, size(dates))"
+    gaps = f"sort_array(transform({later_dates}, (day, i) -> datediff(day, dates[i])))"
     middle = "double(get(gaps, int((size(gaps) - 1) / 2)) + get(gaps, int(size(gaps) / 2))) / 2"
     return customers.withColumn("gaps", F.expr(gaps)).selectExpr(
         "* EXCEPT (dates, gaps)",
@@ -41,7 +42,7 @@ def customer_summary(sales: DataFrame) -> DataFrame:
 
 
 def cohorts(sales: DataFrame) -> DataFrame:
-    """For the customers who first ordered in each month: how many order, and for how much, later."""
+    """Of the customers who first ordered in each month: how many order later, and for how much."""
     active_months = (
         sales.where("CustomerID IS NOT NULL")
         .groupBy("CustomerID", month_number_of())

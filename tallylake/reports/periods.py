@@ -40,7 +40,7 @@ def drill_down(sales: DataFrame) -> DataFrame:
 
 
 def by_employee_and_shipper(sales: DataFrame) -> DataFrame:
-    """Sales per pair, per employee, per shipper and in total; ``level`` tells a null id from a sum."""
+    """Sales per pair, employee, shipper and in total. ``level`` tells a null id from a subtotal."""
     pairs = sales.groupBy("EmployeeID", "ShipperID").agg(order_count(), *sales_sums())
     level = "decode(grouping_id(), 0, 'pair', 1, 'employee', 2, 'shipper', 'total') AS level"
     return (
@@ -75,6 +75,6 @@ def trend(daily: DataFrame) -> DataFrame:
         {
             "mean_7_days": mean_over(7),
             "mean_28_days": mean_over(28),
-            "year_to_date": F.sum("revenue").over(Window.partitionBy(F.year("date")).orderBy("date")),
+            "year_to_date": F.expr("sum(revenue) OVER (PARTITION BY year(date) ORDER BY date)"),
         }
     )

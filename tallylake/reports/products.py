@@ -8,27 +8,31 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallylake.functions.dates import month_number_of, year_and_month_of, year_of
-from tallylake.functions.money import ratio, sales_sums
+from tallylake.functions.money import ratio, revenue_of, sales_sums
 from tallylake.operators.joins import lookup
-from tallylake.operators.lines import product_quantities, product_sales
+from tallylake.operators.lines import price_list, product_quantities, product_sales
 from tallylake.operators.running import running_sums_in_order
 from tallylake.storage import materialize, materialize_and_measure
 
-# A product is in class A or B while those ranked above it hold less than this percentage of revenue.
+# A product is in class A or B while those above it hold less than this percentage of revenue.
 CLASS_A_PERCENT, CLASS_B_PERCENT = 80, 95
 
 
 def _known_product_sales(items: DataFrame, catalogue: DataFrame, *periods) -> DataFrame:
-    return product_sales(product_quantities(items.where("ProductID IS NOT NULL"), *periods), catalogue)
+    known = items.where("ProductID IS NOT NULL")
+    return product_sales(product_quantities(known, *periods), catalogue)
 
 
 def by_category_and_supplier(items: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Yearly sales by the category and supplier of the catalogue row that priced each line."""
-    sold = product_sales(product_quantities(items, year_of()), catalogue, ["CategoryID", "SuppliersID"])
+    quantities = product_quantities(items, year_of())
+    sold = product_sales(quantities, catalogue, by=["CategoryID", "SuppliersID"])
     # As a struct, a null category joins like any other.
     category = F.struct("year", "CategoryID").alias("category")
     suppliers = materialize(
-        sold.groupBy(category, "SuppliersID").agg(F.expr("count(ProductID) AS products"), *sales_sums()),
+        sold.groupBy(category, "SuppliersID").agg(
+            F.expr("count(ProductID) AS products"), *sales_sums()
+        ),
         "supplier-sales",
     )
     categories = suppliers.groupBy("category").agg(F.expr("sum(revenue) AS category_revenue"))
@@ -50,7 +54,7 @@ def monthly_leaders(items: DataFrame, catalogue: DataFrame, places: int = 10) ->
     sold = _known_product_sales(items, catalogue, *year_and_month_of())
     months = sold.groupBy("year", "month").agg(F.expr("sum(revenue) AS month_revenue"))
     best_first = Window.partitionBy("year", "month").orderBy(F.desc("revenue"), "ProductID")
-    leaders = sold.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= places)
+    leaders = sold.withColumn("rank", F.row_number().over(best_first)).where(f"rank <= {places}")
     return leaders.join(months, ["year", "month"]).select(
         "year",
         "month",
@@ -89,12 +93,32 @@ def growth(items: DataFrame, catalogue: DataFrame) -> DataFrame:
     )
 
 
+def returns(items: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """The products with negative quantities, which the sales tables only show netted off."""
+    flows = (
+        items.where("ProductID IS NOT NULL")
+        .groupBy("ProductID")
+        .agg(
+            F.expr("sum(greatest(Quantity, 0)) AS units_out"),
+            F.expr("sum(greatest(-Quantity, 0)) AS units_back"),
+        )
+        .where("units_back > 0")
+    )
+    return flows.join(price_list(catalogue), "ProductID", "left").select(
+        "ProductID",
+        F.expr("units_out * coalesce(listings, 1) AS sold"),
+        F.expr("units_back * coalesce(listings, 1) AS returned"),
+        revenue_of("units_back", "unit_revenue").alias("refunded"),
+        F.expr("try_divide(units_back, units_out) AS return_rate"),
+    )
+
+
 def abc_classes(items: DataFrame, catalogue: DataFrame) -> DataFrame:
     """All products that earn, ranked by revenue and classed by the share of those above them."""
     earners, measured = materialize_and_measure(
         _known_product_sales(items, catalogue).where("revenue > 0").select("ProductID", "revenue"),
         "product-revenue",
-        total=F.sum("revenue"),
+        total="sum(revenue)",
     )
     ranked = running_sums_in_order(
         earners, {"rank": "1", "so_far": "revenue"}, [F.desc("revenue"), "ProductID"]

@@ -39,7 +39,8 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_by_category_supplier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly sales by category and supplier, with each supplier's share of its category."""
-    return money_as_double(products.by_category_and_supplier(*_items_and_catalogue(spark, data_dir)))
+    inputs = _items_and_catalogue(spark, data_dir)
+    return money_as_double(products.by_category_and_supplier(*inputs))
 
 
 def top_products_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,6 +53,11 @@ def monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return money_as_double(products.growth(*_items_and_catalogue(spark, data_dir)))
 
 
+def product_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each product comes back, and what that costs."""
+    return money_as_double(products.returns(*_items_and_catalogue(spark, data_dir)))
+
+
 def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """All products ranked by revenue and classed A, B or C by their cumulative share."""
     return money_as_double(products.abc_classes(*_items_and_catalogue(spark, data_dir)))

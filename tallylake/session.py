@@ -22,7 +22,7 @@ def get_session(master: str | None = None, settings: dict[str, str] | None = Non
 
 
 def _submit(spark: SparkSession, pool: ThreadPoolExecutor, job: Callable[[], Result]) -> Future:
-    """Start ``job`` under the caller's job group and tags, so that it can be cancelled with them."""
+    """Start ``job`` under the caller's job group and tags, so that it is cancelled with them."""
     return pool.submit(inheritable_thread_target(spark)(job))
 
 

@@ -35,7 +35,8 @@ class CatalogDatabase:
         location = self.location.replace("\\", "\\\\").replace("'", "\\'")
         rows.sparkSession.sql(f"CREATE DATABASE IF NOT EXISTS `{self.name}` LOCATION '{location}'")
         # Naming the folder lets a session whose catalog has forgotten the table still replace it.
-        writer = rows.write.format("parquet").option("path", f"{self.location}/{table_name(dataset)}")
+        folder = f"{self.location}/{table_name(dataset)}"
+        writer = rows.write.format("parquet").option("path", folder)
         writer.mode("overwrite").saveAsTable(self._qualified(dataset))
 
     def read(self, spark: SparkSession, dataset: str) -> DataFrame:

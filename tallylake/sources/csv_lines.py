@@ -9,22 +9,21 @@ record to Spark's CSV parser afterwards.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylake import storage
 from tallylake.errors import DeliveryRefused, InputMissing
+from tallylake.operators.frames import union_all
 from tallylake.operators.joins import lookup
-from tallylake.operators.running import SUM, number_in_file_order, running_in_file
+from tallylake.operators.running import number_in_file_order
 
 # A record with more line breaks than this is taken for a quote that was never closed.
 MAX_BREAKS = 1_000_000
 
-_ODD_QUOTES = """(octet_length(line_text) - octet_length(replace(line_text, '"'))) % 2 = 1"""
-_ENDS_INSIDE_QUOTES = r'\A(?:(?:(?:"[^"]*+")++|(?!")[^,]*+),)*+(?:"[^"]*+")*+"[^"]*+\z'
-_OPENS_CELL = f"({_ODD_QUOTES} AND line_text RLIKE r'{_ENDS_INSIDE_QUOTES}')"
-_WITHOUT_CR = """
-    if(endswith(line_text, chr(13)), left(line_text, length(line_text) - 1), line_text)"""
+_QUOTED = '(?:"[^"]*+")'
+_OPENS_CELL = rf"""line_text RLIKE r'\A(?:(?:{_QUOTED}++|(?!")[^,]*+),)*+{_QUOTED}*+"[^"]*+\z'"""
+_WITHOUT_CR = "if(endswith(line_text, chr(13)), left(line_text, length(line_text) - 1), line_text)"
 
 
 @dataclass(frozen=True)
@@ -34,7 +33,7 @@ class CsvLines:
     ``rows`` has the ``by`` columns, ``file_name``, ``line_no``, ``line_text``, the text of the
     file's ``header``, and ``is_record``, which is false for the header itself and for empty lines.
     ``by`` tells deliveries apart when several are read at once. ``headers`` lists the distinct
-    header lines.
+    header lines, one for each layout in use.
     """
 
     rows: DataFrame
@@ -58,12 +57,12 @@ def from_table(lines: DataFrame, by: Sequence[str] = ()) -> CsvLines:
         .agg(F.expr("min(line_no) AS header_no"), F.expr("min_by(line_text, line_no) AS header"))
     )
     headers, seen = storage.materialize_and_measure(
-        first_lines, "csv-headers", headers=F.collect_set("header")
+        first_lines, "csv-headers", headers="collect_set(header)"
     )
-    rows = lookup(lines, headers, file_key).withColumn(
-        "is_record", F.expr("line_text != '' AND line_no > header_no")
+    rows = lookup(lines, headers, file_key).selectExpr(
+        "* EXCEPT (header_no)", "line_text != '' AND line_no > header_no AS is_record"
     )
-    return CsvLines(rows.drop("header_no"), sorted(seen["headers"]), tuple(by))
+    return CsvLines(rows, sorted(seen["headers"]), tuple(by))
 
 
 def from_files(
@@ -79,12 +78,13 @@ def from_files(
     by = by or {}
     if not storage.exists(spark, path):
         raise InputMissing(f"no CSV input at {path}")
-    scanned = _scan(spark, path, by)
+    scanned = _scan(spark, path, by, multiline)
     splits, seen = storage.materialize_and_measure(
-        _index_splits(scanned, by, multiline),
+        _index_splits(scanned, by),
         "csv-splits",
-        headers=F.collect_set("header"),
-        open_lines=F.sum("open_lines"),
+        headers="collect_set(header)",
+        open_lines="sum(open_lines)",
+        open_headers="count_if(header_seq = first_odd)",
     )
     lines = lookup(scanned, splits, [*by, "path", "split"]).selectExpr(
         *by,
@@ -92,115 +92,112 @@ def from_files(
         "line_seq + line_shift AS line_no",
         "line_text",
         "header",
-        "record_seq IS NOT NULL AND record_seq IS DISTINCT FROM header_seq AS is_record",
-        "record_seq + record_shift AS record_no",
+        "filled_seq IS NOT NULL AND filled_seq IS DISTINCT FROM header_seq AS is_record",
+        "filled_seq + record_shift AS record_no",
+        "odd_seq + odd_shift AS odd_no",
     )
-    if not seen["open_lines"]:
-        rows = lines.withColumn("line_text", F.expr(_WITHOUT_CR))
-        return CsvLines(rows, sorted(seen["headers"]), tuple(by))
-    records = _join_continued_lines(lines.select(*by, "file_name", "line_no", "line_text"), by)
-    return from_table(records.withColumn("line_text", F.expr(_WITHOUT_CR)), by)
+    if seen["open_lines"]:
+        lines = _join_continued_lines(lines.drop("record_no"), [*by, "file_name"])
+    lines = lines.selectExpr("* EXCEPT (line_text, odd_no)", f"{_WITHOUT_CR} AS line_text")
+    if seen["open_headers"]:
+        return from_table(lines.drop("header", "is_record"), by)
+    return CsvLines(lines, sorted(seen["headers"]), tuple(by))
 
 
-def _scan(spark: SparkSession, path: str, by: dict[str, str]) -> DataFrame:
-    """Every line with its split and two counters: one of all lines, one of the non-empty lines.
+def _scan(spark: SparkSession, path: str, by: dict[str, str], multiline: bool) -> DataFrame:
+    """Every line with its split, and counters of all lines, non-empty ones and oddly quoted ones.
 
     The scan is stored because another scan could cut the files into other splits. It also means
     that what is ingested is what was validated, even if the files change meanwhile.
     """
+    quotes = """octet_length(value) - octet_length(replace(value, '"'))""" if multiline else "0"
     text = spark.read.text(path, lineSep="\n")
     lines = text.selectExpr(
         *(f"cast({key if key in text.columns else 'NULL'} AS {by[key]}) AS {key}" for key in by),
         "_metadata.file_path AS path",
         "_metadata.file_block_start AS split",
         "monotonically_increasing_id() AS line_seq",
-        "if(value IN ('', chr(13)), NULL, monotonically_increasing_id()) AS record_seq",
+        "if(value NOT IN ('', chr(13)), monotonically_increasing_id(), NULL) AS filled_seq",
+        f"if(({quotes}) % 2 = 1, monotonically_increasing_id(), NULL) AS odd_seq",
         "value AS line_text",
     )
     return storage.materialize(lines, "csv-lines")
 
 
-def _index_splits(scanned: DataFrame, by: Sequence[str], multiline: bool) -> DataFrame:
+def _index_splits(scanned: DataFrame, by: Sequence[str]) -> DataFrame:
     """One row per file split: its file's header, and what turns its counters into positions."""
     splits = scanned.groupBy(*by, "path", "split").agg(
         F.expr("count(*) AS lines"),
         F.expr("min(line_seq) AS first_line"),
-        F.expr("count(record_seq) AS filled"),
-        F.expr("min(record_seq) AS first_filled"),
-        F.expr("min_by(line_text, record_seq) AS line_text"),
-        F.expr(f"count_if({_OPENS_CELL if multiline else 'false'}) AS open_lines"),
+        F.expr("count(filled_seq) AS filled"),
+        F.expr("min(filled_seq) AS first_filled"),
+        F.expr("count(odd_seq) AS odd"),
+        F.expr("min(odd_seq) AS first_odd"),
+        F.expr(f"count_if(odd_seq IS NOT NULL AND {_OPENS_CELL}) AS open_lines"),
+        F.expr("min_by(line_text, filled_seq) AS line_text"),
     )
     # These windows run over the splits, of which 100 TB has under a million.
-    in_file = Window.partitionBy(*by, "file_name").orderBy("split")
-    in_delivery = Window.partitionBy(*by).orderBy("file_name", "split")
-    has_header = F.expr("filled > 0 AND filled_so_far = filled")
+    delivery = f"PARTITION BY {', '.join(by)}" if by else ""
+    in_delivery = f"OVER ({delivery} ORDER BY file_name, split)"
+    in_file = f"OVER (PARTITION BY {', '.join([*by, 'file_name'])} ORDER BY split)"
     return (
-        splits.withColumn("file_name", F.expr("url_decode(replace(path, '+', '%2B'))"))
-        .withColumn("all_filled_so_far", F.sum("filled").over(in_delivery))
-        .withColumns(
-            {
-                "lines_so_far": F.sum("lines").over(in_file),
-                "filled_so_far": F.sum("filled").over(in_file),
-                "header": F.first(F.expr(_WITHOUT_CR), ignorenulls=True).over(in_file),
-            }
+        splits.selectExpr("*", "url_decode(replace(path, '+', '%2B')) AS file_name")
+        .selectExpr("*", f"sum(filled) {in_delivery} - filled AS filled_before")
+        .selectExpr(
+            "* EXCEPT (line_text)",
+            f"first({_WITHOUT_CR}, true) {in_file} AS header",
+            f"if(sum(filled) {in_file} = filled, first_filled, NULL) AS header_seq",
+            f"sum(lines) {in_file} - lines + 1 - first_line AS line_shift",
+            f"sum(odd) {in_file} - odd + 1 - first_odd AS odd_shift",
         )
-        .withColumn("header_seq", F.when(has_header, F.col("first_filled")))
-        .withColumn("headers_so_far", F.count("header_seq").over(in_delivery))
         .selectExpr(
-            *by,
-            "path",
-            "split",
-            "file_name",
-            "header",
-            "header_seq",
-            "open_lines",
-            "lines_so_far - lines + 1 - first_line AS line_shift",
-            "all_filled_so_far - filled - headers_so_far + 1 - first_filled AS record_shift",
+            "*",
+            f"filled_before - count(header_seq) {in_delivery} + 1 - first_filled AS record_shift",
         )
     )
 
 
-def _join_continued_lines(lines: DataFrame, by: Sequence[str]) -> DataFrame:
+def _join_continued_lines(lines: DataFrame, file_key: list[str]) -> DataFrame:
     """Put together the records whose cells hold line breaks. Each keeps its first ``line_no``."""
-    file_key = [*by, "file_name"]
-    marked = lookup(lines, _continued_lines(lines, by), [*file_key, "line_no"])
+    marked = lookup(lines, _continued_lines(lines, file_key), [*file_key, "line_no"])
     pieces = "sort_array(collect_list(struct(line_no, line_text))).line_text"
     joined = (
         marked.where("first_no IS NOT NULL")
-        .groupBy(*file_key, "first_no")
-        .agg(F.expr(f"array_join({pieces}, chr(10)) AS line_text"))
-        .withColumnRenamed("first_no", "line_no")
+        .groupBy(*file_key, "header", "first_no")
+        .agg(
+            F.expr("min(line_no) AS line_no"),
+            F.expr(f"array_join({pieces}, chr(10)) AS line_text"),
+            F.expr("every(is_record) AS is_record"),
+        )
     )
-    return marked.where("first_no IS NULL").drop("first_no").unionByName(joined)
+    return union_all([marked.where("first_no IS NULL"), joined]).drop("first_no")
 
 
-def _continued_lines(lines: DataFrame, by: Sequence[str]) -> DataFrame:
+def _continued_lines(lines: DataFrame, file_key: list[str]) -> DataFrame:
     """The lines that are part of a longer record, with the ``first_no`` of that record.
 
     Such a record starts and ends on a line with an odd number of quotes, so only those lines are
     shuffled, and paired off in order.
     """
-    file_key = [*by, "file_name"]
-    ends = lines.where(_ODD_QUOTES).selectExpr(*file_key, "line_no", f"{_OPENS_CELL} AS opens")
     spans = (
-        running_in_file(ends, {"nth": "1"}, SUM, by)
-        .groupBy(*file_key, F.expr("(nth + 1) div 2"))
+        lines.where("odd_no IS NOT NULL")
+        .groupBy(*file_key, F.expr("(odd_no + 1) div 2"))
         .agg(
             F.expr("min(line_no) AS first_no"),
             F.expr("max(line_no) AS last_no"),
-            F.expr("min_by(opens, line_no) AS opens"),
+            F.expr(f"min_by({_OPENS_CELL}, line_no) AS opens"),
         )
-        .withColumn("closed", F.expr(f"opens AND last_no - first_no BETWEEN 1 AND {MAX_BREAKS}"))
     )
+    closed = f"opens AND last_no - first_no BETWEEN 1 AND {MAX_BREAKS}"
     continued, seen = storage.materialize_and_measure(
         spans.selectExpr(
             *file_key,
             "first_no",
-            "closed",
-            "explode(sequence(first_no, if(closed, last_no, first_no))) AS line_no",
+            f"{closed} AS closed",
+            f"explode(sequence(first_no, if({closed}, last_no, first_no))) AS line_no",
         ),
         "csv-continued",
-        broken=F.expr("min(if(closed, NULL, concat(file_name, ', line ', first_no)))"),
+        broken="min(if(closed, NULL, concat(file_name, ', line ', first_no)))",
     )
     if seen["broken"]:
         raise DeliveryRefused("broken_quoting", f"unmatched quote in {seen['broken']}")

@@ -5,7 +5,7 @@ file, so columns may come in any order. Nothing is refused here: a value that ca
 null, and its record is marked with ``bad_cells``.
 """
 
-import csv
+import re
 from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 
@@ -18,6 +18,7 @@ from tallylake.sources.csv_lines import CsvLines
 
 # Parsed as one more cell of every record, because an absent cell and an empty one both give null.
 _END_OF_RECORD = "\x1eend of record\x1e"
+_NAME = re.compile(r'(?:"((?:[^"]|"")*+)"|([^,]*)),')
 _STRICT_READERS = {"bigint": parse_id, PRICE: parse_price}
 _ASSIGNED_AT_INGEST = ("OrderID", "ingestion_ts", "ingestion_date")
 
@@ -47,11 +48,14 @@ def _split(column: str, width: int) -> Column:
 
 def header_layouts(lines: CsvLines) -> dict[str, list[str]]:
     """The column names in each distinct header line."""
-    return {header: next(csv.reader(header.splitlines(keepends=True))) for header in lines.headers}
+    return {
+        header: [quoted.replace('""', '"') or bare for quoted, bare in _NAME.findall(f"{header},")]
+        for header in lines.headers
+    }
 
 
 def per_header(lines: CsvLines, values: Iterable[int | bool]) -> Column:
-    """For each row, the one of ``values`` that stands where its header does in ``lines.headers``."""
+    """Each row's value among ``values``, which has one for each of ``lines.headers``."""
     values = list(values)
     if len(set(values)) <= 1:
         return F.lit(values[0] if values else None)
@@ -77,7 +81,8 @@ def _with_cell_texts(lines: CsvLines, columns: dict[str, str]) -> DataFrame:
     surplus = F.array_size("_cells") > per_header(lines, map(len, layouts))
     return (
         split.withColumns({column: cell(name) for column, name in columns.items()})
-        .withColumns({column: null_if_missing(column) for column in columns} | {"bad_cells": surplus})
+        .withColumns({column: null_if_missing(column) for column in columns})
+        .withColumn("bad_cells", surplus)
         .drop("_parsed", "_cells")
     )
 

@@ -3,7 +3,8 @@
 import tempfile
 import uuid
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 
 def _locate(spark: SparkSession, path: str):
@@ -87,9 +88,9 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
 
 def materialize_and_measure(
-    rows: DataFrame, label: str, /, **measures: Column
+    rows: DataFrame, label: str, /, **measures: str
 ) -> tuple[DataFrame, dict]:
-    """``materialize``, plus some aggregates of the rows that are taken while they are written."""
+    """``materialize``, plus the values of some SQL aggregates, taken while the rows are written."""
     observation = Observation()
-    observed = rows.observe(observation, *(value.alias(name) for name, value in measures.items()))
-    return materialize(observed, label), observation.get
+    aggregates = [F.expr(f"{measure} AS {name}") for name, measure in measures.items()]
+    return materialize(rows.observe(observation, *aggregates), label), observation.get

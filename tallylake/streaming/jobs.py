@@ -93,5 +93,5 @@ class RevisingJob(StreamJob):
 
 
 def is_replay(table: RevisedTable, batch_id: int) -> bool:
-    """Whether ``table`` already holds this batch, as after a stop just before Spark's own commit."""
+    """Whether ``table`` holds this batch already, as after a stop just before Spark's commit."""
     return batch_id <= table.progress().get("batch_id", -1)

@@ -12,12 +12,12 @@ from tallylake.streaming.jobs import AppendingJob, Landing, StreamJob
 
 # Built from the epoch, because formatting a timestamp would apply the session's time zone.
 _NOW_IN_UTC = """concat(replace(string(
-    TIMESTAMP_NTZ '1970-01-01 00:00:00' + make_dt_interval(0, 0, 0, unix_seconds(current_timestamp()))
+    TIMESTAMP_NTZ '1970-01-01' + make_dt_interval(0, 0, 0, unix_seconds(current_timestamp()))
 ), ' ', 'T'), '+00:00')"""
 
 
 class PricingJob(StreamJob):
-    """A job that prices arriving orders from a ``catalogue``. Bad dates and baskets give no lines."""
+    """A job that prices orders from a ``catalogue``. Bad dates and baskets give no lines."""
 
     input_schema = ddl(ORDER_EXPORT)
 
@@ -31,7 +31,7 @@ class PricingJob(StreamJob):
 
 
 class OrderIngest(AppendingJob):
-    """Stores every order record once. An unreadable date marks it ``rejected`` and stops nothing."""
+    """Stores every order record once. An unreadable date only marks it as ``rejected``."""
 
     input_schema = ddl(ORDER_EXPORT)
     table_schema = f"{ddl(ORDER_EXPORT | ORDER_CELLS)}, rejected boolean, ingestion_ts string"

@@ -42,7 +42,7 @@ class RollingSales(PricingJob, RevisingJob):
 
     def _store_windows(self, daily: DataFrame, batch_id: int) -> None:
         self.table.replace(
-            daily.withColumn("window_start", F.expr(f"explode(sequence(date - {self.days - 1}, date))"))
+            daily.selectExpr("*", f"explode(sequence(date - {self.days - 1}, date)) window_start")
             .groupBy("window_start", F.date_add("window_start", self.days).alias("window_end"))
             .agg(F.expr("sum(orders) AS orders"), *sales_sums()),
             batch_id=batch_id,
@@ -98,7 +98,9 @@ class CustomerSpells(PricingJob, RevisingJob):
     Spark's session windows would shuffle every order by customer.
     """
 
-    table_schema = f"CustomerID bigint, first_date date, last_date date, orders bigint, revenue {AMOUNT}"
+    table_schema = (
+        f"CustomerID bigint, first_date date, last_date date, orders bigint, revenue {AMOUNT}"
+    )
     gap_days = 30
 
     def writer(self) -> DataStreamWriter:

@@ -21,7 +21,9 @@ class SnapshotSales(PricingJob, RevisingJob):
     """
 
     input_schema = "OrderID bigint, OrderDate timestamp_ntz, products string, ingestion_date date"
-    table_schema = f"ingestion_date date, year bigint, month bigint, revenue {AMOUNT}, quantity bigint"
+    table_schema = (
+        f"ingestion_date date, year bigint, month bigint, revenue {AMOUNT}, quantity bigint"
+    )
 
     def writer(self) -> DataStreamWriter:
         return self.arriving().writeStream.foreachBatch(self.apply_batch)
@@ -59,7 +61,7 @@ class PriceAlerts(AppendingJob):
         return self.arriving().writeStream.foreachBatch(self.apply_batch)
 
     def apply_batch(self, catalogues: DataFrame, batch_id: int) -> None:
-        """Store a batch's alerts, and only then its prices, so that a replay finds the same alerts."""
+        """Store a batch's alerts and only then its prices, so a replay finds the same alerts."""
         known = RevisedTable(self.spark, f"{self.folder}/known-prices", self.input_schema)
         if is_replay(known, batch_id):
             return

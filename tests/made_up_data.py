@@ -34,7 +34,7 @@ PRODUCTS = [*range(-1, 40), BIG]
 FILES = ["b.csv", "B.csv", "a b+%.csv", "a", "a/c.csv", "_x.csv", "￮.csv", "\U0001f69a.csv", ""]
 NAMES = ["Tea", "tea", " padded ", 'say "hi", ok', "back\\", "Crème 冷", "NA", "", None, "#1", '"']
 BROKEN_NAMES = ["two\nlines", "dos\r\nline", "mac\rline", "ends\n", '"\n\n"', "x" * 40_000]
-PRICES = ["0", "1.5", " 2.25 ", "1e2", ".5", "3.", "0.00005", "-4.12345", "7.77777", "N/A", "", None]
+PRICES = ["0", "1.5", " 2.2 ", "1e2", ".5", "3.", "0.00005", "-4.12345", "7.77777", "N/A", "", None]
 BAD_PRICES = ["12,50", "on request", "1e14", "Infinity", "1.5d"]
 TIMES = ["", "", "", " 02:30:00", "T23:59:59.9999999-05:00", "T00:00:01Z", " 12:00:00.25+14:00 "]
 BAD_DATES = [None, "", "2024-02-30", "2024-1-5", "03/04/2024", "2024-01-05 24:00:00", "2024-01-05Z"]
@@ -59,7 +59,8 @@ def write(folder, **tables):
     """Write a data folder from lists of tuples. Tables that are not given are empty."""
     for name, columns in SCHEMAS.items():
         records = [dict(zip(columns, row, strict=True)) for row in tables.get(name, [])]
-        pq.write_table(pa.Table.from_pylist(records, pa.schema(columns)), f"{folder}/{name}.parquet")
+        table = pa.Table.from_pylist(records, pa.schema(columns))
+        pq.write_table(table, f"{folder}/{name}.parquet")
     return str(folder)
 
 
@@ -109,10 +110,12 @@ def _order_snapshots(rng):
 
 
 def _product_snapshots(rng):
-    for day in [date(2024, 3, 10), date(2024, 4, 1), date(2024, 4, 9), date(2024, 12, 1), date(2025, 1, 1)]:
+    days = ["2024-03-10", "2024-04-01", "2024-04-09", "2024-12-01", "2025-01-01"]
+    for day in map(date.fromisoformat, days):
         for product in [None, *rng.choices(PRODUCTS, k=70)]:
             price = rng.choice([None, Decimal(0), Decimal("1.2345"), *[Decimal("9.5")] * 3])
-            yield product, rng.choice(["a", "a", "a", "É", None]), price, f"{day}T00:00:00+00:00", day
+            name = rng.choice(["a", "a", "a", "É", None])
+            yield product, name, price, f"{day}T00:00:00+00:00", day
 
 
 def _delivered_files(rng):
@@ -130,7 +133,10 @@ def _delivered_files(rng):
     return {
         8: {"products": [products()]},
         1: {"orders": [orders(), reordered, [""], orders()], "products": [products(), products()]},
-        2: {"orders": [[*orders(faults=True), " ", ",,,,,,,"]], "products": [products(faults=True)]},
+        2: {
+            "orders": [[*orders(faults=True), " ", ",,,,,,,"]],
+            "products": [products(faults=True)],
+        },
         -3: {"orders": [orders()], "notes": [["ignored"]]},
         4: {"orders": [["OrderDate", "2024-01-01"]], "products": [products()]},
         5: {"orders": [orders()], "products": [["productname,Price", "a,1"], ["ProductID"]]},
@@ -171,9 +177,15 @@ def awkward_tables(faults=True, seed=1):
             for name, lines in zip(rng.sample(FILES, len(files)), files)
             for nth, text in enumerate(lines)
         ],
-        "orders": [(key, 1, datetime(2024, 1, 1 + key % 5, 23) if key else None) for key in range(30)],
+        "orders": [
+            (key, 1, datetime(2024, 1, 1 + key % 5, 23) if key else None) for key in range(30)
+        ],
         "lineitem": [
-            (rng.choice([3, rng.randrange(-2, 25)]), rng.choice([None, *range(10)]), rng.choice(numbers))
+            (
+                rng.choice([3, rng.randrange(-2, 25)]),
+                rng.choice([None, *range(10)]),
+                rng.choice(numbers),
+            )
             for _ in range(300)
         ],
         "part": [(key, "part", price) for key, price in enumerate(numbers)],

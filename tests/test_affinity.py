@@ -7,9 +7,9 @@ from itertools import combinations
 
 import pytest
 
-from tallylake.affinity.baskets import co_occurrence
+from tallylake.affinity import similarity
+from tallylake.affinity.itemsets import co_occurrence
 from tallylake.affinity.network import connected_groups
-from tallylake.affinity.similarity import similar_ranges
 from tallylake.operators.frames import local_table
 from tests.support import rows
 
@@ -20,14 +20,15 @@ def pair_counts(spark, sets, min_orders, **options):
     return rows(pairs, "product_a", "product_b", "orders_both")
 
 
-@pytest.mark.parametrize("min_orders", [1, 3])
-def test_large_baskets_count_in_full(spark, min_orders):
+@pytest.mark.parametrize(("min_orders", "tile"), [(1, 4), (3, 4), (3, 25)])
+def test_large_baskets_count_in_full(spark, min_orders, tile):
     rng = random.Random(5)
-    sets = [sorted(rng.sample(range(40), size)) for size in [1, 2, 3, 4] * 30 + [5, 9, 9, 14, 20, 33]]
+    sizes = [1, 2, 3, 4] * 30 + [5, 9, 9, 14, 20, 33]
+    sets = [sorted(rng.sample(range(40), size)) for size in sizes]
     sets += [sets[-2], sets[-4], sets[-4], sets[0]]
     counts = Counter(pair for products in sets for pair in combinations(products, 2))
     expected = sorted((*pair, count) for pair, count in counts.items() if count >= min_orders)
-    assert pair_counts(spark, sets, min_orders, tile=4) == expected
+    assert pair_counts(spark, sets, min_orders, tile=tile) == expected
 
 
 def test_orders_for_the_whole_catalogue_are_not_expanded_into_billions_of_pairs(spark):
@@ -49,16 +50,20 @@ def test_long_chains_and_stars_become_one_group_each(spark):
 
 
 @pytest.mark.parametrize("threshold", [Fraction(1, 2), Fraction(3, 10)])
-def test_no_similar_pair_is_missed(spark, threshold):
+def test_no_similar_pair_is_missed(spark, monkeypatch, threshold):
+    # Half of these ranges count as large, and half of the products as crowded.
+    monkeypatch.setattr(similarity, "LARGE_RANGE", 20)
+    monkeypatch.setattr(similarity, "CROWDED_BUYERS", 54)
     rng = random.Random(9)
     ranges = {customer: set(rng.sample(range(40), rng.randint(1, 35))) for customer in range(120)}
     ranges[-1] = ranges[5]
     bought = [(customer, product) for customer, products in ranges.items() for product in products]
-    items = local_table(spark, [*bought, *bought[:50], (None, 1), (1, None)], "CustomerID long, ProductID long")
+    bought += [*bought[:50], (None, 1), (1, None)]
+    items = local_table(spark, bought, "CustomerID bigint, ProductID bigint")
     expected = [
         (a, b, len(ranges[a] & ranges[b]))
         for a, b in combinations(sorted(key for key in ranges if len(ranges[key]) >= 2), 2)
         if Fraction(len(ranges[a] & ranges[b]), len(ranges[a] | ranges[b])) >= threshold
     ]
-    found = similar_ranges(items, threshold, min_products=2, large_range=20)
+    found = similarity.similar_ranges(items, threshold, min_products=2)
     assert rows(found, "customer_a", "customer_b", "shared_products") == expected

@@ -4,11 +4,15 @@ import json
 import re
 from decimal import Decimal
 
-from hypothesis import HealthCheck, given
-from hypothesis import settings as hypothesis_settings
+from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from tallylake.operators.baskets import basket_items, explode_baskets, read_baskets, with_product_set
+from tallylake.operators.baskets import (
+    basket_items,
+    explode_baskets,
+    read_baskets,
+    with_product_set,
+)
 from tallylake.operators.frames import local_table
 from tests.support import basket, rows
 
@@ -22,7 +26,8 @@ def read_with_spark(spark, texts, id_type="bigint"):
     """The items of each sound basket, and the state of each other one."""
     exploded = explode_baskets(read_baskets(as_orders(spark, texts), id_type), id_type)
     found = {}
-    for order, _, state, *item in rows(exploded, "OrderID", "position", "state", "ProductID", "Quantity"):
+    columns = ("OrderID", "position", "state", "ProductID", "Quantity")
+    for order, _, state, *item in rows(exploded, *columns):
         found[order] = [*found.get(order, []), tuple(item)] if state == "sound" else state
     return {text: found[order] for order, text in enumerate(texts)}
 
@@ -44,7 +49,10 @@ def read_with_python(text):
 
     try:
         value = json.loads(
-            text.replace("'", '"'), parse_float=Decimal, parse_constant=refuse, object_pairs_hook=unique_keys
+            text.replace("'", '"'),
+            parse_float=Decimal,
+            parse_constant=refuse,
+            object_pairs_hook=unique_keys,
         )
     except ValueError:
         return "malformed"
@@ -91,7 +99,8 @@ def test_other_baskets_get_their_state(spark):
 
 def test_text_ids_may_hold_any_character(spark):
     expected = {
-        basket(("A-1", 2), (7, "3"), ('}, ":', 1), (None, 1)): [("A-1", 2), ("7", 3), ('}, ":', 1), (None, 1)],
+        basket(("A-1", 2), (7, "3")): [("A-1", 2), ("7", 3)],
+        basket(('}, ":', 1), (None, 1)): [('}, ":', 1), (None, 1)],
         "[{'ProductID': 7, 'Quantity': 1}]": [("7", 1)],
         basket((True, 1)): "faulty",
     }
@@ -101,7 +110,8 @@ def test_text_ids_may_hold_any_character(spark):
 def test_huge_baskets_are_read_whole(spark):
     plain = [(product, 1) for product in range(100_000)]
     orders = as_orders(spark, [basket(*plain), basket(*plain, (0, "2"))])
-    assert rows(basket_items(orders).groupBy("OrderID").sum("Quantity")) == [(0, 100_000), (1, 100_002)]
+    totals = basket_items(orders).groupBy("OrderID").sum("Quantity")
+    assert rows(totals) == [(0, 100_000), (1, 100_002)]
 
 
 def test_product_sets_are_distinct_and_sorted(spark):
@@ -126,7 +136,7 @@ def damaged_baskets(draw):
     return [text, text[:place] + insert + text[place + draw(st.integers(0, 1)) :]]
 
 
-@hypothesis_settings(max_examples=12, deadline=None, database=None, suppress_health_check=list(HealthCheck))
+@settings(max_examples=12, deadline=None, database=None, suppress_health_check=list(HealthCheck))
 @given(st.lists(damaged_baskets(), min_size=80, max_size=80))
 def test_random_baskets_read_as_python_reads_them(spark, pairs):
     expected = {text: read_with_python(text) for pair in pairs for text in pair}

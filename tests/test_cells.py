@@ -47,7 +47,7 @@ def test_prices_are_rounded_half_away_from_zero(read):
         "99999999999999.9999": "99999999999999.9999",
     }
     unreadable = ["99999999999999.99995", "1e14", "1e999999999", "12,50", "1.5d", "inf", ".", None]
-    expected = {text: Decimal(price) for text, price in readable.items()} | dict.fromkeys(unreadable)
+    expected = {text: Decimal(readable[text]) for text in readable} | dict.fromkeys(unreadable)
     assert read(expected, cells.parse_price("text")) == expected
 
 
@@ -59,9 +59,10 @@ def test_order_dates_keep_their_wall_clock_time(read):
         "2024-12-31T23:59:59.9999999Z": datetime(2024, 12, 31, 23, 59, 59, 999_999),
         "1582-10-10T00:00:00.5+23:00": datetime(1582, 10, 10, 0, 0, 0, 500_000),
     }
-    impossible = ["2023-02-29", "2024-13-01", "0000-01-01", "2024-01-01 24:00:00", "2024-01-01 10:00:60"]
-    other_notation = ["2024", "2024-1-5", "2024-01-05 10:00", "2024-01-05Z", "2024-01-05\n", "", None]
-    expected = readable | dict.fromkeys(impossible + other_notation)
+    impossible = ["2023-02-29", "2024-13-01", "0000-01-01"]
+    impossible += ["2024-01-01 24:00:00", "2024-01-01 10:00:60"]
+    other_notation = ["2024", "2024-1-5", "2024-01-05 10:00", "2024-01-05Z", "2024-01-05\n", ""]
+    expected = readable | dict.fromkeys([*impossible, *other_notation, None])
     assert read(expected, cells.parse_order_date("text")) == expected
 
 

@@ -46,7 +46,8 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path):
     (tmp_path / "2.csv").write_text("ShipperID,customerid,CustomerID,CustomerID\n4,9,3,9\n")
     (tmp_path / "3.csv.gz").write_bytes(gzip.compress(b"CustomerID\n5\n"))
     orders = read_orders(spark, tmp_path)
-    assert rows(orders, "OrderID", "CustomerID", "ShipperID") == [(1, 1, 2), (2, 3, 4), (3, 5, None)]
+    expected = [(1, 1, 2), (2, 3, 4), (3, 5, None)]
+    assert rows(orders, "OrderID", "CustomerID", "ShipperID") == expected
 
 
 def test_surplus_and_unreadable_cells_are_marked_but_absent_ones_are_not(spark, tmp_path):

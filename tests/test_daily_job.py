@@ -54,7 +54,12 @@ GOLD = {
         (date(2024, 2, 29), 6.0, 10),
         (date(2024, 12, 31), 8.5, 2),
     ],
-    "sales_by_month": [(2023, 12, 33.75, 5), (2024, 1, 31.5, 14), (2024, 2, 6.0, 10), (2024, 12, 8.5, 2)],
+    "sales_by_month": [
+        (2023, 12, 33.75, 5),
+        (2024, 1, 31.5, 14),
+        (2024, 2, 6.0, 10),
+        (2024, 12, 8.5, 2),
+    ],
     "sales_by_year": [(2023, 33.75, 5), (2024, 46.0, 26)],
     "sales_by_product": [
         (None, "", 0.0, 7),
@@ -106,7 +111,8 @@ def test_a_run_reports_the_rows_of_each_stage(finished):
 
 
 def test_stored_tables_answer_sql_by_name(spark, finished):
-    joined = "SELECT count(*), max(o.Revenue) FROM order_lines JOIN sales_per_order o USING (OrderID)"
+    joined = """SELECT count(*), max(whole.Revenue)
+                FROM order_lines JOIN sales_per_order AS whole USING (OrderID)"""
     assert rows(views.query_lake(spark, finished[0], joined)) == [(10, 33.75)]
 
 
@@ -179,7 +185,8 @@ def test_a_rerun_replaces_its_day_and_silver_takes_any_snapshot(spark, tmp_path,
         Run(4, TUESDAY + timedelta(hours=2), *deliver(tmp_path / "absent", orders=None)),
     ]
     assert ingest_backlog(spark, runs, lake) == runs[-1:]
-    assert rows(inventory.snapshot_inventory(spark, lake), "dataset", "ingestion_ts", "row_count") == [
+    stored = inventory.snapshot_inventory(spark, lake)
+    assert rows(stored, "dataset", "ingestion_ts", "row_count") == [
         ("orders", "2025-01-06T00:00:00+00:00", 7),
         ("orders", "2025-01-07T01:00:00+00:00", 7),
         ("products", "2025-01-06T00:00:00+00:00", 5),
@@ -203,7 +210,10 @@ def test_the_dashboard_serves_the_last_run_that_succeeded(spark, tmp_path, lake)
         {"orders": ORDERS + "1,1,2024-01-01,1,[5]\n"},
         {"products": None},
     ]
-    runs = [Run(n, MONDAY, *deliver(tmp_path / str(n), **files)) for n, files in enumerate(deliveries)]
+    runs = [
+        Run(number, MONDAY, *deliver(tmp_path / str(number), **files))
+        for number, files in enumerate(deliveries)
+    ]
     assert rows(refresh_backlog(spark, runs, lake, Outlet.in_catalog(lake.output, "backlog"))) == [
         (0, "refused", None, None, None, None),
         (1, "published", 1, 4, 79.75, 31),
@@ -251,11 +261,13 @@ def test_orders_without_items_give_empty_tables(spark, finished, tmp_path, lake)
 
 
 def test_text_ids_and_another_date_format(spark, tmp_path, lake):
-    orders = "CustomerID,OrderDate,products\nK-9,03/04/2021,\"[{'ProductID': 'T1', 'Quantity': 2}]\""
+    order = "K-9,03/04/2021,\"[{'ProductID': 'T1', 'Quantity': 2}]\""
+    orders = f"CustomerID,OrderDate,products\n{order}"
     files = deliver(tmp_path, orders, "Price,ProductName,ProductID\n1.5,Tea,T1\n")
     options = CsvOptions(date_format="MM/dd/yyyy", text_ids={"CustomerID", "ProductID"})
     refresh(spark, *files, lake, publish=False, options=options)
-    assert rows(read_table(spark, lake.silver)) == [(1, datetime(2021, 3, 4), "K-9", "T1", "Tea", 2, 1.5, 3)]
+    line = (1, datetime(2021, 3, 4), "K-9", "T1", "Tea", 2, 1.5, 3)
+    assert rows(read_table(spark, lake.silver)) == [line]
 
 
 def test_one_month_can_be_replaced_alone(spark, finished, tmp_path):
@@ -281,7 +293,8 @@ def test_the_command_line_runs_stage_by_stage(spark, tmp_path, lake, capsys):
 
     status, _, complaint = run("run", "--orders", orders, "--require-products")
     assert status == 1 and "no product files" in complaint
-    _, report, _ = run("bronze", "--orders", orders, "--products", products, "--run-time", "2025-01-06")
+    inputs = ["--orders", orders, "--products", products]
+    _, report, _ = run("bronze", *inputs, "--run-time", "2025-01-06")
     assert json.loads(report) == {"day": "2025-01-06", "orders": 7, "products": 5}
     assert [run(stage)[0] for stage in ("silver", "gold", "publish")] == [0, 0, 0]
     assert "79.75" in run("sql", "SELECT sum(revenue) FROM sales_by_year")[1]

@@ -31,9 +31,12 @@ def test_buyers(spark, data_dir):
 
 
 def test_order_value_quantiles(spark, data_dir):
-    orders = exact(data_dir, "SELECT year(order_date) y, month(order_date) m, * FROM {{sales_per_order}}")
+    orders = exact(
+        data_dir, "SELECT year(order_date) y, month(order_date) m, * FROM {{sales_per_order}}"
+    )
     months = dict(list(orders.groupby(["y", "m"])["Revenue"]))
-    for year, month, count, *estimates in queries.approx_order_value_quantiles(spark, data_dir).collect():
+    quantiles = queries.approx_order_value_quantiles(spark, data_dir)
+    for year, month, count, *estimates in quantiles.collect():
         values = months.pop((year, month))
         assert count == len(values)
         for share, estimate in zip((0.5, 0.9, 0.99), estimates, strict=True):
@@ -44,7 +47,7 @@ def test_order_value_quantiles(spark, data_dir):
 
 def assert_frequent(estimates, counts):
     total = sum(counts.values())
-    assert {product for product, count in counts.items() if count >= 0.002 * total} <= set(estimates)
+    assert {product for product in counts if counts[product] >= 0.002 * total} <= set(estimates)
     for product, estimate in estimates.items():
         assert counts[product] >= 0.001 * total >= abs(estimate - counts[product])
 
@@ -56,21 +59,24 @@ def test_frequent_products(spark, data_dir):
 
 
 def test_frequent_products_among_far_more_products_than_counters(spark):
-    product = "CASE WHEN id % 3 = 0 THEN -1 WHEN id % 300 = 1 THEN -2 WHEN id < 1200 THEN -3 ELSE id END"
+    product = "if(id % 3 = 0, -1, if(id % 300 = 1, -2, if(id < 1200, -3, id)))"
     items = spark.range(1_000_000).selectExpr(f"{product} AS ProductID")
     estimates = dict(frequent_products(items).collect())
     assert estimates == pytest.approx({-1: 333_334, -2: 3_334}, abs=1000)
 
 
 def test_sampled_orders(spark, data_dir):
-    orders = exact(data_dir, "SELECT *, strftime(order_date, '%Y-%m') AS month FROM {{sales_per_order}}")
+    orders = exact(
+        data_dir, "SELECT *, strftime(order_date, '%Y-%m') AS month FROM {{sales_per_order}}"
+    )
     sample = queries.sample_orders_by_month(spark, data_dir).toPandas()
     drawn = orders.merge(sample, on=["OrderID", "Revenue", "Quantity"], how="left", validate="1:1")
     assert drawn["weight"].count() == len(sample)
     close = []
     for _, month in drawn.groupby("month"):
         count = month["weight"].count()
-        assert (count, month["weight"].sum()) == (math.ceil(len(month) / 20), pytest.approx(len(month)))
+        assert count == math.ceil(len(month) / 20)
+        assert month["weight"].sum() == pytest.approx(len(month))
         error = (month["weight"] * month["Revenue"]).sum() - month["Revenue"].sum()
         close.append(abs(error) <= 4 * len(month) * month["Revenue"].std(ddof=0) / math.sqrt(count))
     assert sum(close) >= 0.9 * len(close)

@@ -21,7 +21,7 @@ def catalogue(spark, *entries):
 
 
 def orders(spark, *entries):
-    """Orders of product 1, from pairs of day and quantity. A quantity of None is an empty basket."""
+    """Orders of product 1, from pairs of day and quantity. None stands for an empty basket."""
     records = [
         (number, datetime(2024, 1, placed), "[]" if count is None else basket((1, count)))
         for number, (placed, count) in enumerate(entries, 1)
@@ -37,7 +37,8 @@ def test_daily_sales_follow_new_corrected_and_cancelled_orders(spark, tmp_path):
         daily_sales.merge_snapshot(table, orders(spark, *book), day(taken), prices, f"at {price}")
         return {row.date.day: (row.revenue, row.changed_on.day) for row in table.read().collect()}
 
-    assert merge(10, [(1, 2), (2, 1), (3, 1), (4, 1)]) == {1: (4, 10), 2: (2, 10), 3: (2, 10), 4: (2, 10)}
+    first = merge(10, [(1, 2), (2, 1), (3, 1), (4, 1)])
+    assert first == {1: (4, 10), 2: (2, 10), 3: (2, 10), 4: (2, 10)}
     book = [(5, 1), (4, None), (2, 7), (1, 1), (1, 1)]
     expected = {1: (4, 10), 2: (14, 11), 5: (2, 11)}
     assert merge(11, book) == expected
@@ -70,6 +71,7 @@ def test_a_backfill_for_some_days_replaces_only_those(spark, tmp_path):
         restatement.backfill(*inputs, f"{tmp_path}/months", days)
         return rows(read_table(spark, f"{tmp_path}/months"), "ingestion_date", "quantity")
 
-    assert backfill({5: (1, 1), 6: (1, 1), 7: (1, 1)}, None) == [(day(5), 1), (day(6), 1), (day(7), 1)]
+    original = {5: (1, 1), 6: (1, 1), 7: (1, 1)}
+    assert backfill(original, None) == [(day(5), 1), (day(6), 1), (day(7), 1)]
     corrected = {5: (1, 9), 6: (1, 9), 7: (1, None)}
     assert backfill(corrected, [day(6), day(7)]) == [(day(5), 1), (day(6), 9)]

@@ -52,7 +52,8 @@ def test_daily_revenue_beats_the_recent_mean(spark, sample_data):
 
 def test_daily_revenue_finds_a_known_pattern_without_seeing_the_test_days(spark):
     def forecast(revenues):
-        days = [(date(2024, 1, 1) + timedelta(n), value, 1) for n, value in enumerate(revenues) if value]
+        start = date(2024, 1, 1)
+        days = [(start + timedelta(n), value, 1) for n, value in enumerate(revenues) if value]
         daily = local_table(spark, days, "date date, revenue double, quantity bigint")
         return [value for _, value in rows(forecasts.daily_revenue(daily), "date", "forecast")]
 
@@ -73,14 +74,15 @@ def test_product_demand_beats_last_month_and_zero(spark, sample_data):
            WHERE ProductID IS NOT NULL GROUP BY ALL HAVING max(age) > 0""",
     )
     guesses = ("forecast_quantity", "previous_quantity", "0")
-    model, *baselines = demand.selectExpr(*(f"sum(abs({g} - actual_quantity))" for g in guesses)).first()
+    errors = [f"sum(abs({guess} - actual_quantity))" for guess in guesses]
+    model, *baselines = demand.selectExpr(*errors).first()
     assert model < 0.9 * min(baselines)
 
 
 def test_product_demand_does_not_see_the_test_month(spark):
     def forecast(latest):
         sold = [(1, datetime(2024, month, 1), 5) for month in (1, 2, 2, 3, 3)] + latest
-        items = local_table(spark, sold, "ProductID bigint, OrderDate timestamp_ntz, Quantity bigint")
+        items = local_table(spark, sold, "ProductID long, OrderDate timestamp_ntz, Quantity long")
         return rows(forecasts.product_demand(items), "ProductID", "forecast_quantity")
 
     april = datetime(2024, 4, 1)
@@ -93,7 +95,9 @@ def test_recommendations_are_new_and_beat_the_most_popular_products(spark, sampl
         f"SELECT DISTINCT CustomerID, ProductID, OrderDate::DATE > {CUTOFF} AS later "
         "FROM {{exported_items}} WHERE CustomerID IS NOT NULL AND ProductID IS NOT NULL",
     )
-    before, after = (part.groupby("CustomerID")["ProductID"].agg(set) for _, part in bought.groupby("later"))
+    before, after = (
+        part.groupby("CustomerID")["ProductID"].agg(set) for _, part in bought.groupby("later")
+    )
     popular = bought[~bought["later"]]["ProductID"].value_counts().index.to_list()
     picks = queries.recommend_products(spark, sample_data).orderBy("rank").toPandas()
 
@@ -133,9 +137,11 @@ def test_repeat_purchases_are_told_apart(spark, sample_data):
     assert_matches_sql(
         predicted.drop("probability"),
         sample_data,
-        f"SELECT CustomerID, count(DISTINCT OrderID) FILTER (OrderDate::DATE <= {CUTOFF}) AS past_orders, "
+        "SELECT CustomerID, "
+        f"count(DISTINCT OrderID) FILTER (OrderDate::DATE <= {CUTOFF}) AS past_orders, "
         f"bool_or(OrderDate::DATE > {CUTOFF}) AS ordered_again "
-        "FROM {{exported_items}} WHERE CustomerID IS NOT NULL GROUP BY CustomerID HAVING past_orders > 0",
+        "FROM {{exported_items}} WHERE CustomerID IS NOT NULL "
+        "GROUP BY CustomerID HAVING past_orders > 0",
     )
     table = predicted.toPandas()
     chance, outcome = table["probability"].to_numpy(), table["ordered_again"].to_numpy()
@@ -147,7 +153,11 @@ def test_repeat_purchase_learns_nothing_after_the_cutoff(spark, small_data):
     items = tables.items(spark, small_data)
     last = items.selectExpr("date(max(OrderDate))").first()[0]
     thinned = items.where(~F.datediff(F.lit(last), "OrderDate").between(1, 89))
-    assert_close(*(rows(customers.repeat_purchase(part), "CustomerID", F.round("probability", 8)) for part in (items, thinned)))
+    with_all, with_few = (
+        dict(rows(customers.repeat_purchase(part), "CustomerID", "probability"))
+        for part in (items, thinned)
+    )
+    assert with_all == pytest.approx(with_few, abs=1e-8)
 
 
 def test_estimated_prices_beat_the_median_and_ignore_the_products_own(spark, sample_data):
@@ -159,16 +169,18 @@ def test_estimated_prices_beat_the_median_and_ignore_the_products_own(spark, sam
 
     product = int(logs.index.min())
     dear = F.when(F.col("ProductID") == product, Decimal(10**9)).otherwise(F.col("Price"))
-    changed = prices.estimate_prices(catalogue.withColumn("Price", dear)).where(f"ProductID = {product}")
+    again = prices.estimate_prices(catalogue.withColumn("Price", dear))
+    changed = again.where(f"ProductID = {product}")
     assert_close(changed.collect(), [(product, 1e9, estimates["estimated_price"][product])])
 
 
 def test_mistyped_quantities_score_highest(spark, sample_data):
-    sales = item_sales(tables.numbered_orders(spark, sample_data), tables.catalogue(spark, sample_data))
+    orders = tables.numbered_orders(spark, sample_data)
+    sales = item_sales(orders, tables.catalogue(spark, sample_data))
     # Entry errors made up for the test: two zeros too many in the first item of a few orders.
     slip = F.expr("OrderID % 500 = 0 AND position = 0 AND quantity >= 5")
     spoiled = sales.withColumns(
-        {name: F.when(slip, F.col(name) * 100).otherwise(F.col(name)) for name in ("revenue", "quantity")}
+        {name: F.col(name) * F.when(slip, 100).otherwise(1) for name in ("revenue", "quantity")}
     )
     errors = set(rows(sales.where(slip), "OrderID"))
     top = anomalies.unusual_orders(spoiled).orderBy(F.desc("score")).limit(200)

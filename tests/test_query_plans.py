@@ -30,7 +30,8 @@ def test_baskets_are_parsed_once_in_generated_code(spark, small_data, query):
 
 
 def test_daily_sales_read_only_the_columns_they_need(spark, small_data):
-    scans = re.findall(r"ReadSchema: struct<(.*)>", final_plan(core.sales_by_day(spark, small_data)))
+    plan = final_plan(core.sales_by_day(spark, small_data))
+    scans = re.findall(r"ReadSchema: struct<(.*)>", plan)
     assert sorted(scans) == ["orderdate:string,products:string", "productid:bigint,price:string"]
 
 

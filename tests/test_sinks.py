@@ -17,8 +17,10 @@ from tests.support import rows
 @pytest.fixture
 def products(spark):
     names = [name for name in NAMES + BROKEN_NAMES if name is not None]
-    records = [(2**40 * n or None, name, date(2024, 2, 29), n * 1e7 / 3) for n, name in enumerate(names)]
-    return local_table(spark, records, "ProductID bigint, ProductName string, date date, revenue double")
+    day = date(2024, 2, 29)
+    records = [(2**40 * n or None, name, day, n * 1e7 / 3) for n, name in enumerate(names)]
+    schema = "ProductID bigint, ProductName string, date date, revenue double"
+    return local_table(spark, records, schema)
 
 
 def test_csv_reads_back_the_same_in_spark_and_in_other_tools(spark, products, tmp_path):

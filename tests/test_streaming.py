@@ -28,7 +28,8 @@ SECOND_FILE = [
 @pytest.fixture
 def run(spark, tmp_path):
     """Runs a job on one batch after another, and then has it replay the last."""
-    catalogue = local_table(spark, [(1, "Tea", Decimal(2)), (2, "Figs", Decimal(10))], ddl(PRODUCT_CELLS))
+    prices = [(1, "Tea", Decimal(2)), (2, "Figs", Decimal(10))]
+    catalogue = local_table(spark, prices, ddl(PRODUCT_CELLS))
 
     def run_job(job_class, batches=(FIRST_FILE, SECOND_FILE)):
         inputs = [catalogue] if issubclass(job_class, PricingJob) else []
@@ -58,7 +59,8 @@ def test_ingest_marks_bad_dates_and_keeps_everything(run):
 
 def test_lines_are_appended(run):
     lines = rows(run(OrderLines), "file_name", "line_no", "Revenue")
-    assert lines == [("a", 1, 0), ("a", 1, 4), ("a", 2, 10), ("b", 1, -10), ("b", 2, 0), ("b", 2, 4)]
+    assert lines[:3] == [("a", 1, 0), ("a", 1, 4), ("a", 2, 10)]
+    assert lines[3:] == [("b", 1, -10), ("b", 2, 0), ("b", 2, 4)]
 
 
 def test_a_resent_order_is_dropped(run):
@@ -103,4 +105,5 @@ def test_a_price_is_compared_with_the_last_one_known(run):
         [(1, two, EARLY), (2, zero, EARLY), (1, None, LATE), (2, two, LATE), (None, two, LATE)],
         [(1, two, LAST), (1, three, LAST), (2, two, LAST), (3, two, LAST)],
     ]
-    assert rows(run(PriceAlerts, batches)) == [(1, LAST, EARLY, 2, 3, 0.5), (2, LATE, EARLY, 0, 2, None)]
+    alerts = rows(run(PriceAlerts, batches))
+    assert alerts == [(1, LAST, EARLY, 2, 3, 0.5), (2, LATE, EARLY, 0, 2, None)]
