@@ -1,8 +1,10 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tallylake.session import get_session
+from tallylake.storage import materialize
 from tests import made_up_data
 from tests.support import settings
 
@@ -64,3 +66,38 @@ def ingestible_data(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_data(tmp_path_factory):
     return made_up_data.write(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="module")
+def started_queries(request, spark):
+    """Starts the queries of all of a module's tests that have ``query`` and ``folder`` parameters.
+
+    On so little data a query keeps about one core busy, so they run side by side. On
+    ``awkward_data`` nothing counts as small enough to broadcast, which tests the salted joins.
+    """
+    salted = spark.newSession()
+    salted.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+    def run(query, session, data_dir):
+        return materialize(query(session, data_dir), "result")
+
+    started = {}
+    pool = ThreadPoolExecutor(6)
+    for item in request.session.items:
+        if item.module is request.module and "result" in item.fixturenames:
+            query, folder = (item.callspec.params[name] for name in ("query", "folder"))
+            session = salted if folder == "awkward_data" else spark
+            started[item] = pool.submit(run, query, session, request.getfixturevalue(folder))
+    yield started
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result(request, started_queries):
+    """What the test's ``query`` gives on its ``folder``."""
+    return started_queries[request.node].result()
+
+
+@pytest.fixture
+def data_dir(request, folder):
+    return request.getfixturevalue(folder)

@@ -12,31 +12,32 @@ from tallylake.operators.frames import local_table
 from tests.support import exact, rows
 
 
-@pytest.fixture(params=["sample_data", "awkward_data", "empty_data"])
-def data_dir(request):
-    return request.getfixturevalue(request.param)
+def on_each_folder(query):
+    folders = ["sample_data", "awkward_data", "empty_data"]
+    return pytest.mark.parametrize(("query", "folder"), [(query, folder) for folder in folders])
 
 
-def test_buyers(spark, data_dir):
+@on_each_folder(queries.approx_buyers)
+def test_buyers(result, data_dir, query, folder):
     truth = exact(
         data_dir,
         """SELECT unnest([strftime(OrderDate, '%Y-%m-%d'), strftime(OrderDate, '%Y-%m'),
                           strftime(OrderDate, '%Y'), 'all']) AS period, CustomerID
            FROM {{exported_items}} WHERE CustomerID IS NOT NULL""",
     ).groupby("period")["CustomerID"]
-    estimates = queries.approx_buyers(spark, data_dir).collect()
+    estimates = result.collect()
     assert {row.period: row["items"] for row in estimates} == truth.size().to_dict()
     buyers = {row.period: row.buyers for row in estimates}
     assert buyers == pytest.approx(truth.nunique().to_dict(), rel=0.03, abs=1)
 
 
-def test_order_value_quantiles(spark, data_dir):
+@on_each_folder(queries.approx_order_value_quantiles)
+def test_order_value_quantiles(result, data_dir, query, folder):
     orders = exact(
         data_dir, "SELECT year(order_date) y, month(order_date) m, * FROM {{sales_per_order}}"
     )
     months = dict(list(orders.groupby(["y", "m"])["Revenue"]))
-    quantiles = queries.approx_order_value_quantiles(spark, data_dir)
-    for year, month, count, *estimates in quantiles.collect():
+    for year, month, count, *estimates in result.collect():
         values = months.pop((year, month))
         assert count == len(values)
         for share, estimate in zip((0.5, 0.9, 0.99), estimates, strict=True):
@@ -52,9 +53,10 @@ def assert_frequent(estimates, counts):
         assert counts[product] >= 0.001 * total >= abs(estimate - counts[product])
 
 
-def test_frequent_products(spark, data_dir):
+@on_each_folder(queries.approx_frequent_products)
+def test_frequent_products(result, data_dir, query, folder):
     items = exact(data_dir, "SELECT ProductID FROM {{exported_items}} WHERE ProductID IS NOT NULL")
-    estimates = dict(queries.approx_frequent_products(spark, data_dir).collect())
+    estimates = dict(result.collect())
     assert_frequent(estimates, items["ProductID"].value_counts().to_dict())
 
 
@@ -65,11 +67,12 @@ def test_frequent_products_among_far_more_products_than_counters(spark):
     assert estimates == pytest.approx({-1: 333_334, -2: 3_334}, abs=1000)
 
 
-def test_sampled_orders(spark, data_dir):
+@on_each_folder(queries.sample_orders_by_month)
+def test_sampled_orders(result, data_dir, query, folder):
     orders = exact(
         data_dir, "SELECT *, strftime(order_date, '%Y-%m') AS month FROM {{sales_per_order}}"
     )
-    sample = queries.sample_orders_by_month(spark, data_dir).toPandas()
+    sample = result.toPandas()
     drawn = orders.merge(sample, on=["OrderID", "Revenue", "Quantity"], how="left", validate="1:1")
     assert drawn["weight"].count() == len(sample)
     close = []

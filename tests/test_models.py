@@ -37,8 +37,7 @@ def one_order(tmp_path_factory):
 
 @pytest.mark.parametrize("folder", ["awkward_data", "one_order", "empty_data"])
 @pytest.mark.parametrize("query", ESTIMATES)
-def test_estimates_are_in_range_on_odd_data(spark, request, query, folder):
-    result = query(spark, request.getfixturevalue(folder))
+def test_estimates_are_in_range_on_odd_data(result, query, folder):
     assert all(in_range for (in_range,) in result.selectExpr(ESTIMATES[query]).collect())
 
 
