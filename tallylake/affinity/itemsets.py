@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallylake.operators.baskets import with_product_set
 from tallylake.operators.frames import empty_table, union_all
-from tallylake.operators.joins import lookup
+from tallylake.operators.hot_keys import lookup
 from tallylake.operators.sizing import tasks_for
 from tallylake.session import run_together
 from tallylake.storage import materialize, materialize_and_measure

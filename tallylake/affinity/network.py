@@ -9,7 +9,7 @@ import itertools
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallylake.operators.joins import lookup, repeated_lookup
+from tallylake.operators.hot_keys import lookup, repeated_lookup
 from tallylake.operators.sizing import fits_broadcast
 from tallylake.storage import materialize, materialize_and_measure
 

@@ -11,7 +11,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallylake.operators.joins import lookup
+from tallylake.operators.hot_keys import lookup
 from tallylake.operators.running import SUM, running
 from tallylake.operators.sizing import tasks_for
 from tallylake.storage import materialize

@@ -4,37 +4,38 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallylake.functions.dates import month_number_of
-
-# Each month's lottery tickets are cut into 2**12 equally likely ranges.
-TICKET_RANGE_BITS = 12
+from tallylake.operators.hot_keys import lookup
+from tallylake.operators.sizing import block_bits
+from tallylake.storage import materialize
 
 
 def sample_by_month(orders: DataFrame, one_in: int = 20, seed: int = 42) -> DataFrame:
     """Of a month's n orders, draw exactly ceil(n / ``one_in``), each with the ``weight`` n / drawn.
 
     An order's ticket is a seeded hash of its ``OrderID``, and the lowest tickets win, so the draw
-    does not depend on how rows are stored. Counting tickets per range shows which ranges hold
-    winners; only those are sorted, each on its own. ``orders`` is read twice.
+    does not depend on how rows are stored. Counting the tickets in narrow ranges shows which
+    ranges hold winners. Only their orders are shuffled, and each range is sorted on its own.
+    ``orders`` is read twice.
     """
-    ticket = F.xxhash64(F.lit(seed), "OrderID").alias("ticket")
-    tickets = orders.select("*", month_number_of("order_date"), ticket)
-    ranged = tickets.withColumn("range", F.shiftright("ticket", 64 - TICKET_RANGE_BITS))
+    ticket = F.xxhash64(F.lit(seed), "OrderID")
+    tickets = orders.select(
+        "*",
+        month_number_of("order_date"),
+        ticket.alias("ticket"),
+        F.shiftright(ticket, 64 - block_bits(orders)).alias("range"),
+    )
     month = Window.partitionBy("month_number")
-    winning_ranges = (
-        ranged.groupBy("month_number", "range")
+    ranges = (
+        tickets.groupBy("month_number", "range")
         .count()
-        .withColumns(
-            {
-                "orders": F.sum("count").over(month),
-                "lower_tickets": F.sum("count").over(month.orderBy("range")) - F.col("count"),
-            }
-        )
+        .withColumn("lower_tickets", F.sum("count").over(month.orderBy("range")) - F.col("count"))
+        .withColumn("orders", F.sum("count").over(month))
         .withColumn("drawn", F.expr(f"(orders + {one_in - 1}) div {one_in}"))
-        .where("lower_tickets < drawn")
     )
+    winning = materialize(ranges.where("lower_tickets < drawn"), "winning-ranges")
     in_range = Window.partitionBy("month_number", "range").orderBy("ticket", "OrderID")
     return (
-        ranged.join(winning_ranges, ["month_number", "range"])
+        lookup(tickets, winning, ["month_number", "range"], "inner")
         .withColumn("place", F.col("lower_tickets") + F.row_number().over(in_range))
         .where("place <= drawn")
         .select(*orders.columns, F.expr("orders / drawn AS weight"))

@@ -12,17 +12,18 @@ from pyspark.sql import functions as F
 from tallylake.operators.frames import local_table
 from tallylake.schemas import ORDER_CONTENT
 from tallylake.sinks.files import replace_table
-from tallylake.sources.snapshots import Snapshots
+from tallylake.sources.snapshots import Snapshots, without_extras
 
 
 def _with_neighbour_dates(rows: DataFrame, snapshots: Snapshots) -> DataFrame:
     dates = snapshots.dates
     neighbours = local_table(
         snapshots.spark,
-        list(zip([None, *dates], dates, [*dates[1:], None])),
+        zip([None, *dates], dates, [*dates[1:], None], strict=False),
         "previous_date date, ingestion_date date, next_date date",
     )
-    return rows.join(neighbours, "ingestion_date")
+    # There is at most one snapshot per calendar day.
+    return rows.join(F.broadcast(neighbours), "ingestion_date")
 
 
 def validity_periods(
@@ -84,7 +85,7 @@ def order_changes(orders: Snapshots) -> DataFrame:
                1 AS before, 0 AS after)
     ))"""
     return (
-        _with_neighbour_dates(orders.read_all(), orders)
+        _with_neighbour_dates(without_extras(orders.read_all()), orders)
         .selectExpr(comparisons, *ORDER_CONTENT)
         .where("ingestion_date IS NOT NULL AND previous_date IS NOT NULL")
         .groupBy("ingestion_date", "previous_date", *ORDER_CONTENT)

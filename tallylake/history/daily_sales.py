@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallylake.functions.dates import day_of
 from tallylake.functions.money import sales_sums
+from tallylake.operators.hot_keys import key_sample
 from tallylake.operators.lines import item_sales
 from tallylake.sinks.revised_table import RevisedTable
 
@@ -36,7 +37,7 @@ def merge_snapshot(
     kept = stored.join(F.broadcast(checksums), ["date", "checksum"], "left_semi")
     touched = checksums.join(F.broadcast(stored), ["date", "checksum"], "left_anti")
     repriced = (
-        item_sales(dated.join(F.broadcast(touched), "date"), catalogue, like=lambda: dated)
+        item_sales(dated.join(F.broadcast(touched), "date"), catalogue, lambda: key_sample(dated))
         .groupBy("date", "checksum")
         .agg(*sales_sums())
         .join(F.broadcast(stored.drop("checksum")), ["date", "revenue", "quantity"], "left")

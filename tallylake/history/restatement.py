@@ -1,4 +1,8 @@
-"""Monthly sales under different snapshots, to show how and why past figures move."""
+"""Monthly sales under different snapshots, to show how and why past figures move.
+
+Quantities are summed by product and month before they are priced, which keeps the joins balanced.
+The tables that are broadcast here have at most one row per calendar day.
+"""
 
 from collections.abc import Sequence
 from datetime import date, timedelta
@@ -13,7 +17,7 @@ from tallylake.operators.frames import local_table, union_all
 from tallylake.operators.lines import empty_catalogue, price_list, product_quantities, with_sales
 from tallylake.plans.silver import catalogue_of
 from tallylake.sinks.files import replace_folders, replace_table
-from tallylake.sources.snapshots import Snapshots
+from tallylake.sources.snapshots import Snapshots, without_extras
 from tallylake.storage import materialize_and_measure
 
 
@@ -36,11 +40,12 @@ def monthly_sales_as_of(orders: Snapshots, products: Snapshots, days: Sequence[d
     """The monthly sales of each day's orders snapshot, priced from the catalogue known that day."""
     known = {day: products.latest_date(not_after=day) for day in days}
     pairing = local_table(orders.spark, known.items(), "ingestion_date date, catalogue_date date")
-    items = basket_items(orders.read_all().where(F.col("ingestion_date").isin(list(days))))
+    wanted = orders.read_all().where(F.col("ingestion_date").isin(list(days)))
+    items = basket_items(without_extras(wanted))
     prices = _dated_price_lists(products, sorted(filter(None, set(known.values()))))
     priced = (
         product_quantities(items, "ingestion_date", *year_and_month_of())
-        .join(pairing, "ingestion_date")
+        .join(F.broadcast(pairing), "ingestion_date")
         .join(prices, ["catalogue_date", "ProductID"], "left")
     )
     months = with_sales(priced).groupBy("ingestion_date", "catalogue_date", "year", "month")
@@ -70,7 +75,7 @@ def restatement(orders: Snapshots, products: Snapshots, before: date, after: dat
     ``catalogue_effect`` what the changed catalogue then does to the new orders.
     """
     sides = union_all(
-        basket_items(orders.read(day)).select(
+        basket_items(without_extras(orders.read(day))).select(
             *year_and_month_of(), "ProductID", F.col("Quantity").alias(name)
         )
         for name, day in (("old_quantity", before), ("new_quantity", after))
@@ -110,7 +115,7 @@ def _with_catalogue_in_force(orders: DataFrame, products: Snapshots) -> DataFram
     in_force = [(day, products.latest_date(not_after=day)) for day in days]
     calendar = local_table(products.spark, in_force, "day date, catalogue_date date")
     day = F.expr(f"least(greatest(date(OrderDate), DATE '{first}'), DATE '{last}')")
-    return orders.withColumn("day", day).join(calendar, "day", "left").drop("day")
+    return orders.withColumn("day", day).join(F.broadcast(calendar), "day", "left").drop("day")
 
 
 def at_historic_prices(orders: DataFrame, products: Snapshots) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallylake.operators.joins import lookup
+from tallylake.operators.hot_keys import lookup
 from tallylake.storage import materialize, materialize_and_measure
 
 # A customer's norm is blended with everyone's, as if they had placed this many average orders.

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallylake.operators.joins import lookup
+from tallylake.operators.hot_keys import lookup
 from tallylake.storage import materialize
 
 FOLDS = 5
@@ -24,7 +24,8 @@ def _fit_line(rows: DataFrame, number: str) -> DataFrame:
         F.expr(f"regr_sxy(target - estimate, {number}) AS covariation"),
         F.expr(f"regr_sxx(target, {number}) + 1 AS variation"),
     )
-    fitted = lookup(rows, materialize(lines, "pack-effect"), ["model"])
+    # There is one line per fold.
+    fitted = rows.join(F.broadcast(materialize(lines, "pack-effect")), "model")
     effect = f"level + coalesce(covariation / variation * ({number} - usual), 0)"
     return fitted.withColumn("estimate", F.expr(f"estimate + {effect}")).select(*rows.columns)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallylake.affinity.itemsets import co_occurrence
 from tallylake.operators.baskets import with_product_set
-from tallylake.operators.joins import lookup
+from tallylake.operators.hot_keys import lookup
 from tallylake.operators.running import running_sums_in_order
 from tallylake.operators.sizing import fits_broadcast, tasks_for
 from tallylake.session import run_together

@@ -32,58 +32,63 @@ _QUOTE = r'["\x27]'
 _INTEGER = r" ?+-?+(?:[1-9]\d{0,17}+|0)"
 _PLAIN = _list_of(rf"{_QUOTE}ProductID{_QUOTE}:{_INTEGER}, ?+{_QUOTE}Quantity{_QUOTE}:{_INTEGER}")
 
+# Spark's JSON reader ignores whatever follows the first value. So a basket is parsed as the list
+# [basket, hash of its text]: the hash comes second only if nothing stood between them.
+_SEALED = """concat('[', replace(products, chr(39), '"'), ',', xxhash64(products), ']')"""
+_SEAL_IS_INTACT = "try_variant_get(_parsed, '$[1]', 'bigint') <=> xxhash64(products)"
+
 # The values that an item may have, as to_json writes them.
 _NUMBER = r"[-\d.E]++"
 _IDS = {"bigint": rf"null|{_NUMBER}", "string": r'null|-?\d++|"(?:[^"\\]|\\.)*+"'}
 _QUANTITIES = rf'{_NUMBER}|true|false|" *+[+-]?\d++ *+"'
 
 
-def _items_as(fields: str) -> str:
-    return f"try_variant_get(_parsed, '$[0]', 'array<struct<{fields}>>')"
+def _rewritten(fields: str, omit_nulls: str = "true") -> str:
+    """SQL for the parsed basket as JSON again, with only these ``fields``, cast to their types."""
+    items = f"try_variant_get(_parsed, '$[0]', 'array<struct<{fields}>>')"
+    return f"to_json({items}, map('ignoreNullFields', '{omit_nulls}'))"
 
 
-def read_baskets(orders: DataFrame, id_type: str = "bigint") -> DataFrame:
-    """Add each basket's ``state``, and put ``products`` in the plain form, or null unless sound."""
-    # Spark's JSON reader ignores whatever follows the first value. So the basket is parsed as the
-    # list [basket, hash of the text]: the hash comes second only if nothing stood between them.
-    sealed = """concat('[', replace(products, chr(39), '"'), ',', xxhash64(products), ']')"""
-    is_one_value = "try_variant_get(_parsed, '$[1]', 'bigint') <=> xxhash64(products)"
-
-    # The two keys of each item, as they were written and as Spark converts them.
-    written = f"to_json({_items_as('ProductID:variant,Quantity:variant')})"
-    typed = _items_as(f"ProductID:{id_type},Quantity:bigint")
-    allowed = _list_of(
-        f'(?:"ProductID":(?:{_IDS[id_type]}))?+,?+(?:"Quantity":(?:{_QUANTITIES}))?+'
-    )
-    converted = f"""
+def _converted(id_type: str) -> str:
+    """SQL for the plain form of a basket; null if an item has a value of the wrong kind."""
+    item = f'(?:"ProductID":(?:{_IDS[id_type]}))?+,?+(?:"Quantity":(?:{_QUANTITIES}))?+'
+    typed = _rewritten(f"ProductID:{id_type},Quantity:bigint", omit_nulls="false")
+    return f"""
         CASE
             WHEN _written RLIKE r'{_PLAIN}' THEN _written
-            WHEN _written RLIKE r'{allowed}' THEN to_json({typed}, map('ignoreNullFields', 'false'))
+            WHEN _written RLIKE r'{_list_of(item)}' THEN {typed}
         END"""
-    # Converting must neither lose a value beyond 64 bits nor cut a fraction off an id.
-    exact_ids = f"to_json({_items_as('ProductID:decimal(38,19)')})"
-    fractional_id = rf"""
-        _written RLIKE r'D":-?\d+\.'
-        AND (_written RLIKE r'D":[-\d.]+E-' OR {exact_ids} RLIKE r'\.\d*[1-9]|[1-9]E-')"""
-    is_faithful = f"""
-        _converted = _written
-        OR regexp_count(_converted, ':(?!null)') = regexp_count(_written, ':(?!null)')
-            AND NOT ({fractional_id})"""
-    state = f"""
+
+
+def _state() -> str:
+    """SQL for the state. Converting must neither lose a value beyond 64 bits nor shorten an id."""
+    keeps_values = "regexp_count(_converted, ':(?!null)') = regexp_count(_written, ':(?!null)')"
+    has_fractional_id = rf"""
+        _written RLIKE r'"ProductID":-?\d+\.'
+        AND (_written RLIKE r'"ProductID":[-\d.]+E-'
+             OR {_rewritten("ProductID:decimal(38,19)")} RLIKE r'\.\d*[1-9]|[1-9]E-')"""
+    return f"""
         CASE
             WHEN _plain THEN '{SOUND}'
             WHEN products IS NULL THEN '{FAULTY}'
-            WHEN NOT {is_one_value} THEN '{MALFORMED}'
-            WHEN {is_faithful} THEN '{SOUND}'
+            WHEN NOT {_SEAL_IS_INTACT} THEN '{MALFORMED}'
+            WHEN _converted = _written THEN '{SOUND}'
+            WHEN {keeps_values} AND NOT ({has_fractional_id}) THEN '{SOUND}'
             WHEN to_json(try_variant_get(_parsed, '$[0]')) IN ('[]', '{{}}', '""') THEN '{EMPTY}'
             ELSE '{FAULTY}'
         END"""
+
+
+def read_baskets(orders: DataFrame, id_type: str = "bigint") -> DataFrame:
+    """Add each basket's ``state``, and put ``products`` in the plain form, or null unless sound."""
+    # As variants, the values stay as they were written, and null stays distinct from absent.
+    written = _rewritten("ProductID:variant,Quantity:variant")
     return (
         orders.selectExpr("*", f"products RLIKE r'{_PLAIN}' AS _plain")
-        .selectExpr("*", f"if(_plain, NULL, try_parse_json({sealed})) AS _parsed")
+        .selectExpr("*", f"if(_plain, NULL, try_parse_json({_SEALED})) AS _parsed")
         .selectExpr("*", f"{written} AS _written")
-        .selectExpr("*", f"{converted} AS _converted")
-        .selectExpr("*", f"{state} AS state")
+        .selectExpr("*", f"{_converted(id_type)} AS _converted")
+        .selectExpr("*", f"{_state()} AS state")
         .selectExpr(
             "* EXCEPT (products, _plain, _parsed, _written, _converted)",
             f"if(state = '{SOUND}', coalesce(_converted, products), NULL) AS products",
@@ -126,6 +131,6 @@ def order_count() -> Column:
 
 def with_product_set(orders: DataFrame) -> DataFrame:
     """Turn ``products`` into the sorted, distinct, non-null ids; null for orders without items."""
-    ids = r"cast(regexp_extract_all(products, r'D.: ?(-?\d+)') AS array<bigint>)"
+    ids = r"cast(regexp_extract_all(products, r'ProductID.: ?(-?\d+)') AS array<bigint>)"
     product_set = F.expr(f"nvl2(OrderDate, sort_array(array_distinct({ids})), NULL)")
     return read_baskets(orders).drop("state").withColumn("products", product_set)

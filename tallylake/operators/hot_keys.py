@@ -1,4 +1,4 @@
-"""Lookup joins that stay balanced when a few keys hold most of the rows."""
+"""Joins and shuffles that stay balanced when a few keys hold most of the rows."""
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
@@ -13,6 +13,9 @@ SAMPLE_FRACTION = 0.01
 # A hot key is cut into slices this many times smaller than an average shuffle partition.
 SLICES_PER_PARTITION = 4
 
+# Supplies a sample if one is needed. It affects the balance of the tasks only, never the result.
+Sampler = Callable[[], DataFrame] | None
+
 
 def key_sample(rows: DataFrame) -> DataFrame:
     """Enough of ``rows`` to tell which keys are hot."""
@@ -24,7 +27,7 @@ def lookup(
     table: DataFrame,
     on: Sequence[str],
     how: str = "left",
-    sample: Callable[[], DataFrame] | None = None,
+    sample: Sampler = None,
 ) -> DataFrame:
     """Exactly ``rows.join(table, on, how)``, for ``how`` of left, inner, left_semi or left_anti.
 
@@ -33,7 +36,7 @@ def lookup(
     slices as its share calls for. Only the hot keys' rows of ``table`` are copied.
 
     ``sample`` supplies rows with the same mix of keys, for when sampling ``rows`` itself would
-    repeat costly work. The sample affects the balance only, never the result.
+    repeat costly work.
     """
     on = list(on)
     if fits_broadcast(table):
@@ -70,6 +73,11 @@ def repeated_lookup(
         rows.unpersist()
 
 
+def cluster_evenly(rows: DataFrame, by: Sequence[str], sample: DataFrame) -> DataFrame:
+    """Bring rows with the same key together, spreading only the keys that are hot in ``sample``."""
+    return _HotKeys(sample, list(by)).salt(rows).hint("rebalance", *by, "_salt").drop("_salt")
+
+
 class _HotKeys:
     """The keys that need several slices. There are never more of them than slices in all."""
 

@@ -6,7 +6,7 @@ only sums are wanted, the catalogue is folded to one row per id first, and the s
 out without ever multiplying rows.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,39 +14,36 @@ from pyspark.sql import functions as F
 from tallylake.functions.money import revenue_of
 from tallylake.operators.baskets import basket_items
 from tallylake.operators.frames import empty_table
-from tallylake.operators.joins import key_sample, lookup
+from tallylake.operators.hot_keys import Sampler, key_sample, lookup
 from tallylake.schemas import PRICE, PRODUCT_CELLS
 
-# Supplies a table of orders from which to learn the best sellers, should a join need salting. It is
-# for orders that cannot be sampled themselves, such as a stream.
-SimilarOrders = Callable[[], DataFrame] | None
-
 
 def empty_catalogue(spark: SparkSession, id_type: str = "bigint") -> DataFrame:
     """The catalogue to price with when there is none: every item is unmatched."""
     return empty_table(spark, f"ProductID {id_type}, ProductName string, Price {PRICE}")
 
 
-def look_up_items(orders: DataFrame, products: DataFrame, like: SimilarOrders = None) -> DataFrame:
-    """The ``basket_items`` of ``orders``, left-joined with any table of ``products``."""
+def look_up_items(orders: DataFrame, products: DataFrame, sample: Sampler = None) -> DataFrame:
+    """The ``basket_items`` of ``orders``, left-joined with any table of ``products``.
+
+    Should the join need salting, the best sellers are learned from a sample of the orders, which
+    leaves the other baskets unread. ``sample`` supplies one for a stream or a costly table.
+    """
     id_type = dict(products.dtypes)["ProductID"]
-    # Sampling orders rather than items leaves the other baskets unparsed.
     return lookup(
         basket_items(orders, id_type),
         products,
         ["ProductID"],
-        sample=lambda: basket_items(key_sample(like() if like else orders), id_type),
+        sample=lambda: basket_items(sample() if sample else key_sample(orders), id_type),
     )
 
 
-def priced_lines(
-    orders: DataFrame, catalogue: DataFrame, like: SimilarOrders = None
-) -> DataFrame:
+def priced_lines(orders: DataFrame, catalogue: DataFrame, sample: Sampler = None) -> DataFrame:
     """The order lines: ``basket_items`` with ``ProductName``, ``Price`` and ``Revenue``.
 
     A missing name is ``''`` and a missing price is 0.
     """
-    matched = look_up_items(orders, catalogue.select(*PRODUCT_CELLS), like)
+    matched = look_up_items(orders, catalogue.select(*PRODUCT_CELLS), sample)
     return matched.withColumns(
         {
             "ProductName": F.expr("coalesce(ProductName, '')"),
@@ -72,9 +69,9 @@ def with_sales(quantities: DataFrame) -> DataFrame:
     return valued.drop("_units", "listings", "unit_revenue")
 
 
-def item_sales(orders: DataFrame, catalogue: DataFrame, like: SimilarOrders = None) -> DataFrame:
+def item_sales(orders: DataFrame, catalogue: DataFrame, sample: Sampler = None) -> DataFrame:
     """One row per item, with the ``revenue`` and ``quantity`` of all its ``priced_lines``."""
-    return with_sales(look_up_items(orders, price_list(catalogue), like))
+    return with_sales(look_up_items(orders, price_list(catalogue), sample))
 
 
 def product_sales(quantities: DataFrame, catalogue: DataFrame, by: Sequence[str] = ()) -> DataFrame:

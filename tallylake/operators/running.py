@@ -14,12 +14,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallylake.operators.sizing import estimated_bytes, use_all_cores
+from tallylake.operators.sizing import block_bits, use_all_cores
 from tallylake.storage import materialize
 
-# A block of a file spans between 2**10 and 2**20 line numbers.
-MIN_BLOCK_BITS, MAX_BLOCK_BITS = 10, 20
-
 
 class Fold(NamedTuple):
     """SQL for an aggregate, and for combining two of its results, either of which may be null."""
@@ -66,9 +63,7 @@ def running(
 
 
 def _with_line_blocks(lines: DataFrame) -> DataFrame:
-    """Blocks grow with the square root of the table, which keeps them and their summary small."""
-    bits = min(max(estimated_bytes(lines).bit_length() // 2 - 1, MIN_BLOCK_BITS), MAX_BLOCK_BITS)
-    return lines.selectExpr("*", f"shiftright(line_no, {bits}) AS _block")
+    return lines.selectExpr("*", f"shiftright(line_no, {block_bits(lines)}) AS _block")
 
 
 def running_in_file(

@@ -1,14 +1,23 @@
-"""Decisions that depend on how large a table is."""
+"""Decisions that depend on how large a table is. They ask the planner and start no job."""
 
 from pyspark.sql import DataFrame
 
 # Below this, starting more tasks takes longer than the work does.
-WORTH_SPREADING_BYTES = 1 << 20
+WORTH_A_TASK_BYTES = 1 << 20
 
 
-def estimated_bytes(table: DataFrame) -> int:
-    """The planner's size of ``table``. It comes from the files and ignores filters and grouping."""
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+def _plan(table: DataFrame):
+    return table._jdf.queryExecution().optimizedPlan()
+
+
+def _bytes(plan) -> int:
+    return int(str(plan.stats().sizeInBytes()))
+
+
+def _scanned_bytes(table: DataFrame) -> int:
+    """The size of the files behind ``table``."""
+    scans = _plan(table).collectLeaves()
+    return sum(_bytes(scans.apply(index)) for index in range(scans.size()))
 
 
 def _settings(table: DataFrame):
@@ -20,16 +29,29 @@ def shuffle_partitions(table: DataFrame) -> int:
     return _settings(table).numShufflePartitions()
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether ``table`` is within ``spark.sql.autoBroadcastJoinThreshold``.
+
+    The planner starts from the size of the files, and assumes that filters and grouping remove
+    nothing. Store a table first if they remove much.
+    """
+    return _bytes(_plan(table)) <= _settings(table).autoBroadcastJoinThreshold()
+
+
 def tasks_for(table: DataFrame) -> int:
     """How many tasks to give a table whose rows fan out, as adaptive execution cannot foresee."""
     cores = table.sparkSession.sparkContext.defaultParallelism
-    by_size = min(estimated_bytes(table) // WORTH_SPREADING_BYTES, shuffle_partitions(table))
+    by_size = min(_scanned_bytes(table) // WORTH_A_TASK_BYTES, shuffle_partitions(table))
     return max(cores, by_size)
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the data behind ``table`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    return estimated_bytes(table) <= _settings(table).autoBroadcastJoinThreshold()
+def block_bits(table: DataFrame) -> int:
+    """From 10 to 20, so that 2**bits grows with the square root of the table's size.
+
+    Cutting a table into that many blocks, or blocks of that many rows, keeps both the blocks and
+    a summary of them small.
+    """
+    return min(max(_scanned_bytes(table).bit_length() // 2 - 1, 10), 20)
 
 
 def use_all_cores(scan: DataFrame, *row_key: str) -> DataFrame:
@@ -39,6 +61,6 @@ def use_all_cores(scan: DataFrame, *row_key: str) -> DataFrame:
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     enough_splits = cores / 2 * _settings(scan).filesOpenCostInBytes()
-    if WORTH_SPREADING_BYTES < estimated_bytes(scan) < enough_splits:
+    if WORTH_A_TASK_BYTES < _scanned_bytes(scan) < enough_splits:
         return scan.repartition(cores, *row_key)
     return scan

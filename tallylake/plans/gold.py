@@ -29,7 +29,8 @@ GOLD_TABLES = tuple(GROUP_KEYS)
 def gold_tables(lines: DataFrame) -> dict[str, DataFrame]:
     """The five tables of some order lines, still exact. Months and years are summed from days."""
     measured = sales.line_sales(lines)
-    daily = sales.by_day(measured)
+    # One row per calendar day fits one partition, and months and years then need no shuffle.
+    daily = sales.by_day(measured).repartition(1)
     return {
         "sales_per_order": sales.per_order(measured),
         "sales_by_day": daily,

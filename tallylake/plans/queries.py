@@ -3,6 +3,7 @@
 import logging
 import uuid
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +12,7 @@ from tallylake.functions.money import money_as_double
 from tallylake.operators import sales
 from tallylake.operators.baskets import basket_items
 from tallylake.operators.frames import empty_table
+from tallylake.operators.hot_keys import key_sample
 from tallylake.operators.lines import item_sales, priced_lines, product_quantities, product_sales
 from tallylake.plans import gold, inventory, publish, silver, views
 from tallylake.plans.lake import Lake, Outlet
@@ -100,12 +102,11 @@ def sales_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_from_flat_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily sales of a relational order system, by way of basket orders and a catalogue."""
-    orders = flat_orders.pack_orders(
-        spark.read.parquet(f"{data_dir}/orders.parquet"),
-        flat_orders.read_line_items(spark, f"{data_dir}/lineitem.parquet"),
-    )
+    pack = partial(flat_orders.pack_orders, spark.read.parquet(f"{data_dir}/orders.parquet"))
+    line_items = flat_orders.read_line_items(spark, f"{data_dir}/lineitem.parquet")
     catalogue = flat_orders.parts_as_catalogue(spark.read.parquet(f"{data_dir}/part.parquet"))
-    return money_as_double(sales.by_day(item_sales(orders, catalogue)))
+    sold = item_sales(pack(line_items), catalogue, sample=lambda: pack(key_sample(line_items)))
+    return money_as_double(sales.by_day(sold))
 
 
 def build_silver_pinned(
@@ -135,7 +136,8 @@ def build_silver_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the order lines by month, refresh the latest month alone, and measure each folder."""
     lines = _order_lines(spark, data_dir)
     path = scratch_lake(spark).silver
-    silver.write_by_month(lines, path)
+    export = tables.order_export(spark, data_dir)
+    silver.write_by_month(lines, path, sample=lambda: tables.with_order_dates(key_sample(export)))
     if latest := inventory.latest_month(spark, path):
         silver.replace_month(lines, path, *latest)
     return inventory.month_inventory(spark, path)

@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from tallylake.errors import FaultyBaskets
 from tallylake.functions.dates import year_and_month_of
 from tallylake.operators.baskets import FAULTY, MALFORMED, explode_baskets, read_baskets
+from tallylake.operators.hot_keys import Sampler, cluster_evenly, key_sample
 from tallylake.operators.lines import empty_catalogue, priced_lines
 from tallylake.schemas import LINE_COLUMNS
 from tallylake.sinks.files import replace_table
-from tallylake.sources.snapshots import Snapshots
+from tallylake.sources.snapshots import Snapshots, without_extras
 
 log = logging.getLogger(__name__)
 
@@ -37,6 +38,7 @@ def catalogue_of(products: Snapshots, day: date | None, id_type: str = "bigint")
 
 def write_order_lines(orders: DataFrame, catalogue: DataFrame, silver_path: str) -> SilverCounts:
     """Replace the Silver table. A faulty basket raises ``FaultyBaskets`` and leaves it intact."""
+    orders = without_extras(orders)
     id_type = dict(catalogue.dtypes)["ProductID"]
     audit = explode_baskets(read_baskets(orders, id_type), id_type).selectExpr(
         f"count_if(state = '{FAULTY}')",
@@ -69,13 +71,14 @@ def build_silver(
     return write_order_lines(orders.read(orders_day), catalogue, silver_path)
 
 
-def write_by_month(lines: DataFrame, path: str) -> int:
+def write_by_month(lines: DataFrame, path: str, sample: Sampler = None) -> int:
     """Replace all of a lines table that has one folder per year and month of ``OrderDate``.
 
-    Rebalancing keeps late orders from leaving a small file per task in every month, and splits a
-    busy month over as many writers as it needs.
+    Gathering each month keeps late orders from leaving a small file per task in every folder. A
+    busy month gets as many writers as its share of a ``sample`` of dated rows calls for.
     """
-    monthly = lines.select("*", *year_and_month_of()).hint("rebalance", "year", "month")
+    dates = (sample() if sample else key_sample(lines)).select(*year_and_month_of())
+    monthly = cluster_evenly(lines.select("*", *year_and_month_of()), ["year", "month"], dates)
     return replace_table(monthly, path, "year", "month")
 
 

@@ -9,7 +9,7 @@ from tallylake.functions.dates import day_of, year_and_month_of
 from tallylake.functions.money import revenue_of
 from tallylake.operators.baskets import MALFORMED, explode_baskets, read_baskets
 from tallylake.operators.frames import union_all
-from tallylake.operators.joins import lookup
+from tallylake.operators.hot_keys import key_sample, lookup
 from tallylake.operators.lines import look_up_items, price_list
 from tallylake.operators.running import MAX, number_in_file_order, running_in_file
 from tallylake.schemas import ORDER_CONTENT
@@ -85,7 +85,7 @@ def overstatement(export: DataFrame, catalogue: DataFrame) -> DataFrame:
         F.expr("sum(Price) AS all_prices"), F.expr("max(Price) AS highest_price")
     )
     return (
-        look_up_items(with_order_dates(distinct), prices, like=lambda: with_order_dates(export))
+        look_up_items(with_order_dates(distinct), prices, sample=lambda: key_sample(export))
         .withColumn("all_copies", F.expr("Quantity * copies"))
         .groupBy(*year_and_month_of())
         .agg(

@@ -9,6 +9,7 @@ from tallylake.quality import catalogue, deliveries, orders
 from tallylake.session import run_together
 from tallylake.sinks.files import read_table
 from tallylake.sources import csv_lines, tables
+from tallylake.sources.snapshots import without_extras
 from tallylake.storage import scratch_folder
 
 
@@ -34,7 +35,7 @@ def quarantine_bad_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def basket_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sound, empty, malformed and faulty baskets in each stored snapshot."""
     snapshots = tables.order_snapshots(spark, data_dir).read_all()
-    return orders.basket_states(snapshots, by=["ingestion_date"])
+    return orders.basket_states(without_extras(snapshots), by=["ingestion_date"])
 
 
 def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallylake.functions.dates import month_number_of, year_and_month_of, year_of
 from tallylake.functions.money import ratio, revenue_of, sales_sums
-from tallylake.operators.joins import lookup
+from tallylake.operators.hot_keys import lookup
 from tallylake.operators.lines import price_list, product_quantities, product_sales
 from tallylake.operators.running import running_sums_in_order
 from tallylake.storage import materialize, materialize_and_measure

@@ -3,6 +3,7 @@
 from collections import deque
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -13,12 +14,25 @@ Result = TypeVar("Result")
 CONCURRENT_JOBS = 8
 
 
-def get_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
-    """The running session, or a new one. The jobs need no particular settings and change none."""
+def get_session(master: str | None = None, config: dict[str, str] | None = None) -> SparkSession:
+    """The running session, or a new one. The jobs work in any session."""
     builder = SparkSession.builder.appName("tallylake").config("spark.ui.enabled", "false")
     if master:
         builder = builder.master(master)
-    return builder.config(map=settings or {}).getOrCreate()
+    return builder.config(map=config or {}).getOrCreate()
+
+
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Session settings for the length of a block."""
+    before = {name: spark.conf.get(name) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def _submit(spark: SparkSession, pool: ThreadPoolExecutor, job: Callable[[], Result]) -> Future:

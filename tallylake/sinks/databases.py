@@ -5,6 +5,8 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
+LOAD_ATTEMPTS = 3
+
 
 def table_name(dataset: str) -> str:
     """The SQL name of a dataset: ``-`` becomes ``_``."""
@@ -60,7 +62,17 @@ class JdbcDatabase:
 
     def replace(self, dataset: str, rows: DataFrame) -> None:
         options = {"numPartitions": str(self.connections), "batchsize": "10000", **self.options}
-        rows.write.jdbc(self.url, table_name(dataset), mode="overwrite", properties=options)
+        expected = rows.count()
+        # A task whose executor is lost just after its commit is run again, and doubles its rows.
+        for _ in range(LOAD_ATTEMPTS):
+            rows.write.jdbc(self.url, table_name(dataset), mode="overwrite", properties=options)
+            if self._count(rows.sparkSession, dataset) == expected:
+                return
+        raise OSError(f"{table_name(dataset)} does not hold the {expected} rows that were loaded")
+
+    def _count(self, spark: SparkSession, dataset: str) -> int:
+        counted = f"(SELECT count(*) AS row_count FROM {table_name(dataset)}) counted"
+        return spark.read.jdbc(self.url, counted, properties=self.options).first()[0]
 
     def read(self, spark: SparkSession, dataset: str) -> DataFrame:
         return spark.read.jdbc(self.url, table_name(dataset), properties=self.options)

@@ -4,6 +4,7 @@ import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallylake import storage
@@ -54,9 +55,10 @@ class RevisedTable:
         storage.write_note(self.spark, f"{folder}/_revision", json.dumps(note))
 
     def upsert(self, changes: DataFrame, key: Sequence[str]) -> None:
-        """Let ``changes`` take the place of the stored rows that share their non-null ``key``."""
-        changes.persist()
-        try:
-            self.replace(changes.unionByName(self.read().join(changes, list(key), "left_anti")))
-        finally:
-            changes.unpersist()
+        """Let ``changes`` take the place of the stored rows that share their ``key``."""
+        stored = self.read()
+        versions = stored.selectExpr("*", "false AS is_new").unionByName(
+            changes.selectExpr("*", "true AS is_new")
+        )
+        latest = F.max_by(F.struct(*stored.columns), "is_new").alias("latest")
+        self.replace(versions.groupBy(*key).agg(latest).select("latest.*"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tallylake import storage
 from tallylake.errors import DeliveryRefused, InputMissing
 from tallylake.operators.frames import union_all
-from tallylake.operators.joins import lookup
+from tallylake.operators.hot_keys import lookup
 from tallylake.operators.running import number_in_file_order
 
 # A record with more line breaks than this is taken for a quote that was never closed.
@@ -83,8 +83,8 @@ def from_files(
         _index_splits(scanned, by),
         "csv-splits",
         headers="collect_set(header)",
-        open_lines="sum(open_lines)",
-        open_headers="count_if(header_seq = first_odd)",
+        open_lines="any(array_contains(opens, true))",
+        open_headers="any(header_seq = first_odd)",
     )
     lines = lookup(scanned, splits, [*by, "path", "split"]).selectExpr(
         *by,
@@ -133,8 +133,9 @@ def _index_splits(scanned: DataFrame, by: Sequence[str]) -> DataFrame:
         F.expr("min(filled_seq) AS first_filled"),
         F.expr("count(odd_seq) AS odd"),
         F.expr("min(odd_seq) AS first_odd"),
-        F.expr(f"count_if(odd_seq IS NOT NULL AND {_OPENS_CELL}) AS open_lines"),
         F.expr("min_by(line_text, filled_seq) AS line_text"),
+        # With a set among the aggregates, Spark hashes the lines instead of sorting them.
+        F.expr(f"collect_set(odd_seq IS NOT NULL AND {_OPENS_CELL}) AS opens"),
     )
     # These windows run over the splits, of which 100 TB has under a million.
     delivery = f"PARTITION BY {', '.join(by)}" if by else ""

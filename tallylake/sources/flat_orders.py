@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallylake.operators.joins import lookup
+from tallylake.operators.hot_keys import lookup
 from tallylake.schemas import PRICE
 from tallylake.storage import materialize
 

@@ -17,6 +17,12 @@ from tallylake.schemas import ORDER_CELLS, PRODUCT_CELLS
 _USUAL_SPELLING = {name.lower(): name for name in ("OrderID", *ORDER_CELLS, *PRODUCT_CELLS)}
 
 
+def without_extras(orders: DataFrame) -> DataFrame:
+    """Bronze orders without the further columns of their files, which may have any name at all."""
+    usual = ("OrderID", *ORDER_CELLS, "ingestion_date")
+    return orders.select(*(name for name in usual if name in orders.columns))
+
+
 class Snapshots:
     """The snapshots stored at ``path`` when they are first asked for.
 

@@ -42,17 +42,22 @@ def read_note(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a new path, at which nothing may exist yet."""
+    file_system, location = _locate(spark, source)
+    if not file_system.rename(location, _locate(spark, target)[1]):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file so that readers see all of it or nothing."""
-    file_system, location = _locate(spark, path)
-    draft = location.suffix(".draft")
+    file_system, draft = _locate(spark, f"{path}.draft")
     stream = file_system.create(draft)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    if not file_system.rename(draft, location):
-        raise OSError(f"could not create {path}")
+    move(spark, f"{path}.draft", path)
 
 
 def _scratch_root(spark: SparkSession) -> str:

@@ -8,9 +8,13 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallylake import storage
 from tallylake.operators.frames import empty_table
+from tallylake.operators.hot_keys import key_sample
+from tallylake.session import settings
 from tallylake.sinks.files import replace_table
 from tallylake.sinks.revised_table import RevisedTable
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 @dataclass(frozen=True)
 class Landing:
@@ -41,9 +45,9 @@ class StreamJob(ABC):
         """The input as a stream."""
         return self._load(self.spark.readStream)
 
-    def landed(self) -> DataFrame:
-        """The input so far, as a table."""
-        return self._load(self.spark.read)
+    def sample(self) -> DataFrame:
+        """A sample of the input so far, from which to learn its hot keys."""
+        return key_sample(self._load(self.spark.read))
 
     @abstractmethod
     def writer(self) -> DataStreamWriter:
@@ -53,15 +57,20 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The table as the batches so far have left it."""
 
-    def start(self, interval: str | None = None) -> StreamingQuery:
-        """Look for files at every ``interval``, or without one, work off those present and stop."""
+    def start(self, interval: str | None = None, partitions: int | None = None) -> StreamingQuery:
+        """Look for files at every ``interval``, or without one, work off those present and stop.
+
+        ``partitions`` replaces the session's shuffle partitions for this stream. Every batch
+        writes state files for each of them, and the first start fixes their number for good.
+        """
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = self.writer().option("checkpointLocation", f"{self.folder}/checkpoint")
-        return writer.trigger(**trigger).start()
+        with settings(self.spark, {SHUFFLE_PARTITIONS: str(partitions)} if partitions else {}):
+            writer = self.writer().option("checkpointLocation", f"{self.folder}/checkpoint")
+            return writer.trigger(**trigger).start()
 
-    def catch_up(self) -> None:
+    def catch_up(self, partitions: int | None = None) -> None:
         """Process the files that have landed since the job last ran."""
-        self.start().awaitTermination()
+        self.start(partitions=partitions).awaitTermination()
 
 
 class AppendingJob(StreamJob):

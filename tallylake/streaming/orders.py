@@ -27,7 +27,7 @@ class PricingJob(StreamJob):
 
     def arriving_sales(self) -> DataFrame:
         """The stream's ``item_sales``."""
-        return item_sales(with_order_dates(self.arriving()), self.catalogue, like=self.landed)
+        return item_sales(with_order_dates(self.arriving()), self.catalogue, self.sample)
 
 
 class OrderIngest(AppendingJob):
@@ -54,7 +54,7 @@ class OrderLines(PricingJob, AppendingJob):
     )
 
     def writer(self) -> DataStreamWriter:
-        lines = priced_lines(with_order_dates(self.arriving()), self.catalogue, like=self.landed)
+        lines = priced_lines(with_order_dates(self.arriving()), self.catalogue, self.sample)
         return self.append(lines.select("file_name", "line_no", *LINE_DETAILS))
 
 

@@ -30,7 +30,7 @@ class DailySales(PricingJob, RevisingJob):
 class RollingSales(PricingJob, RevisingJob):
     """Sales in windows of ``days`` that start at every midnight; ``window_end`` is excluded.
 
-    The state is one total per day. Days are spread over their windows, rather than every item.
+    The state is one total per calendar day, and it is those few that are spread over the windows.
     """
 
     table_schema = f"window_start date, window_end date, orders bigint, {_MEASURES}"
@@ -41,12 +41,14 @@ class RollingSales(PricingJob, RevisingJob):
         return daily.writeStream.outputMode("complete").foreachBatch(self._store_windows)
 
     def _store_windows(self, daily: DataFrame, batch_id: int) -> None:
-        self.table.replace(
-            daily.selectExpr("*", f"explode(sequence(date - {self.days - 1}, date)) window_start")
+        starts = f"explode(sequence(date - {self.days - 1}, date)) AS window_start"
+        windows = (
+            daily.repartition(1)
+            .selectExpr("*", starts)
             .groupBy("window_start", F.date_add("window_start", self.days).alias("window_end"))
-            .agg(F.expr("sum(orders) AS orders"), *sales_sums()),
-            batch_id=batch_id,
+            .agg(F.expr("sum(orders) AS orders"), *sales_sums())
         )
+        self.table.replace(windows, batch_id=batch_id)
 
 
 class TopProducts(PricingJob, RevisingJob):

@@ -17,7 +17,8 @@ class SnapshotSales(PricingJob, RevisingJob):
     """The monthly sales of the newest orders snapshot, whose files may come in several batches.
 
     Rows of a newer snapshot start the table afresh, more rows of the same one are added, and rows
-    of an older one are passed over without being parsed.
+    of an older one are passed over without being parsed. So each day's snapshot must land only
+    once: a rerun of the same day would be taken for more of it.
     """
 
     input_schema = "OrderID bigint, OrderDate timestamp_ntz, products string, ingestion_date date"

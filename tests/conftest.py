@@ -3,10 +3,9 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tallylake.session import get_session
+from tallylake.session import get_session, settings
 from tallylake.storage import materialize
 from tests import made_up_data
-from tests.support import settings
 
 # The data is tiny, so starting quickly matters more than running fast.
 QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"

@@ -2,7 +2,6 @@
 
 import json
 import math
-from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -66,16 +65,3 @@ def final_plan(table):
     """The physical plan with which a DataFrame ran."""
     table.collect()
     return table._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan")[0]
-
-
-@contextmanager
-def settings(spark, values):
-    """Session settings for the length of a block."""
-    before = {name: spark.conf.get(name) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)

@@ -7,7 +7,7 @@ import pytest
 
 from tallylake.functions import cells
 from tallylake.operators.frames import local_table
-from tests.support import settings
+from tallylake.session import settings
 
 
 @pytest.fixture(params=["true", "false"], ids=["ansi", "lenient"])

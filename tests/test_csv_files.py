@@ -6,10 +6,11 @@ import random
 import pytest
 
 from tallylake import DeliveryRefused
+from tallylake.session import settings
 from tallylake.sources import csv_lines
 from tallylake.sources.csv_records import parse_orders, parse_products
 from tests.made_up_data import csv_line
-from tests.support import final_plan, rows, settings
+from tests.support import final_plan, rows
 
 
 @pytest.fixture
@@ -68,6 +69,11 @@ def test_any_name_survives_even_across_splits(spark, tmp_path, tiny_splits, line
     assert rows(products.where("NOT bad_cells"), "ProductID", "ProductName") == records[1:]
 
 
+def test_a_header_may_hold_a_line_break_too(spark, tmp_path):
+    (tmp_path / "orders.csv").write_text('"Sales\nchannel",CustomerID\nweb,5\n')
+    assert rows(read_orders(spark, tmp_path), "OrderID", "CustomerID", "line_no") == [(1, 5, 3)]
+
+
 def test_a_bare_quote_is_an_ordinary_character(spark, tmp_path):
     (tmp_path / "orders.csv").write_text('CustomerID,products\n1,12" pie\n2,9" pie\n')
     assert rows(read_orders(spark, tmp_path), "products") == [('12" pie',), ('9" pie',)]

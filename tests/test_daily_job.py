@@ -176,6 +176,12 @@ def test_bronze_keeps_extra_order_columns_and_is_stamped_in_utc(spark, tmp_path,
     assert catalogue.columns == ["ProductID", "ProductName", "Price", *stamp]
 
 
+def test_extra_order_columns_of_any_name_do_not_reach_silver(spark, tmp_path, lake):
+    orders = ORDERS.replace("products\n", "products,State,Price,Quantity,position\n", 1)
+    refresh(spark, *deliver(tmp_path, orders), lake, publish=False)
+    assert silver_totals(spark, lake) == (10, 79.75, 31)
+
+
 def test_a_rerun_replaces_its_day_and_silver_takes_any_snapshot(spark, tmp_path, lake):
     listed_twice = PRODUCTS + "1,Green Tea,1,1,box,10.5\n"
     runs = [

@@ -5,8 +5,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tallylake.operators import running
-from tallylake.operators.joins import lookup
-from tests.support import final_plan, rows, settings
+from tallylake.operators.hot_keys import lookup
+from tallylake.session import settings
+from tests.support import final_plan, rows
 
 
 @pytest.fixture

@@ -5,6 +5,7 @@ from datetime import date
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
 
 from tallylake import CatalogDatabase, JdbcDatabase, storage
 from tallylake.operators.frames import local_table
@@ -49,6 +50,20 @@ def test_a_sql_table_holds_the_last_load_only(spark, products, tmp_path, kind):
     assert rows(stored) == rows(products)
 
 
+def test_a_jdbc_load_that_doubled_rows_is_repeated(spark, products, monkeypatch):
+    write = DataFrameWriter.jdbc
+
+    def write_twice(writer, url, table, mode, properties):
+        monkeypatch.undo()
+        write(writer, url, table, mode, properties)
+        write(writer, url, table, "append", properties)
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", write_twice)
+    database = JdbcDatabase("jdbc:derby:memory:doubled;create=true")
+    database.replace("products", products)
+    assert rows(database.read(spark, "products")) == rows(products)
+
+
 def test_a_revised_table_upserts_by_key(spark, tmp_path):
     table = RevisedTable(spark, str(tmp_path), "key bigint, value string")
     assert rows(table.read()) == []
