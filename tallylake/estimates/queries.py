@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from tallylake.estimates import sampling, sketches
 from tallylake.plans.queries import sales_per_order
-from tallylake.sinks.files import read_table, replace_table
+from tallylake.sinks.files import replace_table
 from tallylake.sources import tables
-from tallylake.storage import materialize, scratch_folder
+from tallylake.storage import materialize, read_table, scratch_folder
 
 
 def approx_buyers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,10 +6,9 @@ from tallylake.functions.money import money_as_double
 from tallylake.history import changes, daily_sales, products, restatement
 from tallylake.operators.frames import empty_table
 from tallylake.plans.silver import catalogue_of
-from tallylake.sinks.files import read_table
 from tallylake.sinks.revised_table import RevisedTable
 from tallylake.sources import tables
-from tallylake.storage import scratch_folder
+from tallylake.storage import read_table, scratch_folder
 
 _BACKFILL = (
     "ingestion_date date, catalogue_date date, year bigint, month bigint, revenue double, "

@@ -33,7 +33,12 @@ def _suggestions(training: DataFrame, largest: int) -> DataFrame:
         struct(product_b AS ProductID, product_a AS suggested,
                orders_both / (orders_b + {PRIOR_ORDERS}) AS confidence)))"""
     pairs = co_occurrence(training.select("products"), largest, MIN_SHARED_ORDERS)
-    rules = pairs.selectExpr(directed).where(f"confidence >= {MIN_CONFIDENCE}")
+    # Multiples of 2**-20 add up exactly, so the ranking does not depend on the order of addition.
+    rules = (
+        pairs.selectExpr(directed)
+        .where(f"confidence >= {MIN_CONFIDENCE}")
+        .withColumn("confidence", F.ceil(F.col("confidence") * 2**20) / 2**20)
+    )
     vetoes = rules.selectExpr("suggested AS ProductID", "suggested", "double('-inf') AS confidence")
     return materialize(rules.unionByName(vetoes.distinct()), "suggestions")
 

@@ -11,7 +11,8 @@ from tallylake.operators import sales
 from tallylake.operators.frames import union_all
 from tallylake.plans.lake import parquet_path
 from tallylake.session import run_together
-from tallylake.sinks.files import read_table, replace_table
+from tallylake.sinks.files import replace_table
+from tallylake.storage import read_table
 
 log = logging.getLogger(__name__)
 

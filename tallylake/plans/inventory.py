@@ -10,8 +10,8 @@ from tallylake.plans.gold import read_gold
 from tallylake.plans.lake import Lake, Outlet
 from tallylake.plans.publish import read_published
 from tallylake.schemas import AMOUNT
-from tallylake.sinks.files import read_table
 from tallylake.sources.snapshots import Snapshots
+from tallylake.storage import read_table
 
 SNAPSHOT_INVENTORY = (
     "dataset string, ingestion_date date, ingestion_ts string, row_count bigint, max_id bigint, "

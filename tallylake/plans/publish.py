@@ -9,7 +9,8 @@ from tallylake import storage
 from tallylake.plans.gold import GOLD_TABLES, read_gold
 from tallylake.plans.lake import Outlet, parquet_path
 from tallylake.session import run_together
-from tallylake.sinks.files import read_csv, read_table, replace_csv, replace_table
+from tallylake.sinks.files import read_csv, replace_csv, replace_table
+from tallylake.storage import read_table
 
 log = logging.getLogger(__name__)
 

@@ -17,9 +17,9 @@ from tallylake.operators.lines import item_sales, priced_lines, product_quantiti
 from tallylake.plans import gold, inventory, publish, silver, views
 from tallylake.plans.lake import Lake, Outlet
 from tallylake.schemas import ITEM_COLUMNS, LINE_COLUMNS
-from tallylake.sinks.files import read_csv, read_table, replace_csv, replace_table
+from tallylake.sinks.files import read_csv, replace_csv, replace_table
 from tallylake.sources import flat_orders, tables
-from tallylake.storage import materialize, scratch_folder
+from tallylake.storage import materialize, read_table, scratch_folder
 
 log = logging.getLogger(__name__)
 

@@ -22,9 +22,9 @@ from tallylake.plans.publish import publish_gold
 from tallylake.plans.silver import catalogue_of, write_order_lines
 from tallylake.schemas import PRODUCT_CELLS
 from tallylake.session import run_ahead
-from tallylake.sinks.files import read_table
 from tallylake.sources.csv_records import CsvOptions
 from tallylake.sources.snapshots import Snapshots
+from tallylake.storage import read_table
 
 log = logging.getLogger(__name__)
 

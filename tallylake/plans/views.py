@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallylake.functions.money import money_as_double
 from tallylake.plans.gold import gold_tables, read_gold
 from tallylake.plans.lake import Lake
-from tallylake.sinks.files import read_table
+from tallylake.storage import read_table
 
 
 def _register(lines: DataFrame, gold: dict[str, DataFrame]) -> None:

@@ -7,10 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tallylake.functions.money import money_as_double
 from tallylake.quality import catalogue, deliveries, orders
 from tallylake.session import run_together
-from tallylake.sinks.files import read_table
 from tallylake.sources import csv_lines, tables
 from tallylake.sources.snapshots import without_extras
-from tallylake.storage import scratch_folder
+from tallylake.storage import read_table, scratch_folder
 
 
 def _archived(spark: SparkSession, data_dir: str, dataset: str) -> csv_lines.CsvLines:

@@ -5,6 +5,8 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallylake import storage
+
 LOAD_ATTEMPTS = 3
 
 
@@ -34,11 +36,13 @@ class CatalogDatabase:
     location: str
 
     def replace(self, dataset: str, rows: DataFrame) -> None:
-        location = self.location.replace("\\", "\\\\").replace("'", "\\'")
-        rows.sparkSession.sql(f"CREATE DATABASE IF NOT EXISTS `{self.name}` LOCATION '{location}'")
+        spark = rows.sparkSession
+        # The catalog would take a relative path to lie within the warehouse folder.
+        location = storage.absolute(spark, self.location)
+        create = f"CREATE DATABASE IF NOT EXISTS `{self.name}` LOCATION :location"
+        spark.sql(create, args={"location": location})
         # Naming the folder lets a session whose catalog has forgotten the table still replace it.
-        folder = f"{self.location}/{table_name(dataset)}"
-        writer = rows.write.format("parquet").option("path", folder)
+        writer = rows.write.format("parquet").option("path", f"{location}/{table_name(dataset)}")
         writer.mode("overwrite").saveAsTable(self._qualified(dataset))
 
     def read(self, spark: SparkSession, dataset: str) -> DataFrame:

@@ -4,9 +4,6 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallylake import storage
-from tallylake.errors import InputMissing
-
 # Standard CSV: quotes are doubled, a backslash is an ordinary character, and spaces are data.
 CSV_DIALECT = {
     "header": True,
@@ -37,13 +34,6 @@ def replace_folders(rows: DataFrame, path: str, *folders: str) -> int:
     return _overwrite(rows, path, folders, "dynamic")
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """A stored Parquet table. Raises ``InputMissing`` if it was never completely written."""
-    if not storage.has_table(spark, path):
-        raise InputMissing(f"no table at {path}")
-    return spark.read.parquet(path)
-
-
 def replace_csv(table: DataFrame, path: str) -> None:
     """Replace a folder of UTF-8 CSV files, each with a header. Null and '' are an empty cell."""
     table.write.mode("overwrite").options(**CSV_DIALECT, emptyValue="").csv(path)

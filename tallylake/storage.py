@@ -6,12 +6,20 @@ import uuid
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tallylake.errors import InputMissing
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """``path`` in full, with its file system."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists at ``path``, which may be a glob pattern."""
     file_system, location = _locate(spark, path)
@@ -30,6 +38,13 @@ def has_table(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location) or exists(spark, f"{path}/[^_.]*")
 
 
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """A stored Parquet table. Raises ``InputMissing`` if it was never completely written."""
+    if not has_table(spark, path):
+        raise InputMissing(f"no table at {path}")
+    return spark.read.parquet(path)
+
+
 def read_note(spark: SparkSession, path: str) -> str | None:
     """The text of a small file, or None if it is absent."""
     file_system, location = _locate(spark, path)

@@ -19,7 +19,8 @@ from tallylake.__main__ import main
 from tallylake.plans import bronze, gold, inventory, publish, silver, views
 from tallylake.plans.lake import parquet_path
 from tallylake.plans.refresh import Run, ingest_backlog, refresh_backlog
-from tallylake.sinks.files import read_table, replace_table
+from tallylake.sinks.files import replace_table
+from tallylake.storage import read_table
 from tests.support import in_order, rows
 
 ORDERS = '''\

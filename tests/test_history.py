@@ -7,8 +7,9 @@ from tallylake import Snapshots
 from tallylake.history import daily_sales, products, restatement
 from tallylake.operators.frames import local_table
 from tallylake.schemas import PRODUCT_CELLS, ddl
-from tallylake.sinks.files import read_table, replace_folders
+from tallylake.sinks.files import replace_folders
 from tallylake.sinks.revised_table import RevisedTable
+from tallylake.storage import read_table
 from tests.support import basket, rows
 
 

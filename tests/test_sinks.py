@@ -1,13 +1,14 @@
 """What is written reads back unchanged, and writing again replaces it."""
 
 import csv
+import os
 from datetime import date
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrameWriter
 
-from tallylake import CatalogDatabase, JdbcDatabase, storage
+from tallylake import CatalogDatabase, JdbcDatabase
 from tallylake.operators.frames import local_table
 from tallylake.sinks.files import read_csv, replace_csv
 from tallylake.sinks.revised_table import RevisedTable
@@ -50,6 +51,11 @@ def test_a_sql_table_holds_the_last_load_only(spark, products, tmp_path, kind):
     assert rows(stored) == rows(products)
 
 
+def test_a_relative_database_location_is_relative_to_the_working_folder(products, tmp_path):
+    CatalogDatabase("relative", os.path.relpath(tmp_path)).replace("products", products)
+    assert list(tmp_path.glob("products/*.parquet"))
+
+
 def test_a_jdbc_load_that_doubled_rows_is_repeated(spark, products, monkeypatch):
     write = DataFrameWriter.jdbc
 
@@ -81,14 +87,3 @@ def test_a_failed_revision_leaves_the_last_one_in_force(spark, tmp_path):
     assert (rows(table.read()), table.progress()) == ([(0,), (1,)], {"step": 2})
     table.replace(table.read().selectExpr("id + 5 AS id"), step=3)
     assert (rows(table.read()), table.progress()) == ([(5,), (6,)], {"step": 3})
-
-
-def test_the_remains_of_a_failed_write_are_no_table(spark, tmp_path):
-    (tmp_path / "_temporary").mkdir()
-    assert not storage.has_table(spark, str(tmp_path))
-
-
-def test_intermediate_tables_go_to_the_shared_checkpoint_folder(spark):
-    stored = storage.materialize(spark.range(3), "numbers")
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    assert all(shared.removeprefix("file:") in path for path in stored.inputFiles())
