@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from tallylake import storage
 from tallylake.errors import DeliveryRefused, InputMissing
-from tallylake.operators.frames import union_all
 from tallylake.operators.hot_keys import lookup
 from tallylake.operators.running import number_in_file_order
 
@@ -159,19 +158,21 @@ def _index_splits(scanned: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def _join_continued_lines(lines: DataFrame, file_key: list[str]) -> DataFrame:
-    """Put together the records whose cells hold line breaks. Each keeps its first ``line_no``."""
-    marked = lookup(lines, _continued_lines(lines, file_key), [*file_key, "line_no"])
+    """Put each record whose cells hold line breaks on its first line, and empty its other lines."""
+    line_key = [*file_key, "line_no"]
     pieces = "sort_array(collect_list(struct(line_no, line_text))).line_text"
     joined = (
-        marked.where("first_no IS NOT NULL")
-        .groupBy(*file_key, "header", "first_no")
-        .agg(
-            F.expr("min(line_no) AS line_no"),
-            F.expr(f"array_join({pieces}, chr(10)) AS line_text"),
-            F.expr("every(is_record) AS is_record"),
-        )
+        lookup(lines, _continued_lines(lines, file_key), line_key, "inner")
+        .groupBy(*file_key, "first_no")
+        .agg(F.expr("max(line_no) AS last_no"), F.expr(f"array_join({pieces}, chr(10)) AS record"))
+        .selectExpr("*", "explode(sequence(first_no, last_no)) AS line_no")
+        .selectExpr(*line_key, "if(line_no = first_no, record, '') AS record")
+    )
+    return lookup(lines, storage.materialize(joined, "csv-records"), line_key).selectExpr(
+        "* EXCEPT (line_text, is_record, record)",
+        "coalesce(record, line_text) AS line_text",
+        "is_record AND record IS DISTINCT FROM '' AS is_record",
     )
-    return union_all([marked.where("first_no IS NULL"), joined]).drop("first_no")
 
 
 def _continued_lines(lines: DataFrame, file_key: list[str]) -> DataFrame:
