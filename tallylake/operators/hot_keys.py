@@ -1,13 +1,14 @@
 """Joins and shuffles that stay balanced when a few keys hold most of the rows."""
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallylake.operators.frames import local_table
 from tallylake.operators.sizing import fits_broadcast, shuffle_partitions, tasks_for
-from tallylake.storage import materialize
 
 SAMPLE_FRACTION = 0.01
 # A hot key is cut into slices this many times smaller than an average shuffle partition.
@@ -85,11 +86,12 @@ class _HotKeys:
         self.key = F.xxhash64(*on)
         slices = shuffle_partitions(sample) * SLICES_PER_PARTITION
         counts_and_total = sample.select(self.key.alias("_key")).rollup("_key").count()
-        largest = counts_and_total.orderBy(F.desc("count")).limit(slices + 1)
-        share = F.col("count") / F.max("count").over(Window.partitionBy())
-        hot = largest.select("_key", F.ceil(share * slices).alias("_slices"))
-        # Stored, so that both sides of the join are sure to see the same keys.
-        self.keys = materialize(hot.where("_key IS NOT NULL AND _slices > 1"), "hot-keys")
+        counts = dict(counts_and_total.orderBy(F.desc("count")).take(slices + 1))
+        total = counts.pop(None, 0)
+        needs = {key: math.ceil(slices * count / total) for key, count in counts.items()}
+        # As fixed values in the plan, the keys are sure to be the same on both sides of a join.
+        hot = [(key, needed) for key, needed in needs.items() if needed > 1]
+        self.keys = local_table(sample.sparkSession, hot, "_key bigint, _slices bigint")
 
     def _with_salt(self, rows: DataFrame, salt: str) -> DataFrame:
         marked = rows.join(F.broadcast(self.keys), self.key == F.col("_key"), "left")

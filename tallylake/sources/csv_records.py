@@ -18,6 +18,7 @@ from tallylake.sources.csv_lines import CsvLines
 
 # Parsed as one more cell of every record, because an absent cell and an empty one both give null.
 _END_OF_RECORD = "\x1eend of record\x1e"
+# One name of a header, quoted or bare, with the comma after it.
 _NAME = re.compile(r'(?:"((?:[^"]|"")*+)"|([^,]*)),')
 _STRICT_READERS = {"bigint": parse_id, PRICE: parse_price}
 _ASSIGNED_AT_INGEST = ("OrderID", "ingestion_ts", "ingestion_date")
