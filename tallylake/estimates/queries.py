@@ -12,7 +12,7 @@ from tallylake.storage import materialize, read_table, scratch_folder
 
 def approx_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct buyers per day, month, year and overall, from one stored sketch per day."""
-    daily = sketches.daily_buyer_sketches(tables.items(spark, data_dir))
+    daily = sketches.daily_buyer_sketches(tables.orders(spark, data_dir))
     path = f"{scratch_folder(spark, 'sketches')}/daily_buyers"
     replace_table(daily, path)
     return sketches.buyers_per_period(read_table(spark, path), sketches.calendar_periods())

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.functions.dates import day_of, year_and_month_of
+from tallylake.operators.baskets import item_count, read_baskets
 
 # 2**14 HyperLogLog registers: at most 16 KB a day, for a standard error of 0.8%.
 BUYER_SKETCH_BITS = 14
@@ -15,13 +16,15 @@ QUANTILE_ACCURACY = 10_000
 MERGE_GROUPS = 256
 
 
-def daily_buyer_sketches(items: DataFrame) -> DataFrame:
+def daily_buyer_sketches(orders: DataFrame) -> DataFrame:
     """For each ``date``, the exact number of ``items`` with a known buyer, and a ``sketch``."""
-    sketch = F.hll_sketch_agg("CustomerID", BUYER_SKETCH_BITS)
+    sketch = F.hll_sketch_agg(F.expr("nvl2(items, CustomerID, NULL)"), BUYER_SKETCH_BITS)
     return (
-        items.where("CustomerID IS NOT NULL")
-        .groupBy(day_of())
-        .agg(F.expr("count(*) AS items"), sketch.alias("sketch"))
+        read_baskets(orders.where("CustomerID IS NOT NULL"))
+        .select(day_of(), "CustomerID", item_count().alias("items"))
+        .groupBy("date")
+        .agg(F.expr("sum(items) AS items"), sketch.alias("sketch"))
+        .where("items > 0")
     )
 
 

@@ -96,21 +96,30 @@ def read_baskets(orders: DataFrame, id_type: str = "bigint") -> DataFrame:
     )
 
 
+def _items(id_type: str) -> str:
+    """SQL for a plain basket's items: pieces of text, or structs if ids may hold punctuation."""
+    pieces = "array_remove(split(products, '}'), ']')"
+    structs = "from_json(products, 'array<struct<ProductID:string,Quantity:bigint>>')"
+    return f"nvl2(OrderDate, {structs if id_type == 'string' else pieces}, NULL)"
+
+
+def item_count(id_type: str = "bigint") -> Column:
+    """The number of items in a row of ``read_baskets``; null without a date or a sound basket."""
+    return F.expr(f"array_size({_items(id_type)})")
+
+
 def explode_baskets(baskets: DataFrame, id_type: str = "bigint") -> DataFrame:
     """Turn the result of ``read_baskets`` into rows of ``position``, ``ProductID``, ``Quantity``.
 
     An order that has no date or no items gives one row, in which ``position`` is null.
     """
     if id_type == "string":
-        items = "from_json(products, 'array<struct<ProductID:string,Quantity:bigint>>')"
         product, quantity = "item.ProductID", "item.Quantity"
     else:
-        items = "array_remove(split(products, '}'), ']')"
         product = "bigint(nullif(substring_index(substring_index(item, ':', -2), ',', 1), 'null'))"
         quantity = "bigint(nullif(substring_index(item, ':', -1), 'null'))"
     exploded = baskets.selectExpr(
-        "* EXCEPT (products)",
-        f"posexplode_outer(nvl2(OrderDate, {items}, NULL)) AS (position, item)",
+        "* EXCEPT (products)", f"posexplode_outer({_items(id_type)}) AS (position, item)"
     )
     return exploded.selectExpr(
         "* EXCEPT (item)", f"{product} AS ProductID", f"coalesce({quantity}, 0) AS Quantity"

@@ -20,7 +20,6 @@ from tallylake.plans.inventory import sales_totals
 from tallylake.plans.lake import Lake, Outlet, parquet_path
 from tallylake.plans.publish import publish_gold
 from tallylake.plans.silver import catalogue_of, write_order_lines
-from tallylake.schemas import PRODUCT_CELLS
 from tallylake.session import run_ahead
 from tallylake.sources.csv_records import CsvOptions
 from tallylake.sources.snapshots import Snapshots
@@ -88,7 +87,7 @@ def _rebuild_lake(
     catalogue = catalogue_of(
         Snapshots(spark, lake.bronze_products),
         bronze.day if bronze.products else None,
-        options.types(PRODUCT_CELLS)["ProductID"],
+        options.product_id_type,
     )
     silver = write_order_lines(orders, catalogue, lake.silver)
     return {

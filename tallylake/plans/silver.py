@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallylake.errors import FaultyBaskets
 from tallylake.functions.dates import year_and_month_of
-from tallylake.operators.baskets import FAULTY, MALFORMED, explode_baskets, read_baskets
+from tallylake.operators.baskets import FAULTY, MALFORMED, item_count, read_baskets
 from tallylake.operators.hot_keys import Sampler, cluster_evenly, key_sample
 from tallylake.operators.lines import empty_catalogue, priced_lines
 from tallylake.schemas import LINE_COLUMNS
@@ -40,11 +40,12 @@ def write_order_lines(orders: DataFrame, catalogue: DataFrame, silver_path: str)
     """Replace the Silver table. A faulty basket raises ``FaultyBaskets`` and leaves it intact."""
     orders = without_extras(orders)
     id_type = dict(catalogue.dtypes)["ProductID"]
-    audit = explode_baskets(read_baskets(orders, id_type), id_type).selectExpr(
+    baskets = read_baskets(orders, id_type).withColumn("items", item_count(id_type))
+    audit = baskets.selectExpr(
         f"count_if(state = '{FAULTY}')",
         f"min(OrderID) FILTER (WHERE state = '{FAULTY}')",
         f"count_if(state = '{MALFORMED}')",
-        "count(position)",
+        "coalesce(sum(items), 0)",
     )
     faulty, first_faulty, malformed, items = audit.collect()[0]
     if faulty:

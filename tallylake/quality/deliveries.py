@@ -122,9 +122,11 @@ def quarantine_orders(
         END""")
     place = [*lines.by, "file_name", "line_no", "OrderID"]
     records = parse_orders(lines.numbered_records(), options)
-    orders = records.withColumn("cells", F.struct(*ORDER_CELLS))
+    # The metric ends a stage of generated code. As one method, reading cells and baskets would be
+    # too long for the JVM to compile.
+    orders = records.observe("order_records", F.count("*"))
     judged = materialize(
-        read_baskets(orders, options.types(PRODUCT_CELLS)["ProductID"])
+        read_baskets(orders.withColumn("cells", F.struct(*ORDER_CELLS)), options.product_id_type)
         .withColumn("reason", reason)
         .selectExpr(*place, "cells.*", "reason", "nvl2(reason, line_text, NULL) AS line_text"),
         "judged-orders",

@@ -41,6 +41,10 @@ class CsvOptions:
         """``cells`` with the text ids declared as strings."""
         return {name: "string" if name in self.text_ids else kind for name, kind in cells.items()}
 
+    @property
+    def product_id_type(self) -> str:
+        return self.types(PRODUCT_CELLS)["ProductID"]
+
 
 def _split(column: str, width: int) -> Column:
     schema = ", ".join(f"cell_{index} string" for index in range(width + 1))
