@@ -7,7 +7,8 @@ WITH RECURSIVE links AS (
            count(DISTINCT ProductID) OVER () AS n
     FROM links
 ), scores AS (
-    SELECT 0 AS iteration, ProductID, count(*) AS neighbours, 1 / max(n) AS score FROM shares GROUP BY ALL
+    SELECT 0 AS iteration, ProductID, count(*) AS neighbours, 1 / max(n) AS score
+    FROM shares GROUP BY ALL
     UNION ALL
     SELECT iteration + 1, neighbour, count(*), 0.15 / max(n) + 0.85 * sum(score * share)
     FROM scores JOIN shares USING (ProductID)

@@ -1,6 +1,7 @@
 WITH pairings AS (
     SELECT day AS ingestion_date,
-           (SELECT max(ingestion_date) FROM product_snapshots WHERE ingestion_date <= day) AS catalogue_date
+           (SELECT max(ingestion_date) FROM product_snapshots WHERE ingestion_date <= day)
+               AS catalogue_date
     FROM (SELECT DISTINCT ingestion_date AS day FROM order_snapshots)
 )
 SELECT ingestion_date, catalogue_date, year, month,

@@ -3,7 +3,8 @@ WITH pairings AS (
            (SELECT max(ingestion_date) FROM product_snapshots) AS catalogue_date
     FROM (SELECT DISTINCT ingestion_date FROM order_snapshots)
 ), rebuilt AS (
-    SELECT ingestion_date, nth, OrderDate::DATE AS date, sum(Revenue) AS revenue, sum(Quantity) AS quantity
+    SELECT ingestion_date, nth, OrderDate::DATE AS date, sum(Revenue) AS revenue,
+           sum(Quantity) AS quantity
     FROM {{snapshot_lines}}
     GROUP BY ALL
 ), changes AS (

@@ -1,7 +1,9 @@
 WITH refreshes AS (
     SELECT age, day,
-           (SELECT max(ingestion_date) FROM product_snapshots WHERE ingestion_date <= day) AS priced_on
-    FROM (SELECT unnest(['old', 'new']) AS age, unnest([min(ingestion_date), max(ingestion_date)]) AS day
+           (SELECT max(ingestion_date) FROM product_snapshots WHERE ingestion_date <= day)
+               AS priced_on
+    FROM (SELECT unnest(['old', 'new']) AS age,
+        unnest([min(ingestion_date), max(ingestion_date)]) AS day
           FROM order_snapshots)
 ), pairings AS (
     SELECT book.day AS ingestion_date, prices.priced_on AS catalogue_date,

@@ -5,7 +5,8 @@ WITH texts AS (
     -- DuckDB's reader also takes trailing commas, NaN and Infinity.
     SELECT products,
            CASE WHEN json_valid(text) AND NOT regexp_matches(
-                         regexp_replace(text, '"([^"\\]|\\.)*"', '""', 'g'), '(?i),\s*[\]}]|nan|inf')
+                         regexp_replace(text, '"([^"\\]|\\.)*"', '""', 'g'),
+                         '(?i),\s*[\]}]|nan|inf')
                 THEN json(text)
            END AS document
     FROM texts
@@ -31,7 +32,8 @@ WITH texts AS (
            END AS ProductID,
            CASE WHEN quantity_type = 'ABSENT' THEN 0
                 WHEN quantity_type = 'BOOLEAN' THEN (amount = 'true')::BIGINT
-                WHEN quantity_type = 'DOUBLE' THEN try_cast(trunc(try_cast(amount AS DOUBLE)) AS BIGINT)
+                WHEN quantity_type = 'DOUBLE' THEN try_cast(trunc(try_cast(amount AS DOUBLE))
+                    AS BIGINT)
                 WHEN regexp_full_match(amount, ' *[+-]?\d+ *') THEN try_cast(amount AS BIGINT)
            END AS Quantity
     FROM fields

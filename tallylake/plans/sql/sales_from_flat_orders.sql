@@ -1,5 +1,6 @@
 WITH lines AS (
-    SELECT o_orderdate::DATE AS date, coalesce(try_cast(trunc(l_quantity) AS BIGINT), 0) AS Quantity,
+    SELECT o_orderdate::DATE AS date,
+           coalesce(try_cast(trunc(l_quantity) AS BIGINT), 0) AS Quantity,
            Quantity::DECIMAL(20, 0)
                * coalesce(try_cast(p_retailprice::VARCHAR AS DECIMAL(18, 4)), 0) AS Revenue
     FROM orders

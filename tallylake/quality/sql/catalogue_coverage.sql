@@ -1,9 +1,11 @@
 WITH sold AS (
-    SELECT ProductID, count(*) AS items, sum(Quantity)::BIGINT AS quantity, max(OrderDate)::DATE AS last_sold
+    SELECT ProductID, count(*) AS items, sum(Quantity)::BIGINT AS quantity,
+           max(OrderDate)::DATE AS last_sold
     FROM {{exported_items}}
     GROUP BY ALL
 ), listed AS (
-    SELECT ProductID, max(Price) AS Price FROM {{exported_catalogue}} WHERE ProductID IS NOT NULL GROUP BY ALL
+    SELECT ProductID, max(Price) AS Price
+    FROM {{exported_catalogue}} WHERE ProductID IS NOT NULL GROUP BY ALL
 )
 SELECT ProductID, if(ProductID IS NULL, 'no_id', 'unlisted') AS status, items, quantity, last_sold
 FROM sold ANTI JOIN listed USING (ProductID)

@@ -13,6 +13,7 @@ WITH repeated AS (
     SELECT ProductID, sum(Revenue) AS revenue FROM {{exported_lines}} GROUP BY ALL
 )
 SELECT ProductID, catalogue_rows, lowest::DOUBLE AS min_price, highest::DOUBLE AS max_price,
-       coalesce(items, 0) AS items, coalesce(units * (catalogue_rows - 1), 0)::BIGINT AS extra_quantity,
+       coalesce(items, 0) AS items,
+       coalesce(units * (catalogue_rows - 1), 0)::BIGINT AS extra_quantity,
        coalesce(revenue - units * highest, 0)::DOUBLE AS extra_revenue
 FROM repeated LEFT JOIN sold USING (ProductID) LEFT JOIN reported USING (ProductID)

@@ -1,5 +1,6 @@
 WITH delays AS (
-    SELECT max(OrderDate::DATE) OVER (PARTITION BY file_name ORDER BY line_no) - OrderDate::DATE AS days_late
+    SELECT max(OrderDate::DATE) OVER (PARTITION BY file_name ORDER BY line_no) - OrderDate::DATE
+               AS days_late
     FROM {{exported_orders}}
     WHERE OrderDate IS NOT NULL
 )

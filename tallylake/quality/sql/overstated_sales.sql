@@ -1,6 +1,7 @@
 WITH resent AS (SELECT OrderID FROM {{repeated_orders}}),
 reported AS (
-    SELECT year, month, sum(Revenue) AS total, sum(if(OrderID IN (FROM resent), Revenue, 0)) AS again
+    SELECT year, month, sum(Revenue) AS total,
+           sum(if(OrderID IN (FROM resent), Revenue, 0)) AS again
     FROM {{exported_lines}}
     GROUP BY ALL
 ), clean AS (

@@ -5,7 +5,9 @@ WITH members AS (
 ), sizes AS (
     SELECT cohort, count(DISTINCT CustomerID) AS cohort_size FROM members GROUP BY cohort
 )
-SELECT cohort, date_diff('month', cohort, date) AS months_since, count(DISTINCT CustomerID) AS customers,
-       cohort_size, count(DISTINCT CustomerID) / cohort_size AS retention, sum(Revenue)::DOUBLE AS revenue
+SELECT cohort, date_diff('month', cohort, date) AS months_since,
+       count(DISTINCT CustomerID) AS customers,
+       cohort_size, count(DISTINCT CustomerID) / cohort_size AS retention,
+       sum(Revenue)::DOUBLE AS revenue
 FROM members JOIN sizes USING (cohort)
 GROUP BY cohort, months_since, cohort_size

@@ -1,5 +1,6 @@
 WITH ranked AS (
-    SELECT ProductID, total, row_number() OVER best_first AS rank, sum(total) OVER best_first AS so_far,
+    SELECT ProductID, total, row_number() OVER best_first AS rank,
+           sum(total) OVER best_first AS so_far,
            sum(total) OVER () AS overall
     FROM (SELECT ProductID, sum(earned) AS total FROM {{product_months}} GROUP BY ALL)
     WHERE total > 0

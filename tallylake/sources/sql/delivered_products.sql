@@ -1,6 +1,7 @@
 WITH unpriced AS (
     SELECT *, cells[list_position(header, 'ProductID')] AS id_text,
-           if(regexp_full_match(id_text, ' *[+-]?\d+ *'), try_cast(id_text AS BIGINT), NULL) AS ProductID,
+           if(regexp_full_match(id_text, ' *[+-]?\d+ *'), try_cast(id_text AS BIGINT), NULL)
+               AS ProductID,
            cells[list_position(header, 'ProductName')] AS ProductName,
            cells[list_position(header, 'Price')] AS price_text
     FROM {{delivered_cells}}

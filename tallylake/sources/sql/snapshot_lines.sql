@@ -1,5 +1,6 @@
 -- The order lines for each row of `pairings`, which names an ingestion_date and a catalogue_date.
-SELECT pairings.*, item.* EXCLUDE (ingestion_date), year(OrderDate) AS year, month(OrderDate) AS month,
+SELECT pairings.*, item.* EXCLUDE (ingestion_date), year(OrderDate) AS year,
+       month(OrderDate) AS month,
        coalesce(listing.productname, '') AS ProductName, coalesce(listing.price, 0) AS Price,
        Quantity::DECIMAL(20, 0) * coalesce(listing.price, 0) AS Revenue
 FROM pairings
