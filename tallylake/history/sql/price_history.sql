@@ -3,7 +3,8 @@ WITH days AS (
     FROM (SELECT DISTINCT ingestion_date FROM product_snapshots)
 ), islands AS (
     SELECT *,
-           nth - row_number() OVER (PARTITION BY ProductID, ProductName, Price ORDER BY nth) AS island
+           nth - row_number() OVER (PARTITION BY ProductID, ProductName, Price ORDER BY nth)
+               AS island
     FROM {{catalogue_entries}} JOIN days USING (ingestion_date)
 ), runs AS (
     SELECT ProductID, ProductName, Price, island, min(ingestion_date) AS valid_from,

@@ -1,6 +1,7 @@
 """Forecasts of daily revenue and of monthly demand, each shown beside a period it has not seen."""
 
 import math
+from statistics import median_high
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,18 +15,22 @@ PATTERN_HALF_LIFE_DAYS = 182
 TREND_HALF_LIFE_DAYS = 56
 # A month's demand counts this much of the following month's.
 MONTHLY_DECAY = 0.85
+# A day or month with more than this many times the sales of a normal one is a one-off peak.
+PEAK_FACTOR = 2
 
 
 def daily_revenue(daily: DataFrame, horizon: int = 28) -> DataFrame:
     """The ``forecast`` and ``actual`` revenue of the last ``horizon`` days and of as many to come.
 
     The model is a straight trend times a factor for the day of the week, fitted by least squares
-    with more weight on recent days. It is fitted twice: once without the last ``horizon`` days to
-    test it on them, and once with them. A series shorter than two horizons gives no rows.
+    with more weight on recent days and none on one-off peaks. It is fitted twice: once without the
+    last ``horizon`` days to test it on them, and once with them. A series shorter than two
+    horizons gives no rows.
     """
     series = fill_calendar(daily).selectExpr(
         "date AS day", "revenue", "max(date) OVER () AS last_day", "count(*) OVER () AS days"
     )
+    busy_day = "percentile(if(x <= 0 AND actual > 0, actual, NULL), 0.9) OVER (PARTITION BY origin)"
     extended = (
         series.where(F.col("days") >= 2 * horizon)
         .selectExpr("*", f"explode(sequence(day, day + if(day = last_day, {horizon}, 0))) AS date")
@@ -35,11 +40,12 @@ def daily_revenue(daily: DataFrame, horizon: int = 28) -> DataFrame:
             f"explode(array(last_day - {horizon}, last_day)) AS origin",
         )
         .selectExpr("*", "datediff(date, origin) AS x")
+        .selectExpr("*", f"x <= 0 AND abs(actual) <= {PEAK_FACTOR} * {busy_day} AS seen")
     )
 
     def mean(value: str, weight: str, within: str = "origin") -> str:
-        """SQL for a weighted mean over the days up to the origin, the only ones a fit may see."""
-        seen = f"if(x <= 0, {weight}, NULL)"
+        """SQL for a weighted mean over the days that a fit sees, none after its origin."""
+        seen = f"if(seen, {weight}, NULL)"
         over = f"OVER (PARTITION BY {within})"
         return f"try_divide(sum({seen} * {value}) {over}, sum({seen}) {over})"
 
@@ -64,11 +70,23 @@ def daily_revenue(daily: DataFrame, horizon: int = 28) -> DataFrame:
     )
 
 
+def _month_weights(volumes: dict[int, int]) -> dict[int, float]:
+    """Fading weights under which the normal months' ``volumes`` add up to the latest of them."""
+    if not volumes:
+        return {}
+    months = sorted(volumes)
+    usual = median_high(volumes[month] for month in months[-12:])
+    normal = [month for month in months if volumes[month] <= PEAK_FACTOR * usual]
+    fading = {month: MONTHLY_DECAY ** (normal[-1] - month) for month in normal}
+    scale = volumes[normal[-1]] / sum(fading[month] * volumes[month] for month in normal)
+    return {month: scale * fading[month] for month in normal}
+
+
 def product_demand(items: DataFrame) -> DataFrame:
     """Each product's quantity in the latest month, forecast from the months before it.
 
     How often a product is ordered and how much at a time are smoothed separately, as suits sparse
-    demand. Its share of all items is applied to the volume of the last month known, which carries
+    demand. Its share of all items is applied to the volume of the last normal month, which carries
     growth and season. The forecast is the median outcome, which has the least absolute error, so
     it is 0 for a product that more likely than not will not sell.
     """
@@ -79,23 +97,20 @@ def product_demand(items: DataFrame) -> DataFrame:
         "monthly-demand",
     )
     # One number per calendar month.
-    volume = dict(monthly.groupBy("month_number").sum("items").collect())
-    test_month = max(volume, default=0)
-    volume.pop(test_month, None)
-    last_known = max(volume, default=0)
-    smoothed = sum(count * MONTHLY_DECAY ** (last_known - month) for month, count in volume.items())
-    scale = volume[last_known] / smoothed if volume else 0.0
-
-    decay = f"pow({MONTHLY_DECAY}, {last_known} - month_number)"
-    weight = f"if(month_number < {test_month}, {decay}, NULL)"
+    volumes = dict(monthly.groupBy("month_number").sum("items").collect())
+    test_month = max(volumes, default=0)
+    weights = _month_weights({month: volumes[month] for month in volumes if month < test_month})
+    cases = "".join(f"WHEN month_number = {month} THEN {weights[month]!r}D " for month in weights)
+    weight = f"CASE WHEN month_number = {test_month} THEN NULL {cases}ELSE 0D END"
     products = (
         monthly.where("ProductID IS NOT NULL")
+        .withColumn("weight", F.expr(weight))
         .groupBy("ProductID")
         .agg(
             F.expr(f"sum(if(month_number = {test_month - 1}, quantity, 0)) AS previous_quantity"),
             F.expr(f"sum(if(month_number = {test_month}, quantity, 0)) AS actual_quantity"),
-            F.expr(f"sum({weight} * items) * {scale!r}D AS rate"),
-            F.expr(f"try_divide(sum({weight} * quantity), sum({weight} * items)) AS size"),
+            F.expr("sum(weight * items) AS rate"),
+            F.expr("try_divide(sum(weight * quantity), sum(weight * items)) AS size"),
         )
         .where("rate IS NOT NULL")
     )

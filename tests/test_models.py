@@ -58,6 +58,8 @@ def test_daily_revenue_finds_a_known_pattern_without_seeing_the_test_days(spark)
 
     pattern = [(1000.0 + n) * [2, 1, 1, 1, 1, 0.5, 0][n % 7] for n in range(211)]
     assert forecast(pattern[:-28] + [1.0] * 28)[:28] == pytest.approx(pattern[-28:], rel=0.01)
+    with_peak = [*pattern[:170], 1e9, *pattern[171:]]
+    assert forecast(with_peak)[:28] == pytest.approx(pattern[-28:], rel=0.01)
     assert forecast(pattern[:55]) == []
 
 
@@ -78,7 +80,7 @@ def test_product_demand_beats_last_month_and_zero(spark, sample_data):
     assert model < 0.9 * min(baselines)
 
 
-def test_product_demand_does_not_see_the_test_month(spark):
+def test_product_demand_sees_neither_the_test_month_nor_a_peak(spark):
     def forecast(latest):
         sold = [(1, datetime(2024, month, 1), 5) for month in (1, 2, 2, 3, 3)] + latest
         items = local_table(spark, sold, "ProductID long, OrderDate timestamp_ntz, Quantity long")
@@ -86,6 +88,8 @@ def test_product_demand_does_not_see_the_test_month(spark):
 
     april = datetime(2024, 4, 1)
     assert_close(forecast([(1, april, 900)] * 3), forecast([(None, april, 1)]))
+    after_peak = [*[(1, april, 5)] * 500, (None, datetime(2024, 5, 1), 1)]
+    assert_close(forecast(after_peak), forecast([(None, april, 1)]))
 
 
 def test_recommendations_are_new_and_beat_the_most_popular_products(spark, sample_data):
