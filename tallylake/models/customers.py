@@ -14,15 +14,16 @@ from tallylake.storage import materialize_and_measure
 
 _SEGMENT_FEATURES = ("log1p(recency_days)", "log1p(orders)", "log1p(greatest(revenue, 0))")
 
+# A visit is a day with orders, so that resent orders do not make a customer look busier.
 _REPEAT_FEATURES = (
     "log1p(silent_days)",
     "pow(log1p(silent_days), 2)",
     "log1p(known_days)",
-    "log1p(past_orders)",
-    "log1p(recent_orders)",
-    "log1p(orders_in_year)",
-    # The orders that the customer's usual pace would have brought during the silence.
-    "log1p(silent_days * past_orders / (known_days - silent_days + 30))",
+    "log1p(visits)",
+    "log1p(recent_visits)",
+    "log1p(visits_in_year)",
+    # The visits that the customer's usual pace would have brought during the silence.
+    "log1p(silent_days * visits / (known_days - silent_days + 30))",
 )
 
 
@@ -69,8 +70,9 @@ def _customers_as_of(visits: DataFrame, cutoff: date, days: int) -> DataFrame:
             F.expr(f"sum(orders) {known} AS past_orders"),
             F.expr(f"min(age) {known} AS silent_days"),
             F.expr(f"max(age) {known} AS known_days"),
-            F.expr(f"sum(if(age BETWEEN 0 AND {days - 1}, orders, 0)) AS recent_orders"),
-            F.expr("sum(if(age BETWEEN 0 AND 364, orders, 0)) AS orders_in_year"),
+            F.expr("count_if(age >= 0) AS visits"),
+            F.expr(f"count_if(age BETWEEN 0 AND {days - 1}) AS recent_visits"),
+            F.expr("count_if(age BETWEEN 0 AND 364) AS visits_in_year"),
             F.expr(f"any(age BETWEEN {-days} AND -1) AS ordered_again"),
         )
         .where("past_orders IS NOT NULL")
