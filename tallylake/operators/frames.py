@@ -1,12 +1,14 @@
 """Small helpers for putting DataFrames together."""
 
+import json
 from collections.abc import Iterable
 from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
@@ -21,6 +23,12 @@ def local_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> Data
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def literal_table(spark: SparkSession, records: list[dict], schema: str) -> DataFrame:
+    """Records of numbers, texts and lists as a table that is a single SQL literal."""
+    parsed = F.from_json(F.lit(json.dumps(records)), ArrayType(StructType.fromDDL(schema)))
+    return spark.tvf.inline(parsed)
+
+
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A table without rows. Catalyst knows that it is empty and removes joins against it."""
     return spark.createDataFrame([], schema).limit(0)

@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallylake.operators.frames import local_table
+from tallylake.operators.frames import literal_table
 from tallylake.operators.sizing import fits_broadcast, shuffle_partitions, tasks_for
 
 SAMPLE_FRACTION = 0.01
@@ -29,6 +29,7 @@ def lookup(
     on: Sequence[str],
     how: str = "left",
     sample: Sampler = None,
+    spread_by: Sequence[str] | None = None,
 ) -> DataFrame:
     """Exactly ``rows.join(table, on, how)``, for ``how`` of left, inner, left_semi or left_anti.
 
@@ -37,13 +38,14 @@ def lookup(
     slices as its share calls for. Only the hot keys' rows of ``table`` are copied.
 
     ``sample`` supplies rows with the same mix of keys, for when sampling ``rows`` itself would
-    repeat costly work.
+    repeat costly work. ``spread_by`` names columns that tell the rows of a hot key apart. By
+    default all columns do, and so all of them are read: select those that are needed first.
     """
     on = list(on)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), on, how)
     hot = _HotKeys(sample() if sample else key_sample(rows), on)
-    return hot.salt(rows).join(hot.copy(table), [*on, "_salt"], how).drop("_salt")
+    return hot.salt(rows, spread_by).join(hot.copy(table), [*on, "_salt"], how).drop("_salt")
 
 
 @contextmanager
@@ -90,16 +92,16 @@ class _HotKeys:
         total = counts.pop(None, 0)
         needs = {key: math.ceil(slices * count / total) for key, count in counts.items()}
         # As fixed values in the plan, the keys are sure to be the same on both sides of a join.
-        hot = [(key, needed) for key, needed in needs.items() if needed > 1]
-        self.keys = local_table(sample.sparkSession, hot, "_key bigint, _slices bigint")
+        hot = [{"_key": key, "_slices": needed} for key, needed in needs.items() if needed > 1]
+        self.keys = literal_table(sample.sparkSession, hot, "_key bigint, _slices bigint")
 
     def _with_salt(self, rows: DataFrame, salt: str) -> DataFrame:
         marked = rows.join(F.broadcast(self.keys), self.key == F.col("_key"), "left")
         return marked.withColumn("_salt", F.expr(salt)).drop("_key", "_slices")
 
-    def salt(self, rows: DataFrame) -> DataFrame:
+    def salt(self, rows: DataFrame, spread_by: Sequence[str] | None = None) -> DataFrame:
         """Give each row one slice, by its content alone, so that a retried task picks the same."""
-        content = ", ".join(f"`{name}`" for name in rows.columns)
+        content = ", ".join(f"`{name}`" for name in spread_by or rows.columns)
         return self._with_salt(rows, f"nvl2(_slices, pmod(xxhash64({content}), _slices), 0)")
 
     def copy(self, table: DataFrame) -> DataFrame:

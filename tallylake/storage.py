@@ -2,11 +2,16 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallylake.errors import InputMissing
+from tallylake.session import settings
+
+_RELEASE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def _locate(spark: SparkSession, path: str):
@@ -57,6 +62,13 @@ def read_note(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Make sure that a folder exists, and return its URI."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a new path, at which nothing may exist yet."""
     file_system, location = _locate(spark, source)
@@ -95,22 +107,71 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return path
 
 
+def _store(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.mode("append").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def measured(rows: DataFrame, /, **measures: str) -> tuple[DataFrame, Observation]:
+    """``rows``, and an observation that takes some SQL aggregates while they are written."""
+    observation = Observation()
+    aggregates = [F.expr(f"{measure} AS {name}") for name, measure in measures.items()]
+    return rows.observe(observation, *aggregates), observation
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once into a scratch Parquet table and read that from now on.
 
     Unlike a cache, the table outlives lost executors, cuts the lineage, and tells the planner its
     true size.
     """
-    spark = rows.sparkSession
-    path = scratch_folder(spark, label)
-    rows.write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(rows, scratch_folder(rows.sparkSession, label))
 
 
 def materialize_and_measure(
     rows: DataFrame, label: str, /, **measures: str
 ) -> tuple[DataFrame, dict]:
     """``materialize``, plus the values of some SQL aggregates, taken while the rows are written."""
-    observation = Observation()
-    aggregates = [F.expr(f"{measure} AS {name}") for name, measure in measures.items()]
-    return materialize(rows.observe(observation, *aggregates), label), observation.get
+    rows, observation = measured(rows, **measures)
+    return materialize(rows, label), observation.get
+
+
+class Workspace:
+    """Where one job stores the tables that only its own later steps read."""
+
+    def __init__(self, folder: str):
+        self.folder = folder
+
+    def store(self, rows: DataFrame, label: str) -> DataFrame:
+        """Like ``materialize``. The shuffle files behind the table are released at once."""
+        with settings(rows.sparkSession, _RELEASE_SHUFFLE_FILES):
+            return _store(rows, f"{self.folder}/{label}-{uuid.uuid4().hex}")
+
+    def keep(self, rows: DataFrame, label: str) -> DataFrame:
+        """``store`` for the job's result, which has to outlast the workspace."""
+        with settings(rows.sparkSession, _RELEASE_SHUFFLE_FILES):
+            return materialize(rows, label)
+
+    def store_and_measure(
+        self, rows: DataFrame, label: str, /, **measures: str
+    ) -> tuple[DataFrame, dict]:
+        """``store``, plus the values of some SQL aggregates, taken while the rows are written."""
+        rows, observation = measured(rows, **measures)
+        return self.store(rows, label), observation.get
+
+    def store_and_count(self, rows: DataFrame, label: str) -> tuple[DataFrame, int]:
+        """``store``, plus the number of rows."""
+        stored, values = self.store_and_measure(rows, label, rows="count(*)")
+        return stored, values["rows"]
+
+
+@contextmanager
+def workspace(spark: SparkSession, label: str) -> Iterator[Workspace]:
+    """A ``Workspace`` in a new scratch folder, which is removed when the block ends."""
+    folder = scratch_folder(spark, label)
+    try:
+        yield Workspace(folder)
+    finally:
+        file_system, location = _locate(spark, folder)
+        file_system.delete(location, True)
+        file_system.cancelDeleteOnExit(location)
