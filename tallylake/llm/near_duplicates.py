@@ -308,7 +308,9 @@ def near_duplicate_groups(
             "fingerprint", "coalesce(component_id, doc_id) AS component_id"
         )
         grouped = lookup(signed, of_set, ["fingerprint"], spread_by=["document"]).selectExpr(
-            "document", "n_shingles", "nvl2(doc_id, component_id, NULL) AS component_id"
+            "document",
+            "n_shingles",
+            "nvl2(doc_id, coalesce(component_id, doc_id), NULL) AS component_id",
         )
         grouped = work.keep(grouped.distinct(), "near-duplicate-groups")
     rows = source.rows.withColumn("document", document_key()).join(grouped, "document", "left")
