@@ -4,6 +4,7 @@ from collections import deque
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -13,6 +14,10 @@ Result = TypeVar("Result")
 
 CONCURRENT_JOBS = 8
 
+# For each setting that blocks have overridden, their values, newest first, and then the original.
+_overridden: dict[tuple[SparkSession, str], list[str | None]] = {}
+_settings_lock = Lock()
+
 
 def get_session(master: str | None = None, config: dict[str, str] | None = None) -> SparkSession:
     """The running session, or a new one. The jobs work in any session."""
@@ -24,15 +29,24 @@ def get_session(master: str | None = None, config: dict[str, str] | None = None)
 
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
-    """Session settings for the length of a block."""
-    before = {name: spark.conf.get(name) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
+    """Session settings for the length of a block. Blocks in several threads may overlap."""
+    with _settings_lock:
+        for name, value in values.items():
+            _overridden.setdefault((spark, name), [spark.conf.get(name, None)]).insert(0, value)
+            spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
+        with _settings_lock:
+            for name, value in values.items():
+                remaining = _overridden[spark, name]
+                remaining.remove(value)
+                if remaining[0] is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, remaining[0])
+                if len(remaining) == 1:
+                    del _overridden[spark, name]
 
 
 def _submit(spark: SparkSession, pool: ThreadPoolExecutor, job: Callable[[], Result]) -> Future:

@@ -62,6 +62,22 @@ def read_note(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+def first_bytes(scan: DataFrame, count: int = 1 << 16) -> bytes:
+    """The beginning of one of the files behind ``scan``, decompressed."""
+    spark, files = scan.sparkSession, scan._jdf.inputFiles()
+    if not len(files):
+        return b""
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(spark._jvm.java.net.URI(files[0]))
+    configuration = spark._jsc.hadoopConfiguration()
+    codecs = getattr(spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+    codec = codecs(configuration).getCodec(location)
+    stream = location.getFileSystem(configuration).open(location)
+    try:
+        return bytes((codec.createInputStream(stream) if codec else stream).readNBytes(count))
+    finally:
+        stream.close()
+
+
 def make_folder(spark: SparkSession, path: str) -> str:
     """Make sure that a folder exists, and return its URI."""
     file_system, location = _locate(spark, path)
@@ -137,15 +153,22 @@ def materialize_and_measure(
 
 
 class Workspace:
-    """Where one job stores the tables that only its own later steps read."""
+    """A new scratch folder for the tables that only the later steps of one job read."""
 
-    def __init__(self, folder: str):
-        self.folder = folder
+    def __init__(self, spark: SparkSession, label: str):
+        self._spark = spark
+        self._folder = scratch_folder(spark, label)
+
+    def release(self) -> None:
+        """Remove the folder, and with it all that ``store`` wrote."""
+        file_system, location = _locate(self._spark, self._folder)
+        file_system.delete(location, True)
+        file_system.cancelDeleteOnExit(location)
 
     def store(self, rows: DataFrame, label: str) -> DataFrame:
         """Like ``materialize``. The shuffle files behind the table are released at once."""
         with settings(rows.sparkSession, _RELEASE_SHUFFLE_FILES):
-            return _store(rows, f"{self.folder}/{label}-{uuid.uuid4().hex}")
+            return _store(rows, f"{self._folder}/{label}-{uuid.uuid4().hex}")
 
     def keep(self, rows: DataFrame, label: str) -> DataFrame:
         """``store`` for the job's result, which has to outlast the workspace."""
@@ -167,11 +190,19 @@ class Workspace:
 
 @contextmanager
 def workspace(spark: SparkSession, label: str) -> Iterator[Workspace]:
-    """A ``Workspace`` in a new scratch folder, which is removed when the block ends."""
-    folder = scratch_folder(spark, label)
+    """A ``Workspace`` that is released when the block ends."""
+    work = Workspace(spark, label)
     try:
-        yield Workspace(folder)
+        yield work
     finally:
-        file_system, location = _locate(spark, folder)
-        file_system.delete(location, True)
-        file_system.cancelDeleteOnExit(location)
+        work.release()
+
+
+@contextmanager
+def drafted(rows: DataFrame) -> Iterator[DataFrame]:
+    """``rows``, stored for the length of a block, so that computing them cannot fail within it."""
+    if rows._jdf.queryExecution().optimizedPlan().nodeName() == "LogicalRelation":
+        yield rows
+    else:
+        with workspace(rows.sparkSession, "draft") as work:
+            yield work.store(rows, "rows")
