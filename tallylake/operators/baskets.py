@@ -14,14 +14,20 @@ toward zero; ``"3"`` is 3 and ``true`` is 1. Keys are case-sensitive, and other
 Reading baskets is most of the work of most jobs. Nine in ten are plain: each item is just an
 integer id and an integer quantity. Those are recognised by a pattern and cut apart at their
 punctuation, several times as fast as parsing them. Only the others go through Spark's JSON parser,
-to be rewritten in the plain form. All of it stays within whole-stage code generation.
+to be rewritten in the plain form. Both run within whole-stage code generation.
 """
 
+from collections.abc import Callable
+from itertools import chain
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SOUND, EMPTY, MALFORMED, FAULTY = "sound", "empty", "malformed", "faulty"
 
+# Sees the result of ``read_baskets`` before it is expanded, to count or check the states.
+Inspector = Callable[[DataFrame], DataFrame] | None
+
 
 def _list_of(item: str) -> str:
     # Possessive quantifiers keep the match linear and off the stack, whatever the basket's size.
@@ -42,6 +48,57 @@ _NUMBER = r"[-\d.E]++"
 _IDS = {"bigint": rf"null|{_NUMBER}", "string": r'null|-?\d++|"(?:[^"\\]|\\.)*+"'}
 _QUANTITIES = rf'{_NUMBER}|true|false|" *+[+-]?\d++ *+"'
 
+# Spark's JSON reader gives up on very long numbers, keys and texts, and on deep nesting. No basket
+# up to this size can have those.
+_WITHIN_LIMITS = 1_000
+# What remains when the limits are lifted: values are built by recursion, and hold up to 128 MB.
+MAX_NESTING = 2_000
+_SURE_TO_FIT = 16 << 20
+_NO_LIMIT = 2**31 - 1
+_CHARACTER = r'(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u\p{XDigit}{4})'
+# A text's first 20,000 characters, and the rest. The values of ids and quantities are passed over.
+_NEXT_TEXT = (
+    rf'\G((?:[^"]++|"(?:ProductID|Quantity)"\s*+:\s*+"{_CHARACTER}*+")*+'
+    rf'"{_CHARACTER}{{0,20000}}+)({_CHARACTER}*+)"'
+)
+
+
+def _read_json(text: str, schema: str, nesting: int, *more: str) -> str:
+    limits = {"maxNestingDepth": nesting, "maxNumLen": _NO_LIMIT, "maxStringLen": _NO_LIMIT}
+    options = [*chain(*limits.items()), "allowNonNumericNumbers", "false", *more]
+    return f"from_json({text}, '{schema}', map({', '.join(repr(str(part)) for part in options)}))"
+
+
+def _parsed_without_limits(order: str) -> str:
+    """SQL for a second attempt at a long basket, without the ends of its long notes and keys.
+
+    If that fails too, the basket is malformed or beyond what Spark can hold. Where its syntax is
+    right and that cannot be told, the job fails and names the ``order``, so that none is lost.
+    """
+    shortened = f"""regexp_replace({_SEALED}, r'{_NEXT_TEXT}', '$1"')"""
+    long_texts = f"array_remove(regexp_extract_all({_SEALED}, r'{_NEXT_TEXT}', 2), '')"
+
+    def well_formed(nesting: int) -> str:
+        ignored = f"""concat('{{"ignored":', {shortened}, '}}')"""
+        return f"{_read_json(ignored, '_corrupt_record string', nesting)}._corrupt_record IS NULL"
+
+    undecided = f"""{well_formed(_NO_LIMIT)} AND (NOT {well_formed(MAX_NESTING)}
+        OR octet_length({shortened}) > {_SURE_TO_FIT} OR array_size({long_texts}) > 1)"""
+    read = _read_json(shortened, "basket variant", MAX_NESTING, "singleVariantColumn", "basket")
+    return f"""coalesce(
+        {read}.basket,
+        if({undecided},
+           raise_error(concat('the basket of ', {order}, ' is too deep or too large to read')),
+           NULL))"""
+
+
+def _parsed_again(orders: DataFrame) -> str:
+    """SQL for ``_parsed``, after a second attempt if a limit may be why the first one failed."""
+    known = [name for name in ("OrderID", "OrderDate") if name in orders.columns]
+    order = f"to_json(struct({', '.join([*known, 'left(products, 80) AS beginning'])}))"
+    in_doubt = f"NOT _plain AND _parsed IS NULL AND octet_length(products) > {_WITHIN_LIMITS}"
+    return f"if({in_doubt}, {_parsed_without_limits(order)}, _parsed)"
+
 
 def _rewritten(fields: str, omit_nulls: str = "true") -> str:
     """SQL for the parsed basket as JSON again, with only these ``fields``, cast to their types."""
@@ -86,6 +143,7 @@ def read_baskets(orders: DataFrame, id_type: str = "bigint") -> DataFrame:
     return (
         orders.selectExpr("*", f"products RLIKE r'{_PLAIN}' AS _plain")
         .selectExpr("*", f"if(_plain, NULL, try_parse_json({_SEALED})) AS _parsed")
+        .withColumn("_parsed", F.expr(_parsed_again(orders)))
         .selectExpr("*", f"{written} AS _written")
         .selectExpr("*", f"{_converted(id_type)} AS _converted")
         .selectExpr("*", f"{_state()} AS state")
@@ -111,7 +169,8 @@ def item_count(id_type: str = "bigint") -> Column:
 def explode_baskets(baskets: DataFrame, id_type: str = "bigint") -> DataFrame:
     """Turn the result of ``read_baskets`` into rows of ``position``, ``ProductID``, ``Quantity``.
 
-    An order that has no date or no items gives one row, in which ``position`` is null.
+    An order that has no date or no items gives one row, in which ``position`` is null. An order may
+    take up several rows, numbered from 0 by ``sheet``. Only its very first item has position 0.
     """
     if id_type == "string":
         product, quantity = "item.ProductID", "item.Quantity"
@@ -121,15 +180,20 @@ def explode_baskets(baskets: DataFrame, id_type: str = "bigint") -> DataFrame:
     exploded = baskets.selectExpr(
         "* EXCEPT (products)", f"posexplode_outer({_items(id_type)}) AS (position, item)"
     )
+    if "sheet" in baskets.columns:
+        exploded = exploded.withColumn("position", F.expr("shiftleft(sheet, 32) + position"))
     return exploded.selectExpr(
         "* EXCEPT (item)", f"{product} AS ProductID", f"coalesce({quantity}, 0) AS Quantity"
     )
 
 
-def basket_items(orders: DataFrame, id_type: str = "bigint") -> DataFrame:
+def basket_items(
+    orders: DataFrame, id_type: str = "bigint", inspect: Inspector = None
+) -> DataFrame:
     """One row per item of each dated order with a sound basket, with the order's other columns."""
+    baskets = read_baskets(orders, id_type)
     # Ahead of an inner explode, Catalyst would add a filter that reads every basket once more.
-    exploded = explode_baskets(read_baskets(orders, id_type).drop("state"), id_type)
+    exploded = explode_baskets((inspect(baskets) if inspect else baskets).drop("state"), id_type)
     return exploded.where("position IS NOT NULL")
 
 

@@ -21,9 +21,9 @@ def pack_orders(
 ) -> DataFrame:
     """One basket order per dated row of ``orders``, holding all its line items as JSON.
 
-    A quantity is cut toward zero, and is 0 if null or not finite. An order with more than
-    ``items_per_basket`` items continues on further rows with the same ``OrderID``, so that no
-    cell outgrows a task's memory and no item is lost.
+    A quantity is cut toward zero, and is 0 if null or not finite. Every order has a row with
+    ``sheet`` 0. One with more than ``items_per_basket`` items continues on further sheets, so that
+    no cell outgrows a task's memory. ``basket_items`` reads all sheets as the one order.
     """
     items = line_items.selectExpr(
         "l_orderkey AS OrderID",
@@ -38,16 +38,18 @@ def pack_orders(
         "cast(o_orderdate AS timestamp_ntz) AS OrderDate",
         "cast(NULL AS bigint) AS ShipperID",
     )
-    sizes = items.groupBy("OrderID").agg(F.expr(f"ceil(count(*) / {items_per_basket}) AS sheets"))
+    sizes = items.groupBy("OrderID").agg(
+        F.expr(f"ceil(count(*) / {items_per_basket}) AS sheets"), F.expr("min(line_key) AS first")
+    )
     oversized = materialize(sizes.where("sheets > 1"), "oversized-orders")
 
     def on_sheets(rows: DataFrame, sheet: str) -> DataFrame:
-        counted = lookup(rows, oversized, ["OrderID"]).fillna({"sheets": 1})
-        return counted.withColumn("sheet", F.expr(sheet)).drop("sheets")
+        counted = lookup(rows, oversized, ["OrderID"]).fillna({"sheets": 1, "first": 0})
+        return counted.withColumn("sheet", F.expr(sheet)).drop("sheets", "first")
 
     # Lists are no smaller than their items, so they are only gathered after the shuffle.
     baskets = (
-        on_sheets(items, "pmod(line_key, sheets)")
+        on_sheets(items, "pmod(line_key ^ first, sheets)")
         .repartition("OrderID", "sheet")
         .groupBy("OrderID", "sheet")
         .agg(F.expr("to_json(sort_array(collect_list(struct(ProductID, Quantity)))) AS products"))
@@ -55,7 +57,6 @@ def pack_orders(
     return (
         on_sheets(heads, "explode(sequence(0, sheets - 1))")
         .join(baskets.hint("merge"), ["OrderID", "sheet"], "left")
-        .drop("sheet")
         .fillna({"products": "[]"})
     )
 

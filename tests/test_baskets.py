@@ -4,8 +4,10 @@ import json
 import re
 from decimal import Decimal
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PySparkException
 
 from tallylake.operators.baskets import (
     basket_items,
@@ -114,6 +116,28 @@ def test_huge_baskets_are_read_whole(spark):
     assert rows(totals) == [(0, 100_000), (1, 100_002)]
 
 
+def test_baskets_beyond_the_usual_limits_of_json_readers_give_their_items(spark):
+    def item(extra, quantity="2"):
+        return f'[{{{extra}, "ProductID": 1, "Quantity": {quantity}}}]'
+
+    note = f'"Note": "{"x" * 30_000}"'
+    sound = [
+        item(f'"Note": "{"x" * 21_000_000}"'),
+        item(f'"{"k" * 60_000}": 1', quantity=f'"{" " * 30_000}2"'),
+        item(f'"Was": {"[" * 1100}{"]" * 1100}'),
+        item(note, quantity=f"2.{'1' * 1100}"),
+    ]
+    malformed = [item(note)[:-1], item(note) + "x", item(f'{note}, "Note": 1'), "[" * 5000]
+    malformed += [item(note[:-1] + '\\q"'), item(note, "NaN"), f"{item(note)},{item(note)}"]
+    found = list(read_with_spark(spark, sound + malformed).values())
+    assert found == [[(1, 2)]] * len(sound) + ["malformed"] * len(malformed)
+
+
+def test_a_basket_that_cannot_be_read_is_not_passed_off_as_malformed(spark):
+    with pytest.raises(PySparkException, match='"OrderID":1,.*too deep or too large'):
+        read_with_spark(spark, ["[]", f'[{{"Was": {"[" * 100_000}{"]" * 100_000}}}]'])
+
+
 def test_product_sets_are_distinct_and_sorted(spark):
     texts = [basket((10, 1), (-2, 0), (10, 2.5), (None, 1)), basket((None, 1)), "[]"]
     sets = with_product_set(as_orders(spark, texts))

@@ -1,6 +1,6 @@
 """Packing relational orders into baskets."""
 
-from tallylake.operators.baskets import basket_items
+from tallylake.operators.baskets import basket_items, order_count
 from tallylake.schemas import ORDER_CELLS
 from tallylake.sources import flat_orders
 from tests.support import rows
@@ -12,7 +12,10 @@ def test_an_oversized_order_continues_on_further_rows_and_loses_no_item(spark, a
     whole = flat_orders.pack_orders(orders, items)
     split = flat_orders.pack_orders(orders, items, items_per_basket=20)
 
-    assert dict(whole.dtypes) == {"OrderID": "bigint", **ORDER_CELLS}
+    assert dict(whole.dtypes) == {"OrderID": "bigint", "sheet": "bigint", **ORDER_CELLS}
     assert rows(whole, "OrderID") == rows(orders.dropna(), "o_orderkey")
     assert rows(split.groupBy("OrderID").count().where("count > 1"), "OrderID") == [(3,)]
-    assert rows(basket_items(split).drop("position")) == rows(basket_items(whole).drop("position"))
+    assert rows(split.where("sheet = 0"), "OrderID") == rows(whole, "OrderID")
+    in_sheets, in_one = basket_items(split), basket_items(whole)
+    assert rows(in_sheets.drop("position", "sheet")) == rows(in_one.drop("position", "sheet"))
+    assert rows(in_sheets.agg(order_count())) == rows(in_one.agg(order_count()))
