@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallylake.functions.dates import year_and_month_of
 from tallylake.functions.money import revenue_of
 from tallylake.history.changes import validity_periods
-from tallylake.operators.lines import look_up_items
+from tallylake.operators.baskets import basket_items
 from tallylake.sinks.revised_table import RevisedTable
 from tallylake.sources.snapshots import Snapshots
 
@@ -78,13 +78,16 @@ def at_last_known_prices(orders: DataFrame, master: DataFrame) -> DataFrame:
 
     ``delisted_revenue`` is the part that the current catalogue alone would lose.
     """
-    items = look_up_items(orders, master.select("ProductID", "Price", "listed"))
     return (
-        items.withColumn("revenue", revenue_of("Quantity", "Price"))
-        .groupBy(*year_and_month_of())
+        basket_items(orders)
+        .groupBy(*year_and_month_of(), "ProductID")
+        .agg(F.expr("sum(Quantity) AS Quantity"), F.expr("count(*) AS items"))
+        .join(master, "ProductID", "left")
+        .withColumn("revenue", revenue_of("Quantity", "Price"))
+        .groupBy("year", "month")
         .agg(
             F.expr("sum(revenue) AS revenue"),
             F.expr("sum(if(listed, 0, revenue)) AS delisted_revenue"),
-            F.expr("count_if(Price IS NULL) AS unpriced_items"),
+            F.expr("sum(if(Price IS NULL, items, 0)) AS unpriced_items"),
         )
     )

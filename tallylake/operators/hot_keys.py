@@ -13,6 +13,9 @@ from tallylake.operators.sizing import fits_broadcast, shuffle_partitions, tasks
 SAMPLE_FRACTION = 0.01
 # A hot key is cut into slices this many times smaller than an average shuffle partition.
 SLICES_PER_PARTITION = 4
+# A key with fewer rows than this in the sample of a looked-up table is not worth cutting up.
+MIN_CROWD_SAMPLED = 10
+ROWS_PER_BUNDLE = 256
 
 # Supplies a sample if one is needed. It affects the balance of the tasks only, never the result.
 Sampler = Callable[[], DataFrame] | None
@@ -48,6 +51,40 @@ def lookup(
     return hot.salt(rows, spread_by).join(hot.copy(table), [*on, "_salt"], how).drop("_salt")
 
 
+def lookup_all(
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    sample: Sampler = None,
+    spread_by: Sequence[str] | None = None,
+) -> DataFrame:
+    """A left ``lookup`` in a ``table`` in which one ``key`` may have a large share of the rows.
+
+    Such a key's rows are cut into sections, and each of ``rows`` with it is sent to them all.
+    """
+    if fits_broadcast(table):
+        return lookup(rows, table, [key])
+    table = table.dropna(subset=key)
+    crowded = _HotKeys(key_sample(table), [key], MIN_CROWD_SAMPLED)
+    if not crowded.count:
+        return lookup(rows, table, [key], "left", sample, spread_by)
+    # Equal rows would all fall into one section, so they travel as numbered bundles.
+    bundles = table.groupBy(table.columns).agg(F.expr("count(*) AS _copies")).selectExpr(
+        "*", f"explode(sequence(0, _copies - 1, {ROWS_PER_BUNDLE})) AS _first"
+    )
+    sections = crowded.salt(bundles).withColumnRenamed("_salt", "_section")
+    sent = crowded.copy(rows).withColumnRenamed("_salt", "_section")
+    hot = _HotKeys(sample() if sample else key_sample(rows), [key])
+    joined = hot.salt(sent, spread_by).join(hot.copy(sections), [key, "_section", "_salt"], "left")
+    copies = f"nvl2(_copies, int(least(_copies - _first, {ROWS_PER_BUNDLE})), 1)"
+    return (
+        crowded.marked(joined)
+        .where("_copies IS NOT NULL OR _slices IS NULL")
+        .selectExpr("*", f"explode(array_repeat(0, {copies})) AS _copy")
+        .drop("_section", "_key", "_slices", "_copies", "_first", "_copy")
+    )
+
+
 @contextmanager
 def repeated_lookup(
     rows: DataFrame, typical: DataFrame, on: Sequence[str], regrouped_by: str
@@ -84,20 +121,24 @@ def cluster_evenly(rows: DataFrame, by: Sequence[str], sample: DataFrame) -> Dat
 class _HotKeys:
     """The keys that need several slices. There are never more of them than slices in all."""
 
-    def __init__(self, sample: DataFrame, on: list[str]):
+    def __init__(self, sample: DataFrame, on: list[str], at_least: int = 1):
         self.key = F.xxhash64(*on)
         slices = shuffle_partitions(sample) * SLICES_PER_PARTITION
         counts_and_total = sample.select(self.key.alias("_key")).rollup("_key").count()
         counts = dict(counts_and_total.orderBy(F.desc("count")).take(slices + 1))
         total = counts.pop(None, 0)
-        needs = {key: math.ceil(slices * count / total) for key, count in counts.items()}
+        needs = {key: math.ceil(slices * n / total) for key, n in counts.items() if n >= at_least}
         # As fixed values in the plan, the keys are sure to be the same on both sides of a join.
         hot = [{"_key": key, "_slices": needed} for key, needed in needs.items() if needed > 1]
         self.keys = literal_table(sample.sparkSession, hot, "_key bigint, _slices bigint")
+        self.count = len(hot)
+
+    def marked(self, rows: DataFrame) -> DataFrame:
+        """Add ``_key`` and ``_slices``, which are null unless a row's key is hot."""
+        return rows.join(F.broadcast(self.keys), self.key == F.col("_key"), "left")
 
     def _with_salt(self, rows: DataFrame, salt: str) -> DataFrame:
-        marked = rows.join(F.broadcast(self.keys), self.key == F.col("_key"), "left")
-        return marked.withColumn("_salt", F.expr(salt)).drop("_key", "_slices")
+        return self.marked(rows).withColumn("_salt", F.expr(salt)).drop("_key", "_slices")
 
     def salt(self, rows: DataFrame, spread_by: Sequence[str] | None = None) -> DataFrame:
         """Give each row one slice, by its content alone, so that a retried task picks the same."""

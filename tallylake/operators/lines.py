@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylake.functions.money import revenue_of
-from tallylake.operators.baskets import basket_items
+from tallylake.operators.baskets import Inspector, basket_items
 from tallylake.operators.frames import empty_table
-from tallylake.operators.hot_keys import Sampler, key_sample, lookup
+from tallylake.operators.hot_keys import Sampler, key_sample, lookup, lookup_all
+from tallylake.operators.sizing import fits_broadcast
 from tallylake.schemas import PRICE, PRODUCT_CELLS
 
 
@@ -23,27 +24,29 @@ def empty_catalogue(spark: SparkSession, id_type: str = "bigint") -> DataFrame:
     return empty_table(spark, f"ProductID {id_type}, ProductName string, Price {PRICE}")
 
 
-def look_up_items(orders: DataFrame, products: DataFrame, sample: Sampler = None) -> DataFrame:
-    """The ``basket_items`` of ``orders``, left-joined with any table of ``products``.
+def _items_for_lookup(
+    orders: DataFrame, products: DataFrame, sample: Sampler, inspect: Inspector = None
+) -> tuple[DataFrame, dict]:
+    """The ``basket_items`` of ``orders``, and how to salt them should a join need that.
 
-    Should the join need salting, the best sellers are learned from a sample of the orders, which
-    leaves the other baskets unread. ``sample`` supplies one for a stream or a costly table.
+    The best sellers are learned from a sample of the orders, which leaves the other baskets unread.
+    Their items are spread by a narrow key, so that columns which nobody uses stay unread too.
     """
     id_type = dict(products.dtypes)["ProductID"]
-    return lookup(
-        basket_items(orders, id_type),
-        products,
-        ["ProductID"],
-        sample=lambda: basket_items(sample() if sample else key_sample(orders), id_type),
-    )
+    row_key = [name for name in ("OrderID", "line_no") if name in orders.columns][:1]
+    return basket_items(orders, id_type, inspect), {
+        "sample": lambda: basket_items(sample() if sample else key_sample(orders), id_type),
+        "spread_by": row_key and [*row_key, "OrderDate", "position"],
+    }
 
 
-def priced_lines(orders: DataFrame, catalogue: DataFrame, sample: Sampler = None) -> DataFrame:
+def priced_lines(orders: DataFrame, catalogue: DataFrame, inspect: Inspector = None) -> DataFrame:
     """The order lines: ``basket_items`` with ``ProductName``, ``Price`` and ``Revenue``.
 
     A missing name is ``''`` and a missing price is 0.
     """
-    matched = look_up_items(orders, catalogue.select(*PRODUCT_CELLS), sample)
+    items, salting = _items_for_lookup(orders, catalogue, None, inspect)
+    matched = lookup_all(items, catalogue.select(*PRODUCT_CELLS), "ProductID", **salting)
     return matched.withColumns(
         {
             "ProductName": F.expr("coalesce(ProductName, '')"),
@@ -70,8 +73,24 @@ def with_sales(quantities: DataFrame) -> DataFrame:
 
 
 def item_sales(orders: DataFrame, catalogue: DataFrame, sample: Sampler = None) -> DataFrame:
-    """One row per item, with the ``revenue`` and ``quantity`` of all its ``priced_lines``."""
-    return with_sales(look_up_items(orders, price_list(catalogue), sample))
+    """One row per item, with the ``revenue`` and ``quantity`` of all its ``priced_lines``.
+
+    ``sample`` supplies some of the orders, for when sampling them would repeat costly work.
+    """
+    items, salting = _items_for_lookup(orders, catalogue, sample)
+    return with_sales(lookup(items, price_list(catalogue), ["ProductID"], **salting))
+
+
+def period_sales(orders: DataFrame, catalogue: DataFrame, period: str) -> DataFrame:
+    """Rows whose ``revenue`` and ``quantity`` add up to the sales of each "month" or "year".
+
+    If the catalogue is too large to broadcast, items are summed before they are shuffled to it.
+    """
+    if fits_broadcast(price_list(catalogue)):
+        return item_sales(orders, catalogue)
+    items = basket_items(orders, dict(catalogue.dtypes)["ProductID"])
+    start = F.trunc(F.to_date("OrderDate"), period).alias("OrderDate")
+    return product_sales(product_quantities(items, start), catalogue)
 
 
 def product_sales(quantities: DataFrame, catalogue: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -6,14 +6,22 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallylake.errors import FaultyBaskets, InputMissing
-from tallylake.functions.money import money_as_double
+from tallylake.functions.money import money_as_double, sales_sums
 from tallylake.operators import sales
 from tallylake.operators.baskets import basket_items
 from tallylake.operators.frames import empty_table
 from tallylake.operators.hot_keys import key_sample
-from tallylake.operators.lines import item_sales, priced_lines, product_quantities, product_sales
+from tallylake.operators.lines import (
+    item_sales,
+    period_sales,
+    priced_lines,
+    product_quantities,
+    product_sales,
+)
+from tallylake.operators.running import number_in_file_order
 from tallylake.plans import gold, inventory, publish, silver, views
 from tallylake.plans.lake import Lake, Outlet
 from tallylake.schemas import ITEM_COLUMNS, LINE_COLUMNS
@@ -73,9 +81,19 @@ def priced_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_per_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue and quantity of each order that has lines."""
-    sold = item_sales(tables.numbered_orders(spark, data_dir), tables.catalogue(spark, data_dir))
-    return money_as_double(sales.per_order(sold))
+    """Revenue and quantity of each order that has lines.
+
+    Orders are summed under their file and line, and only those are shuffled to be numbered.
+    """
+    place = ["file_name", "line_no"]
+    sold = tables.sales(spark, data_dir).groupBy(*place)
+    totals = sold.agg(F.expr("date(max(OrderDate)) AS order_date"), *sales_sums())
+    numbers = number_in_file_order(tables.order_export(spark, data_dir).select(*place))
+    return money_as_double(
+        totals.join(numbers, place).selectExpr(
+            "OrderID", "order_date", "revenue AS Revenue", "quantity AS Quantity"
+        )
+    )
 
 
 def sales_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,12 +103,14 @@ def sales_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue and quantity of each calendar month that has lines."""
-    return money_as_double(sales.by_month(tables.sales(spark, data_dir)))
+    sold = period_sales(tables.orders(spark, data_dir), tables.catalogue(spark, data_dir), "month")
+    return money_as_double(sales.by_month(sold))
 
 
 def sales_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue and quantity of each calendar year that has lines."""
-    return money_as_double(sales.by_year(tables.sales(spark, data_dir)))
+    sold = period_sales(tables.orders(spark, data_dir), tables.catalogue(spark, data_dir), "year")
+    return money_as_double(sales.by_year(sold))
 
 
 def sales_by_product(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from tallylake.functions.dates import day_of, year_and_month_of
 from tallylake.functions.money import revenue_of
-from tallylake.operators.baskets import MALFORMED, explode_baskets, read_baskets
+from tallylake.operators.baskets import MALFORMED, basket_items, explode_baskets, read_baskets
 from tallylake.operators.frames import union_all
-from tallylake.operators.hot_keys import key_sample, lookup
-from tallylake.operators.lines import look_up_items, price_list
+from tallylake.operators.hot_keys import lookup
+from tallylake.operators.lines import price_list
 from tallylake.operators.running import MAX, number_in_file_order, running_in_file
 from tallylake.schemas import ORDER_CONTENT
 from tallylake.sources.tables import with_order_dates
@@ -85,9 +85,11 @@ def overstatement(export: DataFrame, catalogue: DataFrame) -> DataFrame:
         F.expr("sum(Price) AS all_prices"), F.expr("max(Price) AS highest_price")
     )
     return (
-        look_up_items(with_order_dates(distinct), prices, sample=lambda: key_sample(export))
-        .withColumn("all_copies", F.expr("Quantity * copies"))
-        .groupBy(*year_and_month_of())
+        basket_items(with_order_dates(distinct))
+        .groupBy(*year_and_month_of(), "ProductID")
+        .agg(F.expr("sum(Quantity) AS Quantity"), F.expr("sum(Quantity * copies) AS all_copies"))
+        .join(prices, "ProductID", "left")
+        .groupBy("year", "month")
         .agg(
             F.sum(revenue_of("all_copies", "all_prices")).alias("reported_revenue"),
             F.sum(revenue_of("Quantity", "all_prices")).alias("of_distinct_orders"),

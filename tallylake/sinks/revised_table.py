@@ -45,8 +45,8 @@ class RevisedTable:
             return empty_table(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(self._folder(note["revision"]))
 
-    def replace(self, rows: DataFrame, **progress: str | int | None) -> None:
-        """Make ``rows`` and ``progress`` current together."""
+    def replace(self, rows: DataFrame, **progress: object) -> None:
+        """Make ``rows`` and ``progress``, which is stored as JSON, current together."""
         note = self._current()
         revision = note["revision"] + 1 if note else 0
         folder = self._folder(revision)
@@ -54,11 +54,11 @@ class RevisedTable:
         note = {"revision": revision, "progress": progress}
         storage.write_note(self.spark, f"{folder}/_revision", json.dumps(note))
 
-    def upsert(self, changes: DataFrame, key: Sequence[str]) -> None:
+    def upsert(self, changes: DataFrame, key: Sequence[str], **progress: object) -> None:
         """Let ``changes`` take the place of the stored rows that share their ``key``."""
         stored = self.read()
         versions = stored.selectExpr("*", "false AS is_new").unionByName(
             changes.selectExpr("*", "true AS is_new")
         )
         latest = F.max_by(F.struct(*stored.columns), "is_new").alias("latest")
-        self.replace(versions.groupBy(*key).agg(latest).select("latest.*"))
+        self.replace(versions.groupBy(*key).agg(latest).select("latest.*"), **progress)

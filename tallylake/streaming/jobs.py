@@ -8,8 +8,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallylake import storage
 from tallylake.operators.frames import empty_table
-from tallylake.operators.hot_keys import key_sample
+from tallylake.operators.sizing import shuffle_partitions
 from tallylake.session import settings
+from tallylake.sinks.bucketed_table import BucketedTable
 from tallylake.sinks.files import replace_table
 from tallylake.sinks.revised_table import RevisedTable
 
@@ -30,6 +31,7 @@ class StreamJob(ABC):
 
     input_schema: str
     table_schema: str
+    stream_settings: dict[str, str] = {}
 
     def __init__(self, spark: SparkSession, landing: Landing, folder: str):
         self.spark = spark
@@ -37,17 +39,10 @@ class StreamJob(ABC):
         self.folder = folder
         self.table_path = f"{folder}/table"
 
-    def _load(self, reader) -> DataFrame:
-        reader = reader.format(self.landing.format).schema(self.input_schema)
-        return reader.options(**self.landing.options).load(self.landing.path)
-
     def arriving(self) -> DataFrame:
         """The input as a stream."""
-        return self._load(self.spark.readStream)
-
-    def sample(self) -> DataFrame:
-        """A sample of the input so far, from which to learn its hot keys."""
-        return key_sample(self._load(self.spark.read))
+        reader = self.spark.readStream.format(self.landing.format).schema(self.input_schema)
+        return reader.options(**self.landing.options).load(self.landing.path)
 
     @abstractmethod
     def writer(self) -> DataStreamWriter:
@@ -60,11 +55,12 @@ class StreamJob(ABC):
     def start(self, interval: str | None = None, partitions: int | None = None) -> StreamingQuery:
         """Look for files at every ``interval``, or without one, work off those present and stop.
 
-        ``partitions`` replaces the session's shuffle partitions for this stream. Every batch
-        writes state files for each of them, and the first start fixes their number for good.
+        ``partitions`` replaces the session's shuffle partitions for this stream. Its state is
+        kept in that many parts, so the first start fixes their number for good.
         """
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        with settings(self.spark, {SHUFFLE_PARTITIONS: str(partitions)} if partitions else {}):
+        sized = {SHUFFLE_PARTITIONS: str(partitions)} if partitions else {}
+        with settings(self.spark, self.stream_settings | sized):
             writer = self.writer().option("checkpointLocation", f"{self.folder}/checkpoint")
             return writer.trigger(**trigger).start()
 
@@ -91,12 +87,36 @@ class AppendingJob(StreamJob):
 
 
 class RevisingJob(StreamJob):
-    """A job whose batches change rows that are already stored."""
+    """A job whose batches change rows that are already stored.
+
+    Each batch is planned like a table of its own, so its joins are salted for its own hot keys.
+    """
 
     @property
     def table(self) -> RevisedTable:
         return RevisedTable(self.spark, self.table_path, self.table_schema)
 
+    def buckets(self, key: str, batch: DataFrame | None = None) -> BucketedTable:
+        """Rows that grow with history, in the ``slots`` that were recorded with ``table``.
+
+        There are as many buckets as the first ``batch`` has shuffle partitions.
+        """
+        empty = [None] * (shuffle_partitions(batch) if batch else 1)
+        slots = self.table.progress().get("slots", empty)
+        return BucketedTable(self.spark, f"{self.folder}/buckets", self.table_schema, key, slots)
+
+    @abstractmethod
+    def revise(self, batch: DataFrame, batch_id: int) -> None:
+        """Fold a new batch into ``table``, and record its ``batch_id`` there."""
+
+    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """``revise``, unless that is done already."""
+        if not is_replay(self.table, batch_id):
+            self.revise(batch, batch_id)
+
+    def writer(self) -> DataStreamWriter:
+        return self.arriving().writeStream.foreachBatch(self.apply_batch)
+
     def read(self) -> DataFrame:
         return self.table.read()
 

@@ -25,9 +25,9 @@ class PricingJob(StreamJob):
         super().__init__(spark, landing, folder)
         self.catalogue = catalogue
 
-    def arriving_sales(self) -> DataFrame:
-        """The stream's ``item_sales``."""
-        return item_sales(with_order_dates(self.arriving()), self.catalogue, self.sample)
+    def sales_of(self, batch: DataFrame) -> DataFrame:
+        """The ``item_sales`` of a batch of exported orders."""
+        return item_sales(with_order_dates(batch), self.catalogue)
 
 
 class OrderIngest(AppendingJob):
@@ -54,16 +54,26 @@ class OrderLines(PricingJob, AppendingJob):
     )
 
     def writer(self) -> DataStreamWriter:
-        lines = priced_lines(with_order_dates(self.arriving()), self.catalogue, self.sample)
-        return self.append(lines.select("file_name", "line_no", *LINE_DETAILS))
+        return self.arriving().writeStream.foreachBatch(self.apply_batch)
+
+    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Join each batch on its own, so that it is salted for its own best sellers."""
+        lines = priced_lines(with_order_dates(batch), self.catalogue)
+        self.append_batch(lines.select("file_name", "line_no", *LINE_DETAILS), batch_id)
 
 
 class DistinctOrders(AppendingJob):
     """Appends each order the first time that its cells are seen, however late a copy follows.
 
-    The state holds every order ever seen, so use the RocksDB state store on a cluster.
+    The state holds every order ever seen, so it is kept on disk, in RocksDB.
     """
 
+    stream_settings = {
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
     input_schema = ddl(ORDER_EXPORT)
     table_schema = (
         "CustomerID bigint, EmployeeID bigint, order_date_text string, ShipperID bigint, "

@@ -1,51 +1,52 @@
 """Streams that keep sales figures current. A late order corrects the days that it belongs to."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from tallylake.functions.dates import day_of
 from tallylake.functions.money import sales_sums
 from tallylake.operators.baskets import basket_items, order_count
-from tallylake.operators.lines import item_sales, product_quantities, product_sales
+from tallylake.operators.lines import product_quantities, product_sales
 from tallylake.operators.sales import by_day
 from tallylake.schemas import AMOUNT
 from tallylake.sources.tables import with_order_dates
-from tallylake.streaming.jobs import RevisingJob, is_replay
+from tallylake.streaming.jobs import RevisingJob
 from tallylake.streaming.orders import PricingJob
 
 _MEASURES = f"revenue {AMOUNT}, quantity bigint"
 
 
 class DailySales(PricingJob, RevisingJob):
-    """Upserts the new totals of the days that each batch touches, so a replay counts once."""
+    """Upserts the new totals of the days that each batch touches."""
 
     table_schema = f"date date, {_MEASURES}"
 
-    def writer(self) -> DataStreamWriter:
-        changed_days = by_day(self.arriving_sales()).writeStream.outputMode("update")
-        return changed_days.foreachBatch(lambda days, _: self.table.upsert(days, ["date"]))
+    def revise(self, batch: DataFrame, batch_id: int) -> None:
+        arrived = by_day(self.sales_of(batch)).withColumn("touched", F.lit(True))
+        days = arrived.unionByName(self.table.read(), allowMissingColumns=True).groupBy("date")
+        totals = days.agg(*sales_sums(), F.expr("any(touched) AS touched"))
+        self.table.upsert(totals.where("touched").drop("touched"), ["date"], batch_id=batch_id)
 
 
 class RollingSales(PricingJob, RevisingJob):
     """Sales in windows of ``days`` that start at every midnight; ``window_end`` is excluded.
 
-    The state is one total per calendar day, and it is those few that are spread over the windows.
+    A batch is summed to one total per calendar day, and it is those few that are spread.
     """
 
     table_schema = f"window_start date, window_end date, orders bigint, {_MEASURES}"
     days = 7
 
-    def writer(self) -> DataStreamWriter:
-        daily = self.arriving_sales().groupBy(day_of()).agg(order_count(), *sales_sums())
-        return daily.writeStream.outputMode("complete").foreachBatch(self._store_windows)
-
-    def _store_windows(self, daily: DataFrame, batch_id: int) -> None:
+    def revise(self, batch: DataFrame, batch_id: int) -> None:
         starts = f"explode(sequence(date - {self.days - 1}, date)) AS window_start"
         windows = (
-            daily.repartition(1)
-            .selectExpr("*", starts)
-            .groupBy("window_start", F.date_add("window_start", self.days).alias("window_end"))
+            self.sales_of(batch)
+            .groupBy(day_of())
+            .agg(order_count(), *sales_sums())
+            .selectExpr("* EXCEPT (date)", starts)
+            .withColumn("window_end", F.date_add("window_start", self.days))
+            .unionByName(self.table.read())
+            .groupBy("window_start", "window_end")
             .agg(F.expr("sum(orders) AS orders"), *sales_sums())
         )
         self.table.replace(windows, batch_id=batch_id)
@@ -54,23 +55,31 @@ class RollingSales(PricingJob, RevisingJob):
 class TopProducts(PricingJob, RevisingJob):
     """A board of the ``places`` products with the highest revenue so far; ties go to the lower id.
 
-    Returns can push a product off the board and sales bring it back, so the state holds the
-    quantity of every product. Pricing those totals keeps the join away from the items.
+    Returns can push a product off the board and sales bring it back, so every product's totals are
+    kept, in buckets. A batch prices only its own products and rewrites only their buckets. The
+    stored board has the leaders of each bucket, among which are those of all products.
     """
 
-    table_schema = f"rank bigint, ProductID bigint, {_MEASURES}"
+    table_schema = f"ProductID bigint, {_MEASURES}"
     places = 20
 
-    def writer(self) -> DataStreamWriter:
-        items = basket_items(with_order_dates(self.arriving())).where("ProductID IS NOT NULL")
-        totals = product_quantities(items).writeStream.outputMode("complete")
-        return totals.foreachBatch(self._store_board)
+    def _leaders(self, totals: DataFrame, *within: Column) -> DataFrame:
+        best_first = Window.partitionBy(*within).orderBy(F.desc("revenue"), "ProductID")
+        ranked = totals.select(F.row_number().over(best_first).alias("rank"), "*")
+        return ranked.where(F.col("rank") <= self.places)
+
+    def revise(self, batch: DataFrame, batch_id: int) -> None:
+        items = basket_items(with_order_dates(batch)).where("ProductID IS NOT NULL")
+        totals, touched = self.buckets("ProductID", batch).revise(
+            product_sales(product_quantities(items), self.catalogue),
+            lambda sales: sales.groupBy("ProductID").agg(*sales_sums()),
+        )
+        changed = self._leaders(totals.read(touched), totals.bucket()).drop("rank")
+        unchanged = self.table.read().where(~totals.bucket().isin(touched))
+        self.table.replace(changed.union(unchanged), batch_id=batch_id, slots=totals.slots)
 
-    def _store_board(self, quantities: DataFrame, batch_id: int) -> None:
-        best_first = [F.desc("revenue"), "ProductID"]
-        board = product_sales(quantities, self.catalogue).orderBy(*best_first).limit(self.places)
-        ranked = board.withColumn("rank", F.row_number().over(Window.orderBy(*best_first)))
-        self.table.replace(ranked, batch_id=batch_id)
+    def read(self) -> DataFrame:
+        return self._leaders(self.table.read()).withColumn("rank", F.expr("bigint(rank)"))
 
 
 def merge_spells(spells: DataFrame, gap_days: int) -> DataFrame:
@@ -96,8 +105,8 @@ class CustomerSpells(PricingJob, RevisingJob):
     """Each customer's spells of orders that lie at most ``gap_days`` apart.
 
     A batch is summed to one-day spells, which leaves even the busiest customer a row per day, and
-    merged with the stored ones. A late order can thus join two spells however old they are.
-    Spark's session windows would shuffle every order by customer.
+    merged with the stored ones in its customers' buckets. A late order can thus join two spells
+    however old they are. Spark's session windows would shuffle every order by customer.
     """
 
     table_schema = (
@@ -105,18 +114,17 @@ class CustomerSpells(PricingJob, RevisingJob):
     )
     gap_days = 30
 
-    def writer(self) -> DataStreamWriter:
-        return self.arriving().writeStream.foreachBatch(self.apply_batch)
-
-    def apply_batch(self, orders: DataFrame, batch_id: int) -> None:
-        """Merge one batch of orders into the stored spells, unless that is done already."""
-        if is_replay(self.table, batch_id):
-            return
+    def revise(self, batch: DataFrame, batch_id: int) -> None:
         days = (
-            item_sales(with_order_dates(orders.where("CustomerID IS NOT NULL")), self.catalogue)
+            self.sales_of(batch.where("CustomerID IS NOT NULL"))
             .groupBy("CustomerID", F.expr("date(OrderDate) AS first_date"))
             .agg(order_count(), F.expr("sum(revenue) AS revenue"))
             .withColumn("last_date", F.col("first_date"))
         )
-        merged = merge_spells(days.unionByName(self.table.read()), self.gap_days)
-        self.table.replace(merged, batch_id=batch_id)
+        spells, _ = self.buckets("CustomerID", batch).revise(
+            days, lambda all_days: merge_spells(all_days, self.gap_days)
+        )
+        self.table.replace(spells.read([]), batch_id=batch_id, slots=spells.slots)
+
+    def read(self) -> DataFrame:
+        return self.buckets("CustomerID").read()

@@ -16,31 +16,32 @@ from tallylake.streaming.orders import PricingJob
 class SnapshotSales(PricingJob, RevisingJob):
     """The monthly sales of the newest orders snapshot, whose files may come in several batches.
 
-    Rows of a newer snapshot start the table afresh, more rows of the same one are added, and rows
-    of an older one are passed over without being parsed. So each day's snapshot must land only
-    once: a rerun of the same day would be taken for more of it.
+    A snapshot is known by its ``ingestion_date`` and ``ingestion_ts``, so a later rerun of a day is
+    a newer one. Rows of a newer snapshot start the table afresh, more rows of the same one are
+    added, and rows of an older one are passed over without being parsed.
     """
 
-    input_schema = "OrderID bigint, OrderDate timestamp_ntz, products string, ingestion_date date"
+    input_schema = (
+        "OrderID bigint, OrderDate timestamp_ntz, products string, ingestion_date date, "
+        "ingestion_ts string"
+    )
     table_schema = (
         f"ingestion_date date, year bigint, month bigint, revenue {AMOUNT}, quantity bigint"
     )
+    # A rerun removes the files that it supersedes, which the stream may have listed already.
+    stream_settings = {"spark.sql.files.ignoreMissingFiles": "true"}
 
-    def writer(self) -> DataStreamWriter:
-        return self.arriving().writeStream.foreachBatch(self.apply_batch)
-
-    def apply_batch(self, orders: DataFrame, batch_id: int) -> None:
-        """Fold one batch of snapshot rows into the table, unless that is done already."""
-        if is_replay(self.table, batch_id):
-            return
-        newest = orders.selectExpr("string(max(ingestion_date))").first()[0]
-        if newest is None or newest < self.table.progress().get("snapshot", ""):
+    def revise(self, batch: DataFrame, batch_id: int) -> None:
+        snapshot = F.expr("concat(ingestion_date, ' ', coalesce(ingestion_ts, ''))")
+        newest = batch.select(F.max(snapshot)).first()[0]
+        stored = self.table.progress().get("snapshot", "")
+        if newest is None or newest < stored:
             return
-        of_newest = f"ingestion_date = DATE '{newest}'"
-        arrived = item_sales(orders.where(of_newest), self.catalogue).select(
+        months = item_sales(batch.where(snapshot == newest), self.catalogue).select(
             "ingestion_date", *year_and_month_of(), "revenue", "quantity"
         )
-        months = arrived.unionByName(self.table.read().where(of_newest))
+        if newest == stored:
+            months = months.unionByName(self.table.read())
         totals = months.groupBy("ingestion_date", "year", "month").agg(*sales_sums())
         self.table.replace(totals, batch_id=batch_id, snapshot=newest)
 

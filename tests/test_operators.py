@@ -5,7 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tallylake.operators import running
-from tallylake.operators.hot_keys import lookup
+from tallylake.operators.hot_keys import lookup, lookup_all
 from tallylake.session import settings
 from tests.support import final_plan, rows
 
@@ -48,6 +48,17 @@ def test_a_salted_lookup_spreads_hot_and_null_keys(facts, table, no_broadcast):
     assert largest_task_share(lookup(facts, table, ["key"])) < 1 / 4
 
 
+@pytest.mark.parametrize("value", ["id", "0"])
+def test_a_key_that_fills_half_the_looked_up_table_is_spread_too(spark, no_broadcast, value):
+    listed = spark.range(40_000).selectExpr("if(id % 2 = 0, 7, id) AS key", f"{value} AS value")
+    sold = spark.range(9_000).selectExpr("id", "decode(id % 3, 0, 1, 1, id, NULL) AS key")
+    joined = lookup_all(sold, listed, "key")
+    assert rows(joined, "id", "key", "value") == rows(
+        sold.join(listed, "key", "left"), "id", "key", "value"
+    )
+    assert largest_task_share(joined) < 1 / 3
+
+
 def test_a_small_table_is_broadcast(facts, table):
     assert "ShuffleQueryStage" not in final_plan(lookup(facts, table, ["key"]))
 

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from tallylake.history import queries as history
 from tallylake.plans import queries as core
 from tallylake.quality import queries as quality
 from tallylake.reports import queries as reports
@@ -39,3 +40,39 @@ def test_a_catalogue_beyond_the_limit_is_joined_with_salt(spark, small_data, no_
     plan = final_plan(core.sales_by_day(spark, small_data))
     assert re.search(r"SortMergeJoin \[ProductID\S+, _salt", plan)
     assert "BroadcastHashJoin [ProductID" not in plan
+
+
+def shuffled_columns(table):
+    """The columns that go into each shuffle of a DataFrame's plan."""
+    plan = table.sparkSession._jvm.PythonSQLUtils.explainString(
+        table._jdf.queryExecution(), "formatted"
+    )
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan)
+    return [re.findall(r"(\w+)#", columns.lower()) for columns in inputs]
+
+
+@pytest.mark.parametrize("query", [core.sales_by_day, core.sales_by_month, core.sales_by_year])
+def test_salting_reads_at_most_one_more_column(spark, awkward_data, no_broadcast, query):
+    plan = final_plan(query(spark, awkward_data))
+    (orders,) = re.findall(r"ReadSchema: struct<(.*orderdate:.*)", plan)
+    assert orders.removeprefix("line_no:bigint,") == "orderdate:string,products:string>"
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        core.sales_by_month,
+        core.sales_by_year,
+        quality.overstated_sales,
+        history.sales_at_last_known_prices,
+    ],
+)
+def test_long_periods_are_summed_before_the_join(spark, awkward_data, no_broadcast, query):
+    shuffles = shuffled_columns(query(spark, awkward_data))
+    assert any("productid" in columns and "sum" in columns for columns in shuffles)
+    assert not any("_salt" in columns or "position" in columns for columns in shuffles)
+
+
+def test_no_basket_is_shuffled_to_number_the_orders(spark, awkward_data, no_broadcast):
+    shuffles = shuffled_columns(core.sales_per_order(spark, awkward_data))
+    assert shuffles and not any("products" in columns for columns in shuffles)

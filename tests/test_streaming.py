@@ -6,11 +6,14 @@ from decimal import Decimal
 import pytest
 
 from tallylake.operators.frames import local_table
+from tallylake.plans.bronze import ingest_orders
 from tallylake.schemas import PRODUCT_CELLS, ddl
+from tallylake.session import settings
 from tallylake.streaming.jobs import Landing
 from tallylake.streaming.orders import DistinctOrders, OrderIngest, OrderLines, PricingJob
 from tallylake.streaming.sales import CustomerSpells, DailySales, RollingSales, TopProducts
 from tallylake.streaming.snapshots import PriceAlerts, SnapshotSales
+from tests.made_up_data import csv_line
 from tests.support import basket, rows
 
 EARLY, LATE, LAST = date(2024, 1, 1), date(2024, 1, 31), date(2024, 3, 1)
@@ -26,10 +29,14 @@ SECOND_FILE = [
 
 
 @pytest.fixture
-def run(spark, tmp_path):
-    """Runs a job on one batch after another, and then has it replay the last."""
+def catalogue(spark):
     prices = [(1, "Tea", Decimal(2)), (2, "Figs", Decimal(10))]
-    catalogue = local_table(spark, prices, ddl(PRODUCT_CELLS))
+    return local_table(spark, prices, ddl(PRODUCT_CELLS))
+
+
+@pytest.fixture
+def run(spark, catalogue, tmp_path):
+    """Runs a job on one batch after another, and then has it replay the last."""
 
     def run_job(job_class, batches=(FIRST_FILE, SECOND_FILE)):
         inputs = [catalogue] if issubclass(job_class, PricingJob) else []
@@ -87,7 +94,7 @@ def test_a_late_order_joins_two_spells(run):
 
 def test_only_the_newest_snapshot_counts_even_if_it_comes_in_parts(run):
     def order(month, taken, text=basket((1, 1))):
-        return 1, datetime(2023, month, 1), text, taken
+        return 1, datetime(2023, month, 1), text, taken, f"{taken}T00:00:00+00:00"
 
     batches = [
         [order(1, EARLY)],
@@ -99,6 +106,46 @@ def test_only_the_newest_snapshot_counts_even_if_it_comes_in_parts(run):
     assert rows(run(SnapshotSales, batches)) == [(LAST, 2023, 4, 4, 2)]
 
 
+def test_a_rerun_of_a_day_in_bronze_replaces_its_sales(spark, catalogue, tmp_path):
+    bronze = f"{tmp_path}/bronze"
+    job = SnapshotSales(spark, Landing(bronze), f"{tmp_path}/job", catalogue)
+    (tmp_path / "orders.csv").write_text(f"OrderDate,products\n{csv_line([EARLY, basket((1, 3))])}")
+    for minute in (0, 5):
+        ingest_orders(spark, f"{tmp_path}/orders.csv", bronze, datetime(2024, 3, 1, 0, minute))
+        job.catch_up()
+        assert rows(job.read()) == [(LAST, 2024, 1, 6, 3)]
+
+
+@pytest.mark.parametrize("job_class", [TopProducts, CustomerSpells])
+def test_a_batch_of_one_order_rewrites_one_bucket(run, tmp_path, job_class):
+    orders = [("a", n, n, None, f"{EARLY}", None, basket((n, 1))) for n in range(200)]
+    assert run(job_class, [orders, orders[:1]]).count() == (20 if job_class is TopProducts else 200)
+    slots = sorted(folder.name for folder in tmp_path.glob("job/buckets/*/slot=*"))
+    assert slots == ["slot=0"] * 8 + ["slot=1"]
+
+
+def test_a_running_stream_spreads_a_product_that_becomes_hot(spark, catalogue, tmp_path):
+    orders = spark.range(20_000).selectExpr(
+        "'a' AS file_name",
+        "id AS line_no",
+        f"'{EARLY}' AS OrderDate",
+        "to_json(array(named_struct('ProductID', if(id % 2 = 0, 1, id)))) AS products",
+    )
+    (tmp_path / "landing").mkdir()
+    job = OrderLines(spark, Landing(f"{tmp_path}/landing"), f"{tmp_path}/job", catalogue)
+    large = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with settings(spark, large):
+        stream = job.start("1 second")
+        try:
+            stream.processAllAvailable()
+            orders.coalesce(1).write.mode("append").parquet(job.landing.path)
+            stream.processAllAvailable()
+        finally:
+            stream.stop()
+    sizes = [size for (size,) in rows(job.read().groupBy("_metadata.file_name").count(), "count")]
+    assert sum(sizes) == 20_000 and max(sizes) < 7_000
+
+
 def test_a_price_is_compared_with_the_last_one_known(run):
     zero, two, three = map(Decimal, (0, 2, 3))
     batches = [
