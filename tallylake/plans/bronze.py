@@ -1,10 +1,12 @@
 """Bronze: validate the delivered CSV files and keep them as the day's snapshots.
 
-A delivery is taken whole or not at all, and every check is made before anything is written. A rerun
-on the same UTC day replaces that day's snapshots and leaves the other days alone.
+A delivery is taken whole or not at all. Its files are parsed once, into typed tables in scratch
+space, and faults are counted on the way; only then is the lake touched. A rerun on the same UTC day
+replaces that day's snapshots and leaves the other days alone.
 """
 
 import logging
+from collections import ChainMap
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
 from functools import partial
@@ -14,19 +16,16 @@ from pyspark.sql import functions as F
 
 from tallylake import storage
 from tallylake.errors import DeliveryRefused, InputMissing
+from tallylake.operators.frames import local_table
 from tallylake.plans.lake import Lake
-from tallylake.quality.deliveries import ACCEPTED, delivery_report, with_verdict
-from tallylake.schemas import ORDER_CELLS, PRODUCT_CELLS
+from tallylake.quality.deliveries import ACCEPTED, MISSING_COLUMNS, checked_products, with_verdict
+from tallylake.schemas import ID_TYPE_KEY, ORDER_CELLS, PRODUCT_CELLS, ddl
 from tallylake.session import run_together
 from tallylake.sinks.files import replace_folders
-from tallylake.sources import csv_lines
-from tallylake.sources.csv_lines import CsvLines
-from tallylake.sources.csv_records import (
-    CsvOptions,
-    extra_order_columns,
-    parse_orders,
-    parse_products,
-)
+from tallylake.sources.csv_lines import open_files
+from tallylake.sources.csv_records import CsvOptions, extra_order_columns, parse_orders
+from tallylake.sources.extra_columns import named_for_storage
+from tallylake.storage import Workspace
 
 log = logging.getLogger(__name__)
 
@@ -37,14 +36,22 @@ _EXPLANATIONS = {
     "missing_columns": "the product files lack {missing_columns}",
     "bad_cells": "{bad_rows} records have an unreadable id or price, or more cells than the header",
 }
+_REPORT = {
+    "order_rows": "bigint",
+    "product_rows": "bigint",
+    "bad_dates": "bigint",
+    "bad_rows": "bigint",
+    "missing_columns": "string",
+}
 
 
 @dataclass(frozen=True)
 class Delivery:
-    """Orders and, if one came, a catalogue that have passed validation."""
+    """Orders and, if one came, a catalogue that have passed validation and lie in ``work``."""
 
     orders: DataFrame
     products: DataFrame | None
+    work: Workspace
 
 
 @dataclass(frozen=True)
@@ -63,27 +70,46 @@ def in_utc(run_ts: datetime | None) -> datetime:
     return run_ts.astimezone(UTC) if run_ts.tzinfo else run_ts.replace(tzinfo=UTC)
 
 
-def _validate(
-    spark: SparkSession, orders: CsvLines | None, products: CsvLines | None, options: CsvOptions
-) -> None:
-    report = delivery_report(spark.range(0, 1, 1, 1).drop("id"), orders, products, options)
-    # Files that exist but have no bytes are empty, not missing.
-    given = {"order_rows": orders, "product_rows": products}
-    report = report.fillna({count: 0 for count, lines in given.items() if lines})
-    found = with_verdict(report, waived=["orders_missing"]).collect()[0]
-    if found.verdict != ACCEPTED:
-        raise DeliveryRefused(found.verdict, _EXPLANATIONS[found.verdict].format(**found.asDict()))
-
-
-def _order_table(lines: CsvLines, options: CsvOptions) -> DataFrame:
-    extras = extra_order_columns(lines)
-    records = parse_orders(lines.numbered_records(), options)
-    orders = records.select(*ORDER_CELLS, *extras, "OrderID")
-    return orders.toDF(*ORDER_CELLS, *extras.values(), "OrderID")
-
-
-def _product_table(lines: CsvLines, options: CsvOptions) -> DataFrame:
-    return parse_products(lines, options).where("is_record").select(*PRODUCT_CELLS)
+def _stage_orders(
+    spark: SparkSession, path: str, options: CsvOptions, work: Workspace
+) -> tuple[DataFrame, dict]:
+    """The orders as Bronze will hold them, and the counts by which they are judged."""
+    with open_files(spark, path, options.multiline) as lines:
+        extras = extra_order_columns(lines)
+        records = parse_orders(lines.numbered_records(), options, extras)
+        staged, found = work.store_and_measure(
+            records.drop(*lines.rows.columns),
+            "orders",
+            order_rows="count(*)",
+            bad_dates="count_if(OrderDate IS NULL)",
+            bad_rows="count_if(bad_cells)",
+        )
+    staged = staged.withMetadata("products", {ID_TYPE_KEY: options.product_id_type})
+    return staged.select(*ORDER_CELLS, *named_for_storage(extras), "OrderID"), found
+
+
+def _stage_products(
+    spark: SparkSession, path: str | None, options: CsvOptions, work: Workspace
+) -> tuple[DataFrame | None, dict]:
+    """Likewise the catalogue, which is None if no file came."""
+    if path is None or not storage.exists(spark, path):
+        return None, {}
+    with open_files(spark, path, options.multiline) as lines:
+        checked, found = storage.measured(
+            checked_products(lines, options).drop("file_name", "line_text"),
+            product_rows="count_if(is_record)",
+            bad_rows="count_if(is_record AND bad_cells)",
+            missing_columns=MISSING_COLUMNS,
+        )
+        return work.store(checked.where("is_record").select(*PRODUCT_CELLS), "products"), found.get
+
+
+def _validate(spark: SparkSession, *findings: dict) -> None:
+    found = dict(ChainMap(*findings), bad_rows=sum(part.get("bad_rows", 0) for part in findings))
+    report = local_table(spark, [tuple(map(found.get, _REPORT))], ddl(_REPORT))
+    verdict = with_verdict(report, waived=["orders_missing"]).collect()[0].verdict
+    if verdict != ACCEPTED:
+        raise DeliveryRefused(verdict, _EXPLANATIONS[verdict].format(**found))
 
 
 def _store_snapshot(table: DataFrame, path: str, run_ts: datetime) -> int:
@@ -106,12 +132,13 @@ def ingest_orders(
     """Store the order files as a snapshot, and return its number of rows.
 
     ``OrderID`` is an order's position, from 1, by file and line; an ``OrderID`` in the files is
-    overwritten. Other extra columns are kept as text. Raises ``InputMissing`` or
+    overwritten. All ``extra_columns`` are kept as text. Raises ``InputMissing`` or
     ``DeliveryRefused``.
     """
-    lines = csv_lines.from_files(spark, orders_path, options.multiline)
-    _validate(spark, lines, None, options)
-    return _store_snapshot(_order_table(lines, options), bronze_path, in_utc(run_ts))
+    with storage.workspace(spark, "delivery") as work:
+        orders, found = _stage_orders(spark, orders_path, options, work)
+        _validate(spark, found)
+        return _store_snapshot(orders, bronze_path, in_utc(run_ts))
 
 
 def ingest_products(
@@ -125,11 +152,10 @@ def ingest_products(
 
     The catalogue is optional, so an absent file gives None. Raises ``DeliveryRefused``.
     """
-    if not storage.exists(spark, products_path):
-        return None
-    lines = csv_lines.from_files(spark, products_path, options.multiline)
-    _validate(spark, None, lines, options)
-    return _store_snapshot(_product_table(lines, options), bronze_path, in_utc(run_ts))
+    with storage.workspace(spark, "delivery") as work:
+        products, found = _stage_products(spark, products_path, options, work)
+        _validate(spark, found)
+        return products and _store_snapshot(products, bronze_path, in_utc(run_ts))
 
 
 def read_delivery(
@@ -150,16 +176,25 @@ def read_delivery(
     if require_products and not has_products:
         raise InputMissing(f"no product files at {products_path}")
 
-    read = partial(csv_lines.from_files, spark, multiline=options.multiline)
-    orders, products = run_together(
-        spark, lambda: read(orders_path), lambda: read(products_path) if has_products else None
-    )
-    _validate(spark, orders, products, options)
-    return Delivery(_order_table(orders, options), products and _product_table(products, options))
+    work = Workspace(spark, "delivery")
+    try:
+        (orders, of_orders), (products, of_products) = run_together(
+            spark,
+            partial(_stage_orders, spark, orders_path, options, work),
+            partial(_stage_products, spark, products_path, options, work),
+        )
+        _validate(spark, of_orders, of_products)
+    except BaseException:
+        work.release()
+        raise
+    return Delivery(orders, products, work)
 
 
 def store_delivery(delivery: Delivery, lake: Lake, run_ts: datetime | None = None) -> Ingested:
-    """Write both snapshots under one time, so that a run across midnight cannot split them."""
+    """Write both snapshots under one time, so that a run across midnight cannot split them.
+
+    This uses the delivery up: its scratch space is released.
+    """
     run_ts = in_utc(run_ts)
 
     def store(table: DataFrame | None, path: str) -> int | None:
@@ -169,7 +204,10 @@ def store_delivery(delivery: Delivery, lake: Lake, run_ts: datetime | None = Non
         partial(store, delivery.orders, lake.bronze_orders),
         partial(store, delivery.products, lake.bronze_products),
     ]
-    return Ingested(run_ts.date(), *run_together(delivery.orders.sparkSession, *writes))
+    try:
+        return Ingested(run_ts.date(), *run_together(delivery.orders.sparkSession, *writes))
+    finally:
+        delivery.work.release()
 
 
 def build_bronze(

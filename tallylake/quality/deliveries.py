@@ -1,6 +1,7 @@
 """Whether a delivery of CSV files may be ingested, and which of its records need repair."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -12,13 +13,7 @@ from tallylake.schemas import ORDER_CELLS, PRODUCT_CELLS
 from tallylake.session import run_together
 from tallylake.sinks.files import replace_table
 from tallylake.sources.csv_lines import CsvLines
-from tallylake.sources.csv_records import (
-    CsvOptions,
-    header_layouts,
-    parse_orders,
-    parse_products,
-    per_header,
-)
+from tallylake.sources.csv_records import CsvOptions, parse_orders, parse_products
 from tallylake.storage import materialize
 
 ACCEPTED = "accepted"
@@ -32,6 +27,9 @@ REFUSALS = {
     "missing_columns": "missing_columns != ''",
     "bad_cells": "bad_rows > 0",
 }
+MISSING_COLUMNS = "concat_ws(', ', {})".format(
+    ", ".join(f"if(any(lacks_{name}), '{name}', NULL)" for name in PRODUCT_CELLS)
+)
 
 
 def _order_findings(lines: CsvLines, options: CsvOptions) -> DataFrame:
@@ -43,16 +41,18 @@ def _order_findings(lines: CsvLines, options: CsvOptions) -> DataFrame:
     )
 
 
+def checked_products(lines: CsvLines, options: CsvOptions) -> DataFrame:
+    """``parse_products``, with the flags from which ``MISSING_COLUMNS`` is aggregated."""
+    lacks = {f"lacks_{name}": ~F.array_contains("names", name) for name in PRODUCT_CELLS}
+    return parse_products(replace(lines, rows=lines.with_header_facts(lacks)), options)
+
+
 def _product_findings(lines: CsvLines, options: CsvOptions) -> DataFrame:
-    layouts = header_layouts(lines).values()
-    lacks = {
-        f"lacks_{column}": F.isnotnull("header")
-        & per_header(lines, (column not in names for names in layouts))
-        for column in PRODUCT_CELLS
-    }
-    products = parse_products(lines, options).withColumns(lacks)
-    return products.selectExpr(
-        *lines.by, "int(is_record) AS product_row", "is_record AND bad_cells AS bad_row", *lacks
+    return checked_products(lines, options).selectExpr(
+        *lines.by,
+        "int(is_record) AS product_row",
+        "is_record AND bad_cells AS bad_row",
+        *(f"lacks_{name}" for name in PRODUCT_CELLS),
     )
 
 
@@ -82,7 +82,6 @@ def delivery_report(
         findings.append(_order_findings(orders, options))
     if products:
         findings.append(_product_findings(products, options))
-    missing = ", ".join(f"if(any(lacks_{column}), '{column}', NULL)" for column in PRODUCT_CELLS)
     return (
         union_all(findings)
         .groupBy(*by)
@@ -92,7 +91,7 @@ def delivery_report(
             F.expr("sum(product_row) AS product_rows"),
             F.expr("count_if(bad_date) AS bad_dates"),
             F.expr("count_if(bad_row) AS bad_rows"),
-            F.expr(f"concat_ws(', ', {missing}) AS missing_columns"),
+            F.expr(f"{MISSING_COLUMNS} AS missing_columns"),
         )
         .where("expected")
         .drop("expected")

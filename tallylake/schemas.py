@@ -17,9 +17,13 @@ ORDER_CELLS = {
 }
 PRODUCT_CELLS = {"ProductID": "bigint", "ProductName": "string", "Price": PRICE}
 
+# The metadata of a Bronze table's baskets gives the type of their product ids under this key.
+ID_TYPE_KEY = "product_id_type"
+
 # Orders have no id of their own, so these columns together are what makes two orders the same.
 ORDER_CONTENT = tuple(ORDER_CELLS)
 
+BRONZE_ORDER_COLUMNS = (*ORDER_CELLS, "OrderID", "ingestion_ts", "ingestion_date")
 ITEM_COLUMNS = ("OrderID", "OrderDate", "CustomerID", "ProductID", "Quantity")
 LINE_DETAILS = (
     "OrderDate",

@@ -2,41 +2,57 @@
 
 Orders are numbered by their position, each file has its own header, and bad records are reported
 with their raw text. ``spark.read.csv`` offers none of that, and cannot split a file whose cells
-hold line breaks. So files are scanned as text, which always splits, and ``csv_records`` hands each
-record to Spark's CSV parser afterwards.
+hold line breaks. So files are scanned as text, which always splits.
+
+A first scan sums each split up in one row of an index. From that, a second scan knows every line's
+number and header without a shuffle. Only splits in which a quoted cell holds a line break are
+stored and shuffled, to put their records together again.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+import re
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylake import storage
 from tallylake.errors import DeliveryRefused, InputMissing
+from tallylake.functions.csv_syntax import cell_texts, ends_within_quotes
 from tallylake.operators.hot_keys import lookup
 from tallylake.operators.running import number_in_file_order
+from tallylake.session import settings
+from tallylake.storage import Workspace
+
+# A few numbers for each of this many parts are broadcast. As 128 MB splits they are 256 TB.
+MAX_BROADCAST_PARTS = 2_000_000
 
-# A record with more line breaks than this is taken for a quote that was never closed.
-MAX_BREAKS = 1_000_000
+_MIN_SPLITS = "spark.sql.files.minPartitionNum"
+_COUNTER = "monotonically_increasing_id()"
+_FILE_NAME = "url_decode(replace(path, '+', '%2B'))"
+_LINE_TEXT = r"trim(TRAILING '\r\n' FROM raw)"
 
-_QUOTED = '(?:"[^"]*+")'
-_OPENS_CELL = rf"""line_text RLIKE r'\A(?:(?:{_QUOTED}++|(?!")[^,]*+),)*+{_QUOTED}*+"[^"]*+\z'"""
-_WITHOUT_CR = "if(endswith(line_text, chr(13)), left(line_text, length(line_text) - 1), line_text)"
+
+def _with_part_facts(rows: DataFrame, facts: DataFrame, n_parts: int) -> DataFrame:
+    if n_parts <= MAX_BROADCAST_PARTS:
+        return rows.join(F.broadcast(facts), "part", "left")
+    return lookup(rows, facts, ["part"])
 
 
 @dataclass(frozen=True)
 class CsvLines:
     """The lines of some CSV files.
 
-    ``rows`` has the ``by`` columns, ``file_name``, ``line_no``, ``line_text``, the text of the
-    file's ``header``, and ``is_record``, which is false for the header itself and for empty lines.
-    ``by`` tells deliveries apart when several are read at once. ``headers`` lists the distinct
-    header lines, one for each layout in use.
+    ``rows`` has the ``by`` columns, ``file_name``, ``line_no``, ``line_text``, the ``part`` of a
+    file that holds the line, and ``is_record``, which is false for headers and empty lines.
+    ``headers`` has, for each of the ``n_parts``, its file's ``header`` and the ``names`` in that.
+    ``by`` tells deliveries apart when several are read at once.
     """
 
     rows: DataFrame
-    headers: list[str]
+    headers: DataFrame
+    n_parts: int
     by: tuple[str, ...] = ()
 
     def numbered_records(self) -> "CsvLines":
@@ -44,163 +60,238 @@ class CsvLines:
         records = self.rows.where("is_record")
         if "record_no" not in records.columns:
             records = number_in_file_order(records, "record_no", self.by)
-        return CsvLines(records, self.headers, self.by)
+        return replace(self, rows=records)
+
+    def with_header_facts(self, facts: dict[str, Column]) -> DataFrame:
+        """``rows`` with some small values that are worked out from ``headers``."""
+        known = self.headers.select("part", *(fact.alias(name) for name, fact in facts.items()))
+        return _with_part_facts(self.rows, known, self.n_parts)
+
+
+def _headers(parts: DataFrame, by: Sequence[str]) -> DataFrame:
+    return parts.selectExpr("part", *by, "header", f"{cell_texts('header')} AS names")
 
 
 def from_table(lines: DataFrame, by: Sequence[str] = ()) -> CsvLines:
     """Files that are stored as rows of ``file_name``, ``line_no`` and ``line_text``."""
-    file_key = [*by, "file_name"]
+    lines = lines.withColumn("part", F.xxhash64(*by, "file_name"))
     first_lines = (
         lines.where("line_text != ''")
-        .groupBy(*file_key)
+        .groupBy("part", *by)
         .agg(F.expr("min(line_no) AS header_no"), F.expr("min_by(line_text, line_no) AS header"))
     )
-    headers, seen = storage.materialize_and_measure(
-        first_lines, "csv-headers", headers="collect_set(header)"
-    )
-    rows = lookup(lines, headers, file_key).selectExpr(
+    parts, seen = storage.materialize_and_measure(first_lines, "csv-headers", parts="count(*)")
+    rows = _with_part_facts(lines, parts.select("part", "header_no"), seen["parts"]).selectExpr(
         "* EXCEPT (header_no)", "line_text != '' AND line_no > header_no AS is_record"
     )
-    return CsvLines(rows, sorted(seen["headers"]), tuple(by))
+    return CsvLines(rows, _headers(parts, by), seen["parts"], tuple(by))
 
 
-def from_files(
+@contextmanager
+def open_files(
     spark: SparkSession, path: str, multiline: bool = True, by: dict[str, str] | None = None
-) -> CsvLines:
-    """The file, folder or glob pattern at ``path``. Files are ordered by their paths.
+) -> Iterator[CsvLines]:
+    """The file, folder or glob pattern at ``path``, for use within the block.
 
-    Lines get their numbers from their place in a file split plus that split's offset, so they are
-    not shuffled unless a quoted cell does hold a line break. With ``multiline`` off, every line is
-    a record whatever its quotes. ``by`` gives the keys and types of ``key=value`` folders under
-    ``path`` that each hold a delivery.
+    Files are ordered by their paths. Lines may end in LF, CRLF or CR. With ``multiline`` off, every
+    line is a record whatever its quotes. ``by`` gives the keys and types of ``key=value`` folders
+    under ``path`` that each hold a delivery.
     """
     by = by or {}
     if not storage.exists(spark, path):
         raise InputMissing(f"no CSV input at {path}")
-    scanned = _scan(spark, path, by, multiline)
-    splits, seen = storage.materialize_and_measure(
-        _index_splits(scanned, by),
-        "csv-splits",
-        headers="collect_set(header)",
-        open_lines="any(array_contains(opens, true))",
-        open_headers="any(header_seq = first_odd)",
-    )
-    lines = lookup(scanned, splits, [*by, "path", "split"]).selectExpr(
-        *by,
-        "file_name",
-        "line_seq + line_shift AS line_no",
-        "line_text",
-        "header",
-        "filled_seq IS NOT NULL AND filled_seq IS DISTINCT FROM header_seq AS is_record",
-        "filled_seq + record_shift AS record_no",
-        "odd_seq + odd_shift AS odd_no",
-    )
-    if seen["open_lines"]:
-        lines = _join_continued_lines(lines.drop("record_no"), [*by, "file_name"])
-    lines = lines.selectExpr("* EXCEPT (line_text, odd_no)", f"{_WITHOUT_CR} AS line_text")
-    if seen["open_headers"]:
-        return from_table(lines.drop("header", "is_record"), by)
-    return CsvLines(lines, sorted(seen["headers"]), tuple(by))
+    # Both scans must cut the same splits, even if executors come or go between them.
+    splits = spark.conf.get(_MIN_SPLITS, None) or str(spark.sparkContext.defaultParallelism)
+    with settings(spark, {_MIN_SPLITS: splits}), storage.workspace(spark, "csv") as work:
+        scanned = _scan(spark, path, by, multiline)
+        quoting = _with_quoting(scanned, multiline)
+        index, seen = work.store_and_measure(
+            _with_quote_states(_index(_summaries(quoting, by, *_QUOTING_SUMMARY), by), by),
+            "splits",
+            parts="count(*)",
+            tangled="any(tangled)",
+        )
+        if seen["tangled"]:
+            scanned, index = _untangle(quoting, index, seen["parts"], by, work)
+        rows = _positioned(scanned, index, seen["parts"], by)
+        yield CsvLines(rows, _headers(index, by), seen["parts"], tuple(by))
 
 
-def _scan(spark: SparkSession, path: str, by: dict[str, str], multiline: bool) -> DataFrame:
-    """Every line with its split, and counters of all lines, non-empty ones and oddly quoted ones.
+def from_files(spark: SparkSession, path: str, **options) -> CsvLines:
+    """A copy of what ``open_files`` gives, which lasts until the application ends."""
+    with open_files(spark, path, **options) as lines:
+        rows = storage.materialize(lines.rows, "csv-lines")
+        return replace(lines, rows=rows, headers=storage.materialize(lines.headers, "csv-headers"))
 
-    The scan is stored because another scan could cut the files into other splits. It also means
-    that what is ingested is what was validated, even if the files change meanwhile.
-    """
-    quotes = """octet_length(value) - octet_length(replace(value, '"'))""" if multiline else "0"
-    text = spark.read.text(path, lineSep="\n")
+
+def _scan(spark: SparkSession, path: str, by: dict[str, str], multiline: bool) -> DataFrame:
+    """Every ``raw`` line with its line end, its split, and counters of all and non-empty lines."""
+    end, other_end, text = "\n", "\r", spark.read.text(path, lineSep="\n")
+    if re.match(rb"[^\r\n]*\r+[^\r\n]", storage.first_bytes(text)):
+        end, other_end, text = "\r", "\n", spark.read.text(path, lineSep="\r")
+    # The first file decides where Spark cuts. Lines that end in another way are separated here.
+    raw = f"concat(value, {end!r})"
+    if multiline:
+        pieces = rf"regexp_extract_all({raw}, r'[^\r\n]*+(?:\r\n?|\n)', 0)"
+        raw = f"explode(if(contains(value, {other_end!r}), {pieces}, array({raw})))"
     lines = text.selectExpr(
         *(f"cast({key if key in text.columns else 'NULL'} AS {by[key]}) AS {key}" for key in by),
         "_metadata.file_path AS path",
         "_metadata.file_block_start AS split",
-        "monotonically_increasing_id() AS line_seq",
-        "if(value NOT IN ('', chr(13)), monotonically_increasing_id(), NULL) AS filled_seq",
-        f"if(({quotes}) % 2 = 1, monotonically_increasing_id(), NULL) AS odd_seq",
-        "value AS line_text",
+        "xxhash64(_metadata.file_path, _metadata.file_block_start) AS part",
+        f"{raw} AS raw",
     )
-    return storage.materialize(lines, "csv-lines")
-
-
-def _index_splits(scanned: DataFrame, by: Sequence[str]) -> DataFrame:
-    """One row per file split: its file's header, and what turns its counters into positions."""
-    splits = scanned.groupBy(*by, "path", "split").agg(
-        F.expr("count(*) AS lines"),
-        F.expr("min(line_seq) AS first_line"),
-        F.expr("count(filled_seq) AS filled"),
-        F.expr("min(filled_seq) AS first_filled"),
-        F.expr("count(odd_seq) AS odd"),
-        F.expr("min(odd_seq) AS first_odd"),
-        F.expr("min_by(line_text, filled_seq) AS line_text"),
-        # With a set among the aggregates, Spark hashes the lines instead of sorting them.
-        F.expr(f"collect_set(odd_seq IS NOT NULL AND {_OPENS_CELL}) AS opens"),
+    return lines.selectExpr(
+        "*",
+        f"{_COUNTER} AS line_seq",
+        rf"if(raw NOT IN ('\n', '\r', '\r\n'), {_COUNTER}, NULL) AS filled_seq",
     )
+
+
+def _summaries(lines: DataFrame, by: Sequence[str], *more: str) -> DataFrame:
+    aggregates = [
+        "count(*) AS lines",
+        "min(line_seq) AS first_line",
+        "count(filled_seq) AS filled",
+        "min(filled_seq) AS first_filled",
+        "min_by(raw, filled_seq) AS raw",
+        # With a set among the aggregates, Spark hashes the lines instead of sorting them.
+        "collect_set(split)[0] AS split",
+    ]
+    return lines.groupBy(*by, "path", "part").agg(*map(F.expr, [*aggregates, *more]))
+
+
+def _in_file(by: Sequence[str]) -> str:
+    return f"OVER (PARTITION BY {', '.join([*by, 'path'])} ORDER BY split)"
+
+
+def _index(summaries: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Add to each split its file's header, and what turns its counters into positions."""
     # These windows run over the splits, of which 100 TB has under a million.
     delivery = f"PARTITION BY {', '.join(by)}" if by else ""
-    in_delivery = f"OVER ({delivery} ORDER BY file_name, split)"
-    in_file = f"OVER (PARTITION BY {', '.join([*by, 'file_name'])} ORDER BY split)"
+    in_delivery, in_file = f"OVER ({delivery} ORDER BY {_FILE_NAME}, split)", _in_file(by)
+    return summaries.selectExpr(
+        "*",
+        f"first({_LINE_TEXT}, true) {in_file} AS header",
+        f"if(sum(filled) {in_file} = filled, first_filled, NULL) AS header_seq",
+        f"sum(lines) {in_file} - lines + 1 - first_line AS line_shift",
+    ).selectExpr(
+        "*",
+        f"sum(filled - nvl2(header_seq, 1, 0)) {in_delivery} - filled + 1 - first_filled "
+        "AS record_shift",
+    )
+
+
+def _positioned(scanned: DataFrame, index: DataFrame, n_parts: int, by: Sequence[str]) -> DataFrame:
+    shifts = index.select("part", "first_line", "lines", "header_seq", "line_shift", "record_shift")
+    is_record = """if(line_seq - first_line BETWEEN 0 AND lines - 1,
+        filled_seq IS NOT NULL AND filled_seq IS DISTINCT FROM header_seq,
+        raise_error(concat(path, ' changed while it was read')))"""
+    return _with_part_facts(scanned, shifts, n_parts).selectExpr(
+        *by,
+        f"{_FILE_NAME} AS file_name",
+        "line_seq + line_shift AS line_no",
+        f"{_LINE_TEXT} AS line_text",
+        "part",
+        f"{is_record} AS is_record",
+        "filled_seq + record_shift AS record_no",
+    )
+
+
+def _with_quoting(lines: DataFrame, multiline: bool) -> DataFrame:
+    """Add what each line does to the state of being within a quoted cell.
+
+    It either sets it to ``fixed``, whatever it was, or else ``flips`` it 0 or 1 times. The same
+    then holds for any run of lines, which is how a split is summed up without knowing its start.
+    """
+    opens = ends_within_quotes("raw") if multiline else "false"
+    stays_open = ends_within_quotes("""concat('"', raw)""") if multiline else "false"
+    flips_so_far = f"if(flips = 1, {_COUNTER} % {1 << 33} + 1, line_seq - {_COUNTER})"
     return (
-        splits.selectExpr("*", "url_decode(replace(path, '+', '%2B')) AS file_name")
-        .selectExpr("*", f"sum(filled) {in_delivery} - filled AS filled_before")
-        .selectExpr(
-            "* EXCEPT (line_text)",
-            f"first({_WITHOUT_CR}, true) {in_file} AS header",
-            f"if(sum(filled) {in_file} = filled, first_filled, NULL) AS header_seq",
-            f"sum(lines) {in_file} - lines + 1 - first_line AS line_shift",
-            f"sum(odd) {in_file} - odd + 1 - first_odd AS odd_shift",
-        )
+        lines.selectExpr("*", f"{opens} AS opens", f"{stays_open} AS stays_open")
         .selectExpr(
-            "*",
-            f"filled_before - count(header_seq) {in_delivery} + 1 - first_filled AS record_shift",
+            "* EXCEPT (stays_open)",
+            "if(opens = stays_open, opens, NULL) AS fixed",
+            "int(opens AND NOT stays_open) AS flips",
         )
+        .selectExpr("*", f"{flips_so_far} AS flips_so_far")
     )
 
 
-def _join_continued_lines(lines: DataFrame, file_key: list[str]) -> DataFrame:
-    """Put each record whose cells hold line breaks on its first line, and empty its other lines."""
-    line_key = [*file_key, "line_no"]
-    pieces = "sort_array(collect_list(struct(line_no, line_text))).line_text"
-    joined = (
-        lookup(lines, _continued_lines(lines, file_key), line_key, "inner")
-        .groupBy(*file_key, "first_no")
-        .agg(F.expr("max(line_no) AS last_no"), F.expr(f"array_join({pieces}, chr(10)) AS record"))
-        .selectExpr("*", "explode(sequence(first_no, last_no)) AS line_no")
-        .selectExpr(*line_key, "if(line_no = first_no, record, '') AS record")
+_QUOTING_SUMMARY = (
+    "any(opens) AS opens",
+    "sum(flips) AS flips",
+    "max_by(fixed != (flips_so_far % 2 = 1), nvl2(fixed, line_seq, NULL)) "
+    "!= (max(flips_so_far) % 2 = 1) AS fixed",
+)
+
+
+def _follow_quotes(steps: DataFrame, in_order: str, at_first: str) -> DataFrame:
+    """Add whether each line or split of ``steps`` is ``open_before`` it and ``open_after`` it."""
+    last_fixed = f"coalesce(last(fixed != flipped, true) {in_order}, {at_first})"
+    return (
+        steps.selectExpr("*", f"sum(flips) {in_order} % 2 = 1 AS flipped")
+        .selectExpr("* EXCEPT (flipped)", f"{last_fixed} != flipped AS open_after")
+        .selectExpr("*", f"coalesce(lag(open_after) {in_order}, {at_first}) AS open_before")
     )
-    return lookup(lines, storage.materialize(joined, "csv-records"), line_key).selectExpr(
-        "* EXCEPT (line_text, is_record, record)",
-        "coalesce(record, line_text) AS line_text",
-        "is_record AND record IS DISTINCT FROM '' AS is_record",
+
+
+def _with_quote_states(index: DataFrame, by: Sequence[str]) -> DataFrame:
+    followed = _follow_quotes(index, _in_file(by), "false")
+    return followed.selectExpr("*", "opens OR open_before AS tangled")
+
+
+def _untangle(
+    lines: DataFrame, index: DataFrame, n_parts: int, by: Sequence[str], work: Workspace
+) -> tuple[DataFrame, DataFrame]:
+    """The lines with each record on its first line and its other lines empty, and their index."""
+    states = index.selectExpr("part", "tangled", "open_before AS starts_open")
+    lines = _with_part_facts(lines, states, n_parts)
+    in_split = "OVER (PARTITION BY part ORDER BY line_seq)"
+    starts = "filled_seq IS NOT NULL AND NOT open_before"
+    tangled = _follow_quotes(lines.where("tangled"), in_split, "starts_open").withColumns(
+        {
+            "first_seq": F.expr(f"max(if({starts}, line_seq, NULL)) {in_split}"),
+            "filled_seq": F.expr(f"if({starts}, count_if({starts}) {in_split}, NULL)"),
+        }
     )
+    tangled = work.store(tangled, "tangled")
+    _refuse_unclosed_quotes(tangled, index)
 
+    columns = [*by, "path", "split", "part", "line_seq", "filled_seq", "raw"]
+    spans_lines = F.expr("open_before OR open_after")
+    records = _whole_records(tangled)
+    joined = tangled.where(spans_lines).drop("raw").join(records, "line_seq", "left")
+    mended = joined.fillna({"raw": ""}).select(columns)
+    mended = work.store(mended.union(tangled.where(~spans_lines).select(columns)), "mended")
+    summaries = _summaries(mended, by)
+    summaries = summaries.union(index.where("NOT tangled").select(summaries.columns))
+    plain = lines.where("tangled IS NOT TRUE").select(columns)
+    return plain.union(mended), work.store(_index(summaries, by), "splits")
 
-def _continued_lines(lines: DataFrame, file_key: list[str]) -> DataFrame:
-    """The lines that are part of a longer record, with the ``first_no`` of that record.
 
-    Such a record starts and ends on a line with an odd number of quotes, so only those lines are
-    shuffled, and paired off in order.
-    """
-    spans = (
-        lines.where("odd_no IS NOT NULL")
-        .groupBy(*file_key, F.expr("(odd_no + 1) div 2"))
-        .agg(
-            F.expr("min(line_no) AS first_no"),
-            F.expr("max(line_no) AS last_no"),
-            F.expr(f"min_by({_OPENS_CELL}, line_no) AS opens"),
-        )
+def _refuse_unclosed_quotes(tangled: DataFrame, index: DataFrame) -> None:
+    ends_open = "max_by(open_after, split) OVER (PARTITION BY path) AS ends_open"
+    unclosed = index.selectExpr("part", "line_shift", ends_open).where("ends_open")
+    starts = tangled.groupBy("path", "part").agg(F.max("first_seq").alias("seq")).dropna()
+    last_start = f"max(struct({_FILE_NAME}, seq + line_shift))"
+    if place := starts.join(unclosed, "part").selectExpr(last_start).first()[0]:
+        raise DeliveryRefused("broken_quoting", "unmatched quote in {}, line {}".format(*place))
+
+
+def _whole_records(tangled: DataFrame) -> DataFrame:
+    """The ``raw`` text of each record that spans lines, by the ``line_seq`` of its first."""
+    earlier = "PARTITION BY path ORDER BY split ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    running_into_split = (
+        tangled.groupBy("path", "split", "part")
+        .agg(F.max("first_seq").alias("last_start"))
+        .selectExpr("part", f"last(last_start, true) OVER ({earlier}) AS earlier_seq")
     )
-    closed = f"opens AND last_no - first_no BETWEEN 1 AND {MAX_BREAKS}"
-    continued, seen = storage.materialize_and_measure(
-        spans.selectExpr(
-            *file_key,
-            "first_no",
-            f"{closed} AS closed",
-            f"explode(sequence(first_no, if({closed}, last_no, first_no))) AS line_no",
-        ),
-        "csv-continued",
-        broken="min(if(closed, NULL, concat(file_name, ', line ', first_no)))",
+    pieces = "sort_array(collect_list(struct(split, line_seq, raw))).raw"
+    return (
+        tangled.where("open_before OR open_after")
+        .join(running_into_split, "part")
+        .groupBy(F.coalesce("first_seq", "earlier_seq"))
+        .agg(F.expr(f"array_join({pieces}, '')"))
+        .toDF("line_seq", "raw")
     )
-    if seen["broken"]:
-        raise DeliveryRefused("broken_quoting", f"unmatched quote in {seen['broken']}")
-    return continued.drop("closed")

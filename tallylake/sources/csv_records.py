@@ -1,27 +1,35 @@
 """Typed order and product records from the lines of CSV files.
 
-Cells are parsed as text under a declared schema and then found by their exact header name, file by
-file, so columns may come in any order. Nothing is refused here: a value that cannot be read is
-null, and its record is marked with ``bad_cells``.
+Cells are found by their exact header name, file by file, so columns may come in any order, and are
+then read as the types that ``schemas`` declares. Nothing is refused here: a value that cannot be
+read is null, and its record is marked with ``bad_cells``.
 """
 
-import re
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.functions.cells import null_if_missing, parse_id, parse_order_date, parse_price
-from tallylake.schemas import ORDER_CELLS, PRICE, PRODUCT_CELLS
+from tallylake.functions.csv_syntax import UNCLOSED, raw_cells, unquoted
+from tallylake.schemas import BRONZE_ORDER_COLUMNS, ORDER_CELLS, PRICE, PRODUCT_CELLS
 from tallylake.sources.csv_lines import CsvLines
 
-# Parsed as one more cell of every record, because an absent cell and an empty one both give null.
-_END_OF_RECORD = "\x1eend of record\x1e"
-# One name of a header, quoted or bare, with the comma after it.
-_NAME = re.compile(r'(?:"((?:[^"]|"")*+)"|([^,]*)),')
 _STRICT_READERS = {"bigint": parse_id, PRICE: parse_price}
-_ASSIGNED_AT_INGEST = ("OrderID", "ingestion_ts", "ingestion_date")
+
+
+class HeaderColumn(NamedTuple):
+    """A column of a file: the first, second or later that has exactly this name in its header."""
+
+    name: str
+    occurrence: int = 1
+
+    def place(self) -> Column:
+        """Where it stands among a header's ``names``, from 0, or null."""
+        places = F.transform("names", lambda name, place: F.when(name == self.name, place))
+        return F.get(F.array_compact(places), self.occurrence - 1)
 
 
 @dataclass(frozen=True)
@@ -46,49 +54,17 @@ class CsvOptions:
         return self.types(PRODUCT_CELLS)["ProductID"]
 
 
-def _split(column: str, width: int) -> Column:
-    schema = ", ".join(f"cell_{index} string" for index in range(width + 1))
-    return F.from_csv(F.concat(column, F.lit(f",{_END_OF_RECORD}")), schema, {"escape": '"'})
-
-
-def header_layouts(lines: CsvLines) -> dict[str, list[str]]:
-    """The column names in each distinct header line."""
-    return {
-        header: [quoted.replace('""', '"') or bare for quoted, bare in _NAME.findall(f"{header},")]
-        for header in lines.headers
-    }
-
-
-def per_header(lines: CsvLines, values: Iterable[int | bool]) -> Column:
-    """Each row's value among ``values``, which has one for each of ``lines.headers``."""
-    values = list(values)
-    if len(set(values)) <= 1:
-        return F.lit(values[0] if values else None)
-    return F.map_from_arrays(F.lit(lines.headers), F.lit(values))[F.col("header")]
-
-
-def _with_cell_texts(lines: CsvLines, columns: dict[str, str]) -> DataFrame:
-    """Add the cell under each header name of ``columns``, and whether the record has too many."""
-    layouts = header_layouts(lines).values()
-    width = max(map(len, layouts), default=0)
-    cells = ", ".join(f"_parsed.cell_{index}" for index in range(width + 1))
-    count = f"coalesce(nullif(array_position(_cells, '{_END_OF_RECORD}'), 0) - 1, {width + 1})"
-    split = (
-        lines.rows.withColumn("_parsed", _split("line_text", width))
-        .withColumn("_cells", F.expr(f"array({cells})"))
-        .withColumn("_cells", F.expr(f"slice(_cells, 1, {count})"))
-    )
-
-    def cell(name: str) -> Column:
-        places = (names.index(name) if name in names else -1 for names in layouts)
-        return F.get("_cells", per_header(lines, places).cast("int"))
-
-    surplus = F.array_size("_cells") > per_header(lines, map(len, layouts))
+def _with_cell_texts(lines: CsvLines, columns: dict[str, HeaderColumn]) -> DataFrame:
+    """Add the cell of each of ``columns``, and whether the record has too many or an open one."""
+    places = {name: column.place() for name, column in columns.items()}
+    bad = f"array_size(_cells) > _width OR array_contains(_cells, {UNCLOSED})"
     return (
-        split.withColumns({column: cell(name) for column, name in columns.items()})
-        .withColumns({column: null_if_missing(column) for column in columns})
-        .withColumn("bad_cells", surplus)
-        .drop("_parsed", "_cells")
+        lines.with_header_facts(places | {"_width": F.array_size("names")})
+        .withColumn("_cells", F.expr(raw_cells("line_text")))
+        .withColumns({name: F.expr(f"get(_cells, {name})") for name in columns})
+        .withColumns({name: F.expr(unquoted(name)) for name in columns})
+        .withColumns({name: null_if_missing(name) for name in columns} | {"bad_cells": F.expr(bad)})
+        .drop("_cells", "_width")
     )
 
 
@@ -102,28 +78,36 @@ def _typed(texts: DataFrame, types: dict[str, str]) -> DataFrame:
     return values.withColumns(flagged).drop(*(f"_{name}" for name in strict))
 
 
-def extra_order_columns(lines: CsvLines) -> dict[str, str]:
-    """The further header names of order files, by the column that ``parse_orders`` puts them in.
+def extra_order_columns(lines: CsvLines) -> list[HeaderColumn]:
+    """The columns of order files that are neither order cells nor assigned at ingest.
 
-    Parquet tables in Spark ignore case, so a name that differs from an earlier one only by case is
-    left out, as is an empty name.
+    A first line without ``OrderDate`` is no header of orders, and its file is refused in any case.
     """
-    taken = {"", *(name.lower() for name in (*ORDER_CELLS, *_ASSIGNED_AT_INGEST))}
-    extras = {}
-    for names in header_layouts(lines).values():
-        for name in names:
-            if name.lower() not in taken:
-                taken.add(name.lower())
-                extras[f"extra_{len(extras)}"] = name
-    return extras
+    columns = """inline(transform(names, (name, place) -> named_struct(
+        'name', name,
+        'occurrence', array_size(filter(slice(names, 1, place + 1), other -> other = name)),
+        'place', place)))"""
+    usual = F.col("name").isin(*BRONZE_ORDER_COLUMNS) & (F.col("occurrence") == 1)
+    found = (
+        lines.headers.where("array_contains(names, 'OrderDate')")
+        .selectExpr(columns)
+        .where(~usual)
+        .groupBy("name", "occurrence")
+        .agg(F.min("place").alias("place"))
+        .select("place", "name", "occurrence")
+    )
+    return [HeaderColumn(*column) for _, *column in sorted(found.collect())]
 
 
-def parse_orders(lines: CsvLines, options: CsvOptions = CsvOptions()) -> DataFrame:
-    """``lines`` with the order cells, the ``extra_order_columns`` as text, and ``bad_cells``.
+def parse_orders(
+    lines: CsvLines, options: CsvOptions = CsvOptions(), extras: Sequence[HeaderColumn] = ()
+) -> DataFrame:
+    """``lines`` with the order cells, ``bad_cells``, and the ``extras`` as ``extra_0`` and so on.
 
     An unreadable ``OrderDate`` is null; it is not counted among the bad cells.
     """
-    columns = {name: name for name in ORDER_CELLS} | extra_order_columns(lines)
+    columns = {name: HeaderColumn(name) for name in ORDER_CELLS}
+    columns |= {f"extra_{number}": column for number, column in enumerate(extras)}
     orders = _typed(_with_cell_texts(lines, columns), options.types(ORDER_CELLS))
     dated = orders.withColumn("OrderDate", parse_order_date("OrderDate", options.date_format))
     return dated.withColumnRenamed("record_no", "OrderID")
@@ -131,5 +115,5 @@ def parse_orders(lines: CsvLines, options: CsvOptions = CsvOptions()) -> DataFra
 
 def parse_products(lines: CsvLines, options: CsvOptions = CsvOptions()) -> DataFrame:
     """``lines`` with ``ProductID``, ``ProductName``, ``Price`` and ``bad_cells``."""
-    columns = {name: name for name in PRODUCT_CELLS}
+    columns = {name: HeaderColumn(name) for name in PRODUCT_CELLS}
     return _typed(_with_cell_texts(lines, columns), options.types(PRODUCT_CELLS))

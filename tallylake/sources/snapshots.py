@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tallylake import storage
 from tallylake.errors import InputMissing
 from tallylake.schemas import ORDER_CELLS, PRODUCT_CELLS
+from tallylake.sources.extra_columns import is_extra
 
 _USUAL_SPELLING = {name.lower(): name for name in ("OrderID", *ORDER_CELLS, *PRODUCT_CELLS)}
 
@@ -45,7 +46,13 @@ class Snapshots:
 
     @staticmethod
     def _respell(table: DataFrame) -> DataFrame:
-        return table.toDF(*(_USUAL_SPELLING.get(name, name) for name in table.columns))
+        """Tables of other tools have their names in lower case. Extra columns are as delivered."""
+        return table.toDF(
+            *(
+                field.name if is_extra(field) else _USUAL_SPELLING.get(field.name, field.name)
+                for field in table.schema
+            )
+        )
 
     @cached_property
     def dates(self) -> list[date]:

@@ -1,6 +1,8 @@
 """Reading CSV files. The files, corrupted ones included, are made up for the test."""
 
+import csv
 import gzip
+import io
 import random
 
 import pytest
@@ -37,9 +39,15 @@ def test_orders_are_numbered_by_file_and_line_however_files_are_split(spark, tmp
     assert rows(read_orders(spark, tmp_path), "OrderID", "CustomerID", "line_no") == expected
 
 
-def test_numbering_shuffles_no_orders(spark, tmp_path):
+@pytest.mark.parametrize("other_file", ["CustomerID\n3\n", 'products\n"[\n]"\n'])
+def test_numbering_neither_copies_nor_shuffles_orders(spark, tmp_path, no_broadcast, other_file):
+    (tmp_path / "a.csv").write_text(other_file)
     (tmp_path / "orders.csv").write_text("CustomerID\n1\n\n2\n")
-    assert "ShuffleQueryStage" not in final_plan(read_orders(spark, tmp_path))
+    with csv_lines.open_files(spark, str(tmp_path)) as lines:
+        orders = parse_orders(lines.numbered_records())
+        assert rows(orders.where("CustomerID < 3"), "OrderID", "CustomerID") == [(2, 1), (3, 2)]
+        plan = final_plan(orders)
+    assert "FileScan text" in plan and "ShuffleQueryStage" not in plan
 
 
 def test_each_file_is_read_by_its_own_header(spark, tmp_path):
@@ -57,7 +65,7 @@ def test_surplus_and_unreadable_cells_are_marked_but_absent_ones_are_not(spark,
     assert dict(rows(read_orders(spark, tmp_path), "line_text", "bad_cells")) == records
 
 
-@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+@pytest.mark.parametrize("line_end", ["\n", "\r\n", "\r"])
 def test_any_name_survives_even_across_splits(spark, tmp_path, tiny_splits, line_end):
     rng = random.Random(3)
     pieces = ["a", "é", "🚚", " ", ",", '"', '""', "\\", "\n", "\r\n", "\r", "#", "\t", "'"]
@@ -85,3 +93,27 @@ def test_an_unclosed_quote_swallows_no_other_record(spark, tmp_path):
         read_orders(spark, tmp_path)
     by_line = read_orders(spark, tmp_path, multiline=False)
     assert rows(by_line, "CustomerID", "bad_cells") == [(1, True), (2, False)]
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r"])
+def test_any_mix_of_quotes_and_line_ends_is_read_as_by_python(
+    spark, tmp_path, tiny_splits, line_end
+):
+    rng = random.Random(4)
+    pieces = ["x", "y", ",", ',"', '"', '""', '",', "\n", "\r", "\r\n"]
+    body = "".join(rng.choices(pieces, k=30_000))
+    text = f'ProductID,ProductName{line_end}{body}x",x{line_end}1,12" pie{line_end}2,"a\nb"'
+    (tmp_path / "products.csv").write_bytes(text.encode())
+    records = list(filter(None, csv.reader(io.StringIO(text, newline=""))))[1:]
+    expected = [(n, "".join(cells[1:2]) or None) for n, cells in enumerate(records, 1)]
+    products = parse_products(csv_lines.from_files(spark, str(tmp_path)).numbered_records())
+    assert rows(products, "record_no", "ProductName") == expected
+    assert [name for _, name in expected[-2:]] == ['12" pie', "a\nb"]
+
+
+def test_a_record_may_have_any_number_of_cells_or_line_breaks(spark, tmp_path):
+    many_breaks = "[" + "\n" * 1_000_001 + "]"
+    many_cells = ",x" * 21_000
+    (tmp_path / "orders.csv").write_text(f'CustomerID,products\n1{many_cells}\n2,"{many_breaks}"')
+    orders = rows(read_orders(spark, tmp_path), "CustomerID", "bad_cells", "products")
+    assert orders == [(1, True, "x"), (2, False, many_breaks)]
