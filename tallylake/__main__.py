@@ -55,7 +55,9 @@ def _silver(spark: SparkSession, args: argparse.Namespace) -> dict:
     """rebuild the order lines from the latest or the named snapshots"""
     lake = args.lake
     inputs = Snapshots(spark, lake.bronze_orders), Snapshots(spark, lake.bronze_products)
-    return asdict(silver.build_silver(*inputs, lake.silver, args.orders_day, args.products_day))
+    days = args.orders_day, args.products_day
+    id_type = "string" if "ProductID" in args.text_ids else None
+    return asdict(silver.build_silver(*inputs, lake.silver, *days, id_type))
 
 
 def _gold(spark: SparkSession, args: argparse.Namespace) -> dict:
@@ -103,6 +105,7 @@ def _parser() -> argparse.ArgumentParser:
     add = command("silver", _silver)
     add("--orders-day", type=date.fromisoformat, help="the orders snapshot (default: latest)")
     add("--products-day", type=date.fromisoformat, help="the catalogue snapshot (default: latest)")
+    add("--text-ids", nargs="+", default=(), choices=ID_COLUMNS, help="(default: as ingested)")
     command("gold", _gold)
     command("publish", _publish, outputs)
     add = command("sql", _sql)

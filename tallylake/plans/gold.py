@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable
+from contextlib import ExitStack
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,9 +11,9 @@ from tallylake.functions.money import money_as_double
 from tallylake.operators import sales
 from tallylake.operators.frames import union_all
 from tallylake.plans.lake import parquet_path
-from tallylake.session import run_together
+from tallylake.session import Result, run_together
 from tallylake.sinks.files import replace_table
-from tallylake.storage import read_table
+from tallylake.storage import has_table, read_table, workspace
 
 log = logging.getLogger(__name__)
 
@@ -41,6 +42,21 @@ def gold_tables(lines: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+def _for_each_table(spark: SparkSession, action: Callable[[str], Result]) -> dict[str, Result]:
+    """Act on the tables side by side, but on the days before the months and years."""
+
+    def in_turn(*names: str) -> dict[str, Result]:
+        return {name: action(name) for name in names}
+
+    per_order, by_period, by_product = run_together(
+        spark,
+        partial(in_turn, "sales_per_order"),
+        partial(in_turn, "sales_by_day", "sales_by_month", "sales_by_year"),
+        partial(in_turn, "sales_by_product"),
+    )
+    return per_order | by_period | by_product
+
+
 def build_gold(
     spark: SparkSession,
     silver_path: str,
@@ -49,33 +65,26 @@ def build_gold(
 ) -> dict[str, int]:
     """Replace the five tables under ``gold_path`` and return their row counts.
 
-    ``on_stored`` is told each table's name and row count once it is written. Raises
-    ``InputMissing`` if there is no Silver table.
+    No earlier table is touched until all five are computed. ``on_stored`` is told each table's name
+    and row count once it is written. Raises ``InputMissing`` if there is no Silver table.
     """
-    tables = gold_tables(read_table(spark, silver_path))
-
-    def store(*names: str) -> dict[str, int]:
-        counts = {}
-        for name in names:
-            path = parquet_path(gold_path, name)
-            counts[name] = replace_table(money_as_double(tables[name]), path)
-            log.info("stored %d rows of %s in %s", counts[name], name, gold_path)
-            if on_stored:
-                on_stored(name, counts[name])
-        return counts
-
-    # Keeping the daily sums lets three narrow scans of Silver serve five tables.
-    daily = tables["sales_by_day"].persist()
-    try:
-        scans = [
-            partial(store, "sales_per_order"),
-            partial(store, "sales_by_day", "sales_by_month", "sales_by_year"),
-            partial(store, "sales_by_product"),
-        ]
-        per_order, by_period, by_product = run_together(spark, *scans)
-        return per_order | by_period | by_product
-    finally:
-        daily.unpersist()
+    exact = gold_tables(read_table(spark, silver_path))
+    tables = {name: money_as_double(table) for name, table in exact.items()}
+
+    def store(name: str) -> int:
+        rows = replace_table(tables[name], parquet_path(gold_path, name))
+        log.info("stored %d rows of %s in %s", rows, name, gold_path)
+        if on_stored:
+            on_stored(name, rows)
+        return rows
+
+    with ExitStack() as stack:
+        # Keeping the daily sums lets three narrow scans of Silver serve five tables.
+        stack.callback(exact["sales_by_day"].persist().unpersist)
+        if has_table(spark, gold_path):
+            work = stack.enter_context(workspace(spark, "gold"))
+            tables = _for_each_table(spark, lambda name: work.store(tables[name], name))
+        return _for_each_table(spark, store)
 
 
 def read_gold(spark: SparkSession, folder: str) -> dict[str, DataFrame]:

@@ -10,6 +10,7 @@ from tallylake.plans.gold import read_gold
 from tallylake.plans.lake import Lake, Outlet
 from tallylake.plans.publish import read_published
 from tallylake.schemas import AMOUNT
+from tallylake.sources.extra_columns import extra_cells
 from tallylake.sources.snapshots import Snapshots
 from tallylake.storage import read_table
 
@@ -20,18 +21,24 @@ SNAPSHOT_INVENTORY = (
 LAKE_INVENTORY = (
     "table_name string, row_count bigint, ingestion_ts string, revenue double, quantity bigint"
 )
+EXTRA_CELLS = (
+    "ingestion_date date, OrderID bigint, column_name string, occurrence bigint, value string"
+)
 MONTH_INVENTORY = (
     "year bigint, month bigint, lines bigint, orders bigint, revenue double, quantity bigint"
 )
 
 
 def sales_totals(table: DataFrame, **labels: str) -> DataFrame:
-    """One row: the ``labels``, then a sales table's ``row_count``, ``revenue`` and ``quantity``."""
+    """One row: the ``labels``, then a sales table's ``row_count``, ``revenue`` and ``quantity``.
+
+    A quantity beyond 64 bits is null.
+    """
     return line_sales(table).selectExpr(
         *(f"'{value}' AS {name}" for name, value in labels.items()),
         "count(*) AS row_count",
         f"double(coalesce(sum(cast(revenue AS {AMOUNT})), 0)) AS revenue",
-        "coalesce(sum(quantity), 0) AS quantity",
+        "if(count(*) = 0, 0, try_sum(quantity)) AS quantity",
     )
 
 
@@ -55,6 +62,13 @@ def snapshot_inventory(spark: SparkSession, lake: Lake) -> DataFrame:
     return union_all(parts)
 
 
+def extra_column_inventory(spark: SparkSession, lake: Lake) -> DataFrame:
+    """The ``extra_cells`` of all orders snapshots, each read under its own schema."""
+    snapshots = Snapshots(spark, lake.bronze_orders)
+    cells = [extra_cells(snapshots.read(day)) for day in snapshots.dates]
+    return union_all([empty_table(spark, EXTRA_CELLS), *cells])
+
+
 def lake_inventory(spark: SparkSession, lake: Lake) -> DataFrame:
     """One row per table of a complete lake. Silver and all Gold tables have the same totals."""
     bronze = {"bronze_orders": lake.bronze_orders, "bronze_products": lake.bronze_products}

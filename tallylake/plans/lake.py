@@ -21,7 +21,8 @@ class Lake:
 
     @property
     def silver(self) -> str:
-        return f"{self.root}/silver/order_lines"
+        """Named like a partition, so that Spark swaps this largest table in without a copy."""
+        return f"{self.root}/silver/table=order_lines"
 
     @property
     def gold(self) -> str:

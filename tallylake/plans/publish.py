@@ -17,25 +17,45 @@ log = logging.getLogger(__name__)
 SINKS = ("parquet", "csv", "sql")
 
 
-def publish_gold(
-    spark: SparkSession, gold_path: str, outlet: Outlet, sinks: tuple[str, ...] = SINKS
-) -> list[str]:
-    """Replace the copies of every Gold table in ``sinks``, and return the names of missing tables.
+def _stored_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    paths = {name: parquet_path(folder, name) for name in GOLD_TABLES}
+    stored = [name for name, path in paths.items() if storage.has_table(spark, path)]
+    reads = [partial(read_table, spark, paths[name]) for name in stored]
+    return dict(zip(stored, run_together(spark, *reads)))
 
-    A table that is missing from Gold is skipped, so its older copies stay in service.
-    """
+
+def _write_copies(
+    spark: SparkSession, tables: dict[str, DataFrame], outlet: Outlet, sinks: tuple[str, ...]
+) -> None:
     writers = {
         "parquet": lambda name, table: replace_table(table, parquet_path(outlet.parquet, name)),
         "csv": lambda name, table: replace_csv(table, outlet.csv_path(name)),
         "sql": outlet.database.replace,
     }
-    paths = {name: parquet_path(gold_path, name) for name in GOLD_TABLES}
-    stored = [name for name, path in paths.items() if storage.has_table(spark, path)]
-    reads = [partial(read_table, spark, paths[name]) for name in stored]
-    tables = dict(zip(stored, run_together(spark, *reads)))
-    copies = [partial(writers[sink], name, tables[name]) for name in stored for sink in sinks]
+    copies = [partial(writers[sink], *named) for named in tables.items() for sink in sinks]
     run_together(spark, *copies)
-    skipped = [name for name in GOLD_TABLES if name not in stored]
+
+
+def publish_gold(
+    spark: SparkSession, gold_path: str, outlet: Outlet, sinks: tuple[str, ...] = SINKS
+) -> list[str]:
+    """Replace the copies of every Gold table in ``sinks``, and return the names of missing tables.
+
+    A table that is missing from Gold is skipped, so its older copies stay in service. If any copy
+    fails, all are set back to what the Parquet copies held, so that they never mix two runs.
+    """
+    tables = _stored_tables(spark, gold_path)
+    with storage.workspace(spark, "published") as work:
+        served = _stored_tables(spark, outlet.parquet)
+        saves = [partial(work.store, table, name) for name, table in served.items()]
+        saved = dict(zip(served, run_together(spark, *saves)))
+        try:
+            _write_copies(spark, tables, outlet, sinks)
+        except Exception:
+            log.error("publishing failed, so the earlier figures are restored")
+            _write_copies(spark, saved, outlet, sinks)
+            raise
+    skipped = [name for name in GOLD_TABLES if name not in tables]
     if skipped:
         log.warning("not published, since missing from %s: %s", gold_path, ", ".join(skipped))
     return skipped

@@ -27,7 +27,7 @@ from tallylake.storage import read_table
 
 log = logging.getLogger(__name__)
 
-PUBLISHED, STOPPED, REFUSED = "published", "stopped", "refused"
+PUBLISHED, STOPPED, REFUSED, FAILED = "published", "stopped", "refused", "failed"
 DELIVERIES_READ_AHEAD = 4
 RUN_LOG = (
     "run_id bigint, status string, served_run_id bigint, days bigint, revenue double, "
@@ -65,7 +65,8 @@ def refresh(
     ``on_stored`` is told the name and row count of each Gold table as it is written.
 
     A run ends early with ``InputMissing`` or ``DeliveryRefused``, having written nothing, or with
-    ``FaultyBaskets``, having written only Bronze. The dashboard then keeps its previous figures.
+    ``FaultyBaskets``, having written only Bronze. After these or any other error, the dashboard
+    keeps its previous figures.
     """
     delivery = read_delivery(spark, orders_path, products_path, options, require_products)
     counts = _rebuild_lake(spark, delivery, lake, run_ts, options, on_stored)
@@ -100,37 +101,53 @@ def _rebuild_lake(
     }
 
 
-def _deliveries_in_order(
-    spark: SparkSession, runs: Iterable[Run], options: CsvOptions
-) -> Iterator[tuple[Run, Delivery | None]]:
-    """Each run, oldest first, with its delivery or None if that is refused.
+def _status_after(run: Run, error: Exception) -> str:
+    """Log why a run ended early, and name that."""
+    if isinstance(error, InputMissing | DeliveryRefused | FaultyBaskets):
+        status = STOPPED if isinstance(error, FaultyBaskets) else REFUSED
+        log.warning("run %s is %s: %s", run.run_id, status, error)
+        return status
+    log.error("run %s failed", run.run_id, exc_info=error)
+    return FAILED
+
+
+def _work_off(
+    spark: SparkSession,
+    runs: Iterable[Run],
+    options: CsvOptions,
+    process: Callable[[Run, Delivery], object],
+) -> Iterator[tuple[Run, str | None]]:
+    """Process each run's delivery, oldest first, and yield the run with its status if that fails.
 
     Validation does not depend on the lake, so the next deliveries are read in the meantime.
     """
 
-    def accept(run: Run) -> Delivery | None:
+    def accept(run: Run) -> tuple[Delivery | None, str | None]:
         try:
-            return read_delivery(spark, run.orders_path, run.products_path, options)
-        except (InputMissing, DeliveryRefused) as reason:
-            log.warning("run %s is refused: %s", run.run_id, reason)
-            return None
+            return read_delivery(spark, run.orders_path, run.products_path, options), None
+        except Exception as error:
+            return None, _status_after(run, error)
 
     runs = sorted(runs, key=lambda run: (in_utc(run.run_ts), run.run_id))
-    reads = [partial(accept, run) for run in runs]
-    return zip(runs, run_ahead(spark, reads, DELIVERIES_READ_AHEAD), strict=True)
+    reads = run_ahead(spark, [partial(accept, run) for run in runs], DELIVERIES_READ_AHEAD)
+    for run, (delivery, failure) in zip(runs, reads, strict=True):
+        try:
+            if delivery:
+                process(run, delivery)
+        except Exception as error:
+            failure = _status_after(run, error)
+        yield run, failure
 
 
 def ingest_backlog(
     spark: SparkSession, runs: Iterable[Run], lake: Lake, options: CsvOptions = CsvOptions()
 ) -> list[Run]:
-    """Store the deliveries of several runs in Bronze, oldest first. Returns the refused runs."""
-    refused = []
-    for run, delivery in _deliveries_in_order(spark, runs, options):
-        if delivery:
-            store_delivery(delivery, lake, run.run_ts)
-        else:
-            refused.append(run)
-    return refused
+    """Store the deliveries of several runs in Bronze, oldest first. Returns those not stored."""
+
+    def store(run: Run, delivery: Delivery) -> None:
+        store_delivery(delivery, lake, run.run_ts)
+
+    return [run for run, failure in _work_off(spark, runs, options, store) if failure]
 
 
 def refresh_backlog(
@@ -142,22 +159,20 @@ def refresh_backlog(
 ) -> DataFrame:
     """Refresh once per run, oldest first, and return a log of what the dashboard served after each.
 
-    ``status`` is ``published``, ``refused`` (nothing written) or ``stopped`` (only Bronze
-    written); a run that fails in these ways does not hold up the later ones. The other columns
+    ``status`` is ``published``, ``refused`` (nothing written), ``stopped`` (only Bronze written) or
+    ``failed`` (any other error, which is logged). No run holds up the later ones. The other columns
     name the last published run and total its daily sales, and are null until there is one.
     """
+
+    def publish(run: Run, delivery: Delivery) -> None:
+        _rebuild_lake(spark, delivery, lake, run.run_ts, options)
+        publish_gold(spark, lake.gold, outlet)
+
     entries = []
     served = (None, None, None, None)
-    for run, delivery in _deliveries_in_order(spark, runs, options):
-        status = PUBLISHED if delivery else REFUSED
-        try:
-            if delivery:
-                _rebuild_lake(spark, delivery, lake, run.run_ts, options)
-                publish_gold(spark, lake.gold, outlet)
-                daily = read_table(spark, parquet_path(outlet.parquet, "sales_by_day"))
-                served = (run.run_id, *sales_totals(daily).first())
-        except FaultyBaskets as reason:
-            log.warning("run %s is stopped: %s", run.run_id, reason)
-            status = STOPPED
-        entries.append((run.run_id, status, *served))
+    for run, failure in _work_off(spark, runs, options, publish):
+        if not failure:
+            daily = read_table(spark, parquet_path(outlet.parquet, "sales_by_day"))
+            served = (run.run_id, *sales_totals(daily).first())
+        entries.append((run.run_id, failure or PUBLISHED, *served))
     return local_table(spark, entries, RUN_LOG)

@@ -7,7 +7,9 @@ import logging
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallylake.errors import FaultyBaskets
@@ -15,12 +17,14 @@ from tallylake.functions.dates import year_and_month_of
 from tallylake.operators.baskets import FAULTY, MALFORMED, item_count, read_baskets
 from tallylake.operators.hot_keys import Sampler, cluster_evenly, key_sample
 from tallylake.operators.lines import empty_catalogue, priced_lines
-from tallylake.schemas import LINE_COLUMNS
+from tallylake.schemas import ID_TYPE_KEY, LINE_COLUMNS
 from tallylake.sinks.files import replace_table
 from tallylake.sources.snapshots import Snapshots, without_extras
 
 log = logging.getLogger(__name__)
 
+_STOP = "a faulty basket stops the build"
+
 
 @dataclass(frozen=True)
 class SilverCounts:
@@ -36,22 +40,38 @@ def catalogue_of(products: Snapshots, day: date | None, id_type: str = "bigint")
     return products.read(day) if day in products.dates else empty_catalogue(products.spark, id_type)
 
 
+def _faulty_baskets(orders: DataFrame, id_type: str) -> FaultyBaskets:
+    audit = read_baskets(orders, id_type).selectExpr(
+        f"count_if(state = '{FAULTY}')", f"min(OrderID) FILTER (WHERE state = '{FAULTY}')"
+    )
+    return FaultyBaskets(*audit.collect()[0])
+
+
 def write_order_lines(orders: DataFrame, catalogue: DataFrame, silver_path: str) -> SilverCounts:
-    """Replace the Silver table. A faulty basket raises ``FaultyBaskets`` and leaves it intact."""
+    """Replace the Silver table. A faulty basket raises ``FaultyBaskets`` and leaves it intact.
+
+    Baskets are audited as they are written. The first faulty one ends the write, and only then are
+    they read again, to count them all.
+    """
     orders = without_extras(orders)
     id_type = dict(catalogue.dtypes)["ProductID"]
-    baskets = read_baskets(orders, id_type).withColumn("items", item_count(id_type))
-    audit = baskets.selectExpr(
-        f"count_if(state = '{FAULTY}')",
-        f"min(OrderID) FILTER (WHERE state = '{FAULTY}')",
-        f"count_if(state = '{MALFORMED}')",
-        "coalesce(sum(items), 0)",
-    )
-    faulty, first_faulty, malformed, items = audit.collect()[0]
-    if faulty:
-        raise FaultyBaskets(faulty, first_faulty)
-    lines = replace_table(priced_lines(orders, catalogue).select(*LINE_COLUMNS), silver_path)
-    counts = SilverCounts(malformed, items, lines)
+    audit = Observation()
+
+    def audited(baskets: DataFrame) -> DataFrame:
+        malformed = F.count_if(F.col("state") == MALFORMED).alias("malformed")
+        counted = baskets.observe(audit, malformed, F.sum(item_count(id_type)).alias("items"))
+        checked = f"if(state = '{FAULTY}', raise_error('{_STOP}'), products)"
+        return counted.withColumn("products", F.expr(checked))
+
+    needed = orders.select("OrderID", "OrderDate", "CustomerID", "products")
+    try:
+        table = priced_lines(needed, catalogue, inspect=audited).select(*LINE_COLUMNS)
+        lines = replace_table(table, silver_path)
+    except (PySparkException, Py4JJavaError) as error:
+        if _STOP in str(error):
+            raise _faulty_baskets(orders, id_type) from None
+        raise
+    counts = SilverCounts(audit.get.get("malformed", 0), audit.get.get("items") or 0, lines)
     log.info("stored %s in %s", counts, silver_path)
     return counts
 
@@ -62,14 +82,18 @@ def build_silver(
     silver_path: str,
     orders_day: date | None = None,
     products_day: date | None = None,
+    id_type: str | None = None,
 ) -> SilverCounts:
     """Rebuild Silver from one snapshot of each input: the named day's, or else its own latest.
 
     Raises ``InputMissing`` without that orders snapshot, or ``FaultyBaskets``. Without that
-    catalogue snapshot the lines are written unpriced.
+    catalogue snapshot the lines are written unpriced, with product ids of ``id_type``. That is
+    ``"bigint"`` or ``"string"``, by default as the orders were ingested.
     """
-    catalogue = catalogue_of(products, products_day or products.latest_date())
-    return write_order_lines(orders.read(orders_day), catalogue, silver_path)
+    snapshot = orders.read(orders_day)
+    id_type = id_type or snapshot.schema["products"].metadata.get(ID_TYPE_KEY, "bigint")
+    catalogue = catalogue_of(products, products_day or products.latest_date(), id_type)
+    return write_order_lines(snapshot, catalogue, silver_path)
 
 
 def write_by_month(lines: DataFrame, path: str, sample: Sampler = None) -> int:

@@ -3,9 +3,10 @@
 from dataclasses import dataclass, field
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from tallylake import storage
+from tallylake.sinks.files import ready_to_replace
 
 LOAD_ATTEMPTS = 3
 
@@ -19,7 +20,7 @@ class Database(Protocol):
     """Somewhere to keep one SQL table per dataset."""
 
     def replace(self, dataset: str, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of the dataset's table."""
+        """Make ``rows`` the dataset's table, or leave that as it is if computing them fails."""
 
     def read(self, spark: SparkSession, dataset: str) -> DataFrame:
         """The rows of the dataset's table."""
@@ -42,8 +43,10 @@ class CatalogDatabase:
         create = f"CREATE DATABASE IF NOT EXISTS `{self.name}` LOCATION :location"
         spark.sql(create, args={"location": location})
         # Naming the folder lets a session whose catalog has forgotten the table still replace it.
-        writer = rows.write.format("parquet").option("path", f"{location}/{table_name(dataset)}")
-        writer.mode("overwrite").saveAsTable(self._qualified(dataset))
+        path = f"{location}/{table_name(dataset)}"
+        with ready_to_replace(rows, path) as ready:
+            writer = ready.write.format("parquet").option("path", path)
+            writer.mode("overwrite").saveAsTable(self._qualified(dataset))
 
     def read(self, spark: SparkSession, dataset: str) -> DataFrame:
         return spark.table(self._qualified(dataset))
@@ -57,7 +60,7 @@ class JdbcDatabase:
     """A database that every executor can reach at a JDBC ``url``.
 
     ``options`` are those of Spark's JDBC source, such as credentials. At most ``connections``
-    tasks write at once.
+    tasks read or write at once.
     """
 
     url: str
@@ -66,17 +69,27 @@ class JdbcDatabase:
 
     def replace(self, dataset: str, rows: DataFrame) -> None:
         options = {"numPartitions": str(self.connections), "batchsize": "10000", **self.options}
-        expected = rows.count()
-        # A task whose executor is lost just after its commit is run again, and doubles its rows.
-        for _ in range(LOAD_ATTEMPTS):
-            rows.write.jdbc(self.url, table_name(dataset), mode="overwrite", properties=options)
-            if self._count(rows.sparkSession, dataset) == expected:
-                return
+        with storage.drafted(rows) as ready:
+            expected = ready.count()
+            # A task whose executor is lost just after its commit runs again, and doubles its rows.
+            for _ in range(LOAD_ATTEMPTS):
+                ready.write.jdbc(self.url, table_name(dataset), "overwrite", options)
+                if self._ask(rows.sparkSession, dataset, "count(*) AS n")[0] == expected:
+                    return
         raise OSError(f"{table_name(dataset)} does not hold the {expected} rows that were loaded")
 
-    def _count(self, spark: SparkSession, dataset: str) -> int:
-        counted = f"(SELECT count(*) AS row_count FROM {table_name(dataset)}) counted"
-        return spark.read.jdbc(self.url, counted, properties=self.options).first()[0]
+    def _ask(self, spark: SparkSession, dataset: str, aggregates: str) -> Row:
+        query = f"(SELECT {aggregates} FROM {table_name(dataset)}) answer"
+        return spark.read.jdbc(self.url, query, properties=self.options).first()
 
     def read(self, spark: SparkSession, dataset: str) -> DataFrame:
-        return spark.read.jdbc(self.url, table_name(dataset), properties=self.options)
+        """Tasks read ranges of the table's first integer column, which is its key."""
+        whole = spark.read.jdbc(self.url, table_name(dataset), properties=self.options)
+        key = next((name for name, kind in whole.dtypes if kind == "bigint"), None)
+        if key is None:
+            return whole
+        dialect = getattr(spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self.url)
+        quoted = dialect.quoteIdentifier(key)
+        least, most = self._ask(spark, dataset, f"min({quoted}) AS lo, max({quoted}) AS hi")
+        ranges = key, least or 0, most or 0, self.connections
+        return spark.read.jdbc(self.url, table_name(dataset), *ranges, properties=self.options)

@@ -1,9 +1,18 @@
-"""Parquet and CSV writers. Every one replaces what it wrote before, so a rerun adds no rows."""
+"""Parquet and CSV writers. Every one replaces what it wrote before, so a rerun adds no rows.
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+Spark empties a folder before it computes the rows to overwrite it with. So where a table exists,
+the new rows are complete before it is touched, and a job that fails leaves it as it was.
+"""
+
+import re
+from contextlib import AbstractContextManager, nullcontext
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallylake import storage
+
 # Standard CSV: quotes are doubled, a backslash is an ordinary character, and spaces are data.
 CSV_DIALECT = {
     "header": True,
@@ -15,15 +24,31 @@ CSV_DIALECT = {
 
 
 def _overwrite(table: DataFrame, path: str, folders: tuple[str, ...], scope: str) -> int:
-    written = Observation()
-    writer = table.observe(written, F.expr("count(*) AS rows")).write.mode("overwrite")
-    writer.option("partitionOverwriteMode", scope).partitionBy(*folders).parquet(path)
+    table, written = storage.measured(table, rows="count(*)")
+    writer = table.write.mode("overwrite").option("partitionOverwriteMode", scope)
+    writer.partitionBy(*folders).parquet(path)
     return written.get["rows"]
 
 
+def ready_to_replace(table: DataFrame, path: str) -> AbstractContextManager[DataFrame]:
+    """``table``, as a finished draft if there is something to lose at ``path``."""
+    exists = storage.has_table(table.sparkSession, path)
+    return storage.drafted(table) if exists else nullcontext(table)
+
+
 def replace_table(table: DataFrame, path: str, *folders: str) -> int:
-    """Replace all of a Parquet table, split into ``folders`` if any. Returns the rows written."""
-    return _overwrite(table, path, folders, "static")
+    """Replace all of a Parquet table, split into ``folders`` if any. Returns the rows written.
+
+    A folder named ``key=value`` needs no draft, since Spark stages and swaps such folders itself.
+    """
+    named = re.fullmatch(r"(.+)/([a-z_]+)=([\w-]+)", path)
+    if named and not folders and storage.has_table(table.sparkSession, path):
+        parent, key, value = named.groups()
+        if key not in map(str.lower, table.columns):
+            rows = replace_folders(table.withColumn(key, F.lit(value)), parent, key)
+            return rows or _overwrite(table.limit(0), path, (), "static")
+    with ready_to_replace(table, path) as ready:
+        return _overwrite(ready, path, folders, "static")
 
 
 def replace_folders(rows: DataFrame, path: str, *folders: str) -> int:
@@ -36,7 +61,8 @@ def replace_folders(rows: DataFrame, path: str, *folders: str) -> int:
 
 def replace_csv(table: DataFrame, path: str) -> None:
     """Replace a folder of UTF-8 CSV files, each with a header. Null and '' are an empty cell."""
-    table.write.mode("overwrite").options(**CSV_DIALECT, emptyValue="").csv(path)
+    with ready_to_replace(table, path) as ready:
+        ready.write.mode("overwrite").options(**CSV_DIALECT, emptyValue="").csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

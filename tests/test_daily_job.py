@@ -4,6 +4,8 @@ import json
 from datetime import UTC, date, datetime, timedelta, timezone
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from tallylake import (
     CsvOptions,
@@ -20,7 +22,7 @@ from tallylake.plans import bronze, gold, inventory, publish, silver, views
 from tallylake.plans.lake import parquet_path
 from tallylake.plans.refresh import Run, ingest_backlog, refresh_backlog
 from tallylake.sinks.files import replace_table
-from tallylake.storage import read_table
+from tallylake.storage import list_names, read_table, scratch_folder
 from tests.support import in_order, rows
 
 ORDERS = '''\
@@ -177,6 +179,23 @@ def test_bronze_keeps_extra_order_columns_and_is_stamped_in_utc(spark, tmp_path,
     assert catalogue.columns == ["ProductID", "ProductName", "Price", *stamp]
 
 
+def test_extra_columns_whose_names_clash_are_all_kept(spark, tmp_path, lake):
+    header = "OrderDate,Note,note,customerid,price,Note,,OrderDate"
+    orders, _ = deliver(tmp_path, f"{header}\n2024-01-01,a,b,c,d,NA,f,g\n")
+    bronze.ingest_orders(spark, orders, lake.bronze_orders, MONDAY)
+    bronze.ingest_orders(spark, deliver(tmp_path)[0], lake.bronze_orders, TUESDAY)
+
+    stored = Snapshots(spark, lake.bronze_orders).read(MONDAY.date())
+    assert stored.columns[5:9] == ["Note", "note_2", "customerid_2", "price"]
+    cells = inventory.extra_column_inventory(spark, lake)
+    assert rows(cells, "value", "column_name", "occurrence") == [
+        (None, "Note", 2),
+        *zip("abcd", ["Note", "note", "customerid", "price"], [1] * 4),
+        ("f", "", 1),
+        ("g", "OrderDate", 2),
+    ]
+
+
 def test_extra_order_columns_of_any_name_do_not_reach_silver(spark, tmp_path, lake):
     orders = ORDERS.replace("products\n", "products,State,Price,Quantity,position\n", 1)
     refresh(spark, *deliver(tmp_path, orders), lake, publish=False)
@@ -215,6 +234,7 @@ def test_the_dashboard_serves_the_last_run_that_succeeded(spark, tmp_path, lake)
         {"orders": ""},
         {},
         {"orders": ORDERS + "1,1,2024-01-01,1,[5]\n"},
+        {"orders": ORDERS + f"1,1,2024-01-01,1,[{{'Quantity': {2**63 - 1}}}]\n"},
         {"products": None},
     ]
     runs = [
@@ -225,7 +245,38 @@ def test_the_dashboard_serves_the_last_run_that_succeeded(spark, tmp_path, lake)
         (0, "refused", None, None, None, None),
         (1, "published", 1, 4, 79.75, 31),
         (2, "stopped", 1, 4, 79.75, 31),
-        (3, "published", 3, 4, 0.0, 31),
+        (3, "failed", 1, 4, 79.75, 31),
+        (4, "published", 4, 4, 0.0, 31),
+    ]
+
+
+def test_a_failed_write_in_any_stage_leaves_all_copies_and_no_scratch(spark, tmp_path, lake):
+    outlet = Outlet.in_catalog(lake.output, "failing")
+    refresh(spark, *deliver(tmp_path), lake, outlet)
+    unpriced = deliver(tmp_path / "next", products=None)
+    scratch = f"{scratch_folder(spark, 'probe').rpartition('/')[0]}/*"
+    scratch_before = list_names(spark, scratch)
+
+    def assert_served(expected):
+        for copies in publish.read_published(spark, outlet).values():
+            assert {name: rows(copies[name]) for name in expected} == expected
+
+    writers = {silver: "replace_table", gold: "replace_table", publish: "replace_csv"}
+    for stage, name in writers.items():
+        write = getattr(stage, name)
+        lost = F.expr("if(spark_partition_id() >= 0, raise_error('made-up failure'), true)")
+        with pytest.MonkeyPatch.context() as patch, pytest.raises(PySparkException):
+            patch.setattr(stage, name, lambda table, path: write(table.where(lost), path))
+            refresh(spark, *unpriced, lake, outlet)
+        assert_served(GOLD)
+        assert silver_totals(spark, lake)[0] == 10 and gold.read_gold(spark, lake.gold)
+
+    refresh(spark, *unpriced, lake, outlet)
+    assert_served({"sales_by_year": [(2023, 0.0, 5), (2024, 0.0, 26)]})
+    assert not [
+        name
+        for name in set(list_names(spark, scratch)) - set(scratch_before)
+        if list_names(spark, f"{scratch[:-1]}{name}/*/*.parquet")
     ]
 
 
@@ -276,6 +327,10 @@ def test_text_ids_and_another_date_format(spark, tmp_path, lake):
     line = (1, datetime(2021, 3, 4), "K-9", "T1", "Tea", 2, 1.5, 3)
     assert rows(read_table(spark, lake.silver)) == [line]
 
+    no_catalogue = Snapshots(spark, f"{tmp_path}/absent")
+    silver.build_silver(Snapshots(spark, lake.bronze_orders), no_catalogue, lake.silver)
+    assert rows(read_table(spark, lake.silver)) == [(*line[:4], "", 2, 0, 0)]
+
 
 def test_one_month_can_be_replaced_alone(spark, finished, tmp_path):
     lines, path = read_table(spark, finished[0].silver), str(tmp_path)

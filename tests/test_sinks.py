@@ -7,10 +7,11 @@ from datetime import date
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from tallylake import CatalogDatabase, JdbcDatabase
 from tallylake.operators.frames import local_table
-from tallylake.sinks.files import read_csv, replace_csv
+from tallylake.sinks.files import read_csv, replace_csv, replace_table
 from tallylake.sinks.revised_table import RevisedTable
 from tests.made_up_data import BROKEN_NAMES, NAMES
 from tests.support import rows
@@ -51,6 +52,24 @@ def test_a_sql_table_holds_the_last_load_only(spark, products, tmp_path, kind):
     assert rows(stored) == rows(products)
 
 
+@pytest.mark.parametrize("name", ["numbers", "table=numbers"])
+def test_a_table_outlasts_a_failed_write_and_can_be_replaced_from_itself(spark, tmp_path, name):
+    path = f"{tmp_path}/{name}"
+    replace_table(spark.range(2), path)
+    with pytest.raises(PySparkException):
+        replace_table(spark.range(9).selectExpr("if(id = 8, raise_error('lost'), id) AS id"), path)
+    assert replace_table(spark.read.parquet(path).selectExpr("id + 5 AS id"), path) == 2
+    assert rows(spark.read.parquet(path)) == [(5,), (6,)]
+    assert replace_table(spark.range(0), path) == 0 and rows(spark.read.parquet(path)) == []
+
+
+def test_a_jdbc_table_is_read_by_several_tasks(spark):
+    database = JdbcDatabase("jdbc:derby:memory:ranges;create=true", connections=4)
+    database.replace("orders", spark.range(100).toDF("OrderID"))
+    sizes = database.read(spark, "orders").groupBy(F.spark_partition_id()).count()
+    assert [size < 30 for (size,) in rows(sizes, "count")] == [True] * 4
+
+
 def test_a_relative_database_location_is_relative_to_the_working_folder(products, tmp_path):
     CatalogDatabase("relative", os.path.relpath(tmp_path)).replace("products", products)
     assert list(tmp_path.glob("products/*.parquet"))
