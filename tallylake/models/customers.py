@@ -9,11 +9,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.functions.dates import day_of
+from tallylake.functions.windows import rolling_median
 from tallylake.operators.baskets import order_count
 from tallylake.storage import materialize_and_measure
 
 _SEGMENT_FEATURES = ("log1p(recency_days)", "log1p(orders)", "log1p(greatest(revenue, 0))")
 
+# The visits of one day count at most as much as those of this many usual days.
+MAX_DAY_WEIGHT = 2
+
 # A visit is a day with orders, so that resent orders do not make a customer look busier.
 _REPEAT_FEATURES = (
     "log1p(silent_days)",
@@ -60,20 +64,37 @@ def segments(sales: DataFrame, count: int = 5, seed: int = 42) -> DataFrame:
     return model.transform(points).select(*customers.columns, segment.alias("segment"))
 
 
+def _weighted(visits: DataFrame, cutoff: date) -> DataFrame:
+    """Add each visit's ``weight``. A day on which everybody orders says little about anyone.
+
+    So the visits of a day up to ``cutoff`` weigh no more than those of a few usual days together.
+    """
+    nearby = "ORDER BY unix_date(date) RANGE BETWEEN 28 PRECEDING AND 28 FOLLOWING"
+    weight = f"least({MAX_DAY_WEIGHT} * {rolling_median('count', nearby)} / count, 1) AS weight"
+    # One row per calendar day.
+    days = visits.where(F.col("date") <= cutoff).groupBy("date").count().selectExpr("date", weight)
+    return visits.join(F.broadcast(days), "date", "left").fillna({"weight": 1})
+
+
 def _customers_as_of(visits: DataFrame, cutoff: date, days: int) -> DataFrame:
     """The ``features`` known on ``cutoff``, and whether an order followed within ``days``."""
-    known = "FILTER (WHERE age >= 0)"
+    known, telling = "FILTER (WHERE age >= 0)", "FILTER (WHERE age >= 0 AND weight >= 0.5)"
+
+    def weight_between(youngest: int, oldest: int) -> str:
+        return f"sum(if(age BETWEEN {youngest} AND {oldest}, weight, 0))"
+
     history = (
         visits.withColumn("age", F.datediff(F.lit(cutoff), "date"))
         .groupBy("CustomerID")
         .agg(
             F.expr(f"sum(orders) {known} AS past_orders"),
-            F.expr(f"min(age) {known} AS silent_days"),
-            F.expr(f"max(age) {known} AS known_days"),
-            F.expr("count_if(age >= 0) AS visits"),
-            F.expr(f"count_if(age BETWEEN 0 AND {days - 1}) AS recent_visits"),
-            F.expr("count_if(age BETWEEN 0 AND 364) AS visits_in_year"),
+            F.expr(f"coalesce(min(age) {telling}, min(age) {known}) AS silent_days"),
+            F.expr(f"coalesce(max(age) {telling}, max(age) {known}) AS known_days"),
+            F.expr(f"sum(weight) {known} AS visits"),
+            F.expr(f"{weight_between(0, days - 1)} AS recent_visits"),
+            F.expr(f"{weight_between(0, 364)} AS visits_in_year"),
             F.expr(f"any(age BETWEEN {-days} AND -1) AS ordered_again"),
+            F.expr(f"least({weight_between(-days, -1)}, 1) AS label"),
         )
         .where("past_orders IS NOT NULL")
     )
@@ -89,12 +110,10 @@ def repeat_purchase(items: DataFrame, days: int = 90) -> DataFrame:
     stored, measured = materialize_and_measure(
         items.groupBy("CustomerID", day_of()).agg(order_count()), "visits", today="max(date)"
     )
-    visits = stored.where("CustomerID IS NOT NULL")
     cutoff = (measured["today"] or date.max) - timedelta(days=days)
+    visits = _weighted(stored.where("CustomerID IS NOT NULL"), cutoff)
     training, outcomes = materialize_and_measure(
-        _customers_as_of(visits, cutoff - timedelta(days=days), days).selectExpr(
-            "features", "double(ordered_again) AS label"
-        ),
+        _customers_as_of(visits, cutoff - timedelta(days=days), days).select("features", "label"),
         "training",
         customers="count(*)",
         returned="count_if(label = 1)",

@@ -1,12 +1,18 @@
-"""Forecasts of daily revenue and of monthly demand, each shown beside a period it has not seen."""
+"""Forecasts of daily revenue and of monthly demand, each shown beside a period it has not seen.
+
+A period whose sales exceed the median of its neighbours by a share *e* is trusted with the weight
+exp(-e²). A one-off peak thus hardly moves a fit, while lasting growth raises the median too and
+counts in full.
+"""
 
 import math
-from statistics import median_high
+from statistics import median_low
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.functions.dates import month_number_of
+from tallylake.functions.windows import rolling_median
 from tallylake.reports.periods import fill_calendar
 from tallylake.storage import materialize
 
@@ -15,22 +21,26 @@ PATTERN_HALF_LIFE_DAYS = 182
 TREND_HALF_LIFE_DAYS = 56
 # A month's demand counts this much of the following month's.
 MONTHLY_DECAY = 0.85
-# A day or month with more than this many times the sales of a normal one is a one-off peak.
-PEAK_FACTOR = 2
 
 
 def daily_revenue(daily: DataFrame, horizon: int = 28) -> DataFrame:
     """The ``forecast`` and ``actual`` revenue of the last ``horizon`` days and of as many to come.
 
     The model is a straight trend times a factor for the day of the week, fitted by least squares
-    with more weight on recent days and none on one-off peaks. It is fitted twice: once without the
+    with more weight on recent days and less on one-off peaks. It is fitted twice: once without the
     last ``horizon`` days to test it on them, and once with them. A series shorter than two
     horizons gives no rows.
     """
     series = fill_calendar(daily).selectExpr(
         "date AS day", "revenue", "max(date) OVER () AS last_day", "count(*) OVER () AS days"
     )
-    busy_day = "percentile(if(x <= 0 AND actual > 0, actual, NULL), 0.9) OVER (PARTITION BY origin)"
+
+    def median(within: str, days: int) -> str:
+        near = f"ORDER BY x RANGE BETWEEN {days} PRECEDING AND {days} FOLLOWING"
+        seen = "if(x <= 0, nullif(abs(actual), 0), NULL)"
+        return rolling_median(seen, f"PARTITION BY {within} {near}")
+
+    usual = f"greatest({median('origin, dayofweek(date)', 28)}, {median('origin', 14)})"
     extended = (
         series.where(F.col("days") >= 2 * horizon)
         .selectExpr("*", f"explode(sequence(day, day + if(day = last_day, {horizon}, 0))) AS date")
@@ -40,12 +50,12 @@ def daily_revenue(daily: DataFrame, horizon: int = 28) -> DataFrame:
             f"explode(array(last_day - {horizon}, last_day)) AS origin",
         )
         .selectExpr("*", "datediff(date, origin) AS x")
-        .selectExpr("*", f"x <= 0 AND abs(actual) <= {PEAK_FACTOR} * {busy_day} AS seen")
+        .selectExpr("*", f"exp(-pow(greatest(abs(actual) / {usual} - 1, 0), 2)) AS trust")
     )
 
     def mean(value: str, weight: str, within: str = "origin") -> str:
         """SQL for a weighted mean over the days that a fit sees, none after its origin."""
-        seen = f"if(seen, {weight}, NULL)"
+        seen = f"if(x <= 0, trust * {weight}, NULL)"
         over = f"OVER (PARTITION BY {within})"
         return f"try_divide(sum({seen} * {value}) {over}, sum({seen}) {over})"
 
@@ -71,22 +81,24 @@ def daily_revenue(daily: DataFrame, horizon: int = 28) -> DataFrame:
 
 
 def _month_weights(volumes: dict[int, int]) -> dict[int, float]:
-    """Fading weights under which the normal months' ``volumes`` add up to the latest of them."""
-    if not volumes:
-        return {}
+    """Fading weights under which the months' ``volumes`` add up to the latest level of demand."""
     months = sorted(volumes)
-    usual = median_high(volumes[month] for month in months[-12:])
-    normal = [month for month in months if volumes[month] <= PEAK_FACTOR * usual]
-    fading = {month: MONTHLY_DECAY ** (normal[-1] - month) for month in normal}
-    scale = volumes[normal[-1]] / sum(fading[month] * volumes[month] for month in normal)
-    return {month: scale * fading[month] for month in normal}
+    weights = {}
+    for place, month in enumerate(months):
+        first = max(min(place - 1, len(months) - 3), 0)
+        usual = median_low(volumes[neighbour] for neighbour in months[first : first + 3])
+        trust = math.exp(-(max(volumes[month] / usual - 1, 0) ** 2))
+        weights[month] = trust * MONTHLY_DECAY ** (months[-1] - month)
+        level = usual + trust * (volumes[month] - usual)
+    total = sum(weight * volumes[month] for month, weight in weights.items())
+    return {month: weight * level / total for month, weight in weights.items()}
 
 
 def product_demand(items: DataFrame) -> DataFrame:
     """Each product's quantity in the latest month, forecast from the months before it.
 
     How often a product is ordered and how much at a time are smoothed separately, as suits sparse
-    demand. Its share of all items is applied to the volume of the last normal month, which carries
+    demand. Its share of all items is applied to the latest level of all demand, which carries
     growth and season. The forecast is the median outcome, which has the least absolute error, so
     it is 0 for a product that more likely than not will not sell.
     """

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from tallylake.models import anomalies, customers, forecasts, prices, queries
 from tallylake.operators.frames import local_table
 from tallylake.operators.lines import item_sales
+from tallylake.operators.sales import by_day
+from tallylake.reports.periods import fill_calendar
 from tallylake.sources import tables
 from tests import made_up_data
 from tests.support import assert_close, assert_matches_sql, basket, exact, rows
@@ -92,6 +94,28 @@ def test_product_demand_sees_neither_the_test_month_nor_a_peak(spark):
     assert_close(forecast(after_peak), forecast([(None, april, 1)]))
 
 
+@pytest.mark.parametrize(
+    ("period", "copies"),
+    [("2024-10-01 2024-12-31", 2), ("2024-10-01 2024-12-31", 3), ("2024-11-20 2024-11-20", 200)],
+)
+def test_both_forecasts_follow_lasting_growth_but_not_one_spike(spark, sample_data, period, copies):
+    busy = F.to_date("OrderDate").between(*map(date.fromisoformat, period.split()))
+    repeats = F.explode(F.sequence(F.lit(1), F.when(busy, copies).otherwise(1)))
+    sales = tables.sales(spark, sample_data).select("*", repeats)
+
+    daily = by_day(sales)
+    series = fill_calendar(daily).orderBy("date").toPandas()["revenue"].to_numpy(float)
+    days = forecasts.daily_revenue(daily).toPandas()
+    baseline = np.abs(series[-28:] - series[-56:-28].mean()).mean()
+    assert (days["forecast"] - days["actual"]).abs().mean() < 0.7 * baseline
+
+    demand = forecasts.product_demand(tables.items(spark, sample_data).select("*", repeats))
+    guesses = ("forecast_quantity", "previous_quantity", "0")
+    errors = [f"sum(abs({guess} - actual_quantity))" for guess in guesses]
+    model, *baselines = demand.selectExpr(*errors).first()
+    assert model < 0.9 * min(baselines)
+
+
 def test_recommendations_are_new_and_beat_the_most_popular_products(spark, sample_data):
     bought = exact(
         sample_data,
@@ -152,6 +176,17 @@ def test_repeat_purchases_are_told_apart(spark, sample_data):
     assert ((chance - outcome) ** 2).mean() < 0.6 * outcome.var()
 
 
+@pytest.mark.parametrize("hot_day", ["2023-06-15", "2024-06-15", "2024-08-15"])
+def test_repeat_purchases_are_told_apart_with_a_third_of_orders_on_one_day(
+    spark, sample_data, hot_day
+):
+    moved = f"if(pmod(hash(file_name, line_no), 3) = 0, TIMESTAMP_NTZ '{hot_day}', OrderDate)"
+    items = tables.items(spark, sample_data).withColumn("OrderDate", F.expr(moved))
+    table = customers.repeat_purchase(items).toPandas()
+    chance, outcome = table["probability"].to_numpy(), table["ordered_again"].to_numpy()
+    assert (chance[outcome, None] > chance[~outcome]).mean() > 0.85
+
+
 def test_repeat_purchase_learns_nothing_after_the_cutoff(spark, small_data):
     items = tables.items(spark, small_data)
     last = items.selectExpr("date(max(OrderDate))").first()[0]
@@ -188,3 +223,20 @@ def test_mistyped_quantities_score_highest(spark, sample_data):
     errors = set(rows(sales.where(slip), "OrderID"))
     top = anomalies.unusual_orders(spoiled).orderBy(F.desc("score")).limit(200)
     assert len(errors & set(rows(top, "OrderID"))) >= 0.95 * len(errors) > 0
+
+
+def test_a_wrong_price_and_a_strange_mix_score_highest_for_their_own_reasons(spark):
+    # Made-up orders: each customer takes the same three products, but for two entry errors.
+    items = [
+        (order, order % 10, datetime(2024, 1, 1), product, 10.0 * count, count)
+        for order in range(400)
+        for product, count in enumerate([2, 3, 4 + order % 3])
+    ]
+    items += [(7, 7, datetime(2024, 1, 1), 0, 20_000.0, 2)]
+    items += [(8, 8, datetime(2024, 1, 1), product, 0.5, 1) for product in range(100, 109)]
+    schema = (
+        "OrderID long, CustomerID long, OrderDate timestamp_ntz, ProductID long, revenue double, "
+        "quantity long"
+    )
+    scored = anomalies.unusual_orders(local_table(spark, items, schema))
+    assert rows(scored.where("score > 3"), "OrderID", "reason") == [(7, "value"), (8, "mix")]
