@@ -4,25 +4,34 @@ Two ranges can only be similar if their rarest products overlap, so customers ar
 alone, and the best sellers that everybody buys pair nobody up. This is prefix filtering (Xiao,
 Wang, Lin and Yu, "Efficient similarity joins for near duplicate detection", 2008); it misses no
 pair. A range is never gathered into one row, so it may be of any size.
+
+Where customers far outnumber products, even the rarest product has a crowd of buyers. Those are
+matched on combinations of two, three or more products instead, which is just as exact: the n-th
+product that two similar ranges share lies at most n - 1 places beyond their prefixes.
 """
 
+import math
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallylake.operators.frames import union_all
 from tallylake.operators.hot_keys import lookup
 from tallylake.operators.running import SUM, running
 from tallylake.operators.sizing import tasks_for
-from tallylake.storage import materialize
+from tallylake.storage import Workspace, materialize, workspace
 
 # Each product added to the prefixes lets one more match be demanded, which weeds out chance ones.
 EXTRA_PRODUCTS = 2
-# Prefixes are not lengthened by products with more buyers than this.
-CROWDED_BUYERS = 1_000
+# A product with more buyers than this is matched in combination with others, if that pays.
+CROWDED_BUYERS = 200
 # A range with more products than this is put in order by several tasks.
 LARGE_RANGE = 100_000
 
+_PAIR = ["a", "b", "size_a", "size_b"]
+_PLACE = ["CustomerID", "place"]
+
 
 def _at_least(share: Fraction, size: str) -> str:
     """SQL for the least whole number that is ``share`` of ``size`` or more."""
@@ -40,9 +49,10 @@ def _rarest_first(items: DataFrame, min_products: int) -> DataFrame:
     )
     sizes = materialize(sizes.where(f"size >= {min_products}"), "range-sizes")
     # Any fixed order is correct. This one follows popularity and can be cut into even bands.
+    popularity = f"floor(8 * log2(buyers)) + int(buyers > {CROWDED_BUYERS})"
     banded = (
         lookup(rated, sizes, ["CustomerID"], "inner")
-        .selectExpr("*", "floor(8 * log2(buyers)) * 1024 + pmod(hash(ProductID), 1024) AS rating")
+        .selectExpr("*", f"({popularity}) * 1024 + pmod(hash(ProductID), 1024) AS rating")
         .selectExpr("*", f"if(size > {LARGE_RANGE}, rating, 0) AS band")
     )
     placed = running(banded, {"place": "1"}, SUM, ["band"], ["rating", "ProductID"], ["CustomerID"])
@@ -50,47 +60,128 @@ def _rarest_first(items: DataFrame, min_products: int) -> DataFrame:
     return materialize(ordered, "ordered-ranges")
 
 
-def _prefixes(ranges: DataFrame, shared: Fraction, side: str) -> DataFrame:
-    """The first products of each range, of which a partner must have 1 + ``extra``.
+def _overlap(threshold: Fraction) -> Fraction:
+    """Similar ranges share at least this part of their two sizes added together."""
+    return threshold / (1 + threshold)
 
-    That holds for every partner that has at least the ``shared`` part of the whole range.
-    """
-    length = f"size - {_at_least(shared, 'size')} + 1"
-    extra = f"least(greatest(uncrowded - ({length}), 0), {EXTRA_PRODUCTS})"
-    return ranges.where(f"place <= {length} + {extra}").selectExpr(
-        "ProductID",
-        f"CustomerID AS {side}",
-        f"size AS size_{side}",
-        f"place AS place_{side}",
-        f"{extra} AS extra_{side}",
-    )
 
+def _prefix_length(threshold: Fraction, side: str) -> str:
+    """SQL for the places in which the smaller range, a, or the larger, b, has its first match."""
+    shared = 2 * _overlap(threshold) if side == "a" else threshold
+    return f"(size - {_at_least(shared, 'size')} + 1)"
 
-def similar_ranges(
-    items: DataFrame, threshold: Fraction = Fraction(1, 2), min_products: int = 10
-) -> DataFrame:
-    """All pairs of customers with ``min_products`` or more whose ranges are ``threshold`` alike."""
-    ranges = _rarest_first(items, min_products)
 
-    # Similar ranges share at least this part of their two sizes added together.
-    overlap = threshold / (1 + threshold)
-    needed = _at_least(overlap, "size_a + size_b")
-    smaller = _prefixes(ranges, 2 * overlap, "a").repartition(tasks_for(ranges), "a")
-    candidates = materialize(
-        lookup(smaller, _prefixes(ranges, threshold, "b"), ["ProductID"], "inner")
+def _paired(a: DataFrame, b: DataFrame, key: str, threshold: Fraction) -> DataFrame:
+    """Match the two sides on ``key``, keeping each pair one way round if its sizes allow it."""
+    return (
+        lookup(a.repartition(tasks_for(a), "a"), b, [key], "inner")
         .where("size_a < size_b OR size_a = size_b AND a < b")
         .where(f"size_a >= {_at_least(threshold, 'size_b')}")
-        .groupBy("a", "b", "size_a", "size_b", "extra_a", "extra_b")
+    )
+
+
+def _by_uncrowded_products(ranges: DataFrame, threshold: Fraction) -> DataFrame:
+    """The candidates whose first shared product is uncrowded, with their ``matches`` so far."""
+
+    def prefixes(side: str) -> DataFrame:
+        """The first products of each range, of which a partner must have 1 + ``extra``."""
+        length = _prefix_length(threshold, side)
+        extra = f"least(greatest(uncrowded - {length}, 0), {EXTRA_PRODUCTS})"
+        return ranges.where(f"place <= least({length} + {extra}, uncrowded)").selectExpr(
+            "ProductID",
+            f"CustomerID AS {side}",
+            f"size AS size_{side}",
+            f"place AS place_{side}",
+            f"{extra} AS extra_{side}",
+        )
+
+    needed = _at_least(_overlap(threshold), "size_a + size_b")
+    return (
+        _paired(prefixes("a"), prefixes("b"), "ProductID", threshold)
+        .groupBy(*_PAIR, "extra_a", "extra_b")
         .agg(
             F.expr("count(*) AS matches"),
             F.expr("max(place_a) AS last_a"),
             F.expr("max(place_b) AS last_b"),
         )
         .where(f"matches >= least(1 + extra_a, 1 + extra_b, {needed})")
-        .where(f"matches + least(size_a - last_a, size_b - last_b) >= {needed}"),
-        "candidates",
+        .where(f"matches + least(size_a - last_a, size_b - last_b) >= {needed}")
+        .select(*_PAIR, "matches", "last_a")
     )
 
+
+def _combinations(
+    ranges: DataFrame, threshold: Fraction, longest: int, work: Workspace
+) -> DataFrame:
+    """The ``key`` of each combination that starts with a crowded product of a prefix.
+
+    A product's combinations are lengthened for as long as that costs less than the pairs that they
+    make and at least halves those. Then the length that makes the fewest is used.
+    """
+    sides = ", ".join(f"'{side}', {_prefix_length(threshold, side)}" for side in "ab")
+    entries = (
+        ranges.selectExpr("*", f"stack(2, {sides}) AS (side, prefix)")
+        .where("place > uncrowded AND place <= prefix")
+        .selectExpr("*", "xxhash64(ProductID) AS key", "place AS first", "double('inf') AS pairs")
+    )
+    all_entries, all_costs = [], []
+    for length in range(1, longest + 1):
+        entries = work.store(entries.withColumn("length", F.lit(length)), "combinations")
+        costs, found = work.store_and_measure(
+            entries.groupBy("ProductID", "length", "key", F.expr("pairs AS before"))
+            .agg(
+                F.expr("double(count_if(side = 'a')) * (count_if(side = 'b') - 1) AS pairs"),
+                F.expr("sum(prefix + length - place) AS longer"),
+            )
+            .groupBy("ProductID", "length", "before")
+            .agg(
+                F.expr("sum(pairs) AS pairs"),
+                F.expr("sum(pairs) BETWEEN sum(longer) AND before / 2 AS go_on"),
+            ),
+            "costs",
+            go_on="any(go_on)",
+        )
+        all_entries.append(entries)
+        all_costs.append(costs)
+        if not found["go_on"]:
+            break
+        growing = costs.where("go_on").select("ProductID", "pairs")
+        entries = (
+            lookup(entries.drop("pairs"), growing, ["ProductID"], "inner")
+            .withColumn("place", F.expr("explode(sequence(place + 1, prefix + length))"))
+            .join(ranges.selectExpr("CustomerID", "place", "ProductID AS next"), _PLACE)
+            .withColumn("key", F.xxhash64("key", "next"))
+            .drop("next")
+        )
+    best = union_all(all_costs).groupBy("ProductID").agg(F.expr("min_by(length, pairs) AS length"))
+    return lookup(union_all(all_entries), best, ["ProductID", "length"], "left_semi")
+
+
+def _by_crowded_products(combinations: DataFrame, threshold: Fraction) -> DataFrame:
+    """The candidates that share a combination, with its first product as their one match."""
+    a, b = (combinations.where(F.col("side") == side) for side in "ab")
+    a = a.selectExpr("key", "CustomerID AS a", "size AS size_a", "first AS last_a")
+    b = b.selectExpr("key", "CustomerID AS b", "size AS size_b")
+    return _paired(a, b, "key", threshold).selectExpr(*_PAIR, "1L AS matches", "last_a")
+
+
+def similar_ranges(
+    items: DataFrame, threshold: Fraction = Fraction(1, 2), min_products: int = 10
+) -> DataFrame:
+    """All pairs of customers with ``min_products`` or more whose ranges are ``threshold`` alike."""
+    ranges = _rarest_first(items, min_products)
+    needed = _at_least(_overlap(threshold), "size_a + size_b")
+    always_shared = max(math.ceil(2 * _overlap(threshold) * min_products), 1)
+    with workspace(items.sparkSession, "similar-ranges") as work:
+        combinations = _combinations(ranges, threshold, always_shared, work)
+        candidates = work.keep(
+            _by_uncrowded_products(ranges, threshold)
+            .union(_by_crowded_products(combinations, threshold))
+            .groupBy(*_PAIR)
+            .agg(F.expr("min_by(matches, last_a) AS matches"), F.expr("min(last_a) AS last_a")),
+            "candidates",
+        )
+
     # Products before the last match are counted already. The last match keeps each pair's row.
     products_of_a = ranges.selectExpr("CustomerID AS a", "ProductID", "place")
     products_of_b = ranges.selectExpr("CustomerID AS b", "ProductID")

@@ -67,3 +67,22 @@ def test_no_similar_pair_is_missed(spark, monkeypatch, threshold):
     ]
     found = similarity.similar_ranges(items, threshold, min_products=2)
     assert rows(found, "customer_a", "customer_b", "shared_products") == expected
+
+
+def test_customers_who_far_outnumber_the_products_are_not_all_paired(spark, monkeypatch):
+    # Customers 0 to 49 each have a twin. All other ranges are 20 random ones of 500 products.
+    items = spark.range(20_050 * 20).selectExpr(
+        "id div 20 AS CustomerID", "pmod(xxhash64(id % 400000), 500) AS ProductID"
+    )
+    matched, pair = [], similarity._paired
+
+    def counting(a, b, key, threshold):
+        sizes = a.groupBy(key).count().join(b.groupBy(key).count().toDF(key, "others"), key)
+        matched.append(sizes.selectExpr("sum(count * others)").first()[0] or 0)
+        return pair(a, b, key, threshold)
+
+    monkeypatch.setattr(similarity, "_paired", counting)
+    found = rows(similarity.similar_ranges(items), "customer_a", "customer_b", "similarity")
+    assert found == [(customer, 20_000 + customer, 1) for customer in range(50)]
+    # Matching on single products would give over 90 million rows.
+    assert sum(matched) < 6_000_000
