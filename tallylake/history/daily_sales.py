@@ -26,8 +26,11 @@ def merge_snapshot(
     shuffling an order. Only those days are priced again, and inserted, updated or deleted; all
     other rows are kept. A new ``catalogue_version`` changes every checksum.
 
-    ``changed_on`` is the last snapshot that inserted the day or changed one of its figures.
+    ``changed_on`` is the last snapshot that inserted the day or changed one of its figures. A
+    snapshot that is older than the last one merged is superseded, and changes nothing.
     """
+    if day.isoformat() < table.progress().get("snapshot", ""):
+        return
     stored = table.read()
     dated = orders.select("OrderID", "OrderDate", "products", day_of())
     basket_hash = F.xxhash64("products", F.lit(catalogue_version)).cast("decimal(20,0)")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallylake.functions.money import money_as_double
-from tallylake.history import changes, daily_sales, products, restatement
+from tallylake.history import changes, daily_sales, identity, products, restatement
 from tallylake.operators.frames import empty_table
 from tallylake.plans.silver import catalogue_of
 from tallylake.sinks.revised_table import RevisedTable
@@ -32,6 +32,16 @@ def compact_order_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, path)
 
 
+def track_order_identity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order of every snapshot, with an identity that survives renumbering and corrections."""
+    orders = tables.order_snapshots(spark, data_dir)
+    path = scratch_folder(spark, "identities")
+    for day in orders.dates:
+        identity.add_snapshot(orders.read(day), day, path)
+    nothing = empty_table(spark, identity.IDENTITIES)
+    return read_table(spark, path).select(nothing.columns) if orders.dates else nothing
+
+
 def price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's names and prices, with the dates between which they held."""
     return money_as_double(products.price_periods(tables.product_snapshots(spark, data_dir)))

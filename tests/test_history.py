@@ -1,13 +1,16 @@
 """The jobs that keep stored tables can be rerun, and touch only what they should."""
 
+import random
 from datetime import date, datetime
 from decimal import Decimal
 
-from tallylake import Snapshots
-from tallylake.history import daily_sales, products, restatement
+import pytest
+
+from tallylake import Lake, Snapshots
+from tallylake.history import daily_sales, erasure, identity, products, restatement
 from tallylake.operators.frames import local_table
-from tallylake.schemas import PRODUCT_CELLS, ddl
-from tallylake.sinks.files import replace_folders
+from tallylake.schemas import ORDER_CELLS, PRODUCT_CELLS, ddl
+from tallylake.sinks.files import replace_folders, replace_table
 from tallylake.sinks.revised_table import RevisedTable
 from tallylake.storage import read_table
 from tests.support import basket, rows
@@ -44,6 +47,7 @@ def test_daily_sales_follow_new_corrected_and_cancelled_orders(spark, tmp_path):
     expected = {1: (4, 10), 2: (14, 11), 5: (2, 11)}
     assert merge(11, book) == expected
     assert merge(11, book) == expected
+    assert merge(10, [(1, 2), (2, 1), (3, 1), (4, 1)]) == expected
     assert merge(12, [(3, 1), *reversed(book)]) == expected | {3: (2, 12)}
     assert merge(13, book, price=3) == {1: (6, 13), 2: (21, 13), 5: (3, 13)}
 
@@ -76,3 +80,62 @@ def test_a_backfill_for_some_days_replaces_only_those(spark, tmp_path):
     assert backfill(original, None) == [(day(5), 1), (day(6), 1), (day(7), 1)]
     corrected = {5: (1, 9), 6: (1, 9), 7: (1, None)}
     assert backfill(corrected, [day(6), day(7)]) == [(day(5), 1), (day(6), 9)]
+
+
+def follow_by_hand(earlier, book, taken):
+    """The identity and change of each order of ``book``, given (content, identity) of the last."""
+    found, left = {}, list(earlier)
+    for number, content in enumerate(book, 1):
+        if same := next((row for row in left if row[0] == content), None):
+            left.remove(same)
+            found[number] = (*same[1], "same")
+    rest = [(number, content) for number, content in enumerate(book, 1) if number not in found]
+
+    def corrects(a, b):
+        return [place for place in range(5) if a[place] != b[place]] in ([2], [4])
+
+    for number, content in rest:
+        sources = [row for row in left if corrects(row[0], content)]
+        alone = len(sources) == 1 and sum(corrects(sources[0][0], other) for _, other in rest) == 1
+        found[number] = (*sources[0][1], "corrected") if alone else (taken, number, "new")
+    return found
+
+
+def test_orders_keep_their_identity_through_renumbering_and_corrections(spark, tmp_path):
+    rng, earlier, expected = random.Random(7), [], []
+    for taken in (day(1), day(2), day(5)):
+        times = [datetime(2024, 1, 1, microsecond=n) for n in range(3)]
+        book = [
+            (rng.choice([None, *range(25)]), None, rng.choice(times), 1, rng.choice([None, *"ab"]))
+            for _ in range(90)
+        ]
+        numbered = [(700 * number, *content) for number, content in enumerate(book, 1)]
+        snapshot = local_table(spark, numbered, f"OrderID bigint, {ddl(ORDER_CELLS)}")
+        identity.add_snapshot(snapshot, taken, str(tmp_path))
+        found = follow_by_hand(earlier, book, taken)
+        earlier = [(content, found[number][:2]) for number, content in enumerate(book, 1)]
+        expected += [(taken, 700 * n, on, 700 * at, how) for n, (on, at, how) in found.items()]
+    identity.add_snapshot(snapshot, taken, str(tmp_path))
+    columns = "ingestion_date", "OrderID", "first_date", "first_order_id", "change"
+    assert rows(read_table(spark, str(tmp_path)), *columns) == sorted(expected)
+    assert {row[-1] for row in expected} == {"new", "same", "corrected"}
+
+
+def test_a_stopped_erasure_is_completed_by_the_next(spark, tmp_path, monkeypatch):
+    lake = Lake(str(tmp_path))
+    lapsed, retained = datetime(2023, 1, 1, 23), datetime(2023, 1, 2)
+    placed = [(1, 7, lapsed, "x", day(2)), (2, 8, retained, "y", day(2))]
+    schema = "OrderID int, CustomerID int, OrderDate timestamp_ntz, row string, ingestion_date date"
+    stored = local_table(spark, [*placed, (*placed[0][:4], day(1))], schema)
+    replace_folders(stored, lake.bronze_orders, "ingestion_date")
+    replace_table(local_table(spark, placed, schema), lake.silver)
+
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(erasure, "replace_folders", lambda *_: 1 / 0)
+        erasure.erase_lapsed_customers(spark, lake)
+    assert erasure.erase_lapsed_customers(spark, lake) == erasure.Erased(1, 2, 0)
+    assert erasure.erase_lapsed_customers(spark, lake) == erasure.Erased()
+    assert rows(read_table(spark, lake.silver), "CustomerID", "row") == [(None, "x"), (8, "y")]
+    bronze = read_table(spark, lake.bronze_orders)
+    assert rows(bronze, "CustomerID") == [(None,), (None,), (8,)]
+    assert rows(bronze.drop("CustomerID")) == rows(stored.drop("CustomerID"))
