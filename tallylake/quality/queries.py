@@ -3,9 +3,10 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tallylake.functions.money import money_as_double
-from tallylake.quality import catalogue, deliveries, orders
+from tallylake.quality import catalogue, deliveries, orders, profiles
 from tallylake.session import run_together
 from tallylake.sources import csv_lines, tables
 from tallylake.sources.snapshots import without_extras
@@ -31,6 +32,17 @@ def quarantine_bad_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, f"{folder}/quarantined")
 
 
+def profile_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a profile of every column of each delivery, with the columns that came or went."""
+    datasets = ("orders", "products")
+    reads = [partial(_archived, spark, data_dir, dataset) for dataset in datasets]
+    lines = dict(zip(datasets, run_together(spark, *reads)))
+    path = scratch_folder(spark, "profiles")
+    profiles.store_profiles(lines, tables.delivery_runs(spark, data_dir), path)
+    schema = StructType.fromDDL(profiles.PROFILES)
+    return spark.read.schema(schema).parquet(path).select(schema.names)
+
+
 def basket_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sound, empty, malformed and faulty baskets in each stored snapshot."""
     snapshots = tables.order_snapshots(spark, data_dir).read_all()
