@@ -7,11 +7,12 @@ a penalty for every switch. So a foreign sentence gets a span of its own and a l
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.llm.blocks import (
@@ -24,9 +25,9 @@ from tallylake.llm.blocks import (
     window_hashes,
     word_starts,
 )
-from tallylake.llm.columns import Input, document_key, valid_text
+from tallylake.llm.columns import Input, valid_text
+from tallylake.llm.sampling import hash_sample
 from tallylake.llm.scripts import SCRIPTS, script_numbers
-from tallylake.session import settings
 
 UNDETERMINED = "und"
 LONGEST_GRAM = 4
@@ -118,21 +119,17 @@ def fit_language_model(docs: DataFrame, docs_per_language: int = 1000) -> Langua
     examples. With nothing to learn from, the model has no languages.
     """
     rows = Input(docs, "doc_id", "text", "lang").rows
-    labelled = rows.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    labelled = labelled.select("lang", valid_text(), document_key().alias("document"))
-    by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("document.doc_id"), "document")
-    # Each task first keeps its own best, so that no language's documents meet in full.
-    limit = {"spark.sql.optimizer.windowGroupLimitThreshold": str(docs_per_language)}
-    with settings(docs.sparkSession, limit):
-        counts = (
-            labelled.withColumn("place", F.row_number().over(by_hash))
-            .where(F.col("place") <= docs_per_language)
-            .select("lang", "text")
-            .mapInArrow(_count_features, "lang string, feature bigint, n bigint")
-            .groupBy("lang", "feature")
-            .agg(F.sum("n").alias("n"))
-            .toArrow()
-        )
+    labelled = rows.where("lang IS NOT NULL").select("doc_id", "lang", "text")
+    key = F.coalesce("doc_id", F.xxhash64("text"))
+    counts = (
+        hash_sample(labelled, docs_per_language, key, per=F.col("lang"))
+        .where(F.col("text").rlike(r"\p{L}"))
+        .select("lang", valid_text())
+        .mapInArrow(_count_features, "lang string, feature bigint, n bigint")
+        .groupBy("lang", "feature")
+        .agg(F.sum("n").alias("n"))
+        .toArrow()
+    )
     languages, row = np.unique(counts["lang"].to_numpy(), return_inverse=True)
     table = np.zeros((len(languages), (1 << GRAM_BITS) + len(SCRIPTS)))
     table[row, counts["feature"].to_numpy()] = counts["n"].to_numpy()
@@ -155,23 +152,25 @@ def best_paths(
     """
     order = np.argsort(-counts, kind="stable")
     starts = offsets_of(counts)[order]
-    under_way = np.searchsorted(-counts[order], -np.arange(counts.max(initial=0))).tolist()
+    under_way = np.searchsorted(-counts[order], -np.arange(counts.max(initial=0)))
+    step, text = places(under_way)
+    position = starts[text] + step
+    words, bounds = words[position], offsets_of(under_way)
+
     totals = np.zeros((len(scores), len(counts)))
-    trail = []
-    for step, texts in enumerate(under_way):
-        current = totals[:, :texts]
+    switched, source = np.empty((len(scores), len(words)), bool), np.empty(len(words), np.intp)
+    for first, end in pairwise(bounds):
+        current = totals[:, : end - first]
         by_switching = current.max(axis=0) - penalty
-        trail.append((current < by_switching, current.argmax(axis=0)))
+        switched[:, first:end], source[first:end] = current < by_switching, current.argmax(axis=0)
         np.maximum(current, by_switching, out=current)
-        current += scores.take(words[starts[:texts] + step], axis=1)
-
-    path = np.empty(len(words), np.int32)
-    state, text = totals.argmax(axis=0), np.arange(len(counts))
-    while trail:
-        switched, source = trail.pop()
-        current = state[: len(source)]
-        path[starts[: len(source)] + len(trail)] = current
-        np.copyto(current, source, where=switched[current, text[: len(source)]])
+        current += scores.take(words[first:end], axis=1)
+
+    path, state = np.empty(len(words), np.int32), totals.argmax(axis=0)
+    for end, first in pairwise(bounds[::-1]):
+        current = state[: end - first]
+        path[position[first:end]] = current
+        np.copyto(current, source[first:end], where=switched[current, np.arange(first, end)])
     return path
 
 

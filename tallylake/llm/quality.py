@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tallylake.llm.columns import Input
 from tallylake.llm.decision_lists import DecisionList, learn_decision_list
+from tallylake.llm.sampling import hash_sample
 from tallylake.llm.text_statistics import FEATURES, with_statistics
 
 MIN_WORDS = 50
@@ -27,22 +28,15 @@ def fit_quality_rules(
     labels and labels without a document are ignored, and repeated rows count once. Without both
     good and bad examples, no rule is learned.
     """
-    in_hash_order = [F.xxhash64("doc_id"), "bad"]
-    chosen = (
-        Input(labels, "doc_id", "quality")
-        .rows.select("doc_id", (F.col("quality") == 0).alias("bad"))
-        .dropna()
-        .distinct()
-        .orderBy(*in_hash_order)
-        .limit(max_examples)
-    )
+    verdicts = Input(labels, "doc_id", "quality").rows.selectExpr("doc_id", "quality = 0 AS bad")
+    chosen = hash_sample(verdicts.dropna().distinct(), max_examples, F.col("doc_id"))
     labelled = Input(docs, "doc_id", "text").rows.join(F.broadcast(chosen), "doc_id")
     sample = (
         with_statistics(labelled)
         .where(~_base_failed())
         .select("doc_id", "bad", *FEATURES)
         .distinct()
-        .orderBy(*in_hash_order, *FEATURES)
+        .orderBy(F.hash("doc_id"), "bad", *FEATURES)
         .take(max_examples)
     )
     examples = {name: np.array([row[name] for row in sample]) for name in FEATURES}
