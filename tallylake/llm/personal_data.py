@@ -95,10 +95,10 @@ def _recurring_entities(exposed: DataFrame, policy: Policy, work: Workspace) ->
     return work.store(mentions.select("digest", "entity", "n_entity").distinct(), "mentions")
 
 
-def _disclosures(
+def _risky_terms(
     docs: DataFrame, exposed: DataFrame, mentions: DataFrame, policy: Policy, work: Workspace
 ) -> DataFrame:
-    """Each ``entity`` with each ``term`` that discloses too much of it."""
+    """Each text's ``digest`` with each ``term`` that discloses too much of one of its entities."""
     n_docs = docs.count()
 
     def discloses(together: Column) -> Column:
@@ -111,16 +111,16 @@ def _disclosures(
     frequencies = sift(docs.select(term), nearby, "term").groupBy("term")
     frequencies = frequencies.agg(F.count("*").alias("n_term"))
     frequencies = work.store(frequencies.where(F.col("n_term") >= policy.min_texts), "frequencies")
-    return (
-        lookup(nearby, frequencies, ["term"], "inner")
-        .join(mentions, "digest")
-        # Most terms are too common to disclose an entity even if they always came with it.
-        .where(discloses(F.col("n_entity")))
-        .groupBy("entity", "n_entity", "term", "n_term")
+    # Most terms are too common to disclose an entity even if they always came with it.
+    meetings = lookup(nearby, frequencies, ["term"], "inner").join(mentions, "digest")
+    meetings = work.store(meetings.where(discloses(F.col("n_entity"))), "meetings")
+    related = (
+        meetings.groupBy("entity", "n_entity", "term", "n_term")
         .agg(F.count("*").alias("n_texts"), F.sum("copies").alias("together"))
         .where((F.col("n_texts") >= policy.min_texts) & discloses(F.col("together")))
-        .select("entity", "term")
     )
+    risky = lookup(meetings, related, ["entity", "term"], "left_semi", spread_by=["digest"])
+    return risky.select("digest", "term").distinct()
 
 
 def _term_edits(texts: DataFrame, risky: DataFrame, policy: Policy) -> DataFrame:
@@ -156,14 +156,12 @@ def _all_edits(docs: DataFrame, policy: Policy, work: Workspace) -> DataFrame:
         lambda span: span.withField("value", F.format_string("[%s]", F.upper(span["kind"]))),
     )
     mentions = _recurring_entities(exposed, policy, work)
-    disclosures = work.store(_disclosures(docs, exposed, mentions, policy, work), "disclosures")
+    texts, risky = exposed, work.store(_risky_terms(docs, exposed, mentions, policy, work), "risky")
     if policy.everywhere:
         terms = docs.select("digest", F.explode(_terms(policy)).alias("term"))
-        terms = sift(terms, disclosures, "term")
-        texts, risky = docs, lookup(work.store(terms, "terms"), disclosures, ["term"], "left_semi")
-    else:
-        texts, risky = exposed, lookup(mentions, disclosures, ["entity"], "inner")
-    risky = work.store(risky.select("digest", "term").distinct(), "risky-terms")
+        terms = work.store(sift(terms, risky, "term").distinct(), "terms")
+        anywhere = lookup(terms, risky.select("term").distinct(), ["term"], "left_semi")
+        texts, risky = docs, work.store(anywhere, "risky")
     edits = exposed.select("digest", masks.cast(_EDITS).alias("edits"))
     edits = edits.union(_term_edits(texts, risky, policy)).groupBy("digest")
     return edits.agg(F.sort_array(F.flatten(F.collect_list("edits"))).alias("edits"))
