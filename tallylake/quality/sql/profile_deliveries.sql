@@ -2,6 +2,7 @@ WITH headers AS (
     SELECT run_id, run_ts, dataset, count(*) FILTER (is_record) AS records,
            list_distinct(flatten(list(header) FILTER (NOT is_record))) AS names
     FROM {{delivered_cells}} JOIN delivery_runs USING (run_id)
+    WHERE dataset IN ('orders', 'products')
     GROUP BY ALL
 ), followed AS (
     SELECT *, unnest(list_distinct(names || earlier)) AS column_name
