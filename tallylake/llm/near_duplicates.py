@@ -6,7 +6,7 @@ expanded into their pairs, as one group of copies may be a third of the corpus:
 1. Documents with the same shingles are represented by the first of them.
 2. Each member of a bucket is compared with its pivot, the member that shares the most keys with
    others. That joins nearly all of a group of copies, at linear cost.
-3. A bucket whose members now lie in one group is settled. From the others, documents drop out if
+3. A bucket whose members now lie in one group is settled. From a crowded one, documents drop out if
    too many of their shingles are theirs alone, like those that only quote a common passage.
 4. What is left outside a bucket's largest group probes the whole bucket, in tiles of bounded size.
 
@@ -22,7 +22,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.llm.blocks import bounded_slices, offsets_of, places, text_blocks
@@ -189,7 +189,7 @@ class _Search:
         sketched = self._with_both(stars, F.struct(*_SKETCH), "sketch")
         return sketched.mapInArrow(self.matcher.screen, "a bigint, b bigint")
 
-    def _with_both(self, pairs: DataFrame, value, name: str) -> DataFrame:
+    def _with_both(self, pairs: DataFrame, value: Column, name: str) -> DataFrame:
         """Stored ``pairs`` with a value from the profile of each side. Only ``a`` can be hot."""
         a, b = (
             self.profiles.select(F.col("doc_id").alias(side), value.alias(f"{side}_{name}"))
@@ -210,30 +210,40 @@ class _Search:
         return self.work.store_and_count(counted.where(similar).select("a", "b"), "links")
 
     def _unsettled(self, groups: DataFrame) -> DataFrame:
-        """The members of buckets that span several groups, if they can have a link there."""
-        members = self.buckets.join(groups, "doc_id", "left").selectExpr(
-            "key", "doc_id", "coalesce(component_id, doc_id) AS group"
+        """The members of the buckets that span several groups, with their ``group``."""
+        sizes = self.profiles.select("doc_id", "n_shingles").join(groups, "doc_id", "left")
+        members = self.buckets.join(sizes, "doc_id").selectExpr(
+            "key", "doc_id", "n_shingles", "coalesce(component_id, doc_id) AS group"
+        )
+        mixed = members.groupBy("key").agg(
+            F.expr("min(group) != max(group) AS mixed"),
+            F.expr(f"count(*) > {self.tile} AS crowded"),
+            F.expr("min(n_shingles) AS smallest"),
         )
-        mixed = members.groupBy("key").agg(F.expr("min(group) != max(group) AS mixed"))
         members = lookup(
-            members, mixed.where("mixed"), ["key"], "left_semi", lambda: key_sample(self.buckets)
+            members, mixed.where("mixed"), ["key"], "inner", lambda: key_sample(self.buckets)
         )
-        members = self.work.store(members, "unsettled")
-        profiles = self.profiles.join(members.select("doc_id").distinct(), "doc_id")
-        unique = (
-            profiles.select("doc_id", "n_shingles", F.explode("shingles").alias("shingle"))
+        members, found = self.work.store_and_measure(members, "unsettled", crowded="any(crowded)")
+        if found["crowded"]:
+            members = self._without_loners(members)
+        return members.select("key", "doc_id", "group")
+
+    def _without_loners(self, members: DataFrame) -> DataFrame:
+        """Take out of crowded buckets whoever has too many shingles to itself for a link there."""
+        crowd = members.where("crowded").select("doc_id").distinct()
+        own = (
+            self.profiles.join(crowd, "doc_id")
+            .select("doc_id", F.explode("shingles").alias("shingle"))
             .groupBy("shingle")
-            .agg(
-                F.count("*").alias("holders"),
-                F.min("doc_id").alias("doc_id"),
-                F.min("n_shingles").alias("n_shingles"),
-            )
+            .agg(F.count("*").alias("holders"), F.min("doc_id").alias("doc_id"))
             .where("holders = 1")
+            .groupBy("doc_id")
+            .agg(F.count("*").alias("own"))
         )
-        size = F.col("n_shingles")
-        loners = unique.groupBy("doc_id", size).count()
-        loners = loners.where(~self.matcher.reaches(size - F.col("count"), size))
-        return self.work.store(members.join(loners, "doc_id", "left_anti"), "unsettled")
+        most_shared = F.expr("n_shingles - coalesce(own, 0)")
+        least_union = F.col("n_shingles") + F.greatest(F.col("smallest") - most_shared, F.lit(0))
+        viable = ~F.col("crowded") | self.matcher.reaches(most_shared, least_union)
+        return self.work.store(members.join(own, "doc_id", "left").where(viable), "unsettled")
 
     def _probed_pairs(self, members: DataFrame) -> DataFrame:
         shapes = (

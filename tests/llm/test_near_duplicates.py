@@ -94,7 +94,7 @@ def test_large_groups_and_common_passages_are_not_expanded_into_pairs(spark, mon
         return stored, count
 
     monkeypatch.setattr(Workspace, "store_and_count", counting)
-    assert_exact(spark, texts)
+    assert_exact(spark, texts, tile=32)
     assert 300 <= sum(compared) < 1200
 
 
