@@ -23,18 +23,10 @@ def raw_cells(record: str) -> str:
 
 
 def unquoted(cell: str) -> str:
-    """The text that one of the ``raw_cells`` stands for."""
-    inside = f"substr({cell}, 2, length({cell}) - 2)"
-    # Text after the closing quote is rare, and stays as it is.
-    quoted, rest = (
-        rf"""regexp_extract({cell}, r'(?s)"((?:[^"]++|"")*+)"(.*)', {group})""" for group in (1, 2)
-    )
-    return f"""
-        CASE
-            WHEN NOT startswith({cell}, '"') THEN {cell}
-            WHEN {cell} RLIKE r'\\A{_QUOTED_RUNS}\\z' THEN replace({inside}, '""', '"')
-            ELSE concat(replace({quoted}, '""', '"'), {rest})
-        END"""
+    """The text that one of the ``raw_cells`` stands for. Text after a closing quote stays as is."""
+    # A doubled quote reads as the end of one quoted run and the start of the next.
+    runs_joined = rf"""regexp_replace({cell}, r'\G"([^"]*+)"(?=("?))', '$1$2')"""
+    return f"""if(startswith({cell}, '"'), {runs_joined}, {cell})"""
 
 
 def cell_texts(record: str) -> str:
