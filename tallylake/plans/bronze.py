@@ -94,7 +94,7 @@ def _stage_products(
     """Likewise the catalogue, which is None if no file came."""
     if path is None or not storage.exists(spark, path):
         return None, {}
-    with open_files(spark, path, options.multiline) as lines:
+    with open_files(spark, path, options.multiline, numbered=False) as lines:
         checked, found = storage.measured(
             checked_products(lines, options).drop("file_name", "line_text"),
             product_rows="count_if(is_record)",

@@ -89,13 +89,17 @@ def from_table(lines: DataFrame, by: Sequence[str] = ()) -> CsvLines:
 
 @contextmanager
 def open_files(
-    spark: SparkSession, path: str, multiline: bool = True, by: dict[str, str] | None = None
+    spark: SparkSession,
+    path: str,
+    multiline: bool = True,
+    by: dict[str, str] | None = None,
+    numbered: bool = True,
 ) -> Iterator[CsvLines]:
     """The file, folder or glob pattern at ``path``, for use within the block.
 
     Files are ordered by their paths. Lines may end in LF, CRLF or CR. With ``multiline`` off, every
     line is a record whatever its quotes. ``by`` gives the keys and types of ``key=value`` folders
-    under ``path`` that each hold a delivery.
+    under ``path`` that each hold a delivery. With ``numbered`` off, no ``record_no`` is prepared.
     """
     by = by or {}
     if not storage.exists(spark, path):
@@ -110,10 +114,22 @@ def open_files(
             "splits",
             parts="count(*)",
             tangled="any(tangled)",
+            unclosed="any(ends_open)",
+            open_header=f"any({ends_within_quotes('header')})",
         )
         if seen["tangled"]:
-            scanned, index = _untangle(quoting, index, seen["parts"], by, work)
+            tangled, plain = _set_tangled_apart(quoting, index, seen["parts"], work)
+            if seen["unclosed"]:
+                raise _unclosed_quote(tangled, index)
+            mended = _mended(tangled, scanned.columns)
+            if numbered or seen["open_header"]:
+                mended = work.store(mended, "mended")
+                summaries = _summaries(mended, by)
+                summaries = summaries.union(index.where("NOT tangled").select(summaries.columns))
+                index = work.store(_index(summaries, by), "splits")
+            scanned = plain.select(scanned.columns).union(mended)
         rows = _positioned(scanned, index, seen["parts"], by)
+        rows = rows if numbered else rows.drop("record_no")
         yield CsvLines(rows, _headers(index, by), seen["parts"], tuple(by))
 
 
@@ -238,45 +254,42 @@ def _follow_quotes(steps: DataFrame, in_order: str, at_first: str) -> DataFrame:
 
 def _with_quote_states(index: DataFrame, by: Sequence[str]) -> DataFrame:
     followed = _follow_quotes(index, _in_file(by), "false")
-    return followed.selectExpr("*", "opens OR open_before AS tangled")
+    ends_open = f"open_after AND lead(split) {_in_file(by)} IS NULL AS ends_open"
+    return followed.selectExpr("*", "opens OR open_before AS tangled", ends_open)
 
 
-def _untangle(
-    lines: DataFrame, index: DataFrame, n_parts: int, by: Sequence[str], work: Workspace
+def _set_tangled_apart(
+    lines: DataFrame, index: DataFrame, n_parts: int, work: Workspace
 ) -> tuple[DataFrame, DataFrame]:
-    """The lines with each record on its first line and its other lines empty, and their index."""
-    states = index.selectExpr("part", "tangled", "open_before AS starts_open")
+    """The lines of tangled splits, with the ``first_seq`` of their record, and all other lines."""
+    states = index.selectExpr("part", "tangled", "first_filled", "open_before AS starts_open")
     lines = _with_part_facts(lines, states, n_parts)
     in_split = "OVER (PARTITION BY part ORDER BY line_seq)"
     starts = "filled_seq IS NOT NULL AND NOT open_before"
+    recounted = f"if({starts}, first_filled - 1 + count_if({starts}) {in_split}, NULL)"
     tangled = _follow_quotes(lines.where("tangled"), in_split, "starts_open").withColumns(
         {
             "first_seq": F.expr(f"max(if({starts}, line_seq, NULL)) {in_split}"),
-            "filled_seq": F.expr(f"if({starts}, count_if({starts}) {in_split}, NULL)"),
+            "filled_seq": F.expr(recounted),
         }
     )
-    tangled = work.store(tangled, "tangled")
-    _refuse_unclosed_quotes(tangled, index)
+    return work.store(tangled, "tangled"), lines.where("tangled IS NOT TRUE")
 
-    columns = [*by, "path", "split", "part", "line_seq", "filled_seq", "raw"]
-    spans_lines = F.expr("open_before OR open_after")
-    records = _whole_records(tangled)
-    joined = tangled.where(spans_lines).drop("raw").join(records, "line_seq", "left")
-    mended = joined.fillna({"raw": ""}).select(columns)
-    mended = work.store(mended.union(tangled.where(~spans_lines).select(columns)), "mended")
-    summaries = _summaries(mended, by)
-    summaries = summaries.union(index.where("NOT tangled").select(summaries.columns))
-    plain = lines.where("tangled IS NOT TRUE").select(columns)
-    return plain.union(mended), work.store(_index(summaries, by), "splits")
-
-
-def _refuse_unclosed_quotes(tangled: DataFrame, index: DataFrame) -> None:
-    ends_open = "max_by(open_after, split) OVER (PARTITION BY path) AS ends_open"
-    unclosed = index.selectExpr("part", "line_shift", ends_open).where("ends_open")
+
+def _unclosed_quote(tangled: DataFrame, index: DataFrame) -> DeliveryRefused:
+    files = index.join(index.where("ends_open").select("path"), "path").select("part", "line_shift")
     starts = tangled.groupBy("path", "part").agg(F.max("first_seq").alias("seq")).dropna()
     last_start = f"max(struct({_FILE_NAME}, seq + line_shift))"
-    if place := starts.join(unclosed, "part").selectExpr(last_start).first()[0]:
-        raise DeliveryRefused("broken_quoting", "unmatched quote in {}, line {}".format(*place))
+    file_name, line_no = starts.join(files, "part").selectExpr(last_start).first()[0]
+    return DeliveryRefused("broken_quoting", f"unmatched quote in {file_name}, line {line_no}")
+
+
+def _mended(tangled: DataFrame, columns: list[str]) -> DataFrame:
+    """The same lines, with each record whole on its first line and its other lines empty."""
+    spans_lines = F.expr("open_before OR open_after")
+    joined = tangled.where(spans_lines).drop("raw")
+    joined = joined.join(_whole_records(tangled), "line_seq", "left").fillna({"raw": ""})
+    return joined.select(columns).union(tangled.where(~spans_lines).select(columns))
 
 
 def _whole_records(tangled: DataFrame) -> DataFrame:
