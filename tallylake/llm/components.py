@@ -46,7 +46,7 @@ def _local_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def _leaders(links: DataFrame, tasks: int, step: int) -> DataFrame:
     # xxhash64 permutes the longs, so no two nodes have the same rank.
-    ranked = links.repartition(tasks, "a", "b").withColumns(
+    ranked = links.repartition(tasks).withColumns(
         {f"{side}_rank": F.xxhash64(F.lit(step), side) for side in "ab"}
     )
     offers = ranked.mapInArrow(_local_leaders, "node bigint, leader bigint, rank bigint")
