@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tallylake.llm.columns import Input, let, once, running
 from tallylake.llm.identifiers import FORMS, SPANS, identifier_spans, matches
-from tallylake.llm.sieve import sift
+from tallylake.llm.sieve import attach, sift
 from tallylake.operators.hot_keys import lookup
 from tallylake.storage import Workspace, workspace
 
@@ -219,7 +219,7 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
         "edits", lambda edit: F.struct(*(edit[n].alias(n) for n in ("kind", "start", "end")))
     )
     return source.restore(
-        rows.join(edits, "digest", "left"),
+        attach(rows, edits, "digest"),
         text=F.when(untouched, F.col("text")).otherwise(_edited(F.col("text"), F.col("edits"))),
         spans=F.when(untouched, F.array()).otherwise(spans),
     )

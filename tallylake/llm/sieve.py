@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallylake.operators.sizing import fits_broadcast
+
 # The filter has at most this many rows of two longs, however many keys it holds.
 CELLS = 1 << 20
 
@@ -16,11 +18,25 @@ def _bits(key: str) -> Column:
     return F.expr(" | ".join(bits))
 
 
-def sift(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+def sift(rows: DataFrame, wanted: DataFrame, key: str, how: str = "left_semi") -> DataFrame:
     """All ``rows`` whose ``key``, a 64-bit hash, occurs in ``wanted``, and some of the others.
 
-    ``rows`` stay where they are. The more keys are wanted, the more of the others pass.
+    ``rows`` stay where they are. The more keys are wanted, the more of the others pass. With
+    ``how`` of ``left_anti``, the result is the rows that do not pass.
     """
     cells = wanted.groupBy(_cell(key).alias("_cell")).agg(F.bit_or(_bits(key)).alias("_bits"))
     present = F.col("_bits").bitwiseAND(_bits(key)) == _bits(key)
-    return rows.join(F.broadcast(cells), (_cell(key) == F.col("_cell")) & present, "left_semi")
+    return rows.join(F.broadcast(cells), (_cell(key) == F.col("_cell")) & present, how)
+
+
+def attach(rows: DataFrame, findings: DataFrame, on: str) -> DataFrame:
+    """A left join with stored ``findings`` on few of the wide ``rows``. The rest are not shuffled.
+
+    Unless the findings can be broadcast, that takes a second scan of ``rows``.
+    """
+    if fits_broadcast(findings):
+        return rows.join(F.broadcast(findings), on, "left")
+    hashed, wanted = (table.withColumn("_hash", F.xxhash64(on)) for table in (rows, findings))
+    joined = sift(hashed, wanted, "_hash").join(findings, on, "left")
+    others = sift(hashed, wanted, "_hash", "left_anti")
+    return joined.unionByName(others, allowMissingColumns=True).drop("_hash")
