@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.llm.columns import Input, document_key, once
-from tallylake.llm.sieve import sift
+from tallylake.llm.sieve import attach, sift
 from tallylake.operators.hot_keys import lookup
 from tallylake.storage import workspace
 
@@ -206,7 +206,7 @@ def flag_contamination(
         F.bool_or(F.col("n_verbatim") < F.col("n_matched")).alias("changed"),
     )
     return source.restore(
-        source.rows.withColumn("document", document_key()).join(found, "document", "left"),
+        attach(source.rows.withColumn("document", document_key()), found, "document"),
         contaminated=F.col("item_ids").isNotNull(),
         item_ids=F.coalesce("item_ids", F.array()),
         reparameterised=F.coalesce("changed", F.lit(False)),
@@ -218,5 +218,5 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows of ``docs`` that ``flag_contamination`` finds clean."""
     source = Input(docs, "doc_id", "text")
-    rows = source.rows.withColumn("document", document_key())
-    return source.restore(rows.join(matching.leaks(docs, benchmark), "document", "left_anti"))
+    flagged = flag_contamination(source.rows, benchmark, matching)
+    return source.restore(flagged.where("NOT contaminated"))

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.llm.columns import Input, once
-from tallylake.llm.sieve import sift
+from tallylake.llm.sieve import attach, sift
 from tallylake.operators.frames import literal_table
 from tallylake.operators.hot_keys import lookup
 from tallylake.storage import Workspace, materialize, workspace
@@ -175,7 +175,7 @@ def judge_urls(pages: DataFrame, site_rules: Sequence[SiteRule], mined: DataFram
     )
     by_mining = F.when(F.col("mined_rule").isNull(), ALLOW).otherwise(BLOCK)
     return source.restore(
-        rows.join(materialize(blocked, "blocked-urls"), "url", "left"),
+        attach(rows, materialize(blocked, "blocked-urls"), "url"),
         host=F.col("host"),
         path=F.col("path"),
         rule=F.col("site.name"),
