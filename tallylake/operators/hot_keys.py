@@ -48,6 +48,8 @@ def lookup(
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), on, how)
     hot = _HotKeys(sample() if sample else key_sample(rows), on)
+    if not hot.count:
+        return rows.join(table, on, how)
     return hot.salt(rows, spread_by).join(hot.copy(table), [*on, "_salt"], how).drop("_salt")
 
 
