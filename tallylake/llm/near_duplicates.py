@@ -230,7 +230,8 @@ class _Search:
 
     def _without_loners(self, members: DataFrame) -> DataFrame:
         """Take out of crowded buckets whoever has too many shingles to itself for a link there."""
-        crowd = members.where("crowded").select("doc_id").distinct()
+        crowded = members.where("crowded")
+        crowd = crowded.select("doc_id").distinct()
         own = (
             self.profiles.join(crowd, "doc_id")
             .select("doc_id", F.explode("shingles").alias("shingle"))
@@ -242,8 +243,9 @@ class _Search:
         )
         most_shared = F.expr("n_shingles - coalesce(own, 0)")
         least_union = F.col("n_shingles") + F.greatest(F.col("smallest") - most_shared, F.lit(0))
-        viable = ~F.col("crowded") | self.matcher.reaches(most_shared, least_union)
-        return self.work.store(members.join(own, "doc_id", "left").where(viable), "unsettled")
+        counted = crowded.join(crowd.join(own, "doc_id", "left"), "doc_id")
+        viable = counted.where(self.matcher.reaches(most_shared, least_union)).drop("own")
+        return members.where("NOT crowded").unionByName(self.work.store(viable, "crowds"))
 
     def _probed_pairs(self, members: DataFrame) -> DataFrame:
         shapes = (
