@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.llm.blocks import (
-    BLOCK_BYTES,
     offsets_of,
     places,
     split_words,
@@ -36,6 +35,8 @@ SMOOTHING = 0.1
 # A language is a candidate for a script in which it writes at least this share of its words.
 MIN_SCRIPT_SHARE = 0.02
 _RULED_OUT = -1e4
+# Spelling out a block's words takes some forty times the block's size in memory.
+_BLOCK_BYTES = 2 << 20
 _LABELS = (
     "lang_pred string, score double, lang_spans array<struct<start: int, end: int, lang: string>>"
 )
@@ -99,7 +100,7 @@ class LanguageModel:
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per block and language, the counts of the n-gram buckets, then those of the scripts."""
-    for block in text_blocks(batches):
+    for block in text_blocks(batches, _BLOCK_BYTES):
         for lang in block["lang"].unique():
             words, _ = split_words(block["text"].filter(pc.equal(block["lang"], lang)))
             spelling = _Spelling(words.dictionary)
@@ -235,7 +236,7 @@ def identify_languages(
     source = Input(docs, "text")
     if model.languages:
         shared = docs.sparkSession.sparkContext.broadcast(vars(model))
-        block_bytes = BLOCK_BYTES // max(len(model.languages) // 8, 1)
+        block_bytes = _BLOCK_BYTES // max(len(model.languages) // 16, 1)
 
         @F.arrow_udf(_LABELS)
         def label(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
