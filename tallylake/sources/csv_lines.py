@@ -113,7 +113,8 @@ def open_files(
             _with_quote_states(_index(_summaries(quoting, by, *_QUOTING_SUMMARY), by), by),
             "splits",
             parts="count(*)",
-            tangled="any(tangled)",
+            tangled="count_if(tangled)",
+            crossing="any(open_before)",
             unclosed="any(ends_open)",
             open_header=f"any({ends_within_quotes('header')})",
         )
@@ -121,13 +122,14 @@ def open_files(
             tangled, plain = _set_tangled_apart(quoting, index, seen["parts"], work)
             if seen["unclosed"]:
                 raise _unclosed_quote(tangled, index)
-            mended = _mended(tangled, scanned.columns)
+            mended = _mended(tangled, scanned.columns, seen["crossing"])
             if numbered or seen["open_header"]:
                 mended = work.store(mended, "mended")
                 summaries = _summaries(mended, by)
                 summaries = summaries.union(index.where("NOT tangled").select(summaries.columns))
                 index = work.store(_index(summaries, by), "splits")
-            scanned = plain.select(scanned.columns).union(mended)
+            all_tangled = seen["tangled"] == seen["parts"]
+            scanned = mended if all_tangled else plain.select(mended.columns).union(mended)
         rows = _positioned(scanned, index, seen["parts"], by)
         rows = rows if numbered else rows.drop("record_no")
         yield CsvLines(rows, _headers(index, by), seen["parts"], tuple(by))
@@ -284,27 +286,31 @@ def _unclosed_quote(tangled: DataFrame, index: DataFrame) -> DeliveryRefused:
     return DeliveryRefused("broken_quoting", f"unmatched quote in {file_name}, line {line_no}")
 
 
-def _mended(tangled: DataFrame, columns: list[str]) -> DataFrame:
-    """The same lines, with each record whole on its first line and its other lines empty."""
-    spans_lines = F.expr("open_before OR open_after")
-    joined = tangled.where(spans_lines).drop("raw")
-    joined = joined.join(_whole_records(tangled), "line_seq", "left").fillna({"raw": ""})
-    return joined.select(columns).union(tangled.where(~spans_lines).select(columns))
+def _mended(tangled: DataFrame, columns: list[str], crossing: bool) -> DataFrame:
+    """The same lines, with each record whole on its first line and its other lines empty.
+
+    ``crossing`` tells whether any record runs from one split into the next.
+    """
+    joined = "array_join(sort_array(collect_list(struct(split, line_seq, raw))).raw, '')"
+    whole = {name: f"max({name}) FILTER (WHERE NOT open_before)" for name in columns}
+    records = (
+        (_followed_across_splits(tangled) if crossing else tangled)
+        .where("open_before OR open_after")
+        .groupBy("first_seq")
+        .agg(*(F.expr(f"{value} AS {name}") for name, value in (whole | {"raw": joined}).items()))
+    )
+    emptied = ("if(open_before, '', raw) AS raw" if name == "raw" else name for name in columns)
+    others = tangled.where("open_before OR NOT open_after").selectExpr(*emptied)
+    return others.union(records.drop("first_seq"))
 
 
-def _whole_records(tangled: DataFrame) -> DataFrame:
-    """The ``raw`` text of each record that spans lines, by the ``line_seq`` of its first."""
+def _followed_across_splits(tangled: DataFrame) -> DataFrame:
+    """Fill in the ``first_seq`` of the lines whose record began in an earlier split."""
     earlier = "PARTITION BY path ORDER BY split ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     running_into_split = (
         tangled.groupBy("path", "split", "part")
         .agg(F.max("first_seq").alias("last_start"))
         .selectExpr("part", f"last(last_start, true) OVER ({earlier}) AS earlier_seq")
     )
-    pieces = "sort_array(collect_list(struct(split, line_seq, raw))).raw"
-    return (
-        tangled.where("open_before OR open_after")
-        .join(running_into_split, "part")
-        .groupBy(F.coalesce("first_seq", "earlier_seq"))
-        .agg(F.expr(f"array_join({pieces}, '')"))
-        .toDF("line_seq", "raw")
-    )
+    followed = tangled.join(running_into_split, "part")
+    return followed.withColumn("first_seq", F.coalesce("first_seq", "earlier_seq"))
