@@ -219,7 +219,7 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
         "edits", lambda edit: F.struct(*(edit[n].alias(n) for n in ("kind", "start", "end")))
     )
     return source.restore(
-        attach(rows, edits, "digest"),
+        attach(rows, edits, "digest", salted=True),
         text=F.when(untouched, F.col("text")).otherwise(_edited(F.col("text"), F.col("edits"))),
         spans=F.when(untouched, F.array()).otherwise(spans),
     )

@@ -1,8 +1,11 @@
 """A Bloom filter of fixed size, as a DataFrame, for thinning rows out before they are shuffled."""
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallylake.operators.hot_keys import lookup
 from tallylake.operators.sizing import fits_broadcast
 
 # The filter has at most this many rows of two longs, however many keys it holds.
@@ -29,14 +32,20 @@ def sift(rows: DataFrame, wanted: DataFrame, key: str, how: str = "left_semi") -
     return rows.join(F.broadcast(cells), (_cell(key) == F.col("_cell")) & present, how)
 
 
-def attach(rows: DataFrame, findings: DataFrame, on: str) -> DataFrame:
+def attach(rows: DataFrame, findings: DataFrame, on: str, salted: bool = False) -> DataFrame:
     """A left join with stored ``findings`` on few of the wide ``rows``. The rest are not shuffled.
 
-    Unless the findings can be broadcast, that takes a second scan of ``rows``.
+    Unless the findings can be broadcast, that takes a second scan of ``rows``. ``salted`` is for a
+    key that copies share: a third scan finds the hot ones, whose rows are spread by their content.
     """
     if fits_broadcast(findings):
         return rows.join(F.broadcast(findings), on, "left")
     hashed, wanted = (table.withColumn("_hash", F.xxhash64(on)) for table in (rows, findings))
-    joined = sift(hashed, wanted, "_hash").join(findings, on, "left")
+    passed = sift(hashed, wanted, "_hash")
+    if salted:
+        hashable = [name for name, kind in rows.dtypes if not re.search("map<|variant", kind)]
+        joined = lookup(passed, findings, [on], spread_by=hashable)
+    else:
+        joined = passed.join(findings, on, "left")
     others = sift(hashed, wanted, "_hash", "left_anti")
     return joined.unionByName(others, allowMissingColumns=True).drop("_hash")
