@@ -6,7 +6,7 @@ too (Liu, Hsu and Ma, "Integrating classification and association rule mining",
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from string import ascii_lowercase, ascii_uppercase
 from typing import NamedTuple
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tallylake.llm.columns import Input, once
 from tallylake.llm.sieve import attach, sift
-from tallylake.operators.frames import literal_table
+from tallylake.operators.frames import union_all
 from tallylake.operators.hot_keys import lookup
 from tallylake.storage import Workspace, materialize, workspace
 
@@ -82,41 +82,82 @@ class RuleMining:
     ``min_urls``        how many at least
     ``min_confidence``  share of the labelled URLs with them that must be blocked
     ``max_tokens``      tokens in a rule
-    ``mined_tokens``    a URL proposes combinations of this many of its tokens, the most telling.
-                        A long URL would otherwise have exponentially many. Support and confidence
-                        are counted, and rules are matched, on all tokens.
+    ``tree_tokens``     how many frequent tokens a URL may bring into the FP-tree, which lists
+                        combinations of every length. Longer URLs are mined level by level instead,
+                        so this affects the cost only.
     """
 
     min_support: float = 0.005
     min_urls: int = 10
     min_confidence: float = 0.9
     max_tokens: int = 3
-    mined_tokens: int = 12
+    tree_tokens: int = 12
+
+    def _by_level(self, baskets: DataFrame, floor: int, work: Workspace) -> Iterator[DataFrame]:
+        """The ``items`` that ``floor`` of the baskets have together, one more in each step."""
+        longer = """explode(transform(
+            filter(basket, item -> coalesce(item > array_max(items), true)),
+            item -> array_append(items, item))) AS items"""
+        held = baskets.selectExpr("url", "cast(array() AS array<bigint>) AS items")
+        for size in range(1, self.max_tokens + 1):
+            held = held.join(baskets, "url").selectExpr("url", longer)
+            frequent = held.groupBy("items").count().where(F.col("count") >= floor)
+            frequent = work.store(frequent.select("items"), "level")
+            yield frequent
+            if size < self.max_tokens:
+                held = work.store(lookup(held, frequent, ["items"], "left_semi"), "held")
+
+    def _itemsets(self, baskets: DataFrame, floor: int, work: Workspace) -> Iterator[DataFrame]:
+        """Tables that hold all ``items`` that ``floor`` of the baskets have together, and more.
+
+        The floor is divided between the short and the long baskets. What reaches all of it must
+        reach one of its parts.
+        """
+        is_long = f"size(basket) > {self.tree_tokens}"
+        baskets, found = work.store_and_measure(
+            baskets, "baskets", long=f"count_if({is_long})", short=f"count_if(NOT {is_long})"
+        )
+        spared = min(found["long"], floor // 2)
+        if found["short"] >= floor - spared:
+            tree = FPGrowth(itemsCol="basket", minSupport=(floor - spared - 0.5) / found["short"])
+            itemsets = tree.fit(baskets.where(f"NOT {is_long}")).freqItemsets
+            itemsets = itemsets.where(F.size("items") <= self.max_tokens)
+            yield itemsets.select(F.sort_array("items").alias("items"))
+        if found["long"] > spared:
+            yield from self._by_level(baskets.where(is_long), spared + 1, work)
+
+    def _spelled_out(self, itemsets: DataFrame, frequent: DataFrame) -> DataFrame:
+        """Every choice of ``tokens`` for the ``items``, with the ``rarest`` of them."""
+        places = [f"token_{place}" for place in range(self.max_tokens)]
+        for place, name in enumerate(places):
+            tokens = frequent.select("item", F.struct("n", "token").alias(name))
+            itemsets = lookup(itemsets.withColumn("item", F.get("items", place)), tokens, ["item"])
+        chosen = F.array_compact(F.array(*places))
+        rarest = F.array_min(chosen)["token"].alias("rarest")
+        return itemsets.select(F.sort_array(chosen["token"]).alias("tokens"), rarest)
 
     def _combinations(self, examples: DataFrame, floor: int, work: Workspace) -> DataFrame:
-        """The ``tokens`` that at least ``floor`` blocked URLs have together, and the ``rarest``."""
+        """Combinations of ``tokens`` among which are all the most general rules.
+
+        Such a rule never has two tokens that occur in exactly the same URLs, so those are mined as
+        one ``item``. Nor does it extend a token that is confident alone, so that is not mined.
+        """
         postings = examples.select("url", "blocked", F.explode("url_tokens").alias("token"))
         counts = postings.groupBy("token").agg(
-            F.count("*").alias("n"), F.count_if("blocked").alias("hits")
+            F.count("*").alias("n"),
+            F.count_if("blocked").alias("hits"),
+            F.bit_xor(F.xxhash64("url", "blocked")).alias("item"),
         )
         frequent = work.store(counts.where(F.col("hits") >= floor), "tokens")
-        # An item's text starts with its count, so the least item of a combination is the rarest.
-        item = F.format_string("%019d%s", "n", "token")
-        telling = F.struct((F.col("hits") / F.col("n")).alias("confidence"), item.alias("item"))
+        confident = F.col("hits") / F.col("n") >= self.min_confidence
         baskets = (
-            lookup(postings.where("blocked"), frequent, ["token"], "inner")
+            lookup(postings.where("blocked"), frequent.where(~confident), ["token"], "inner")
             .groupBy("url")
-            .agg(F.sort_array(F.collect_list(telling), asc=False)["item"].alias("items"))
-            .select(F.slice("items", 1, self.mined_tokens).alias("items"))
-        )
-        baskets, n_baskets = work.store_and_count(baskets, "baskets")
-        if n_baskets < floor:
-            return literal_table(examples.sparkSession, [], "tokens array<string>, rarest string")
-        itemsets = FPGrowth(minSupport=(floor - 0.5) / n_baskets).fit(baskets).freqItemsets
-        return itemsets.where(F.size("items") <= self.max_tokens).selectExpr(
-            "sort_array(transform(items, item -> substr(item, 20))) AS tokens",
-            "substr(array_min(items), 20) AS rarest",
+            .agg(F.collect_set("item").alias("basket"))
         )
+        alone = frequent.where(confident).select(F.array("item").alias("items"))
+        itemsets = union_all([alone, *self._itemsets(baskets, floor, work)]).distinct()
+        return self._spelled_out(work.store(itemsets, "itemsets"), frequent)
 
     def rules(self, labelled: DataFrame) -> DataFrame:
         """Mine ``labelled``, which has ``url`` and the boolean ``blocked``.
@@ -139,7 +180,7 @@ class RuleMining:
                     F.count_if("blocked").alias("support"),
                     F.expr("avg(int(blocked)) AS confidence"),
                 )
-                .where(F.col("confidence") >= self.min_confidence)
+                .where((F.col("support") >= floor) & (F.col("confidence") >= self.min_confidence))
             )
             return work.keep(_most_general(work.store(rules, "confident")), "url-rules")
 
@@ -175,7 +216,7 @@ def judge_urls(pages: DataFrame, site_rules: Sequence[SiteRule], mined: DataFram
     )
     by_mining = F.when(F.col("mined_rule").isNull(), ALLOW).otherwise(BLOCK)
     return source.restore(
-        attach(rows, materialize(blocked, "blocked-urls"), "url"),
+        attach(rows, materialize(blocked, "blocked-urls"), "url", salted=True),
         host=F.col("host"),
         path=F.col("path"),
         rule=F.col("site.name"),

@@ -34,7 +34,7 @@ def mined(spark, labelled):
     return RuleMining().rules(local_table(spark, labelled + odd, LABELLED))
 
 
-def test_the_rules_are_the_most_general_confident_combinations(mined, labelled):
+def rules_by_counting(labelled):
     uses, hits = Counter(), Counter()
     for url, blocked in labelled:
         host, top, *path = re.findall("[a-z]+", url)[1:]
@@ -42,11 +42,45 @@ def test_the_rules_are_the_most_general_confident_combinations(mined, labelled):
         for size in (1, 2, 3):
             uses.update(combinations(tokens, size))
             hits.update(combinations(tokens, size) if blocked else [])
-    good = [tokens for tokens, n in hits.items() if n >= 10 and n / uses[tokens] >= 0.9]
-    general = [tokens for tokens in good if not any(set(other) < set(tokens) for other in good)]
-    assert sorted(general) == [("host:casino",), ("path:free", "path:pills")]
-    expected = [(list(tokens), hits[tokens], hits[tokens] / uses[tokens]) for tokens in general]
-    assert rows(mined, "tokens", "support", "confidence") == in_order(expected)
+    good = {tokens for tokens, n in hits.items() if n >= 10 and n / uses[tokens] >= 0.9}
+    return in_order(
+        (list(tokens), hits[tokens], hits[tokens] / uses[tokens])
+        for tokens in good
+        if all(good.isdisjoint(combinations(tokens, size)) for size in range(len(tokens)))
+    )
+
+
+def test_the_rules_are_the_most_general_confident_combinations(mined, labelled):
+    expected = rules_by_counting(labelled)
+    assert [tokens for tokens, *_ in expected] == [["host:casino"], ["path:free", "path:pills"]]
+    assert rows(mined, "tokens", "support", "confidence") == expected
+
+
+def test_a_rule_is_found_among_the_least_telling_tokens_of_long_urls(spark):
+    rng = random.Random(3)
+    filler = sorted(set(prose(2, 40)))
+
+    def urls(count, words, n_filler, blocked):
+        paths = ("/".join(words.split() + rng.sample(filler, n_filler)) for _ in range(count))
+        return [(f"http://a.org/{path}/{n}", blocked) for n, path in enumerate(paths)]
+
+    labelled = [
+        *urls(12, "free pills today", 25, True),
+        *urls(4, "cheap loans", 25, True),
+        *urls(6, "cheap loans", 0, True),
+        *urls(7, "win big prize", 25, True),
+        *urls(3, "win big prize", 0, True),
+        *urls(9, "too rare", 25, True),
+        *urls(12, "news", 25, False),
+        *urls(40, "free cheap win big", 0, False),
+        *urls(40, "pills today loans big prize", 0, False),
+        *urls(40, "win prize", 0, False),
+    ]
+    expected = rules_by_counting(labelled)
+    spelled = {" ".join(tokens).replace("path:", "") for tokens, *_ in expected}
+    assert {"free pills", "free today", "cheap loans", "big prize win"} <= spelled
+    mined = RuleMining().rules(local_table(spark, labelled, LABELLED))
+    assert rows(mined, "tokens", "support", "confidence") == expected
 
 
 def test_the_longest_site_rule_decides_and_otherwise_the_mined_ones(spark, mined):
