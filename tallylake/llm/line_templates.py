@@ -11,18 +11,20 @@ crowded leaf is spread like any aggregation.
 """
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallylake.llm.columns import Input, document_key, let, positions
+from tallylake.llm.columns import SPACE, Input, document_key, let, once, positions
 from tallylake.llm.sieve import sift
 from tallylake.operators.hot_keys import lookup
 from tallylake.storage import Workspace, workspace
 
 WILDCARD = "<*>"
 _VARIABLE = r"(?<![^ ])(?=[^ ]*?(?:[0-9@]|://))[^ ]++"
-_IRREGULAR_SPACE = r"[\t\x0B\f\r ]{2,}|[\t\x0B\f\r]"
+_IRREGULAR_SPACES = ("  ", "\t", "\v", "\f", "\r")
 
 
 def _count(part: str, text: Column) -> Column:
@@ -30,6 +32,12 @@ def _count(part: str, text: Column) -> Column:
     return (removed / len(part)).cast("int")
 
 
+def _single_spaced(line: Column) -> Column:
+    """Most lines are so already, and plain searches tell that far sooner than a pattern."""
+    irregular = reduce(or_, map(line.contains, _IRREGULAR_SPACES))
+    return F.trim(F.when(irregular, F.regexp_replace(line, f"{SPACE}+", " ")).otherwise(line))
+
+
 def _masked(tokens: Column) -> Column:
     return F.regexp_replace(tokens, _VARIABLE, WILDCARD)
 
@@ -54,14 +62,14 @@ class TemplateTree:
 
     def _lines(self, docs: DataFrame) -> DataFrame:
         """The lines that have a token, with single spaces, and the hash of their ``leaf``."""
-        lines = F.split(F.regexp_replace("text", _IRREGULAR_SPACE, " "), "\n")
-        line = F.trim("line")
+        line = F.col("line")
         leaf = F.xxhash64(_count(" ", line), _masked(F.substring_index(line, " ", self.depth)))
         return (
             docs.withColumn("document", document_key())
-            .select("document", F.posexplode(lines).alias("line_no", "line"))
-            .select("document", "line_no", line.alias("line"), leaf.alias("leaf"))
+            .select("document", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+            .select("document", "line_no", once(_single_spaced(line)).alias("line"))
             .where("line != ''")
+            .withColumn("leaf", leaf)
         )
 
     def _crowded_lines(self, docs: DataFrame) -> DataFrame:

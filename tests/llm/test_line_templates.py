@@ -53,6 +53,13 @@ def test_only_recurring_lines_go(docs, keep_first):
     assert {n: (row.text, row.n_dropped_lines) for n, row in found.items()} == expected
 
 
+def test_every_kind_of_white_space_separates_tokens_alike(spark):
+    spaces = [" ", "  ", "\t", "\v", "\f", "\r", " \t "]
+    docs = documents(spark, [f"{s}\n{s}Back{s}to the{s}top{s}" for s in spaces])
+    found = rows(TREE.recurring_lines(docs), "line_no", "template")
+    assert found == [(1, "Back to the top")] * len(spaces)
+
+
 def test_common_words_in_a_crowded_leaf_make_no_template(spark):
     few = "of the and to in a is for on as by at".split()
     texts = [f"It is {a} {b} {text(f'{a}{b}{n}', 3)}" for a in few for b in few for n in range(5)]
