@@ -8,13 +8,22 @@ and Batet, "C-sanitized: a privacy model for document redaction and sanitization
 
 That is 0 if the term says nothing about the entity, and 1 if it implies it. A term that reaches the
 threshold is replaced by a more general one, or removed if that still discloses too much.
+
+Most identifiers occur in one text only, and by the bare counts every one-off word of that text
+implies them. So where a term and an entity meet in few texts, the estimate is smoothed:
+
+    p(c | t) = documents with both / (documents with t + 1/2 + chance * gap)
+
+``gap`` is the least number of characters between the two, and ``chance`` the number of one-off
+terms per character in the texts without any entity. A name beside an address keeps most of its
+score, while a rare word further off needs more documents to back it.
 """
 
 from codecs import BOM_UTF32_BE
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallylake.llm.columns import Input, let, once, running
@@ -25,6 +34,7 @@ from tallylake.storage import Workspace, workspace
 
 _TERM = r"[\p{L}\p{M}\p{N}]++"
 _EDITS = "array<struct<start: int, rank: int, end: int, kind: string, replacement: string>>"
+_PSEUDO_COUNT = 0.5
 
 
 def shortened(term: Column) -> Column:
@@ -39,7 +49,7 @@ class Policy:
     """What is protected, and how strictly. Terms are runs of letters and digits, in lower case.
 
     ``max_disclosure``   the disclosure at which a term is hidden
-    ``min_texts``        distinct texts in which a term and an entity must meet to count as related
+    ``min_texts``        distinct texts in which a term and an entity must meet to need no smoothing
     ``protected_terms``  terms to protect besides the identifiers, such as the names of diseases
     ``generalise``       gives the more general term for a term, such as its parent in a taxonomy
     ``everywhere``       hide a term also in documents that lack the entity which it discloses
@@ -76,67 +86,115 @@ def _terms(policy: Policy) -> Column:
     return F.transform(terms, lambda term: F.xxhash64(term))
 
 
-def _recurring_entities(exposed: DataFrame, policy: Policy, work: Workspace) -> DataFrame:
-    """Each text's ``digest`` with each ``entity`` that enough texts have, and its ``n_entity``.
+def _located_terms(texts: DataFrame, policy: Policy) -> DataFrame:
+    """Each use of a ``term``, with its ``replacement`` and the hash of that, ``general``."""
+    own = F.lower("value")
+    found = texts.select("digest", F.inline(matches(F.col("text"), _TERM)))
+    found = found.withColumn("replacement", F.coalesce(policy.generalise(own), own))
+    return found.withColumns({"term": F.xxhash64(own), "general": F.xxhash64("replacement")})
+
 
-    Entities that occur in exactly the same texts, like those of a directory that is published
-    several times, have the same statistics and are taken as one.
+def _mentions(exposed: DataFrame, work: Workspace) -> DataFrame:
+    """Each text's ``digest`` with each ``entity`` in it, its ``places`` and its ``n_entity``.
+
+    Entities that occur in exactly the same texts, like those of a directory, have the same
+    statistics and are taken as one.
     """
-    identities = F.transform("entities", lambda span: F.xxhash64(span["kind"], span["value"]))
-    identity = F.explode(F.array_distinct(identities)).alias("id")
-    mentions = exposed.select("digest", "copies", identity)
-    recurring = mentions.groupBy("id").agg(
-        F.count("*").alias("n_texts"),
-        F.sum("copies").alias("n_entity"),
-        F.bit_xor(F.xxhash64("digest")).alias("entity"),
+    spans = exposed.select("digest", "copies", F.inline("entities"))
+    mentions = spans.groupBy("digest", "copies", F.xxhash64("kind", "value").alias("id"))
+    mentions = mentions.agg(F.collect_list(F.struct("start", "end")).alias("places"))
+    entities = mentions.groupBy("id").agg(
+        F.sum("copies").alias("n_entity"), F.bit_xor(F.xxhash64("digest")).alias("entity")
+    )
+    mentions = (
+        lookup(mentions, work.store(entities, "entities"), ["id"], "inner", spread_by=["digest"])
+        .groupBy("digest", "entity", "n_entity")
+        .agg(F.flatten(F.collect_list("places")).alias("places"))
+    )
+    return work.store(mentions, "mentions")
+
+
+def _nearby_terms(
+    docs: DataFrame, exposed: DataFrame, policy: Policy, work: Workspace
+) -> tuple[DataFrame, int]:
+    """Each ``term`` of the exposed texts with its ``n_term``, and the other texts' one-offs."""
+    term = F.explode(_terms(policy)).alias("term")
+    frequencies = (
+        docs.withColumn("holder", F.xxhash64("digest"))
+        .select("holder", term)
+        .groupBy("term")
+        .agg(F.count("*").alias("n_term"), F.expr("min(holder) = max(holder) AS one_off"))
+    )
+    frequencies, in_all = work.store_and_measure(
+        frequencies, "frequencies", one_offs="coalesce(sum(if(one_off, n_term, 0)), 0)"
     )
-    recurring = work.store(recurring.where(F.col("n_texts") >= policy.min_texts), "entities")
-    mentions = lookup(mentions, recurring, ["id"], "inner")
-    return work.store(mentions.select("digest", "entity", "n_entity").distinct(), "mentions")
+    nearby = work.store(exposed.select("digest", "copies", term), "exposed-terms")
+    nearby, in_exposed = work.store_and_measure(
+        lookup(nearby, frequencies, ["term"], "inner"),
+        "nearby-terms",
+        one_offs="coalesce(sum(if(one_off, copies, 0)), 0)",
+    )
+    return nearby, in_all["one_offs"] - in_exposed["one_offs"]
+
+
+def _gaps(
+    meetings: DataFrame, exposed: DataFrame, mentions: DataFrame, policy: Policy
+) -> DataFrame:
+    """Each pair of ``meetings`` with its counts and the least ``gap`` between term and entity."""
+    pair = ["entity", "term", "n_entity", "n_term", "together"]
+    uses = _located_terms(exposed.join(meetings, "digest", "left_semi"), policy)
+    uses = uses.selectExpr("digest", "start", "end", "explode(array(term, general)) AS term")
+    places = mentions.select("digest", "entity", F.inline("places"))
+    spans = uses.join(meetings, ["digest", "term"]).unionByName(places, allowMissingColumns=True)
+    start, end, is_entity = F.col("start"), F.col("end"), F.col("term").isNull()
+    text = Window.partitionBy("digest", "entity")
+    before = F.max(F.when(is_entity, end)).over(text.orderBy(start))
+    after = F.min(F.when(is_entity, start)).over(text.orderBy(start.desc()))
+    spans = spans.withColumn("gap", F.greatest(F.least(start - before, after - end), F.lit(0)))
+    return spans.where(~is_entity).groupBy(pair).agg(F.min("gap").alias("gap"))
 
 
 def _risky_terms(
     docs: DataFrame, exposed: DataFrame, mentions: DataFrame, policy: Policy, work: Workspace
 ) -> DataFrame:
     """Each text's ``digest`` with each ``term`` that discloses too much of one of its entities."""
-    n_docs = docs.count()
+    n_docs, n_chars = docs.selectExpr("count(*)", "coalesce(sum(length(text)), 0)").first()
+    (n_exposed_chars,) = exposed.selectExpr("coalesce(sum(copies * length(text)), 0)").first()
+    nearby, one_offs = _nearby_terms(docs, exposed, policy, work)
+    chance = one_offs / max(n_chars - n_exposed_chars, 1)
 
-    def discloses(together: Column) -> Column:
+    def discloses(together: str, doubt: Column | int = 0) -> Column:
         prior = F.col("n_entity") / n_docs
-        return (prior < 1) & (together / F.col("n_term") >= F.pow(prior, 1 - policy.max_disclosure))
+        posterior = F.col(together) / (F.col("n_term") + doubt)
+        return (prior < 1) & (posterior >= F.pow(prior, 1 - policy.max_disclosure))
 
-    term = F.explode(_terms(policy)).alias("term")
-    nearby = exposed.join(mentions, "digest", "left_semi").select("digest", "copies", term)
-    nearby = work.store(nearby, "nearby-terms")
-    frequencies = sift(docs.select(term), nearby, "term").groupBy("term")
-    frequencies = frequencies.agg(F.count("*").alias("n_term"))
-    frequencies = work.store(frequencies.where(F.col("n_term") >= policy.min_texts), "frequencies")
     # Most terms are too common to disclose an entity even if they always came with it.
-    meetings = lookup(nearby, frequencies, ["term"], "inner").join(mentions, "digest")
-    meetings = work.store(meetings.where(discloses(F.col("n_entity"))), "meetings")
-    related = (
-        meetings.groupBy("entity", "n_entity", "term", "n_term")
-        .agg(F.count("*").alias("n_texts"), F.sum("copies").alias("together"))
-        .where((F.col("n_texts") >= policy.min_texts) & discloses(F.col("together")))
+    meetings = nearby.join(mentions.drop("places"), "digest").where(discloses("n_entity"))
+    meetings = work.store(meetings, "meetings")
+    pairs = meetings.groupBy("entity", "n_entity", "term", "n_term").agg(
+        (F.count("*") >= policy.min_texts).alias("recurs"), F.sum("copies").alias("together")
     )
-    risky = lookup(meetings, related, ["entity", "term"], "left_semi", spread_by=["digest"])
+    pairs = work.store(pairs.where(discloses("together")), "pairs")
+    on = ["entity", "term"]
+    meetings = meetings.select("digest", *on)
+    rare = work.store(lookup(meetings, pairs.where("NOT recurs"), on, "inner"), "rare")
+    near = _gaps(rare, exposed, mentions, policy)
+    near = near.where(discloses("together", _PSEUDO_COUNT + chance * F.col("gap")))
+    related = work.store(pairs.where("recurs").select(on).union(near.select(on)), "related")
+    risky = lookup(meetings, related, on, "left_semi", spread_by=["digest"])
     return risky.select("digest", "term").distinct()
 
 
 def _term_edits(texts: DataFrame, risky: DataFrame, policy: Policy) -> DataFrame:
     """For each ``digest`` of ``texts``, the ``edits`` that hide its ``risky`` terms."""
-    own = F.lower("value")
-    general = F.coalesce(policy.generalise(own), own)
-    found = texts.join(risky, "digest", "left_semi")
-    found = found.select("digest", F.inline(matches(F.col("text"), _TERM)))
-    found = found.withColumns({"term": F.xxhash64(own), "general": F.xxhash64(general)})
+    found = _located_terms(texts.join(risky, "digest", "left_semi"), policy)
     still_risky = risky.selectExpr("digest", "term AS general", "true AS remove")
     edit = F.struct(
         "start",
         F.lit(len(FORMS) + 1),
         "end",
         F.when(F.col("remove"), "removed").otherwise("generalised"),
-        F.when(F.col("remove"), "").otherwise(general),
+        F.when(F.col("remove"), "").otherwise(F.col("replacement")),
     )
     return (
         found.join(risky, ["digest", "term"], "left_semi")
@@ -155,7 +213,7 @@ def _all_edits(docs: DataFrame, policy: Policy, work: Workspace) -> DataFrame:
         "entities",
         lambda span: span.withField("value", F.format_string("[%s]", F.upper(span["kind"]))),
     )
-    mentions = _recurring_entities(exposed, policy, work)
+    mentions = _mentions(exposed, work)
     texts, risky = exposed, work.store(_risky_terms(docs, exposed, mentions, policy, work), "risky")
     if policy.everywhere:
         terms = docs.select("digest", F.explode(_terms(policy)).alias("term"))

@@ -3,6 +3,7 @@
 import math
 import random
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -80,10 +81,23 @@ def test_a_disclosing_term_is_generalised_or_removed_if_that_is_not_enough(spark
         ("email", "QZ@example.org"),
     ]
     assert all(found[n].text == letters[n] and found[n].spans == [] for n in [*range(4, 65), 71])
-    assert found[65].text == "Lone writer, [EMAIL]"
+    assert found[65].text == " , [EMAIL]"
     assert found[70].text == "[EMAIL][PHONE][CARD][IP] ok"
 
 
+def test_a_name_beside_a_rare_identifier_is_hidden_but_not_a_far_one_off_word(spark):
+    filler = "please write to our quiet zone by mail or visit us " * 5
+    letters = {
+        f"oddity {filler}Quill Zabor, a@example.org": f"oddity {filler}q* z*, [EMAIL]",
+        f"+49 30 1234 5678 or Mirt {filler}plonk": f"[PHONE] or m* {filler}plonk",
+        "write to Vosk, b@example.org": "write to v*, [EMAIL]",
+        "mail Vosk, b@example.org": "mail v*, [EMAIL]",
+    }
+    texts = [*letters, *(f"{filler}note{n}" for n in range(300))]
+    found = by_id(sanitise(documents(spark, texts)), "text")
+    assert [found[n] for n in range(len(texts))] == [letters.get(text, text) for text in texts]
+
+
 def test_a_policy_can_protect_terms_and_reach_other_documents(spark, letters):
     policy = Policy(
         protected_terms=("Insulin",), generalise=lambda term: F.lit("something"), everywhere=True
@@ -101,13 +115,20 @@ def test_the_hidden_terms_are_those_that_the_formula_gives(spark):
         corpus.append((owners, terms | {f"own{n}"}))
     corpus += corpus[:40]
 
+    texts = [" ".join([*sorted(terms), *(f"p{n}@x.y" for n in owners)]) for owners, terms in corpus]
+    clean = [text for text in texts if "@" not in text]
+    holders = Counter(term for text in set(texts) for term in text.split())
+    one_offs = sum(holders[term] == 1 for text in clean for term in text.split())
+    chance = one_offs / sum(map(len, clean))
+
     def discloses(owner, term):
-        both = [frozenset(terms) for owners, terms in corpus if owner in owners and term in terms]
+        both = [text for text in texts if f"p{owner}@" in text and term in text.split()]
+        gap = min(text.index(f"p{owner}@") - text.index(f"{term} ") - len(term) for text in both)
+        doubt = 0 if len(set(both)) >= 3 else 0.5 + chance * gap
         prior = sum(owner in owners for owners, _ in corpus) / len(corpus)
-        pmi = math.log(len(both) / sum(term in terms for _, terms in corpus) / prior)
-        return len(set(both)) >= 3 and pmi / -math.log(prior) >= 0.8
+        pmi = math.log(len(both) / (sum(term in terms for _, terms in corpus) + doubt) / prior)
+        return pmi / -math.log(prior) >= 0.8
 
-    texts = [" ".join([*sorted(terms), *(f"p{n}@x.y" for n in owners)]) for owners, terms in corpus]
     found = by_id(sanitise(documents(spark, texts), Policy(max_disclosure=0.8)), "spans")
     for n, (owners, terms) in enumerate(corpus):
         hidden = {texts[n][span.start : span.end] for span in found[n] if span.kind != "email"}
