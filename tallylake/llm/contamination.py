@@ -3,7 +3,8 @@
 Both sides are read as templates, in which those three are typed placeholders: ``Tom ran 3 miles``
 and ``Eve ran five km`` both give ``<name> ran <number> <unit>``. Windows of the templates are
 joined by hash. Matching windows at the same offset form an alignment of a document with an item,
-which counts if its slots are filled consistently, as they are when a question is re-parameterised.
+which counts if its slots are filled consistently, as they are when a question is re-parameterised,
+and if it has enough plain words as a whole.
 """
 
 from dataclasses import dataclass
@@ -78,7 +79,7 @@ class Matching:
     """When a document contains an item.
 
     ``window``         tokens in a window; a shorter item is one window
-    ``min_literals``   a window with fewer plain words is too generic, and must match as written
+    ``min_literals``   an alignment with fewer plain words is too generic, and must match as written
     ``min_tokens``     tokens of the item that must be matched, or else
     ``min_share``      this share of them
     ``shortest_item``  items with fewer tokens identify nothing and are ignored
@@ -90,14 +91,17 @@ class Matching:
     min_share: float = 0.8
     shortest_item: int = 4
 
-    def _key(self, width: int) -> Column:
-        """The hash of the ``width`` tokens from ``place``."""
+    def _keys(self, width: int) -> list[Column]:
+        """The hashes of the ``width`` tokens from ``place``: as a template, and as written.
+
+        The second is null unless the window has few plain words. It finds those whatever their
+        capitals are, and also where no plain word is near.
+        """
         at = [F.col("place") + offset for offset in range(width)]
         template = [F.get("template", place) for place in at]
         slots = reduce(add, (F.coalesce(t.startswith("<").cast("int"), F.lit(1)) for t in template))
         as_written = F.xxhash64(*(F.lower(F.get("tokens", place)) for place in at))
-        specific = width - slots >= self.min_literals
-        return F.when(specific, F.xxhash64(*template)).otherwise(as_written)
+        return [F.xxhash64(*template), F.when(width - slots < self.min_literals, as_written)]
 
     def _windowed(self, name: str) -> Column:
         return F.slice(name, F.col("place") + 1, self.window)
@@ -109,14 +113,19 @@ class Matching:
         size = F.size("tokens")
         width = F.least(size, F.lit(self.window))
         widths = range(min(self.shortest_item, self.window), self.window + 1)
+        keys = F.coalesce(*(F.when(width == n, F.array(*self._keys(n))) for n in widths))
+        only_slots = F.forall(self._windowed("template"), lambda kind: kind.startswith("<"))
         return (
             Input(benchmark, "item_id", "text")
             .rows.select(item.alias("item"), F.explode(forms).alias("tokens"))
             .where(size >= self.shortest_item)
             .select("*", once(template_of(F.col("tokens"))).alias("template"))
             .select("*", F.explode(F.sequence(F.lit(0), size - width)).alias("place"))
+            .select("*", F.posexplode(keys).alias("reading", "key"))
+            .where("key IS NOT NULL")
             .select(
-                F.coalesce(*(F.when(width == n, self._key(n)) for n in widths)).alias("key"),
+                "key",
+                ((F.col("reading") == 0) & only_slots).alias("bare"),
                 "item",
                 size.alias("item_tokens"),
                 F.col("place").alias("item_place"),
@@ -126,15 +135,26 @@ class Matching:
         )
 
     def _document_windows(self, docs: DataFrame, widths: list[int]) -> DataFrame:
-        keys = [self._key(width) for width in widths or [self.window]]
+        keys = [key for width in widths or [self.window] for key in self._keys(width)]
         return (
             docs.withColumn("document", document_key())
             .select("document", once(tokens_of(F.col("text"))).alias("tokens"))
             .withColumn("template", template_of(F.col("tokens")))
             .select("*", F.posexplode_outer("template").alias("place", "first"))
-            .select("*", (F.explode(F.array(*keys)) if keys[1:] else keys[0]).alias("key"))
+            .select("*", F.explode(F.array(*keys)).alias("key"))
+            .where("key IS NOT NULL")
         )
 
+    def _bare_hits(self, hits: DataFrame, windows: DataFrame, bare: DataFrame) -> DataFrame:
+        """The matches of the ``bare`` windows, which are all slots, in the alignments of ``hits``.
+
+        Elsewhere they cannot count, and would pair every list of numbers with every other.
+        """
+        aligned = hits.selectExpr("document", "item", "place - item_place AS shift").distinct()
+        expected = lookup(aligned, bare, ["item"], "inner")
+        expected = expected.withColumn("place", F.expr("item_place + shift")).drop("shift")
+        return expected.join(windows, ["key", "document", "place"])
+
     def _confirmed(self, hits: DataFrame) -> DataFrame:
         """Check the alignments, and count the tokens of each item that they match."""
         slots = """explode(transform(kinds, (kind, i) -> named_struct(
@@ -158,7 +178,9 @@ class Matching:
             & (_conflicts(slots, [NUMBER], "original") <= 1)
         )
         verbatim = F.filter(slots, lambda slot: slot["verbatim"])
-        counted = F.when(consistent, slots).otherwise(verbatim)
+        literals = F.filter(slots, lambda slot: ~slot["kind"].startswith("<"))
+        specific = F.size(F.array_distinct(literals["place"])) >= self.min_literals
+        counted = F.when(consistent & specific, slots).otherwise(verbatim)
         needed = F.least(F.lit(self.min_tokens), F.ceil(F.col("item_tokens") * self.min_share))
         return (
             alignments.select("document", "item", "item_tokens", F.inline(counted))
@@ -179,7 +201,10 @@ class Matching:
         """
         with workspace(docs.sparkSession, "contamination") as work:
             index, found = work.store_and_measure(
-                self._item_windows(benchmark), "index", widths="collect_set(size(kinds))"
+                self._item_windows(benchmark),
+                "index",
+                widths="collect_set(size(kinds))",
+                bare="count_if(bare)",
             )
             rows = Input(docs, "doc_id", "text").rows
             windows = self._document_windows(rows, sorted(found["widths"]))
@@ -187,7 +212,10 @@ class Matching:
                 "key", "document", "place", self._windowed("tokens").alias("found")
             )
             windows = work.store(windows, "windows")
-            hits = lookup(windows, index, ["key"], "inner", spread_by=["document", "place"])
+            anchors = index.where("NOT bare")
+            hits = lookup(windows, anchors, ["key"], "inner", spread_by=["document", "place"])
+            if found["bare"]:
+                hits = hits.unionByName(self._bare_hits(hits, windows, index.where("bare")))
             return work.keep(self._confirmed(hits), "leaks")
 
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from tallylake.llm.contamination import drop_contaminated, flag_contamination
+from tallylake.llm.contamination import Matching, drop_contaminated, flag_contamination
 from tallylake.operators.frames import local_table
 from tests.llm.support import by_id, documents, text
 from tests.support import rows
@@ -48,6 +48,33 @@ def test_items_are_found_as_written_or_with_consistently_changed_slots(spark, be
     assert all(row.contaminated == bool(row.item_ids) for row in found.values())
 
 
+def test_questions_that_are_mostly_slots_are_found_with_other_values(spark):
+    drive = "{} drove {} {} in {} hours. {} drove {} {} in {} hours. Who drove faster?"
+    run = "{0} ran {1} {2} on {3} and {4} {2} on {5}. How many {2} did {6} run?"
+    mean = "the mean of {} is what"
+    items = [
+        drive.format("Tom", 120, "miles", 2, "Ann", 90, "miles", 3),
+        run.format("Tom", 3, "miles", "Monday", 5, "Tuesday", "Tom"),
+        mean.format(list(range(30))),
+        "Convert 5 miles to km",
+    ]
+    cases = {
+        drive.format("Eve", 200, "km", 4, "Kim", 150, "km", 5): [(0, 17)],
+        drive.format("Eve", 200, "km", 4, "Eve", 150, "km", 5): [],
+        run.format("Eve", 4, "km", "Friday", 7, "Sunday", "Eve"): [(1, 17)],
+        run.format("Eve", 4, "km", "Friday", 7, "Sunday", "Kim"): [],
+        mean.format(list(range(50, 80))): [(2, 35)],
+        str(list(range(50, 90))): [],
+        "Walk 9 days to weeks": [],
+        "Convert 5 Miles To Km": [(3, 5)],
+    }
+    benchmark = local_table(spark, enumerate(items), "item_id bigint, text string")
+    leaks = Matching().leaks(documents(spark, list(cases)), benchmark)
+    assert rows(leaks, "document.doc_id", "item_id", "n_matched") == [
+        (n, *leak) for n, expected in enumerate(cases.values()) for leak in expected
+    ]
+
+
 def test_contaminated_documents_go_however_late_the_item_comes(spark, benchmark):
     late = f"{text(1, 200_000)} {ORIGINAL}"
     docs = documents(spark, [late, text("no id", 20), "clean", "", None])
