@@ -6,6 +6,10 @@ its leading tokens to a leaf. Tokens with a digit, and addresses, are variable f
 the leaf, the tokens that many lines have in the same place are constant and the rest become
 variable, so ``Posted by Ann on 3 May in News`` gives ``Posted by <*> on <*> May in News``.
 
+A leaf can hold any number of templates. The lines that it leaves without one descend into branches,
+each made of those that share one more token, and are counted there in the same way. That is
+repeated on the remaining lines until no new template appears.
+
 Counting replaces the line-by-line merging of the original, so the result depends on no order and a
 crowded leaf is spread like any aggregation.
 """
@@ -19,6 +23,7 @@ from pyspark.sql import functions as F
 
 from tallylake.llm.columns import SPACE, Input, document_key, let, once, positions
 from tallylake.llm.sieve import sift
+from tallylake.operators.frames import union_all
 from tallylake.operators.hot_keys import lookup
 from tallylake.storage import Workspace, workspace
 
@@ -48,7 +53,7 @@ class TemplateTree:
 
     ``depth``          leading tokens by which a line descends
     ``min_documents``  documents that a template must occur in
-    ``min_share``      share of a leaf's lines that must agree on a token for it to be constant
+    ``min_share``      share of a leaf or branch that must agree on a token for it to be constant
     ``similarity``     share of a line's tokens that must be constant for it to be generalised
 
     A line also needs two constants beyond the leading tokens. With the two shares, that keeps
@@ -84,38 +89,120 @@ class TemplateTree:
         masked = let(_masked(F.col("line")), unless_mostly_numbers)
         return sift(lines, crowded, "leaf").withColumn("line", masked)
 
+    def _needed(self, tokens: Column) -> Column:
+        """How many of a line's ``tokens`` must be constant."""
+        by_share = F.ceil(F.size(tokens) * self.similarity).cast("int")
+        return F.greatest(by_share, F.lit(self.depth + 2))
+
+    def _floor(self, tokens: Column) -> Column:
+        """The ``support`` from which one of a line's ``tokens`` is constant."""
+        node_size = F.array_max(tokens["support"])
+        return F.greatest(node_size * self.min_share, F.lit(self.min_documents))
+
     def _template(self, tokens: Column) -> Column:
-        """The template of a line whose ``tokens`` have their ``support`` in the leaf."""
+        """The template, if any, of a line whose ``tokens`` have their ``support`` in a node."""
 
         def generalised(floor: Column) -> Column:
             constants = F.size(F.filter(tokens, lambda token: token["support"] >= floor))
-            needed = F.greatest(F.size(tokens) * self.similarity, F.lit(self.depth + 2))
             template = F.transform(
                 tokens, lambda t: F.when(t["support"] >= floor, t["token"]).otherwise(WILDCARD)
             )
-            chosen = F.when(constants >= needed, template).otherwise(tokens["token"])
-            return F.array_join(chosen, " ")
+            return F.when(constants >= self._needed(tokens), F.array_join(template, " "))
 
-        leaf_size = F.array_max(tokens["support"])
-        return let(F.greatest(leaf_size * self.min_share, F.lit(self.min_documents)), generalised)
+        return let(self._floor(tokens), generalised)
 
-    def _templates(self, lines: DataFrame, work: Workspace) -> DataFrame:
-        """The ``template`` of each ``variant``, that is, of each distinct masked line."""
-        variants = lines.groupBy("leaf", "variant", "line").agg(F.count("*").alias("uses"))
-        tokens = work.store(variants, "variants").select(
-            "leaf", "variant", "uses", F.posexplode(F.split("line", " ")).alias("place", "token")
+    def _beyond_chance(self, tokens: Column, in_leaf: Column) -> Column:
+        """Whether the template of a branch is more than unrelated lines that share a word.
+
+        It is if only one token varies, or if two constants are too frequent in the branch for their
+        supports ``in_leaf``: by a binomial bound, over all pairs that could have met that often.
+        """
+
+        def judged(sizes: Column) -> Column:
+            branch, leaf, floor = sizes[0], sizes[1], sizes[2]
+
+            def is_tied(support: Column, overall: Column) -> Column:
+                expected, others = branch * overall / leaf, branch - support
+                choices = F.coalesce(-others * F.log(others / branch), F.lit(0))
+                trials = F.log(leaf * F.pow(F.size(tokens), 2) / expected)
+                return (support >= floor) & (support * F.log(support / expected) > choices + trials)
+
+            tied = F.filter(F.zip_with(tokens["support"], in_leaf, is_tied), lambda holds: holds)
+            constants = F.filter(tokens, lambda token: token["support"] >= floor)
+            return (F.size(tied) >= 2) | (F.size(tokens) - F.size(constants) <= 1)
+
+        sizes = F.array(F.array_max(tokens["support"]), F.array_max(in_leaf), self._floor(tokens))
+        return let(sizes, judged)
+
+    def _branches(self, tokens: Column) -> Column:
+        """The branches of a line's shared ``tokens``, if those are enough for a template."""
+        shared = F.filter(tokens, lambda token: token["support"].isNotNull())
+        return F.when(F.size(shared) >= self._needed(tokens), F.array_distinct(shared["branch"]))
+
+    def _counted(self, variants: DataFrame, work: Workspace) -> DataFrame:
+        """The ``tokens`` of ``variants`` in each ``node``, a leaf or branch, and the ``template``.
+
+        Tokens that occur in exactly the same lines lead to the same ``branch``.
+        """
+        tokens = variants.select(
+            "node", "variant", "uses", F.posexplode(F.split("line", " ")).alias("place", "token")
+        )
+        tokens = tokens.withColumn("slot", F.xxhash64("node", "place", "token"))
+        supports = tokens.groupBy("slot").agg(
+            F.sum("uses").alias("support"), F.bit_xor(F.xxhash64("variant")).alias("branch")
         )
-        tokens = tokens.withColumn("slot", F.xxhash64("leaf", "place", "token"))
-        supports = tokens.groupBy("slot").agg(F.sum("uses").alias("support"))
         supports = work.store(supports.where(F.col("support") >= self.min_documents), "supports")
-        in_order = F.sort_array(F.collect_list(F.struct("place", "token", "support")))
+        in_order = F.sort_array(F.collect_list(F.struct("place", "token", "support", "branch")))
         return (
             lookup(tokens, supports, ["slot"], spread_by=["variant"])
-            .groupBy("variant")
+            .groupBy("node", "variant", "uses")
             .agg(in_order.alias("tokens"))
-            .select("variant", let(F.col("tokens"), self._template).alias("template"))
+            .select("*", once(self._template(F.col("tokens"))).alias("template"))
         )
 
+    def _in_leaves(self, variants: DataFrame, work: Workspace) -> DataFrame:
+        """Each variant's ``template``, or else its own line and the ``branches`` left to try."""
+        tokens, template = F.col("tokens"), F.col("template")
+        return self._counted(variants, work).select(
+            "variant",
+            "uses",
+            F.coalesce(template, F.array_join(tokens["token"], " ")).alias("template"),
+            F.when(template.isNull(), self._branches(tokens)).alias("branches"),
+            F.when(template.isNull(), tokens["support"]).alias("in_leaf"),
+        )
+
+    def _in_branches(self, unclaimed: DataFrame, work: Workspace) -> DataFrame:
+        """Like ``_in_leaves``, by the largest of a variant's ``branches`` that has a template."""
+        members = unclaimed.selectExpr("*", "template AS line", "explode(branches) AS node")
+        claims = (
+            self._counted(members, work)
+            .where("template IS NOT NULL")
+            .join(unclaimed.select("variant", "in_leaf"), "variant")
+            .where(self._beyond_chance(F.col("tokens"), F.col("in_leaf")))
+            .groupBy("variant")
+            .agg(F.expr("max_by(template, struct(array_max(tokens.support), node)) AS claim"))
+        )
+        return unclaimed.join(claims, "variant", "left").select(
+            "variant",
+            "uses",
+            F.coalesce("claim", "template").alias("template"),
+            F.when(F.col("claim").isNull(), F.col("branches")).alias("branches"),
+            "in_leaf",
+        )
+
+    def _templates(self, lines: DataFrame, work: Workspace) -> DataFrame:
+        """The ``template`` of each ``variant``, that is, of each distinct masked line."""
+        variants = lines.groupBy(F.col("leaf").alias("node"), "variant", "line")
+        variants = work.store(variants.agg(F.count("*").alias("uses")), "variants")
+        parsed, settled, n_tried = self._in_leaves(variants, work), [], 0
+        while True:
+            parsed, found = work.store_and_measure(parsed, "templates", unclaimed="count(branches)")
+            if found["unclaimed"] in (0, n_tried):
+                return union_all([*settled, parsed]).select("variant", "template")
+            settled.append(parsed.where("branches IS NULL"))
+            n_tried = found["unclaimed"]
+            parsed = self._in_branches(parsed.where("branches IS NOT NULL"), work)
+
     def recurring_lines(self, docs: DataFrame) -> DataFrame:
         """One row per line whose template recurs.
 
@@ -125,7 +212,7 @@ class TemplateTree:
         with workspace(docs.sparkSession, "line-templates") as work:
             lines = self._crowded_lines(Input(docs, "doc_id", "text").rows)
             lines = work.store(lines, "lines").withColumn("variant", F.unhex(F.md5("line")))
-            templates = work.store(self._templates(lines, work), "templates")
+            templates = self._templates(lines, work)
             parsed = lookup(lines.select("document", "line_no", "variant"), templates, ["variant"])
             parsed = work.store(parsed.drop("variant"), "parsed")
             recurring = (

@@ -64,3 +64,34 @@ def test_common_words_in_a_crowded_leaf_make_no_template(spark):
     few = "of the and to in a is for on as by at".split()
     texts = [f"It is {a} {b} {text(f'{a}{b}{n}', 3)}" for a in few for b in few for n in range(5)]
     assert rows(TREE.recurring_lines(documents(spark, texts))) == []
+
+
+def field(kind, n):
+    return kind + "z" * n
+
+
+def test_a_template_is_found_however_small_its_share_of_the_leaf(spark):
+    texts = [f"Posted by {field('a', n)} in the forum {field('b', n)}" for n in range(20)]
+    texts += ["Posted by our staff with kind permission"] * 200
+    texts += [f"Posted by {text(n, 5)}" for n in range(200)]
+    assert rows(TREE.recurring_lines(documents(spark, texts)).groupBy("template").count()) == [
+        ("Posted by <*> in the forum <*>", 20),
+        ("Posted by our staff with kind permission", 200),
+    ]
+
+
+def test_a_leaf_holds_many_equally_common_templates(spark):
+    events = ["logged in", "signed out", "left early", "came back", "was banned", "wrote again"]
+    texts = [
+        f"2024-05-01 10:{n:02} {field(event[:3], n)} {event}" for event in events for n in range(12)
+    ]
+    found = rows(TREE.recurring_lines(documents(spark, texts)).groupBy("template").count())
+    assert found == [(f"<*> <*> <*> {event}", 12) for event in sorted(events)]
+
+
+def test_a_template_whose_words_all_belong_to_larger_ones_is_found_after_them(spark):
+    counts = {"mail from": 40, "post to": 40, "mail to": 5}
+    texts = [f"Sent by {way} {field(way[::3], n)}" for way in counts for n in range(counts[way])]
+    texts += [f"Sent by {text(n, 3)}" for n in range(300)]
+    found = rows(TREE.recurring_lines(documents(spark, texts)).groupBy("template").count())
+    assert dict(found) == {f"Sent by {way} <*>": n for way, n in counts.items()}
