@@ -81,7 +81,6 @@ class RuleMining:
     ``min_support``     share of the blocked URLs that must have them, and
     ``min_urls``        how many at least
     ``min_confidence``  share of the labelled URLs with them that must be blocked
-    ``max_tokens``      tokens in a rule
     ``tree_tokens``     how many frequent tokens a URL may bring into the FP-tree, which lists
                         combinations of every length. Longer URLs are mined level by level instead,
                         so this affects the cost only.
@@ -90,45 +89,68 @@ class RuleMining:
     min_support: float = 0.005
     min_urls: int = 10
     min_confidence: float = 0.9
-    max_tokens: int = 3
     tree_tokens: int = 12
 
-    def _by_level(self, baskets: DataFrame, floor: int, work: Workspace) -> Iterator[DataFrame]:
-        """The ``items`` that ``floor`` of the baskets have together, one more in each step."""
+    def _confident(self) -> Column:
+        return F.col("hits") / F.col("n") >= self.min_confidence
+
+    def _by_level(
+        self, baskets: DataFrame, floor: int, long_floor: int, work: Workspace
+    ) -> Iterator[DataFrame]:
+        """Confident ``items`` of ``floor`` blocked baskets, ``long_floor`` of them long ones.
+
+        Each step adds an item to those that are not confident yet, until none is left. An item that
+        rules out no allowed URL cannot raise the confidence, then or later, and so is not added.
+        """
         longer = """explode(transform(
             filter(basket, item -> coalesce(item > array_max(items), true)),
             item -> array_append(items, item))) AS items"""
-        held = baskets.selectExpr("url", "cast(array() AS array<bigint>) AS items")
-        for size in range(1, self.max_tokens + 1):
-            held = held.join(baskets, "url").selectExpr("url", longer)
-            frequent = held.groupBy("items").count().where(F.col("count") >= floor)
-            frequent = work.store(frequent.select("items"), "level")
-            yield frequent
-            if size < self.max_tokens:
-                held = work.store(lookup(held, frequent, ["items"], "left_semi"), "held")
+        example = ["url", "blocked"]
+        held = baskets.selectExpr(*example, "cast(array() AS array<bigint>) items", "-1L misses")
+        while True:
+            held = held.join(baskets, example).selectExpr(*example, "is_long", "misses", longer)
+            frequent = (
+                held.groupBy("items", "misses")
+                .agg(
+                    F.count("*").alias("n"),
+                    F.count_if("blocked").alias("hits"),
+                    F.expr("count_if(blocked AND is_long) AS long_hits"),
+                )
+                .where(f"hits >= {floor} AND long_hits >= {long_floor} AND n - hits != misses")
+                .select("items", F.expr("n - hits AS misses"), self._confident().alias("confident"))
+            )
+            frequent, found = work.store_and_measure(
+                frequent, "level", undecided="count_if(NOT confident)"
+            )
+            yield frequent.where("confident").select("items")
+            if not found["undecided"]:
+                return
+            held, undecided = held.select(*example, "items"), frequent.where("NOT confident")
+            held = work.store(lookup(held, undecided, ["items"], "inner"), "held")
 
     def _itemsets(self, baskets: DataFrame, floor: int, work: Workspace) -> Iterator[DataFrame]:
-        """Tables that hold all ``items`` that ``floor`` of the baskets have together, and more.
+        """Tables that hold the ``items`` of all most general rules among the baskets, and more.
 
         The floor is divided between the short and the long baskets. What reaches all of it must
         reach one of its parts.
         """
-        is_long = f"size(basket) > {self.tree_tokens}"
         baskets, found = work.store_and_measure(
-            baskets, "baskets", long=f"count_if({is_long})", short=f"count_if(NOT {is_long})"
+            baskets.withColumn("is_long", F.size("basket") > self.tree_tokens),
+            "baskets",
+            long="count_if(blocked AND is_long)",
+            short="count_if(blocked AND NOT is_long)",
         )
         spared = min(found["long"], floor // 2)
         if found["short"] >= floor - spared:
             tree = FPGrowth(itemsCol="basket", minSupport=(floor - spared - 0.5) / found["short"])
-            itemsets = tree.fit(baskets.where(f"NOT {is_long}")).freqItemsets
-            itemsets = itemsets.where(F.size("items") <= self.max_tokens)
+            itemsets = tree.fit(baskets.where("blocked AND NOT is_long")).freqItemsets
             yield itemsets.select(F.sort_array("items").alias("items"))
         if found["long"] > spared:
-            yield from self._by_level(baskets.where(is_long), spared + 1, work)
+            yield from self._by_level(baskets, floor, spared + 1, work)
 
-    def _spelled_out(self, itemsets: DataFrame, frequent: DataFrame) -> DataFrame:
+    def _spelled_out(self, itemsets: DataFrame, longest: int, frequent: DataFrame) -> DataFrame:
         """Every choice of ``tokens`` for the ``items``, with the ``rarest`` of them."""
-        places = [f"token_{place}" for place in range(self.max_tokens)]
+        places = [f"token_{place}" for place in range(longest)]
         for place, name in enumerate(places):
             tokens = frequent.select("item", F.struct("n", "token").alias(name))
             itemsets = lookup(itemsets.withColumn("item", F.get("items", place)), tokens, ["item"])
@@ -149,15 +171,16 @@ class RuleMining:
             F.bit_xor(F.xxhash64("url", "blocked")).alias("item"),
         )
         frequent = work.store(counts.where(F.col("hits") >= floor), "tokens")
-        confident = F.col("hits") / F.col("n") >= self.min_confidence
+        confident = self._confident()
         baskets = (
-            lookup(postings.where("blocked"), frequent.where(~confident), ["token"], "inner")
-            .groupBy("url")
+            lookup(postings, frequent.where(~confident), ["token"], "inner")
+            .groupBy("url", "blocked")
             .agg(F.collect_set("item").alias("basket"))
         )
         alone = frequent.where(confident).select(F.array("item").alias("items"))
         itemsets = union_all([alone, *self._itemsets(baskets, floor, work)]).distinct()
-        return self._spelled_out(work.store(itemsets, "itemsets"), frequent)
+        itemsets, found = work.store_and_measure(itemsets, "itemsets", longest="max(size(items))")
+        return self._spelled_out(itemsets, found["longest"] or 1, frequent)
 
     def rules(self, labelled: DataFrame) -> DataFrame:
         """Mine ``labelled``, which has ``url`` and the boolean ``blocked``.

@@ -35,13 +35,19 @@ def mined(spark, labelled):
 
 
 def rules_by_counting(labelled):
-    uses, hits = Counter(), Counter()
+    baskets = []
     for url, blocked in labelled:
         host, top, *path = re.findall("[a-z]+", url)[1:]
         tokens = sorted([f"host:{host}", f"host:{top}", *(f"path:{word}" for word in path)])
-        for size in (1, 2, 3):
-            uses.update(combinations(tokens, size))
-            hits.update(combinations(tokens, size) if blocked else [])
+        baskets.append((tokens, blocked, [()]))
+    uses, hits = Counter(), Counter()
+    while any(held for _, _, held in baskets):
+        for tokens, blocked, held in baskets:
+            held[:] = [(*some, token) for some in held for token in tokens if (token,) > some[-1:]]
+            uses.update(held)
+            hits.update(held if blocked else [])
+        for _, _, held in baskets:
+            held[:] = [some for some in held if hits[some] >= 10]
     good = {tokens for tokens, n in hits.items() if n >= 10 and n / uses[tokens] >= 0.9}
     return in_order(
         (list(tokens), hits[tokens], hits[tokens] / uses[tokens])
@@ -83,6 +89,15 @@ def test_a_rule_is_found_among_the_least_telling_tokens_of_long_urls(spark):
     assert rows(mined, "tokens", "support", "confidence") == expected
 
 
+@pytest.mark.parametrize("mining", [RuleMining(), RuleMining(tree_tokens=2)])
+def test_a_rule_has_as_many_tokens_as_it_needs(spark, mining):
+    words = ["buy", "cheap", "pills", "right", "today"]
+    paths = ["/".join(some) for size in (4, 5) for some in combinations(words, size)]
+    labelled = [(f"http://a.org/{p}/{n}", p == paths[-1]) for p in paths for n in range(12)]
+    mined = mining.rules(local_table(spark, labelled, LABELLED))
+    assert rows(mined, "tokens", "support") == [([f"path:{word}" for word in words], 12)]
+
+
 def test_the_longest_site_rule_decides_and_otherwise_the_mined_ones(spark, mined):
     expected = {
         "https://A.Example.com/en/x?a#b": ("a.example.com", "/en/x", "example.com/en/", "block"),
