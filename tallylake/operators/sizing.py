@@ -4,6 +4,9 @@ from pyspark.sql import DataFrame
 
 # Below this, starting more tasks takes longer than the work does.
 WORTH_A_TASK_BYTES = 1 << 20
+# Sorted or hashed in memory, the rows of this much Parquet take ten to thirty times the space.
+HELD_BY_A_TASK_BYTES = 4 << 20
+MAX_TASKS = 100_000
 
 
 def _plan(table: DataFrame):
@@ -45,6 +48,21 @@ def tasks_for(table: DataFrame) -> int:
     return max(cores, by_size)
 
 
+def tasks_to_hold(table: DataFrame) -> int:
+    """How many tasks it takes to sort or group a table with a fixed amount of memory in each.
+
+    Unlike the session's shuffle partitions, this grows with the files behind the table.
+    """
+    scanned = _scanned_bytes(table)
+    if scanned >= _settings(table).defaultSizeInBytes():
+        return tasks_for(table)
+    return _at_least_all_cores(table, scanned // HELD_BY_A_TASK_BYTES)
+
+
+def _at_least_all_cores(table: DataFrame, tasks: int) -> int:
+    return max(table.sparkSession.sparkContext.defaultParallelism, min(tasks, MAX_TASKS))
+
+
 def block_bits(table: DataFrame) -> int:
     """From 10 to 20, so that 2**bits grows with the square root of the table's size.
 

@@ -6,7 +6,8 @@ hold line breaks. So files are scanned as text, which always splits.
 
 A first scan sums each split up in one row of an index. From that, a second scan knows every line's
 number and header without a shuffle. Only splits in which a quoted cell holds a line break are
-stored and shuffled, to put their records together again.
+stored, with their records put together again as they are read. Of those, only the few records that
+cross the end of a split or batch are shuffled.
 """
 
 import re
@@ -20,9 +21,11 @@ from pyspark.sql import functions as F
 from tallylake import storage
 from tallylake.errors import DeliveryRefused, InputMissing
 from tallylake.functions.csv_syntax import cell_texts, ends_within_quotes
+from tallylake.operators.frames import union_all
 from tallylake.operators.hot_keys import lookup
 from tallylake.operators.running import number_in_file_order
 from tallylake.session import settings
+from tallylake.sources.csv_pieces import record_pieces
 from tallylake.storage import Workspace
 
 # A few numbers for each of this many parts are broadcast. As 128 MB splits they are 256 TB.
@@ -118,16 +121,16 @@ def open_files(
             open_header=f"any({ends_within_quotes('header')})",
         )
         if seen["tangled"]:
-            tangled, plain = _set_tangled_apart(quoting, index, seen["parts"], work)
+            tangled, plain = _set_tangled_apart(quoting, index, seen["parts"])
+            pieces = work.store(record_pieces(tangled, scanned.columns), "pieces")
             if seen["unclosed"]:
-                raise _unclosed_quote(tangled, index)
-            mended = _mended(tangled, scanned.columns)
+                raise _unclosed_quote(pieces, index)
+            mended = _mended(pieces, work)
             if numbered or seen["open_header"]:
-                mended = work.store(mended, "mended")
-                summaries = _summaries(mended, by)
+                summaries = _summaries(mended, by, line_count="sum(lines)")
                 summaries = summaries.union(index.where("NOT tangled").select(summaries.columns))
                 index = work.store(_index(summaries, by), "splits")
-            scanned = plain.select(scanned.columns).union(mended)
+            scanned = union_all(part.select(scanned.columns) for part in (plain, _as_lines(mended)))
         rows = _positioned(scanned, index, seen["parts"], by)
         rows = rows if numbered else rows.drop("record_no")
         yield CsvLines(rows, _headers(index, by), seen["parts"], tuple(by))
@@ -164,9 +167,11 @@ def _scan(spark: SparkSession, path: str, by: dict[str, str], multiline: bool) -
     )
 
 
-def _summaries(lines: DataFrame, by: Sequence[str], *more: str) -> DataFrame:
+def _summaries(
+    lines: DataFrame, by: Sequence[str], *more: str, line_count: str = "count(*)"
+) -> DataFrame:
     aggregates = [
-        "count(*) AS lines",
+        f"{line_count} AS lines",
         "min(line_seq) AS first_line",
         "count(filled_seq) AS filled",
         "min(filled_seq) AS first_filled",
@@ -242,69 +247,67 @@ _QUOTING_SUMMARY = (
 )
 
 
-def _follow_quotes(steps: DataFrame, in_order: str, at_first: str) -> DataFrame:
-    """Add whether each line or split of ``steps`` is ``open_before`` it and ``open_after`` it."""
-    last_fixed = f"coalesce(last(fixed != flipped, true) {in_order}, {at_first})"
+def _with_quote_states(index: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Add whether a quoted cell is ``open_before`` each split and ``open_after`` it."""
+    in_file = _in_file(by)
+    last_fixed = f"coalesce(last(fixed != flipped, true) {in_file}, false)"
+    ends_open = f"open_after AND lead(split) {in_file} IS NULL AS ends_open"
     return (
-        steps.selectExpr("*", f"sum(flips) {in_order} % 2 = 1 AS flipped")
+        index.selectExpr("*", f"sum(flips) {in_file} % 2 = 1 AS flipped")
         .selectExpr("* EXCEPT (flipped)", f"{last_fixed} != flipped AS open_after")
-        .selectExpr("*", f"coalesce(lag(open_after) {in_order}, {at_first}) AS open_before")
+        .selectExpr("*", f"coalesce(lag(open_after) {in_file}, false) AS open_before")
+        .selectExpr("*", "opens OR open_before AS tangled", ends_open)
     )
 
 
-def _with_quote_states(index: DataFrame, by: Sequence[str]) -> DataFrame:
-    followed = _follow_quotes(index, _in_file(by), "false")
-    ends_open = f"open_after AND lead(split) {_in_file(by)} IS NULL AS ends_open"
-    return followed.selectExpr("*", "opens OR open_before AS tangled", ends_open)
-
-
 def _set_tangled_apart(
-    lines: DataFrame, index: DataFrame, n_parts: int, work: Workspace
+    lines: DataFrame, index: DataFrame, n_parts: int
 ) -> tuple[DataFrame, DataFrame]:
-    """The lines of tangled splits, with the ``first_seq`` of their record, and all other lines."""
+    """The lines of tangled splits, with whether their split ``starts_open``, and all others."""
     states = index.selectExpr("part", "tangled", "first_filled", "open_before AS starts_open")
     lines = _with_part_facts(lines, states, n_parts)
-    in_split = "OVER (PARTITION BY part ORDER BY line_seq)"
-    starts = "filled_seq IS NOT NULL AND NOT open_before"
-    recounted = f"if({starts}, first_filled - 1 + count_if({starts}) {in_split}, NULL)"
-    tangled = _follow_quotes(lines.where("tangled"), in_split, "starts_open").withColumns(
-        {
-            "first_seq": F.expr(f"max(if({starts}, line_seq, NULL)) {in_split}"),
-            "filled_seq": F.expr(recounted),
-        }
-    )
-    return work.store(tangled, "tangled"), lines.where("tangled IS NOT TRUE")
+    return lines.where("tangled"), lines.where("tangled IS NOT TRUE")
 
 
-def _unclosed_quote(tangled: DataFrame, index: DataFrame) -> DeliveryRefused:
+def _unclosed_quote(pieces: DataFrame, index: DataFrame) -> DeliveryRefused:
     files = index.join(index.where("ends_open").select("path"), "path").select("part", "line_shift")
-    starts = tangled.groupBy("path", "part").agg(F.max("first_seq").alias("seq")).dropna()
+    starts = pieces.groupBy("path", "part").agg(F.max("first_seq").alias("seq")).dropna()
     last_start = f"max(struct({_FILE_NAME}, seq + line_shift))"
     file_name, line_no = starts.join(files, "part").selectExpr(last_start).first()[0]
     return DeliveryRefused("broken_quoting", f"unmatched quote in {file_name}, line {line_no}")
 
 
-def _mended(tangled: DataFrame, columns: list[str]) -> DataFrame:
-    """The same lines, with each record whole on its first line and its other lines empty."""
-    spans_lines = F.expr("open_before OR open_after")
-    joined = tangled.where(spans_lines).drop("raw")
-    joined = joined.join(_whole_records(tangled), "line_seq", "left").fillna({"raw": ""})
-    return joined.select(columns).union(tangled.where(~spans_lines).select(columns))
+def _mended(pieces: DataFrame, work: Workspace) -> DataFrame:
+    """The same pieces, with each record whole in its first piece and its other pieces empty."""
+    is_cut = F.expr("open_before OR open_after")
+    cut = pieces.where(is_cut)
+    joined = cut.drop("raw").join(_whole_records(cut), "line_seq", "left").fillna({"raw": ""})
+    return pieces.where(~is_cut).unionByName(work.store(joined, "mended"))
 
 
-def _whole_records(tangled: DataFrame) -> DataFrame:
-    """The ``raw`` text of each record that spans lines, by the ``line_seq`` of its first."""
+def _whole_records(cut: DataFrame) -> DataFrame:
+    """The ``raw`` text of each record that is ``cut`` into pieces, by its first ``line_seq``."""
     earlier = "PARTITION BY path ORDER BY split ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     running_into_split = (
-        tangled.groupBy("path", "split", "part")
+        cut.groupBy("path", "split", "part")
         .agg(F.max("first_seq").alias("last_start"))
         .selectExpr("part", f"last(last_start, true) OVER ({earlier}) AS earlier_seq")
     )
     pieces = "sort_array(collect_list(struct(split, line_seq, raw))).raw"
     return (
-        tangled.where("open_before OR open_after")
-        .join(running_into_split, "part")
+        cut.join(running_into_split, "part")
         .groupBy(F.coalesce("first_seq", "earlier_seq"))
         .agg(F.expr(f"array_join({pieces}, '')"))
         .toDF("line_seq", "raw")
     )
+
+
+def _as_lines(pieces: DataFrame) -> DataFrame:
+    """A row for each line again, with a piece's text on its first line and the others empty."""
+    return pieces.selectExpr("*", "explode(sequence(0, lines - 1)) AS later").withColumns(
+        {
+            "raw": F.expr("if(later = 0, raw, '')"),
+            "line_seq": F.expr("line_seq + later"),
+            "filled_seq": F.expr("if(later = 0, filled_seq, NULL)"),
+        }
+    )

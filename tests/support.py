@@ -2,6 +2,8 @@
 
 import json
 import math
+import uuid
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -65,3 +67,20 @@ def final_plan(table):
     """The physical plan with which a DataFrame ran."""
     table.collect()
     return table._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan")[0]
+
+
+@contextmanager
+def stages_run(spark):
+    """A list that, once the block has ended, holds the figures of the stages that ran within it."""
+    context, group, stages = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield stages
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    ids = sorted({stage for job in jobs for stage in job.stageIds})
+    attempts = [store.lastStageAttempt(stage) for stage in ids if tracker.getStageInfo(stage)]
+    stages.extend(stage for stage in attempts if stage.numCompleteTasks())

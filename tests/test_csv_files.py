@@ -12,7 +12,7 @@ from tallylake.session import settings
 from tallylake.sources import csv_lines
 from tallylake.sources.csv_records import parse_orders, parse_products
 from tests.made_up_data import csv_line
-from tests.support import final_plan, rows
+from tests.support import final_plan, rows, stages_run
 
 
 @pytest.fixture
@@ -117,3 +117,23 @@ def test_a_record_may_have_any_number_of_cells_or_line_breaks(spark, tmp_path):
     (tmp_path / "orders.csv").write_text(f'CustomerID,products\n1{many_cells}\n2,"{many_breaks}"')
     orders = rows(read_orders(spark, tmp_path), "CustomerID", "bad_cells", "products")
     assert orders == [(1, True, "x"), (2, False, many_breaks)]
+
+
+def test_records_that_span_lines_are_joined_without_shuffling_them(spark, tmp_path):
+    records = "".join(f'{number},"[\na,\n\nb]"\n' for number in range(1, 6001))
+    (tmp_path / "orders.csv").write_text(f"CustomerID,products\n{records}")
+    with stages_run(spark) as stages:
+        lines = csv_lines.from_files(spark, str(tmp_path))
+    assert 0 < sum(stage.shuffleWriteRecords() for stage in stages) < 100
+    assert rows(lines.rows, "line_no") == [(number,) for number in range(1, 24_002)]
+    orders = parse_orders(lines.numbered_records())
+    expected = [(number, number, 4 * number - 2, "[\na,\n\nb]") for number in range(1, 6001)]
+    assert rows(orders, "OrderID", "CustomerID", "line_no", "products") == expected
+
+
+def test_joining_lines_keeps_bytes_that_are_not_utf8_across_batches(spark, tmp_path):
+    records = [b'%d,"caf\xe9%s"' % (number, b"\n" * number) for number in range(1, 9)]
+    (tmp_path / "orders.csv").write_bytes(b"\n\n".join([b"CustomerID,products", *records]))
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        lines = csv_lines.from_files(spark, str(tmp_path)).numbered_records().rows
+    assert rows(lines.selectExpr("record_no", "binary(line_text)")) == list(enumerate(records, 1))
