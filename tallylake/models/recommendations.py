@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tallylake.affinity.itemsets import co_occurrence
 from tallylake.operators.baskets import with_product_set
-from tallylake.operators.hot_keys import lookup
+from tallylake.operators.hot_keys import deal_out, key_sample, lookup
 from tallylake.operators.running import running_sums_in_order
-from tallylake.operators.sizing import fits_broadcast, tasks_for
+from tallylake.operators.sizing import fits_broadcast, tasks_to_hold_rows
 from tallylake.session import run_together
 from tallylake.storage import materialize, materialize_and_measure
 
@@ -43,11 +43,14 @@ def _suggestions(training: DataFrame, largest: int) -> DataFrame:
     return materialize(rules.unionByName(vetoes.distinct()), "suggestions")
 
 
-def _best(scores: DataFrame, places: int) -> DataFrame:
-    """Sum each customer's scores by product and rank the positive ones, down to ``places``."""
-    best_first = Window.partitionBy("CustomerID").orderBy(F.desc("score"), "ProductID")
+def _best(scores: DataFrame, places: int, *within: str) -> DataFrame:
+    """Sum each customer's scores by product and rank the positive ones, down to ``places``.
+
+    ``within`` names columns that cut a customer's products into slices, each ranked on its own.
+    """
+    best_first = Window.partitionBy("CustomerID", *within).orderBy(F.desc("score"), "ProductID")
     return (
-        scores.groupBy("CustomerID", "ProductID")
+        scores.groupBy("CustomerID", *within, "ProductID")
         .agg(F.expr("sum(score) AS score"))
         .where("score > 0")
         .withColumn("rank", F.row_number().over(best_first))
@@ -55,16 +58,30 @@ def _best(scores: DataFrame, places: int) -> DataFrame:
     )
 
 
+def _score_count(owned: DataFrame, suggestions: DataFrame) -> int:
+    """The number of rows that joining the two tables gives."""
+    buyers, rules = (table.groupBy("ProductID").count() for table in (owned, suggestions))
+    both = buyers.join(rules.withColumnRenamed("count", "rules"), "ProductID")
+    return both.selectExpr("coalesce(sum(count * rules), 0)").first()[0]
+
+
 def _best_suggestions(owned: DataFrame, suggestions: DataFrame, places: int) -> DataFrame:
+    def scores(bought: DataFrame) -> DataFrame:
+        return lookup(bought, suggestions, ["ProductID"], "inner").selectExpr(
+            "CustomerID", "suggested AS ProductID", "orders * confidence AS score"
+        )
+
+    # Spark would size the tasks by what goes into the join, not by the many scores that come out.
+    tasks = tasks_to_hold_rows(owned, _score_count(owned, suggestions))
     if fits_broadcast(suggestions):
         # No customer can then have more rows than that small table, so one shuffle by customer,
         # ahead of the fan-out, serves both the sum and the ranking.
         relevant = lookup(owned, suggestions, ["ProductID"], "left_semi")
-        owned = relevant.repartition(tasks_for(owned), "CustomerID")
-    scores = lookup(owned, suggestions, ["ProductID"], "inner").selectExpr(
-        "CustomerID", "suggested AS ProductID", "orders * confidence AS score"
-    )
-    return materialize(_best(scores, places), "best-suggestions")
+        best = _best(scores(relevant.repartition(tasks, "CustomerID")), places)
+    else:
+        dealt = deal_out(scores(owned), ["CustomerID"], ["ProductID"], tasks, key_sample(owned))
+        best = _best(_best(dealt, places, "_salt"), places)
+    return materialize(best, "best-suggestions")
 
 
 def _popularity_chart(owned: DataFrame) -> DataFrame:

@@ -120,12 +120,23 @@ def cluster_evenly(rows: DataFrame, by: Sequence[str], sample: DataFrame) -> Dat
     return _HotKeys(sample, list(by)).salt(rows).hint("rebalance", *by, "_salt").drop("_salt")
 
 
+def deal_out(
+    rows: DataFrame, by: Sequence[str], spread_by: Sequence[str], tasks: int, sample: DataFrame
+) -> DataFrame:
+    """Shuffle ``rows`` to a number of ``tasks``, so that grouping on ``by`` and ``_salt`` is local.
+
+    The added ``_salt`` is 0, except for keys that are hot in ``sample``: it follows ``spread_by``.
+    """
+    hot = _HotKeys(sample, list(by), MIN_CROWD_SAMPLED, tasks)
+    return hot.salt(rows, spread_by).repartition(tasks, *by, "_salt")
+
+
 class _HotKeys:
     """The keys that need several slices. There are never more of them than slices in all."""
 
-    def __init__(self, sample: DataFrame, on: list[str], at_least: int = 1):
+    def __init__(self, sample: DataFrame, on: list[str], at_least: int = 1, tasks: int = 0):
         self.key = F.xxhash64(*on)
-        slices = shuffle_partitions(sample) * SLICES_PER_PARTITION
+        slices = (tasks or shuffle_partitions(sample)) * SLICES_PER_PARTITION
         counts_and_total = sample.select(self.key.alias("_key")).rollup("_key").count()
         counts = dict(counts_and_total.orderBy(F.desc("count")).take(slices + 1))
         total = counts.pop(None, 0)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 WORTH_A_TASK_BYTES = 1 << 20
 # Sorted or hashed in memory, the rows of this much Parquet take ten to thirty times the space.
 HELD_BY_A_TASK_BYTES = 4 << 20
+HELD_BY_A_TASK_ROWS = 500_000
 MAX_TASKS = 100_000
 
 
@@ -59,6 +60,11 @@ def tasks_to_hold(table: DataFrame) -> int:
     return _at_least_all_cores(table, scanned // HELD_BY_A_TASK_BYTES)
 
 
+def tasks_to_hold_rows(table: DataFrame, rows: int) -> int:
+    """``tasks_to_hold`` for a table that fans out to a known number of narrow ``rows``."""
+    return _at_least_all_cores(table, rows // HELD_BY_A_TASK_ROWS)
+
+
 def _at_least_all_cores(table: DataFrame, tasks: int) -> int:
     return max(table.sparkSession.sparkContext.defaultParallelism, min(tasks, MAX_TASKS))
 

@@ -7,14 +7,17 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallylake.models import anomalies, customers, forecasts, prices, queries
+from tallylake.models import anomalies, customers, forecasts, prices, queries, recommendations
+from tallylake.operators import sizing
 from tallylake.operators.frames import local_table
 from tallylake.operators.lines import item_sales
 from tallylake.operators.sales import by_day
 from tallylake.reports.periods import fill_calendar
+from tallylake.session import settings
 from tallylake.sources import tables
+from tallylake.storage import materialize
 from tests import made_up_data
-from tests.support import assert_close, assert_matches_sql, basket, exact, rows
+from tests.support import assert_close, assert_matches_sql, basket, exact, rows, stages_run
 
 CUTOFF = "(SELECT max(OrderDate)::DATE - 90 FROM {{exported_items}})"
 ESTIMATES = {
@@ -141,6 +144,28 @@ def test_recommendations_are_new_and_beat_the_most_popular_products(spark, sampl
     assert hits > 1.5 * baseline
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_scores_are_summed_in_as_many_tasks_as_they_need(spark, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(sizing, "HELD_BY_A_TASK_ROWS", 1000, raising=False)
+    # Customer 0 has 2,000 products and ten others have 100. Each suggests the same 20 products.
+    owned = spark.range(3000).selectExpr(
+        "greatest(id div 100 - 19, 0) AS CustomerID", "id % 2000 AS ProductID", "1L AS orders"
+    )
+    suggestions = spark.range(40_000).selectExpr(
+        "id div 20 AS ProductID", "5000 + id % 20 AS suggested", "(1 + id % 20) / 32 AS confidence"
+    )
+    stored = materialize(owned, "owned"), materialize(suggestions, "suggestions")
+    limit = {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}
+    with settings(spark, limit), stages_run(spark) as stages:
+        best = recommendations._best_suggestions(*stored, 3)
+    assert rows(best, "CustomerID", "rank", "ProductID", "score") == [
+        (customer, rank, 5020 - rank, (100 if customer else 2000) * (21 - rank) / 32)
+        for customer in range(11)
+        for rank in (1, 2, 3)
+    ]
+    assert max(stage.numTasks() for stage in stages) >= 60
+
+
 def test_segments_are_compact(spark, sample_data):
     segmented = queries.customer_segments(spark, sample_data)
     assert_matches_sql(
