@@ -21,7 +21,7 @@ from tallylake.plans.lake import Lake
 from tallylake.quality.deliveries import ACCEPTED, MISSING_COLUMNS, checked_products, with_verdict
 from tallylake.schemas import ID_TYPE_KEY, ORDER_CELLS, PRODUCT_CELLS, ddl
 from tallylake.session import run_together
-from tallylake.sinks.files import replace_folders
+from tallylake.sinks.files import replace_folder
 from tallylake.sources.csv_lines import open_files
 from tallylake.sources.csv_records import CsvOptions, extra_order_columns, parse_orders
 from tallylake.sources.extra_columns import named_for_storage
@@ -113,11 +113,8 @@ def _validate(spark: SparkSession, *findings: dict) -> None:
 
 
 def _store_snapshot(table: DataFrame, path: str, run_ts: datetime) -> int:
-    stamp = {
-        "ingestion_ts": F.lit(run_ts.isoformat(timespec="seconds")),
-        "ingestion_date": F.lit(run_ts.date()),
-    }
-    rows = replace_folders(table.withColumns(stamp), path, "ingestion_date")
+    stamped = table.withColumn("ingestion_ts", F.lit(run_ts.isoformat(timespec="seconds")))
+    rows = replace_folder(stamped, path, "ingestion_date", run_ts.date())
     log.info("stored %d rows as the snapshot of %s in %s", rows, run_ts.date(), path)
     return rows
 

@@ -6,8 +6,9 @@ the new rows are complete before it is touched, and a job that fails leaves it a
 
 import re
 from contextlib import AbstractContextManager, nullcontext
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,8 +24,13 @@ CSV_DIALECT = {
 }
 
 
-def _overwrite(table: DataFrame, path: str, folders: tuple[str, ...], scope: str) -> int:
+def _overwrite(
+    table: DataFrame, path: str, folders: tuple[str, ...], scope: str, label: Column | None = None
+) -> int:
     table, written = storage.measured(table, rows="count(*)")
+    if label is not None:
+        # Behind the count, Spark would not see that it is constant, and would sort all rows by it.
+        table = table.withColumn(*folders, label)
     writer = table.write.mode("overwrite").option("partitionOverwriteMode", scope)
     writer.partitionBy(*folders).parquet(path)
     return written.get["rows"]
@@ -45,7 +51,7 @@ def replace_table(table: DataFrame, path: str, *folders: str) -> int:
     if named and not folders and storage.has_table(table.sparkSession, path):
         parent, key, value = named.groups()
         if key not in map(str.lower, table.columns):
-            rows = replace_folders(table.withColumn(key, F.lit(value)), parent, key)
+            rows = replace_folder(table, parent, key, value)
             return rows or _overwrite(table.limit(0), path, (), "static")
     with ready_to_replace(table, path) as ready:
         return _overwrite(ready, path, folders, "static")
@@ -59,6 +65,11 @@ def replace_folders(rows: DataFrame, path: str, *folders: str) -> int:
     return _overwrite(rows, path, folders, "dynamic")
 
 
+def replace_folder(rows: DataFrame, path: str, key: str, value: str | date) -> int:
+    """``replace_folders`` for the one folder ``key=value``, which rows stream into unsorted."""
+    return _overwrite(rows, path, (key,), "dynamic", F.lit(value))
+
+
 def replace_csv(table: DataFrame, path: str) -> None:
     """Replace a folder of UTF-8 CSV files, each with a header. Null and '' are an empty cell."""
     with ready_to_replace(table, path) as ready:

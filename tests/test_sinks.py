@@ -2,7 +2,7 @@
 
 import csv
 import os
-from datetime import date
+from datetime import UTC, date, datetime
 
 import pytest
 from pyspark.errors import PySparkException
@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from tallylake import CatalogDatabase, JdbcDatabase
 from tallylake.operators.frames import local_table
+from tallylake.plans import bronze
 from tallylake.sinks.files import read_csv, replace_csv, replace_table
 from tallylake.sinks.revised_table import RevisedTable
 from tests.made_up_data import BROKEN_NAMES, NAMES
-from tests.support import rows
+from tests.support import rows, stages_run
 
 
 @pytest.fixture
@@ -106,3 +107,14 @@ def test_a_failed_revision_leaves_the_last_one_in_force(spark, tmp_path):
     assert (rows(table.read()), table.progress()) == ([(0,), (1,)], {"step": 2})
     table.replace(table.read().selectExpr("id + 5 AS id"), step=3)
     assert (rows(table.read()), table.progress()) == ([(5,), (6,)], {"step": 3})
+
+
+def test_replacing_one_folder_holds_no_rows_in_memory(spark, tmp_path):
+    silver, snapshots = f"{tmp_path}/silver/table=order_lines", f"{tmp_path}/orders"
+    replace_table(spark.range(5), silver)
+    with stages_run(spark) as stages:
+        assert replace_table(spark.range(100), silver) == 100
+        bronze._store_snapshot(spark.range(100), snapshots, datetime(2025, 1, 2, tzinfo=UTC))
+    assert {stage.peakExecutionMemory() for stage in stages} == {0}
+    for path in silver, f"{snapshots}/ingestion_date=2025-01-02":
+        assert rows(spark.read.parquet(path), "id") == [(number,) for number in range(100)]
