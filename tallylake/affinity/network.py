@@ -85,7 +85,7 @@ def page_rank(
     score = (1 - damping) * even_share + damping * F.expr("sum(offer * weight)")
     # Links run both ways, so a node's incoming edges also give its own strength: no second join.
     received = [*connections, score.alias("score")]
-    with repeated_lookup(edges, nodes, ["node"], regrouped_by="neighbour") as along_edges:
+    with repeated_lookup(edges, ["node"]) as along_edges:
         for iteration in range(1, iterations + 1):
             offers = along_edges(scores.selectExpr("node", "score / strength AS offer"))
             scores = offers.groupBy(F.expr("neighbour AS node")).agg(*received)

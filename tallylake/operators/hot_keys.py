@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.operators.frames import literal_table
-from tallylake.operators.sizing import fits_broadcast, shuffle_partitions, tasks_for
+from tallylake.operators.sizing import fits_broadcast, shuffle_partitions, tasks_for, tasks_to_hold
 
 SAMPLE_FRACTION = 0.01
 # A hot key is cut into slices this many times smaller than an average shuffle partition.
@@ -89,24 +89,24 @@ def lookup_all(
 
 @contextmanager
 def repeated_lookup(
-    rows: DataFrame, typical: DataFrame, on: Sequence[str], regrouped_by: str
+    rows: DataFrame, on: Sequence[str]
 ) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """An inner ``lookup`` of the same ``rows`` in a series of tables, each as large as ``typical``.
+    """An inner ``lookup`` of the same ``rows``, shuffled and sorted once, in a series of tables.
 
-    The size is checked once, and ``rows`` are shuffled once. If the tables can be broadcast, that
-    shuffle is by ``regrouped_by``, so that grouping the results by it needs none. No value of that
-    column may have more rows than ``typical`` has.
+    The tables are never broadcast. Each might be within the limit, but all of them would pass
+    through the one process that runs the application.
     """
     on = list(on)
-    hot = None if fits_broadcast(typical) else _HotKeys(key_sample(rows), on)
-    keys = [*on, "_salt"] if hot else [regrouped_by]
-    salted = hot.salt(rows) if hot else rows
-    rows = salted.repartition(tasks_for(rows), *keys).sortWithinPartitions(*keys)
+    hot = _HotKeys(key_sample(rows), on, MIN_CROWD_SAMPLED)
+    keys = [*on, "_salt"] if hot.count else on
+    salted = hot.salt(rows) if hot.count else rows
+    tasks = max(tasks_for(rows), tasks_to_hold(rows))
+    rows = salted.repartition(tasks, *keys).sortWithinPartitions(*keys)
 
     def look_up(table: DataFrame) -> DataFrame:
-        if hot:
-            return rows.join(hot.copy(table), [*on, "_salt"]).drop("_salt")
-        return rows.join(F.broadcast(table), on)
+        table = hot.copy(table) if hot.count else table
+        # With any other number of partitions, Spark would shuffle ``rows`` again to match.
+        return rows.join(table.repartition(tasks, *keys).hint("merge"), keys).drop("_salt")
 
     rows.persist()
     try:

@@ -11,7 +11,8 @@ from tallylake.affinity import similarity
 from tallylake.affinity.itemsets import co_occurrence
 from tallylake.affinity.network import connected_groups
 from tallylake.operators.frames import local_table
-from tests.support import rows
+from tallylake.operators.hot_keys import repeated_lookup
+from tests.support import final_plan, rows, stages_run
 
 
 def pair_counts(spark, sets, min_orders, **options):
@@ -49,6 +50,18 @@ def test_long_chains_and_stars_become_one_group_each(spark):
     assert sizes == [(-7, 1, 1), (0, 300, 300), (1000, 501, 501)]
 
 
+@pytest.mark.parametrize("node", ["id % 500", "if(id % 2 = 0, 0, id % 500)"])
+def test_an_iteration_broadcasts_no_scores_and_moves_no_edges(spark, node):
+    edges = spark.range(20_000).selectExpr(f"{node} AS node", "id AS neighbour")
+    scores = spark.range(500).selectExpr("id AS node", "2 AS offer")
+    with repeated_lookup(edges, ["node"]) as along_edges:
+        assert rows(along_edges(scores).selectExpr("sum(offer)")) == [(40_000,)]
+        with stages_run(spark) as stages:
+            plan = final_plan(along_edges(scores))
+    assert "SortMergeJoin [node" in plan and "BroadcastHashJoin [node" not in plan
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 1000
+
+
 @pytest.mark.parametrize("threshold", [Fraction(1, 2), Fraction(3, 10)])
 def test_no_similar_pair_is_missed(spark, monkeypatch, threshold):
     # Half of these ranges count as large, and half of the products as crowded.
