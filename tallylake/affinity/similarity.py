@@ -8,6 +8,10 @@ pair. A range is never gathered into one row, so it may be of any size.
 Where customers far outnumber products, even the rarest product has a crowd of buyers. Those are
 matched on combinations of two, three or more products instead, which is just as exact: the n-th
 product that two similar ranges share lies at most n - 1 places beyond their prefixes.
+
+Most matches are by chance, and are dropped before they are shuffled. Each product flips one bit of
+its range's signature, so two ranges differ in at least as many products as their signatures do in
+bits (Sandes, Teodoro and Melo, "Bitmap filter", 2020). That too misses no pair.
 """
 
 import math
@@ -19,7 +23,7 @@ from pyspark.sql import functions as F
 from tallylake.operators.frames import union_all
 from tallylake.operators.hot_keys import lookup
 from tallylake.operators.running import SUM, running
-from tallylake.operators.sizing import tasks_for
+from tallylake.operators.sizing import fits_broadcast, tasks_for
 from tallylake.storage import Workspace, materialize, workspace
 
 # Each product added to the prefixes lets one more match be demanded, which weeds out chance ones.
@@ -31,6 +35,8 @@ LARGE_RANGE = 100_000
 
 _PAIR = ["a", "b", "size_a", "size_b"]
 _PLACE = ["CustomerID", "place"]
+# The words of a signature, of 64 bits each.
+_SIGNATURE = ["bits0", "bits1"]
 
 
 def _at_least(share: Fraction, size: str) -> str:
@@ -38,12 +44,26 @@ def _at_least(share: Fraction, size: str) -> str:
     return f"((({size}) * {share.numerator} + {share.denominator - 1}) div {share.denominator})"
 
 
+def _with_signatures(banded: DataFrame) -> DataFrame:
+    """Add each range's ``_SIGNATURE``, which is null for a range that is cut into bands."""
+    bit = f"int(pmod(xxhash64(ProductID), {64 * len(_SIGNATURE)}))"
+    for word, name in enumerate(_SIGNATURE):
+        flips = f"if({bit} div 64 = {word}, shiftleft(1L, {bit} % 64), 0L)"
+        whole = f"bit_xor({flips}) OVER (PARTITION BY CustomerID, band)"
+        banded = banded.withColumn(name, F.expr(f"if(size > {LARGE_RANGE}, NULL, {whole})"))
+    return banded
+
+
+def _signature_of(side: str) -> list[str]:
+    return [f"{name} AS {name}_{side}" for name in _SIGNATURE]
+
+
 def _rarest_first(items: DataFrame, min_products: int) -> DataFrame:
     """Each customer's distinct products, with the range's ``size`` and their ``place`` in it."""
     known = items.where("CustomerID IS NOT NULL AND ProductID IS NOT NULL")
     bought = materialize(known.select("CustomerID", "ProductID").distinct(), "ranges")
     buyers = bought.groupBy("ProductID").agg(F.expr("count(*) AS buyers"))
-    rated = lookup(bought, buyers, ["ProductID"])
+    rated = materialize(lookup(bought, buyers, ["ProductID"]), "rated-ranges")
     sizes = rated.groupBy("CustomerID").agg(
         F.expr("count(*) AS size"), F.expr(f"count_if(buyers <= {CROWDED_BUYERS}) AS uncrowded")
     )
@@ -56,8 +76,8 @@ def _rarest_first(items: DataFrame, min_products: int) -> DataFrame:
         .selectExpr("*", f"if(size > {LARGE_RANGE}, rating, 0) AS band")
     )
     placed = running(banded, {"place": "1"}, SUM, ["band"], ["rating", "ProductID"], ["CustomerID"])
-    ordered = placed.select("ProductID", "CustomerID", "size", "uncrowded", "place")
-    return materialize(ordered, "ordered-ranges")
+    columns = ["ProductID", "CustomerID", "size", "uncrowded", "place", *_SIGNATURE]
+    return materialize(_with_signatures(placed).select(columns), "ordered-ranges")
 
 
 def _overlap(threshold: Fraction) -> Fraction:
@@ -72,11 +92,16 @@ def _prefix_length(threshold: Fraction, side: str) -> str:
 
 
 def _paired(a: DataFrame, b: DataFrame, key: str, threshold: Fraction) -> DataFrame:
-    """Match the two sides on ``key``, keeping each pair one way round if its sizes allow it."""
+    """Match the sides on ``key``, keeping each pair one way round if sizes and signatures allow."""
+    if fits_broadcast(b):
+        a = a.repartition(tasks_for(a), "a")
+    differing = " + ".join(f"bit_count({name}_a ^ {name}_b)" for name in _SIGNATURE)
+    needed = _at_least(_overlap(threshold), "size_a + size_b")
     return (
-        lookup(a.repartition(tasks_for(a), "a"), b, [key], "inner")
+        lookup(a, b, [key], "inner")
         .where("size_a < size_b OR size_a = size_b AND a < b")
         .where(f"size_a >= {_at_least(threshold, 'size_b')}")
+        .where(f"coalesce({differing}, 0) <= size_a + size_b - 2 * {needed}")
     )
 
 
@@ -93,6 +118,7 @@ def _by_uncrowded_products(ranges: DataFrame, threshold: Fraction) -> DataFrame:
             f"size AS size_{side}",
             f"place AS place_{side}",
             f"{extra} AS extra_{side}",
+            *_signature_of(side),
         )
 
     needed = _at_least(_overlap(threshold), "size_a + size_b")
@@ -160,8 +186,10 @@ def _combinations(
 def _by_crowded_products(combinations: DataFrame, threshold: Fraction) -> DataFrame:
     """The candidates that share a combination, with its first product as their one match."""
     a, b = (combinations.where(F.col("side") == side) for side in "ab")
-    a = a.selectExpr("key", "CustomerID AS a", "size AS size_a", "first AS last_a")
-    b = b.selectExpr("key", "CustomerID AS b", "size AS size_b")
+    a = a.selectExpr(
+        "key", "CustomerID AS a", "size AS size_a", "first AS last_a", *_signature_of("a")
+    )
+    b = b.selectExpr("key", "CustomerID AS b", "size AS size_b", *_signature_of("b"))
     return _paired(a, b, "key", threshold).selectExpr(*_PAIR, "1L AS matches", "last_a")
 
 
@@ -182,6 +210,12 @@ def similar_ranges(
             "candidates",
         )
 
+    # Few customers are left in any pair, so only their ranges are shuffled from here on.
+    paired = candidates.selectExpr("explode(array(a, b)) AS CustomerID").distinct()
+    ranges = ranges.select(*_PLACE, "ProductID")
+    ranges = lookup(ranges, materialize(paired, "paired"), ["CustomerID"], "left_semi")
+    ranges = materialize(ranges, "paired-ranges")
+
     # Products before the last match are counted already. The last match keeps each pair's row.
     products_of_a = ranges.selectExpr("CustomerID AS a", "ProductID", "place")
     products_of_b = ranges.selectExpr("CustomerID AS b", "ProductID")

@@ -99,3 +99,21 @@ def test_customers_who_far_outnumber_the_products_are_not_all_paired(spark, monk
     assert found == [(customer, 20_000 + customer, 1) for customer in range(50)]
     # Matching on single products would give over 90 million rows.
     assert sum(matched) < 6_000_000
+
+
+def test_chance_matches_are_dropped_before_they_are_shuffled(spark, monkeypatch):
+    # Customers 0 to 19 each have a twin. All other ranges are 30 random ones of 2,000 products.
+    items = spark.range(2020 * 30).selectExpr(
+        "id div 30 AS CustomerID", "pmod(xxhash64(id % 60000), 2000) AS ProductID"
+    )
+    kept, pair = [], similarity._paired
+
+    def counting(*arguments):
+        matches = pair(*arguments)
+        kept.append(matches.count())
+        return matches
+
+    monkeypatch.setattr(similarity, "_paired", counting)
+    found = rows(similarity.similar_ranges(items), "customer_a", "customer_b", "similarity")
+    assert found == [(customer, 2000 + customer, 1) for customer in range(20)]
+    assert sum(kept) < 1000
