@@ -7,6 +7,7 @@ from tallylake.functions.dates import day_of, year_and_month_of
 from tallylake.functions.money import ratio, sales_sums
 from tallylake.operators.baskets import order_count
 from tallylake.operators.frames import union_all
+from tallylake.operators.sizing import tasks_to_hold
 
 
 def _with_zero_row(totals: DataFrame) -> DataFrame:
@@ -18,12 +19,28 @@ def _with_zero_row(totals: DataFrame) -> DataFrame:
     return union_all([totals, zeros])
 
 
+def _with_first_visits(visits: DataFrame) -> DataFrame:
+    """Mark each known customer's day that is ``first_ever``, and first in its month and year."""
+    by_date = "OVER (PARTITION BY CustomerID ORDER BY date)"
+    first = f"row_number() {by_date} = 1"
+    marks = {"first_ever": first}
+    for period in ("month", "year"):
+        same = f"trunc(date, '{period}') <=> trunc(lag(date) {by_date}, '{period}')"
+        marks[f"first_in_{period}"] = f"{first} OR NOT {same}"
+    known = {name: F.expr(f"CustomerID IS NOT NULL AND ({mark})") for name, mark in marks.items()}
+    return visits.withColumns(known)
+
+
 def drill_down(sales: DataFrame) -> DataFrame:
     """Sales, orders and distinct customers at the ``level`` of day, month, year and total.
 
-    The rollup starts from one row per customer and day rather than from the items.
+    The rollup starts from one row per customer and day rather than from the items. A customer
+    counts on their first day in each period, so no task holds a period's distinct customers.
     """
     visits = sales.groupBy(day_of(), "CustomerID").agg(order_count(), *sales_sums())
+    visits = _with_first_visits(visits.repartition(tasks_to_hold(sales), "CustomerID"))
+    customers = """decode(grouping_id(), 0, count(CustomerID), 1, count_if(first_in_month),
+        3, count_if(first_in_year), count_if(first_ever))"""
     return (
         _with_zero_row(visits)
         .select("*", *year_and_month_of("date"), F.expr("bigint(day(date)) AS day"))
@@ -32,7 +49,7 @@ def drill_down(sales: DataFrame) -> DataFrame:
             F.expr("decode(grouping_id(), 0, 'day', 1, 'month', 3, 'year', 'total') AS level"),
             *sales_sums(),
             F.expr("sum(orders) AS orders"),
-            F.expr("count(DISTINCT CustomerID) AS customers"),
+            F.expr(f"{customers} AS customers"),
         )
         .where("orders > 0 OR level = 'total'")
         .select("level", "year", "month", "day", "revenue", "quantity", "orders", "customers")

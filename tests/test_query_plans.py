@@ -1,10 +1,12 @@
 """Properties of the physical plans that decide whether the queries hold up at scale."""
 
+import os
 import re
 
 import pytest
 
 from tallylake.history import queries as history
+from tallylake.operators import sizing
 from tallylake.plans import queries as core
 from tallylake.quality import queries as quality
 from tallylake.reports import queries as reports
@@ -76,3 +78,18 @@ def test_long_periods_are_summed_before_the_join(spark, awkward_data, no_broadca
 def test_no_basket_is_shuffled_to_number_the_orders(spark, awkward_data, no_broadcast):
     shuffles = shuffled_columns(core.sales_per_order(spark, awkward_data))
     assert shuffles and not any("products" in columns for columns in shuffles)
+
+
+@pytest.fixture
+def orders_for_fifty_tasks(small_data, monkeypatch):
+    """A data folder whose orders count as fifty times what one task should hold."""
+    share = os.path.getsize(f"{small_data}/order_export.parquet") // 50
+    monkeypatch.setattr(sizing, "HELD_BY_A_TASK_BYTES", share, raising=False)
+    return small_data
+
+
+def test_the_rollup_counts_customers_in_tasks_of_bounded_size(spark, orders_for_fifty_tasks):
+    plan = final_plan(reports.sales_rollup(spark, orders_for_fifty_tasks))
+    by_period, _, by_visit = plan.partition("Expand")
+    assert not re.search(r"keys=\[[^\]]*CustomerID", by_period)
+    assert int(re.search(r"hashpartitioning\(CustomerID\S+, (\d+)\)", by_visit)[1]) >= 50
