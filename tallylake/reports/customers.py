@@ -10,13 +10,25 @@ from pyspark.sql import functions as F
 from tallylake.functions.dates import day_of, month_number_of
 from tallylake.functions.money import sales_sums
 from tallylake.operators.baskets import order_count
+from tallylake.operators.sizing import tasks_to_hold
+
+
+def _in_bounded_tasks(sales: DataFrame) -> DataFrame:
+    """``sales`` with their ``date``, dealt out by order to as many tasks as their size calls for.
+
+    There are nearly as many sums by customer as items, too many for a task to hold those of a
+    whole split.
+    """
+    order = [name for name in ("OrderID", "line_no") if name in sales.columns][:1]
+    dated = sales.select("*", day_of())
+    return dated.repartition(tasks_to_hold(sales), "CustomerID", "date", *order)
 
 
 def customer_summary(sales: DataFrame) -> DataFrame:
     """Each customer's orders, range of products, spending, and median days between order dates."""
     # One pass gives a row per customer and day, and a row per customer and product.
     slices = (
-        sales.select("*", day_of())
+        _in_bounded_tasks(sales)
         .groupingSets(
             [["CustomerID", "date"], ["CustomerID", "ProductID"]], "CustomerID", "date", "ProductID"
         )

@@ -93,3 +93,10 @@ def test_the_rollup_counts_customers_in_tasks_of_bounded_size(spark, orders_for_
     by_period, _, by_visit = plan.partition("Expand")
     assert not re.search(r"keys=\[[^\]]*CustomerID", by_period)
     assert int(re.search(r"hashpartitioning\(CustomerID\S+, (\d+)\)", by_visit)[1]) >= 50
+
+
+def test_customers_are_summed_in_tasks_of_bounded_size(spark, orders_for_fifty_tasks):
+    plan = final_plan(reports.sales_by_customer(spark, orders_for_fifty_tasks))
+    before_summing = plan.partition("Expand")[2]
+    dealt = re.search(r"hashpartitioning\(CustomerID.*line_no\S+, (\d+)\)", before_summing)
+    assert dealt and int(dealt[1]) >= 50
